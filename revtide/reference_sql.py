@@ -1,0 +1,26 @@
+"""Plain SQL statements of what the jobs compute, for checking them on a sample in DuckDB.
+
+Each statement lies in the ``sql`` folder beside its job, under the job's name. The statements
+pair and expand rows freely, as the jobs cannot afford to, and so share no shortcut with them.
+They read the nine raw tables by name and assume the default reporting period.
+"""
+
+import re
+from importlib.resources import files
+
+_STATEMENTS = {
+    file.name.removesuffix(".sql"): file
+    for package in ("revtide.plans", "revtide.streaming")
+    for file in (files(package) / "sql").iterdir()
+    if file.name.endswith(".sql")
+}
+
+
+def has_reference_sql(name: str) -> bool:
+    return name in _STATEMENTS
+
+
+def reference_sql(name: str) -> str:
+    """The named statement, with each ``{other_name}`` in it replaced by that one as a subquery."""
+    text = _STATEMENTS[name].read_text(encoding="utf-8")
+    return re.sub(r"\{(\w+)\}", lambda used: f"(\n{reference_sql(used[1])})", text)
