@@ -7,3 +7,5 @@ from datetime import date, datetime
 
 AS_OF = date(2025, 12, 31)
 NOW = datetime(2026, 1, 1, 12)
+# Predictions are made from half a year earlier, so that they can be set beside what happened.
+SCORING_CUTOFF = date(2025, 6, 30)
