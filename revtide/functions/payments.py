@@ -11,6 +11,6 @@ def brought_money() -> Column:
     return F.expr("payment_status = 'success' AND amount_paid > 0")
 
 
-def within_term(payment_date: str = "payment_date") -> Column:
+def within_term(payment_date: str) -> Column:
     """Whether a payment is dated no later than the end of its invoice's payment term."""
     return F.datediff(payment_date, "invoice_date") <= PAYMENT_TERM_DAYS

@@ -5,8 +5,6 @@ record's peers is learnt from the data, and a record's score is the sum of its t
 in bits (Goldstein and Dengel, "Histogram-based Outlier Score", 2012).
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,55 +14,37 @@ from revtide.sources.billing import Billing, Source
 from revtide.sources.validation import holds_stray_value, lacks_value
 from revtide.storage.scratch import materialize
 
-
-def _ratio_band(amount: str, expected: str) -> str:
-    """SQL for the signed power of two by which an amount misses what was expected."""
-    octave = f"greatest(least(rint(log2(abs({amount} / {expected}))), 8), -8)"
-    return f"""CASE WHEN abs({amount} - {expected}) < 0.005 THEN 'equal'
-                    WHEN {expected} = 0 THEN 'unexpected'
-                    WHEN {amount} = 0 THEN 'zero'
-                    WHEN {amount} / {expected} < 0 THEN 'opposite sign'
-                    WHEN {amount} / {expected} > 0 THEN 'about x' || pow(2, {octave}) END"""
-
-
-def _size_band(count: str) -> str:
-    """SQL for a whole number rounded towards zero to a power of two."""
-    return f"IF({count} = 0, 0, BIGINT(signum({count}) * pow(2, floor(log2(abs({count}))))))"
-
-
+# Each trait is a signed deviation, in which 0 is "as expected" and null is a band of its own.
 INVOICE_TRAITS = {
-    "total to list price": _ratio_band("amount_due", "plan_price"),
-    "lines to total": _ratio_band("line_total", "amount_due"),
-    "number of lines": _size_band("coalesce(line_count, 0)"),
-    "timing": """CASE WHEN invoice_date < start_date THEN 'before the start'
-                      WHEN invoice_date > stop_date THEN 'after the stop'
-                      WHEN day(invoice_date) = least(day(start_date), day(last_day(invoice_date)))
-                           THEN 'on the billing day'
-                      ELSE 'off the billing day' END""",
+    "percent_over_list_price": "100 * (amount_due - plan_price) / greatest(abs(plan_price), 1)",
+    "percent_lines_over_total": "100 * (line_total - amount_due) / greatest(abs(amount_due), 1)",
+    "extra_lines": "line_count - 1",
+    "days_off_billing_day": """datediff(invoice_date, add_months(
+        start_date, INT(rint(datediff(invoice_date, start_date) / 30.4375))))""",
+    "days_after_stop": "greatest(datediff(invoice_date, stop_date), 0)",
 }
 PAYMENT_TRAITS = {
-    "amount to invoice total": _ratio_band("amount_paid", "amount_due"),
-    "days after the invoice": _size_band("datediff(payment_date, invoice_date)"),
-    "status": "payment_status",
+    "percent_over_invoice": "100 * (amount_paid - amount_due) / greatest(abs(amount_due), 1)",
+    "days_after_invoice": "datediff(payment_date, invoice_date)",
 }
 
 
 def billing_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score and rank every invoice and payment that passes the declared assertions.
 
-    An invoice's peers are those of its plan, a payment's those of its method. ``main_reason`` is
-    the record's rarest trait, and ``anomaly_rank`` is 1 for the most unusual of its type.
+    An invoice's peers are those of its plan, a payment's those of its status. ``main_reason`` is
+    the record's rarest trait and ``deviation`` that trait's value, rounded towards 0 to a power of
+    two. ``anomaly_rank`` is 1 for the most unusual record of its type, and ties share a rank.
     """
-    records = materialize(_described_records(Billing(spark, source)))
-    patterns = materialize(_score_patterns(records))
-    return lookup_small(records.select("record_id", "pattern"), patterns, "pattern").selectExpr(
-        "pattern.record_type", "record_id", "anomaly_score", "anomaly_rank", "main_reason"
-    )
+    billing = Billing(spark, source)
+    invoices = _rank(_sound_invoices(billing), "invoice", "coalesce(plan_id, 0)", INVOICE_TRAITS)
+    payments = _rank(_sound_payments(billing), "payment", "payment_status", PAYMENT_TRAITS)
+    return invoices.unionByName(payments)
 
 
-def _described_records(billing: Billing) -> DataFrame:
+def _sound_invoices(billing: Billing) -> DataFrame:
     subscriptions = lookup_small(
-        billing.current("subscriptions"), billing.staged("plans"), "plan_id", "left"
+        billing.current("subscriptions"), billing.staged("plans"), ["plan_id"], "left"
     ).withColumn("stop_date", stop_date())
     lines = (
         billing.current("line_items")
@@ -72,51 +52,63 @@ def _described_records(billing: Billing) -> DataFrame:
         .agg(F.sum("balance_adjustment").alias("line_total"), F.count("*").alias("line_count"))
     )
     complete = billing.current("invoices").dropna().join(lines, "invoice_id", "left")
-    invoices = lookup(complete, subscriptions, ["subscription_id"], "inner", billing.raw("invoices"))
-    sound_payments = (
-        billing.staged("payments")
+    return lookup(complete, subscriptions, ["subscription_id"], sample_from=billing.raw("invoices"))
+
+
+def _sound_payments(billing: Billing) -> DataFrame:
+    as_loaded = billing.staged("payments")
+    valid = (~lacks_value("payments") & ~holds_stray_value("payments")).alias("valid")
+    loaded_once = (
+        as_loaded.select("*", valid)
+        .drop("payment_method")
         .groupBy("payment_id")
         .agg(F.expr("any_value(struct(*)) AS payment"), F.expr("count(*) AS loads"))
-        .where("loads = 1")
+        .where("loads = 1 AND payment.valid")
         .select("payment.*")
-        .where(~lacks_value("payments") & ~holds_stray_value("payments"))
-    )
-    payments = lookup(
-        sound_payments, billing.current("invoices"), ["invoice_id"], "inner", billing.raw("payments")
-    )
-    return _describe(invoices, "invoice", "plan_id", INVOICE_TRAITS).unionByName(
-        _describe(payments, "payment", "payment_method", PAYMENT_TRAITS)
     )
+    return lookup(loaded_once, billing.current("invoices"), ["invoice_id"], sample_from=as_loaded)
 
 
-def _describe(rows: DataFrame, kind: str, peers: str, traits: Mapping[str, str]) -> DataFrame:
-    bands = ", ".join(
-        f"'{name}: ' || coalesce(STRING({band}), 'unknown')" for name, band in traits.items()
-    )
-    return rows.selectExpr(
+def _rank(rows: DataFrame, kind: str, peers: str, traits: dict[str, str]) -> DataFrame:
+    deviations = rows.selectExpr(
         f"{kind}_id AS record_id",
-        f"""struct('{kind}' AS record_type, STRING({peers}) AS peers,
-                   concat_ws('|', {bands}) AS traits) AS pattern""",
+        f"{peers} AS peers",
+        *(f"DOUBLE({deviation}) AS {name}" for name, deviation in traits.items()),
     )
+    records = materialize(deviations.withColumns({name: F.expr(_band(name)) for name in traits}))
+    pattern = ["peers", *traits]
+    scores = materialize(_score_patterns(records.groupBy(*pattern).count(), list(traits)))
+    return lookup_small(records, scores, pattern).selectExpr(
+        f"'{kind}' AS record_type",
+        "record_id",
+        "anomaly_score",
+        "anomaly_rank",
+        "rarest.trait AS main_reason",
+        "nanvl(rarest.band, NULL) AS deviation",
+    )
+
 
+def _band(value: str) -> str:
+    """SQL for a value's band. A missing value becomes NaN, which unlike null equals itself."""
+    power_of_two = f"signum({value}) * pow(2, floor(log2(abs({value}))))"
+    return f"coalesce(IF(abs({value}) < 1, 0, {power_of_two}), DOUBLE('NaN'))"
 
-def _score_patterns(records: DataFrame) -> DataFrame:
-    """Score each combination of bands that occurs. Their number is bounded by the bands."""
-    alike = F.sum("records").over(Window.partitionBy("record_type", "peers", "trait"))
-    peers = F.sum("records").over(Window.partitionBy("record_type", "peers", "position"))
-    ahead = Window.partitionBy("pattern.record_type").orderBy(F.desc("anomaly_score"))
-    tied = Window.partitionBy("pattern.record_type", "anomaly_score")
+
+def _score_patterns(counted: DataFrame, traits: list[str]) -> DataFrame:
+    """Score each combination of bands that occurs. There are few, however many the records."""
+    pairs = ", ".join(f"'{name}', {name}" for name in traits)
+    records = F.sum("count")
+    peers = records.over(Window.partitionBy("peers", "trait"))
+    alike = records.over(Window.partitionBy("peers", "trait", "band"))
+    by_score = Window.orderBy(F.desc("anomaly_score"))
+    ahead = records.over(by_score) - records.over(by_score.rangeBetween(0, 0))
     return (
-        records.groupBy("pattern")
-        .agg(F.count("*").alias("records"))
-        .selectExpr(
-            "*", "pattern.*", "posexplode(split(pattern.traits, '[|]')) AS (position, trait)"
-        )
+        counted.selectExpr("*", f"stack({len(traits)}, {pairs}) AS (trait, band)")
         .withColumn("surprise", F.log2(peers / alike))
-        .groupBy("pattern", "records")
+        .groupBy(*counted.columns)
         .agg(
             F.expr("round(sum(surprise), 6) AS anomaly_score"),
-            F.expr("max_by(trait, struct(surprise, -position)) AS main_reason"),
+            F.expr("max(struct(surprise, trait, band)) AS rarest"),
         )
-        .withColumn("anomaly_rank", F.sum("records").over(ahead) - F.sum("records").over(tied) + 1)
+        .withColumn("anomaly_rank", ahead + 1)
     )

@@ -8,10 +8,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtide.storage.scratch import materialize
+from revtide.storage.scratch import cached, materialize
 
 # The precision of a normal prior on each weight. It steadies rare categories and fades with data.
 PRIOR_PRECISION = 1.0
+# Numbers are rounded to this step, so that like examples collapse into one weighted row.
+STEP = 1 / 32
 
 
 def predict_probability(
@@ -27,16 +29,20 @@ def predict_probability(
     takes a handful of passes over the data, where gradient descent would take dozens.
     """
     categories = categories or {}
-    features = materialize(
-        examples.selectExpr(
-            *keep,
-            "CAST(outcome AS DOUBLE) AS label",
-            *(f"coalesce(DOUBLE({sql}), 0D) AS {name}" for name, sql in numbers.items()),
-            *(f"coalesce('=' || STRING({sql}), '?') AS {name}" for name, sql in categories.items()),
-        )
+    features = {
+        **{name: f"coalesce(rint(DOUBLE({x}) / {STEP}) * {STEP}, 0)" for name, x in numbers.items()},
+        **{name: f"coalesce('=' || STRING({x}), '?')" for name, x in categories.items()},
+    }
+    described = materialize(
+        examples.selectExpr(*keep, "outcome", *(f"{x} AS {name}" for name, x in features.items()))
     )
-    known, unknown = features.where("label IS NOT NULL"), features.where("label IS NULL")
-    size, positives = known.selectExpr("count(*)", "count_if(label = 1)").first()
+    cells = materialize(
+        described.where("outcome IS NOT NULL")
+        .groupBy(*features)
+        .agg(F.expr("count(*) AS size"), F.expr("count_if(outcome) AS positives"))
+    )
+    unknown = described.where("outcome IS NULL")
+    size, positives = (total or 0 for total in cells.agg(F.sum("size"), F.sum("positives")).first())
     if positives in (0, size):
         # With one outcome or none there is nothing to tell apart; this is Laplace's estimate.
         return unknown.select(*keep, F.lit((positives + 1) / (size + 2)).alias("probability"))
@@ -44,14 +50,12 @@ def predict_probability(
     # Spark multiplies the penalty by the examples' total weight in the fit, which is about this.
     weight = positives * (size - positives) / size
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=PRIOR_PRECISION / weight, tol=1e-3
+        family="binomial", weightCol="size", regParam=PRIOR_PRECISION / weight, tol=1e-3
     )
-    encoder = _encoding(list(numbers), list(categories)).fit(known)
-    training = encoder.transform(known).select("label", "features").persist()
-    try:
+    encoder = _encoding(list(numbers), list(categories)).fit(cells)
+    training = encoder.transform(cells).selectExpr("positives / size AS label", "size", "features")
+    with cached(training):
         model = regression.fit(training)
-    finally:
-        training.unpersist()
     scored = model.transform(encoder.transform(unknown))
     return scored.select(*keep, F.col("prediction").alias("probability"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revtide.concurrency import run_together
 from revtide.sources.billing import Billing, Source
-from revtide.storage.scratch import materialize
+from revtide.storage.scratch import cached, materialize
 
 # K-means can settle in a poor local optimum, so the best of a few starts is kept.
 STARTS = 3
@@ -29,11 +29,9 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
     scaler = StandardScaler(inputCol="position", outputCol="features", withMean=True)
     points = scaler.fit(unscaled).transform(unscaled)
     starts = [KMeans(k=segments, seed=seed, tol=0.01) for seed in range(STARTS)]
-    training = points.select("features").persist()
-    try:
+    training = points.select("features")
+    with cached(training):
         models = run_together(spark, (partial(start.fit, training) for start in starts))
-    finally:
-        training.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).selectExpr(*customers.columns, "prediction AS segment")
 

@@ -81,7 +81,7 @@ def _score(
     day, next_day = (F.expr(_snapshot_day(cutoff, back)) for back in ("snapshot", "snapshot - 1"))
     happened = F.col("status").eqNullSafe(status) & ~outlasts(next_day)
     examples = (
-        lookup_small(subscriptions, billing.staged("plans"), "plan_id")
+        lookup_small(subscriptions, billing.staged("plans"), ["plan_id"])
         .withColumn("snapshot", F.expr(f"explode(sequence(0, {TRAINING_SNAPSHOTS}))"))
         .where((F.col("start_date") <= day) & outlasts(day))
         .withColumns(
@@ -102,7 +102,7 @@ def _customer_records(billing: Billing, cutoff: date) -> DataFrame:
         status: F.when(F.col("status") == status, stop_date())
         for status in ("cancelled", "upgraded", "downgraded")
     }
-    begun = billing.current("subscriptions").where(F.col("start_date") <= cutoff)
+    begun = _begun(billing, cutoff)
     counts = _counts_by_snapshot(begun, cutoff, started=F.col("start_date"), **stops)
     methods = billing.current("customers").select("customer_id", "payment_method")
     return counts.join(methods, "customer_id", "left")
@@ -110,8 +110,11 @@ def _customer_records(billing: Billing, cutoff: date) -> DataFrame:
 
 def _payment_records(billing: Billing, cutoff: date) -> DataFrame:
     """Each customer's attempts to pay, and the failures among them, by each snapshot."""
-    owners = billing.current("subscriptions").select("subscription_id", "customer_id")
-    invoices = billing.current_joined("invoices", owners, "subscription_id")
+    invoices = (
+        billing.current_joined("invoices", _begun(billing, cutoff), "subscription_id")
+        .where(F.col("invoice_date") <= cutoff)
+        .select("invoice_id", "customer_id")
+    )
     return _counts_by_snapshot(
         billing.current_joined("payments", invoices, "invoice_id").where("amount_paid > 0"),
         cutoff,
@@ -120,6 +123,10 @@ def _payment_records(billing: Billing, cutoff: date) -> DataFrame:
     )
 
 
+def _begun(billing: Billing, cutoff: date) -> DataFrame:
+    return billing.current("subscriptions").where(F.col("start_date") <= cutoff)
+
+
 def _counts_by_snapshot(rows: DataFrame, cutoff: date, **event_dates: Column) -> DataFrame:
     """Per customer and kind of event, an array of how many had happened by each snapshot."""
 

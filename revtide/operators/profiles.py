@@ -11,27 +11,27 @@ from revtide.operators.rows import union_all
 # A sketch of 2**14 registers estimates with a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-# How the types that fit are packed into a bigint, which is far cheaper to group by than text.
-AS_NUMBER = {"bigint": "{}", "date": "CAST(unix_date({}) AS BIGINT)"}
-
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, distinct values and, for text, total characters."""
+    kinds = sorted({"string", *(kind for rows in tables.values() for _, kind in rows.dtypes)})
+    holders = {kind: f"value_{position}" for position, kind in enumerate(kinds)}
     columns, cells = [], []
     for table, rows in tables.items():
-        cells.append(_cells(rows, first_slot=len(columns)))
+        cells.append(_cells(rows, len(columns), holders))
         for name, kind in rows.dtypes:
             columns.append({"slot": len(columns), "table": table, "column": name, "kind": kind})
+    missing = " AND ".join(f"{holder} IS NULL" for holder in holders.values())
     figures = (
         union_all(cells)
-        .groupBy("slot", "number", "text")
-        .agg(F.expr("count(*) AS n"), F.expr("number IS NULL AND text IS NULL AS missing"))
+        .groupBy("slot", *holders.values())
+        .agg(F.expr("count(*) AS n"), F.expr(f"{missing} AS missing"))
         .groupBy("slot")
         .agg(
             F.expr("sum(n) AS cells"),
             F.expr("sum(IF(missing, n, 0)) AS nulls"),
             F.expr("count_if(NOT missing) AS different"),
-            F.expr("sum(n * length(text)) AS characters"),
+            F.expr(f"sum(n * length({holders['string']})) AS characters"),
         )
     )
     # There is at most one row of figures per column.
@@ -66,12 +66,14 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*hashes).selectExpr(f"inline(array({figures}))")
 
 
-def _cells(rows: DataFrame, first_slot: int) -> DataFrame:
-    """One row per cell: its column's ``slot`` and its value as a ``number`` or as ``text``."""
+def _cells(rows: DataFrame, first_slot: int, holders: Mapping[str, str]) -> DataFrame:
+    """One row per cell: its column's ``slot``, and its value in the holder for its type.
+
+    Keeping the types is about twice as fast as turning every value into text.
+    """
     fields = []
-    for slot, (name, kind) in enumerate(rows.dtypes, first_slot):
-        if kind in AS_NUMBER:
-            fields.append(f"{slot}, {AS_NUMBER[kind].format(f'`{name}`')}, CAST(NULL AS STRING)")
-        else:
-            fields.append(f"{slot}, CAST(NULL AS BIGINT), CAST(`{name}` AS STRING)")
-    return rows.selectExpr(f"stack({len(fields)}, {', '.join(fields)}) AS (slot, number, text)")
+    for slot, (name, own_kind) in enumerate(rows.dtypes, first_slot):
+        values = (f"`{name}`" if kind == own_kind else f"CAST(NULL AS {kind})" for kind in holders)
+        fields += [str(slot), *values]
+    names = ", ".join(holders.values())
+    return rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(fields)}) AS (slot, {names})")

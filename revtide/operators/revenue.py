@@ -62,7 +62,7 @@ def anchor_of(month: Column, yearly_anchor: YearlyAnchor) -> Column:
 
 def attach_plans(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Add the plan's product, price, tier and cadence; drop subscriptions on unknown plans."""
-    joined = lookup_small(subscriptions, plans, "plan_id")
+    joined = lookup_small(subscriptions, plans, ["plan_id"])
     return joined.selectExpr(*SUBSCRIPTION_COLUMNS, *PLAN_COLUMNS)
 
 

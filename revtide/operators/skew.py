@@ -72,14 +72,16 @@ def lookup(
     return _salted_join(rows, table, keys, how, hot)
 
 
-def lookup_small(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_small(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join a stored table that is usually small, such as the plans.
 
     It is broadcast only if its files prove that; beyond the limit this is a :func:`lookup`.
     """
     if input_bytes(table) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, how)
-    return lookup(rows, table, [key], how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)
 
 
 def left_join_many(

@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtide.functions.calendar import each_between, first_day, month_number
-from revtide.functions.money import monthly_amount
+from revtide.functions.money import monthly_amount, months_per_bill
 from revtide.operators.intervals import each_period, running_levels
 from revtide.operators.revenue import (
     YearlyAnchor,
     cash_per_invoice,
-    month_spine,
     months_paid_for,
-    with_invoice_month,
+    with_covered_months,
 )
 from revtide.operators.rows import union_all
 from revtide.operators.skew import lookup, lookup_small
@@ -103,7 +102,7 @@ def mrr_by_plan(
         .agg(*(F.sum(name).alias(name) for name in ["list_prices", *amounts]))
         .withColumn("billing_month", first_day("month"))
     )
-    return lookup_small(totals, plans, "plan_id").select(
+    return lookup_small(totals, plans, ["plan_id"]).select(
         *MART_KEYS,
         monthly_amount(F.expr("list_prices * plan_price")).alias("gross_mrr"),
         *(monthly_amount(F.col(name)).alias(f"{name}_mrr") for name in amounts),
@@ -115,26 +114,30 @@ def detail_row_counts(
 ) -> DataFrame:
     """How many rows the two detail models hold per subscription and month, without making them.
 
-    ``mrr_rows`` is the count for ``monthly_mrr`` and ``collection_rows`` that for
+    There is one row per stretch of months, ``begin`` up to ``end``, in which the counts stay the
+    same. ``mrr_rows`` is each month's count in ``monthly_mrr`` and ``collection_rows`` that in
     ``monthly_collections``, with yearly invoices counted in their own month.
     """
-    months = month_spine(sub_plans, as_of, YearlyAnchor.SAME_MONTH).selectExpr(
-        "subscription_id", "billing_month", "anchor_month IS NOT NULL AS billable"
+    paid_ids = cash_per_invoice(payments).selectExpr("invoice_id", "1 AS paid")
+    surplus_invoices = (
+        per_invoice_month(lookup(invoices, paid_ids, ["invoice_id"], "left"), {"paid": "paid"})
+        .where("invoice_count > 1")
+        .selectExpr("*", "invoice_month AS first_month", "invoice_month AS last_month")
     )
-    paid_ids = cash_per_invoice(payments).selectExpr("invoice_id", "true AS paid")
-    bills = with_invoice_month(lookup(invoices, paid_ids, ["invoice_id"], "left")).selectExpr(
-        "subscription_id", "invoice_month AS billing_month", "true AS invoiced", "paid"
+    levels = running_levels(
+        union_all([with_covered_months(sub_plans, as_of), surplus_invoices]),
+        ["subscription_id"],
+        F.col("first_month"),
+        F.col("last_month") + 1,
+        copies=F.col("plan_id").isNotNull().cast("int"),
+        billable=months_per_bill().isNotNull().cast("int"),
+        surplus=F.expr("invoice_count - 1"),
+        paid_surplus=F.expr("paid - 1"),
     )
-
-    def rows_given(matches: str) -> Column:
-        return F.expr(f"count_if(NOT billable) + count_if(billable) * greatest({matches}, 1)")
-
-    return (
-        union_all([months, bills])
-        .groupBy("subscription_id", "billing_month")
-        .agg(
-            rows_given("count(invoiced)").alias("mrr_rows"),
-            rows_given("count(paid)").alias("collection_rows"),
-        )
-        .where("mrr_rows > 0")
+    return levels.where("copies > 0").selectExpr(
+        "subscription_id",
+        "begin",
+        "end",
+        "copies + billable * surplus AS mrr_rows",
+        "copies + billable * paid_surplus AS collection_rows",
     )

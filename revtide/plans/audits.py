@@ -36,7 +36,7 @@ def check_subscription_lifecycle(spark: SparkSession, source: Source) -> DataFra
         "switch_without_successor": switched_plan() & no_successor,
     }
     plans = billing.staged("plans").selectExpr("plan_id", "true AS known_plan")
-    return lookup_small(followed, plans, "plan_id", "left").select(
+    return lookup_small(followed, plans, ["plan_id"], "left").select(
         "subscription_id", each_label(rules).alias("rule"), "customer_id"
     )
 

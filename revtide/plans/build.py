@@ -14,11 +14,11 @@ from revtide.defaults import AS_OF
 from revtide.operators.assertions import count_failures
 from revtide.operators.movements import classify_movements, movement_waterfall
 from revtide.operators.revenue import YearlyAnchor
-from revtide.operators.rows import OCCURRENCES, union_all
+from revtide.operators.rows import union_all
 from revtide.operators.totals import MART_KEYS
 from revtide.plans import models
 from revtide.plans.marts import plan_totals
-from revtide.plans.quality import ASSERTIONS, audited_models
+from revtide.plans.quality import ASSERTIONS, audited_models, row_weight
 from revtide.plans.staging import publish_staged
 from revtide.sources.billing import Billing, Source
 from revtide.sources.schemas import TABLES
@@ -163,8 +163,7 @@ def _test_models(
     frames |= {name: warehouse.table(name).read() for name in (EVENTS, *MARTS) if name in names}
 
     def size_of(name: str) -> DataFrame:
-        weight = OCCURRENCES if OCCURRENCES in frames[name].columns else "1"
-        size = f"coalesce(sum({weight}), 0) AS size"
+        size = f"coalesce(sum({row_weight(frames[name])}), 0) AS size"
         return frames[name].selectExpr(f"'{name}' AS model", size, "0L AS failures")
 
     findings = [size_of(name) for name in names]

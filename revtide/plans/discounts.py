@@ -16,7 +16,7 @@ def discount_eligibility_audit(spark: SparkSession, source: Source) -> DataFrame
     """List grants made outside their discount's dates, plan or product, or on top of another."""
     billing = Billing(spark, source)
     holders = lookup_small(
-        billing.current("subscriptions"), billing.staged("plans"), "plan_id", "left"
+        billing.current("subscriptions"), billing.staged("plans"), ["plan_id"], "left"
     ).selectExpr(
         "subscription_id", "plan_id AS held_plan", "product_id AS held_product", "true AS held"
     )
@@ -33,7 +33,7 @@ def discount_eligibility_audit(spark: SparkSession, source: Source) -> DataFrame
         "expiry_before_applied": F.expr("expiry_date < applied_date"),
     }
     grant_id = F.col("subscription_discount_id").alias("sub_discount_id")
-    ineligible = lookup_small(grants, offers, "discount_id", "left").select(
+    ineligible = lookup_small(grants, offers, ["discount_id"], "left").select(
         grant_id, each_label(rules).alias("rule"), *HOLDING
     )
     stacked = overlapping(
@@ -65,7 +65,7 @@ def discount_code_cost(spark: SparkSession, source: Source) -> DataFrame:
     )
     recurrence = discounts.selectExpr("discount_id", "is_recurring IS TRUE AS recurs")
     uses = _uses_by_month(
-        lookup_small(periods, recurrence, "discount_id"), billing.current("invoices")
+        lookup_small(periods, recurrence, ["discount_id"]), billing.current("invoices")
     )
     prices = billing.current_subscription_plans().select("subscription_id", "plan_price")
     cost_per_use = """
@@ -74,7 +74,7 @@ def discount_code_cost(spark: SparkSession, source: Source) -> DataFrame:
              WHEN discount_type = 'fixed' THEN least(discount_value, plan_price)
              ELSE 0D END"""
     return (
-        lookup_small(uses.join(prices, "subscription_id"), discounts, "discount_id")
+        lookup_small(uses.join(prices, "subscription_id"), discounts, ["discount_id"])
         .groupBy("discount_id", "invoice_month", "discount_code")
         .agg(
             F.expr("sum(uses) AS uses"),

@@ -34,7 +34,8 @@ def quarantine_billing_rows(
     repeated, missing_value, bad_value or orphan. Rejecting a row makes orphans of its children.
     """
     billing, warehouse = Billing(spark, source), Warehouse(spark, target)
-    known = {name: billing.raw(name) for name in PARENTS["subscriptions"]}
+    customers = billing.raw("customers").select("customer_id").distinct()
+    known = {"plans": billing.raw("plans"), "customers": customers}
     outputs = {}
     for table, parents in PARENTS.items():
         raw = billing.raw(table)
@@ -61,7 +62,7 @@ def _judge_latest(table: str, raw: DataFrame, parents: Mapping[str, DataFrame])
     )
     for name, parent in parents.items():
         key = id_column(name)
-        ids = parent.select(key).distinct().withColumn(f"in_{name}", F.lit(True))
+        ids = parent.selectExpr(key, f"true AS in_{name}")
         latest = lookup(latest, ids, [key], "left", sample_from=raw)
     orphan = F.expr(" OR ".join(f"in_{name} IS NULL" for name in parents))
     reason = first_label({**row_faults(table), "orphan": orphan})

@@ -201,7 +201,7 @@ def top_customers_by_mrr(
         .join(totals, "month")
         .selectExpr("month", "position AS mrr_rank", "customer_id", "mrr", "mrr / total AS share")
     )
-    their_rows = lookup_small(billing.raw("customers"), leaders, "customer_id", "left_semi")
+    their_rows = lookup_small(billing.raw("customers"), leaders, ["customer_id"], "left_semi")
     through_rank = Window.partitionBy("month").orderBy("mrr_rank")
     return leaders.join(latest_rows(their_rows, "customer_id"), "customer_id", "left").select(
         first_day("month").alias("billing_month"),

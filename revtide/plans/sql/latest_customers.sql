@@ -1,3 +1,2 @@
-SELECT DISTINCT ON (customer_id) *
-FROM customers
-ORDER BY customer_id, loaded_at DESC
+SELECT * FROM customers
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY loaded_at DESC) = 1

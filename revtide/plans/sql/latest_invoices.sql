@@ -1,3 +1,2 @@
-SELECT DISTINCT ON (invoice_id) *
-FROM invoices
-ORDER BY invoice_id, loaded_at DESC
+SELECT * FROM invoices
+QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC) = 1

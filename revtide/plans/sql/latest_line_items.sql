@@ -1,3 +1,2 @@
-SELECT DISTINCT ON (line_item_id) *
-FROM line_items
-ORDER BY line_item_id, loaded_at DESC
+SELECT * FROM line_items
+QUALIFY row_number() OVER (PARTITION BY line_item_id ORDER BY loaded_at DESC) = 1

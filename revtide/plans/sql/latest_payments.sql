@@ -1,3 +1,2 @@
-SELECT DISTINCT ON (payment_id) *
-FROM payments
-ORDER BY payment_id, loaded_at DESC
+SELECT * FROM payments
+QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY loaded_at DESC) = 1

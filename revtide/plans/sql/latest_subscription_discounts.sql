@@ -1,3 +1,2 @@
-SELECT DISTINCT ON (sub_discount_id) *
-FROM subscription_discounts
-ORDER BY sub_discount_id, loaded_at DESC
+SELECT * FROM subscription_discounts
+QUALIFY row_number() OVER (PARTITION BY sub_discount_id ORDER BY loaded_at DESC) = 1

@@ -1,3 +1,2 @@
-SELECT DISTINCT ON (subscription_id) *
-FROM subscriptions
-ORDER BY subscription_id, loaded_at DESC
+SELECT * FROM subscriptions
+QUALIFY row_number() OVER (PARTITION BY subscription_id ORDER BY loaded_at DESC) = 1

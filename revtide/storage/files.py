@@ -9,11 +9,12 @@ class SharedPath:
     """A path, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._text = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -47,12 +48,12 @@ class SharedPath:
         finally:
             stream.close()
         if not self._files.rename(draft, self._path):
-            raise OSError(f"could not publish {self._text}")
+            raise OSError(f"could not publish {self}")
 
     def make_temporary_folder(self) -> None:
         """Create a folder that is removed when the application ends; it must be new."""
         if self.exists():
-            raise FileExistsError(self._text)
+            raise FileExistsError(str(self))
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 

@@ -132,24 +132,28 @@ class KeyedTable:
     def notes(self) -> dict[str, Any]:
         return self._table.notes()
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or those in the buckets that hold the keys of ``near``."""
-        return self._table.read(None if near is None else self._buckets_of(near)).drop("bucket")
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those in the given buckets."""
+        return self._table.read(buckets).drop("bucket")
+
+    def replace(self, rows: DataFrame, buckets: Collection[int] | None, **notes: Any) -> None:
+        """Commit ``rows`` in place of the given buckets, or of the whole table."""
+        self._table.replace(rows.withColumn("bucket", self.bucket()), buckets, **notes)
 
     def merge(
         self, touched: DataFrame, rewrite: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
         """Replace the buckets that hold the keys of ``touched`` with ``rewrite(their rows)``."""
-        buckets = self._buckets_of(touched) if self._table.exists() else None
-        merged = rewrite(self._table.read(buckets).drop("bucket"))
-        self._table.replace(merged.withColumn("bucket", self._bucket()), buckets, **notes)
+        buckets = self.buckets_of(touched) if self.exists() else None
+        self.replace(rewrite(self.read(buckets)), buckets, **notes)
 
-    def _bucket(self) -> Column:
+    def bucket(self) -> Column:
+        """The bucket of a row's key."""
         return F.expr(f"CAST(pmod({self.key} DIV {IDS_PER_RUN}, {BUCKETS}) AS INT)")
 
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        """At most ``BUCKETS`` numbers, however many rows there are."""
-        return rows.agg(F.collect_set(self._bucket())).first()[0]
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets of the rows' keys: at most ``BUCKETS`` numbers, however many the rows."""
+        return sorted(rows.agg(F.collect_set(self.bucket())).first()[0])
 
 
 class Warehouse:

@@ -9,6 +9,7 @@ from revtide.concurrency import run_together
 from revtide.functions.conditions import first_label
 from revtide.sources.schemas import schema_of
 from revtide.sources.validation import row_faults
+from revtide.storage.scratch import cached
 from revtide.storage.tables import Warehouse
 from revtide.streaming.runner import (
     discard,
@@ -36,10 +37,8 @@ def stream_payment_ingest(spark: SparkSession, source: str, target: str | None =
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where("reason IS NULL").drop("reason")
         invalid = batch.where("reason IS NOT NULL").withColumn("batch_id", F.lit(batch_id))
-        run_together(
-            spark,
-            [partial(upsert_latest, clean, valid), partial(quarantine.replace, invalid, [batch_id])],
-        )
+        set_aside = partial(quarantine.replace, invalid, [batch_id])
+        run_together(spark, [partial(upsert_latest, clean, valid), set_aside])
 
     payments = open_stream(warehouse, source, "payments")
     judged = payments.withColumn("reason", first_label(row_faults("payments")))
@@ -100,15 +99,11 @@ def stream_retry_sessions(spark: SparkSession, source: str, target: str | None =
         if has_applied(sessions, batch_id):
             discard(failures)
             return
-        days = (
-            failures.groupBy("invoice_id", F.col("payment_date").alias("first_date"))
-            .agg(F.max("payment_date").alias("last_date"), F.count("*").alias("failures"))
-            .persist()
+        days = failures.groupBy("invoice_id", F.col("payment_date").alias("first_date")).agg(
+            F.max("payment_date").alias("last_date"), F.count("*").alias("failures")
         )
-        try:
+        with cached(days):
             sessions.merge(days, lambda stored: _chain(stored.unionByName(days)), batch_id=batch_id)
-        finally:
-            days.unpersist()
 
     failures = (
         open_stream(warehouse, source, "payments")
@@ -122,12 +117,11 @@ def stream_retry_sessions(spark: SparkSession, source: str, target: str | None =
 
 def _window_counts(attempts: DataFrame) -> DataFrame:
     """Count per day first, so that days rather than attempts are repeated for each window."""
-    first_window = f"date_sub(payment_date, {FAILURE_WINDOW_DAYS - 1})"
     return (
         attempts.groupBy("payment_date", "payment_method")
         .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
         .withColumn("offset", F.expr(f"explode(sequence(0, {FAILURE_WINDOW_DAYS - 1}))"))
-        .withColumn("window_start", F.expr(f"date_add({first_window}, offset)"))
+        .withColumn("window_start", F.date_sub("payment_date", "offset"))
         .drop("payment_date", "offset")
     )
 

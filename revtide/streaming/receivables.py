@@ -10,12 +10,11 @@ from revtide.concurrency import run_together
 from revtide.defaults import AS_OF
 from revtide.functions.payments import PAYMENT_TERM_DAYS, brought_money, within_term
 from revtide.operators.rows import union_all
-from revtide.operators.skew import lookup, lookup_small
-from revtide.sources.schemas import COLUMNS, id_column, schema_of
 from revtide.storage.tables import Warehouse
 from revtide.streaming.runner import has_applied, open_stream, run_stream, upsert_latest
 
-STREAMS = ("invoices", "payments")
+INVOICE = "invoice_id bigint, subscription_id bigint, invoice_date date, total_due double"
+ATTEMPT = "payment_id bigint, invoice_id bigint, paid_on date, failed_on date"
 
 
 def stream_unpaid_invoices(
@@ -23,67 +22,62 @@ def stream_unpaid_invoices(
 ) -> DataFrame:
     """Keep a list of the invoices that brought no money within thirty days.
 
-    Both streams are upserted into tables of latest rows, and the invoices that a batch touches
-    are judged afresh. So a payment may come before its invoice, a late one withdraws an entry,
-    and a recalled one restores it. A stream-stream join could do neither of the last two.
+    Both streams are upserted into tables of latest rows, and the part of the list that a batch
+    touches is judged afresh. So a payment may come before its invoice, a late one withdraws an
+    entry, and a recalled one restores it. A stream-stream join could do neither of the last two.
     """
     warehouse = Warehouse(spark, target)
-    latest = {
-        table: warehouse.keyed_table(f"state/unpaid_{table}", id_column(table), schema_of(table))
-        for table in STREAMS
-    }
-    touched = warehouse.table("state/unpaid_touched")
+    invoices, attempts = (
+        warehouse.keyed_table(f"state/unpaid_{key}", key, f"{columns}, loaded_at timestamp_ntz")
+        for key, columns in (("invoice_id", INVOICE), ("payment_id", ATTEMPT))
+    )
     unpaid = warehouse.keyed_table(
-        "unpaid_invoices",
-        "invoice_id",
-        "invoice_id bigint, subscription_id bigint, invoice_date date, total_due double, "
-        "failed_attempts bigint",
+        "unpaid_invoices", "invoice_id", f"{INVOICE}, failed_attempts bigint"
     )
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new = {t: batch.where(f"origin = '{t}'").selectExpr(*COLUMNS[t]) for t in STREAMS}
-        # A new version can move a payment off an invoice, which shows only before the upsert.
-        if not has_applied(touched, batch_id):
-            revised = new["payments"].select("payment_id").distinct()
-            replaced = latest["payments"].read(near=revised).join(revised, "payment_id", "semi")
-            named = union_all([replaced, batch]).select("invoice_id").dropna().distinct()
-            touched.replace(named, batch_id=batch_id)
-        run_together(spark, (partial(upsert_latest, latest[t], new[t]) for t in STREAMS))
+    def touched_buckets(batch: DataFrame, batch_id: int) -> list[int]:
+        """A new version can move a payment off an invoice, which shows only before the upsert."""
+        if has_applied(attempts, batch_id):
+            return attempts.notes()["touched_buckets"]
+        revised = batch.select("payment_id").dropna()
+        nearby = attempts.read(attempts.buckets_of(revised))
+        replaced = nearby.join(revised.distinct(), "payment_id", "left_semi")
+        return unpaid.buckets_of(union_all([replaced, batch]))
 
-        ids = touched.read()
-        invoices, payments = (
-            lookup_small(latest[table].read(), ids, "invoice_id", "left_semi") for table in STREAMS
-        )
-        findings = _without_timely_money(invoices, payments)
-        unpaid.merge(
-            ids, lambda rows: lookup_small(rows, ids, "invoice_id", "left_anti").union(findings)
-        )
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        touched = touched_buckets(batch, batch_id)
+        notes = {"batch_id": batch_id, "touched_buckets": touched}
+        arrivals = {
+            invoices: batch.where("payment_id IS NULL").select(*invoices.read().columns),
+            attempts: batch.where("payment_id IS NOT NULL").select(*attempts.read().columns),
+        }
+        run_together(spark, (partial(upsert_latest, *new, **notes) for new in arrivals.items()))
+        their_attempts = attempts.read().where(unpaid.bucket().isin(touched))
+        unpaid.replace(_without_timely_money(invoices.read(touched), their_attempts), touched)
 
-    both = union_all(
-        open_stream(warehouse, source, table).withColumn("origin", F.lit(table))
-        for table in STREAMS
+    outcomes = open_stream(warehouse, source, "payments").select(
+        "payment_id",
+        "invoice_id",
+        F.when(brought_money(), F.col("payment_date")).alias("paid_on"),
+        F.expr("IF(payment_status = 'failed', payment_date, NULL) AS failed_on"),
+        "loaded_at",
     )
+    both = union_all([open_stream(warehouse, source, "invoices").drop("invoice_status"), outcomes])
     run_stream(both, warehouse, "unpaid_invoices", apply_batch)
     # The table also holds invoices still within their term: they fall due by time passing alone.
     term_over = F.col("invoice_date") <= as_of - timedelta(days=PAYMENT_TERM_DAYS)
     return unpaid.read().where(term_over)
 
 
-def _without_timely_money(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    owed = invoices.where("total_due > 0 AND invoice_date IS NOT NULL").select(
-        "invoice_id", "subscription_id", "invoice_date", "total_due"
-    )
-    outcomes = (
-        lookup(payments, owed, ["invoice_id"])
-        .where(within_term())
-        .groupBy("invoice_id")
-        .agg(
-            F.bool_or(brought_money()).alias("paid"),
-            F.expr("count_if(payment_status = 'failed') AS failures"),
-        )
-    )
+def _without_timely_money(invoices: DataFrame, attempts: DataFrame) -> DataFrame:
+    first_money = attempts.groupBy("invoice_id").agg(F.min("paid_on").alias("paid_on"))
+    failures = attempts.where("failed_on IS NOT NULL").groupBy("invoice_id", "failed_on").count()
+    timely_failures = F.when(within_term("failed_on"), F.col("count")).otherwise(0)
     return (
-        owed.join(outcomes, "invoice_id", "left")
-        .where("paid IS NOT TRUE")
-        .selectExpr(*owed.columns, "coalesce(failures, 0) AS failed_attempts")
+        invoices.where("total_due > 0 AND invoice_date IS NOT NULL")
+        .join(first_money, "invoice_id", "left")
+        .where(~within_term("paid_on").eqNullSafe(True))
+        .join(failures, "invoice_id", "left")
+        .groupBy("invoice_id", "subscription_id", "invoice_date", "total_due")
+        .agg(F.sum(timely_failures).alias("failed_attempts"))
     )

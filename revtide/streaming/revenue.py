@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from revtide.concurrency import run_together
 from revtide.defaults import AS_OF
+from revtide.functions.calendar import first_day, month_number
 from revtide.functions.money import months_per_bill
+from revtide.operators.intervals import running_levels
 from revtide.operators.movements import classify_movements
-from revtide.operators.revenue import YearlyAnchor, cash_per_invoice, month_spine
+from revtide.operators.revenue import cash_per_invoice, with_covered_months
 from revtide.operators.rows import OCCURRENCES, latest_rows, union_all
 from revtide.operators.skew import lookup, lookup_small
 from revtide.sources.billing import Billing
@@ -45,8 +47,8 @@ def stream_collected_mrr(
         if has_applied(totals, batch_id):
             return
         cash = cash_per_invoice(payments.where("amount_paid IS NOT NULL"))
-        booked = bookings.join(cash, "invoice_id").selectExpr(
-            "billing_month", "plan_id", "collected_amount * times / months AS collected_mrr"
+        booked = lookup(bookings, cash, ["invoice_id"]).selectExpr(
+            "billing_month", "plan_id", "collected_amount * share AS collected_mrr"
         )
         updated = with_additions(totals.read(), booked, ["billing_month", "plan_id"])
         totals.replace(updated, batch_id=batch_id)
@@ -83,7 +85,7 @@ def stream_mrr_movements(spark: SparkSession, source: str, target: str | None =
             totals.replace(revised.where("event_count > 0"), batch_id=batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = lookup_small(batch, plans, "plan_id", "left")
+        batch = lookup_small(batch, plans, ["plan_id"], "left")
         # The revision needs the rows as they were, so it is committed before they are replaced.
         if not has_applied(revision, batch_id):
             revision.replace(_before_and_after(current.read(), batch), batch_id=batch_id)
@@ -97,19 +99,24 @@ def stream_mrr_movements(spark: SparkSession, source: str, target: str | None =
 
 
 def _invoice_bookings(billing: Billing, as_of: date) -> DataFrame:
-    """Where each invoice id's cash is booked: how many ``times``, spread over how many ``months``."""
-    keys = ["subscription_id", "billing_month"]
-    covering = (
-        month_spine(billing.staged_subscription_plans(), as_of, YearlyAnchor.SAME_MONTH)
-        .groupBy(*keys, "plan_id", months_per_bill().alias("months"))
-        .agg(F.count("*").alias("times"))
-        .where("months IS NOT NULL")
-    )
-    invoices = billing.staged("invoices").withColumn("billing_month", F.trunc("invoice_date", "MM"))
+    """The month and plan that each invoice row's cash is booked to, and the ``share`` of it."""
+    covered = with_covered_months(billing.staged_subscription_plans(), as_of)
+    covering = running_levels(
+        covered.withColumn("period", months_per_bill()).where("period IS NOT NULL"),
+        ["subscription_id", "plan_id", "period"],
+        F.col("first_month"),
+        F.col("last_month") + 1,
+    ).where("live > 0")
+    invoices = billing.staged("invoices").withColumn("month", month_number("invoice_date"))
     return (
-        lookup(invoices, covering, keys)
-        .groupBy("invoice_id", "billing_month", "plan_id", "months")
-        .agg(F.sum("times").alias("times"))
+        lookup(invoices, covering, ["subscription_id"])
+        .where("month >= begin AND month < end")
+        .select(
+            "invoice_id",
+            first_day("month").alias("billing_month"),
+            "plan_id",
+            F.expr("live / period AS share"),
+        )
     )
 
 
@@ -119,7 +126,7 @@ def _before_and_after(stored: DataFrame, batch: DataFrame) -> DataFrame:
     account = F.coalesce("customer_id", "subscription_id").alias("account")
     replaced = stored.join(batch.select("subscription_id").distinct(), "subscription_id", "semi")
     touched = materialize(replaced.unionByName(batch).select(account).distinct())
-    before = lookup_small(stored.select("*", account), touched, "account", "left_semi")
+    before = lookup_small(stored.select("*", account), touched, ["account"], "left_semi")
     after = latest_rows(before.drop("account").unionByName(batch), "subscription_id")
     return after.withColumn("sign", F.lit(1)).unionByName(
         before.drop("account").withColumn("sign", F.lit(-1))

@@ -25,6 +25,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -98,9 +99,9 @@ def with_additions(totals: DataFrame, additions: DataFrame, keys: Sequence[str])
     return totals.unionByName(additions).groupBy(*keys).agg(*sums)
 
 
-def upsert_latest(table: KeyedTable, batch: DataFrame) -> None:
+def upsert_latest(table: KeyedTable, batch: DataFrame, **notes: object) -> None:
     """Merge raw rows so that each key keeps its latest-loaded one. A repeat changes nothing."""
-    table.merge(batch, lambda stored: latest_rows(stored.unionByName(batch), table.key))
+    table.merge(batch, lambda stored: latest_rows(stored.unionByName(batch), table.key), **notes)
 
 
 def _cut_into_pieces(raw: DataFrame, folder: str) -> str:

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from revtide.operators.skew import HOT_KEY_ROWS_SETTING
 from revtide.session import open_session
 from tests.messy_billing import messy_rows
-from tests.support import settings, write_source
+from tests.support import AS_IF_LARGE, session_with, write_source
 
 
 @pytest.fixture(scope="session")
@@ -39,15 +38,7 @@ def messy_source(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("messy"), **messy_rows(seed=1))
 
 
-@pytest.fixture
-def hot_keys(spark):
-    """Make a few dozen rows behave like a skewed table that is too large to broadcast."""
-    with settings(
-        spark,
-        {
-            HOT_KEY_ROWS_SETTING: "6",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
-        yield
+@pytest.fixture(scope="session")
+def skewed_spark(spark):
+    """A session in which six rows make a key hot and Spark broadcasts nothing by itself."""
+    return session_with(spark, AS_IF_LARGE)

@@ -2,17 +2,21 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from revtide.operators.skew import HOT_KEY_ROWS_SETTING
 from revtide.reference_sql import reference_sql
 from revtide.sources.schemas import COLUMNS, TABLES
+from revtide.storage.files import SharedPath
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -26,6 +30,14 @@ ARROW_TYPES = {
 FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 DEFAULT_LOAD_TIME = "2025-12-31 18:00"
 
+# Settings under which a few dozen rows behave like a skewed table too large to broadcast.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS_SETTING: "6",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 def arrow_table(columns: Mapping[str, str], rows: Sequence[Sequence]) -> pa.Table:
     """Rows as a typed table. Dates and times may be given as ISO text."""
@@ -73,7 +85,7 @@ def run_sql(statement: str, source: str) -> pa.Table:
             path = Path(source) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS FROM '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
@@ -98,18 +110,33 @@ def assert_matches_sql(result: DataFrame, name: str, source: str) -> int:
     return actual.num_rows
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own on the same executors, so that its settings affect no other test."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch, table: str, after: int = 0):
+    """Expect a job to die after writing the table's files but before committing them."""
+    publish, allowed = SharedPath.publish_text, iter(range(after))
+
+    def dying(path: SharedPath, text: str) -> None:
+        if f"/{table}/" in str(path) and next(allowed, None) is None:
+            raise OSError("stopped by the test")
+        publish(path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(SharedPath, "publish_text", dying)
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key)
-            if value is not None:
-                spark.conf.set(key, value)
 
 
 def _comparable(rows: Iterable[Sequence]) -> list[tuple]:
