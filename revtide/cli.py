@@ -47,10 +47,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--source", required=True, help="folder of the raw billing tables")
+        _, source, *options = inspect.signature(job).parameters.values()
+        folders = None if source.annotation is str else "+"
+        command.add_argument("--source", required=True, nargs=folders, help="where the tables lie")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=100, help="rows to print without --output")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in options:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
 

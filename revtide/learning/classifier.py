@@ -12,8 +12,10 @@ from revtide.storage.scratch import cached, materialize
 
 # The precision of a normal prior on each weight. It steadies rare categories and fades with data.
 PRIOR_PRECISION = 1.0
-# Numbers are rounded to this step, so that like examples collapse into one weighted row.
-STEP = 1 / 32
+# Numbers are rounded to 32nds, so that like examples collapse into one weighted row.
+AS_NUMBER = "coalesce(rint(DOUBLE({}) * 32) / 32, 0)"
+# Spark's encoders take neither null nor empty text as a category.
+AS_CATEGORY = "coalesce('=' || STRING({}), '?')"
 
 
 def predict_probability(
@@ -29,10 +31,8 @@ def predict_probability(
     takes a handful of passes over the data, where gradient descent would take dozens.
     """
     categories = categories or {}
-    features = {
-        **{name: f"coalesce(rint(DOUBLE({x}) / {STEP}) * {STEP}, 0)" for name, x in numbers.items()},
-        **{name: f"coalesce('=' || STRING({x}), '?')" for name, x in categories.items()},
-    }
+    features = {name: AS_NUMBER.format(sql) for name, sql in numbers.items()}
+    features |= {name: AS_CATEGORY.format(sql) for name, sql in categories.items()}
     described = materialize(
         examples.selectExpr(*keep, "outcome", *(f"{x} AS {name}" for name, x in features.items()))
     )

@@ -27,12 +27,17 @@ class PriceBasis(StrEnum):
 def classify_movements(
     sub_plans: DataFrame, price_basis: PriceBasis = PriceBasis.LIST
 ) -> DataFrame:
-    """Turn subscriptions into movement events, each with its number of ``occurrences``.
+    """Turn subscriptions into movement events, each with its number of ``occurrences``."""
+    return start_events(sub_plans, price_basis).unionByName(churn_events(sub_plans))
+
+
+def start_events(sub_plans: DataFrame, price_basis: PriceBasis = PriceBasis.LIST) -> DataFrame:
+    """The new, expansion and contraction events, each in the month that a subscription starts.
 
     A subscription follows every one of its customer's that ends on its start date. With none it
     is new; it expands each cheaper upgraded one and contracts each dearer downgraded one.
-    Separately, a cancelled subscription churns. Predecessors are counted by status and price
-    rather than paired, so a customer with thousands of changes in a day costs a few rows each.
+    Predecessors are counted by status and price rather than paired, so a customer with thousands
+    of changes in a day costs a few rows each.
     """
     by_list_price = PriceBasis(price_basis) is PriceBasis.LIST
     full_price = monthly_price(F.col("plan_price"))
@@ -64,14 +69,18 @@ def classify_movements(
         amount=F.when(is_new, full_price).otherwise(difference),
         occurrences=F.expr("coalesce(predecessors, 1L)"),
     )
-    cancellations = _events(
+    return starts.where("movement_type IS NOT NULL")
+
+
+def churn_events(sub_plans: DataFrame) -> DataFrame:
+    """One event per cancelled subscription, at its full price in the month of cancellation."""
+    return _events(
         sub_plans.where("status = 'cancelled'"),
         day="cancel_date",
         movement_type=F.lit("churned_mrr"),
-        amount=full_price,
+        amount=monthly_price(F.col("plan_price")),
         occurrences=F.expr("1L"),
     )
-    return starts.where("movement_type IS NOT NULL").unionByName(cancellations)
 
 
 def movement_waterfall(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ All functions take staged tables and count every row they are given, repeats inc
 
 from datetime import date
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from revtide.functions.calendar import each_between, first_day, month_number
 from revtide.functions.lifecycle import stop_date
 from revtide.functions.money import monthly_amount, months_per_bill
-from revtide.operators.skew import left_join_many, lookup, lookup_small
+from revtide.operators.rows import shuffle_partitions
+from revtide.operators.skew import find_hot_keys, left_join_many, lookup, lookup_small
 
 SUBSCRIPTION_COLUMNS = (
     "customer_id",
@@ -113,7 +115,7 @@ def monthly_mrr(
     sub_plans: DataFrame, invoices: DataFrame, as_of: date, yearly_anchor: YearlyAnchor
 ) -> DataFrame:
     """List-price and invoiced MRR per subscription-month, once for each invoice that it matches."""
-    return _match_invoices(month_spine(sub_plans, as_of, yearly_anchor), invoices).select(
+    return _months_with_invoices(sub_plans, invoices, as_of, yearly_anchor, invoices).select(
         *MONTH_DETAIL_COLUMNS,
         monthly_amount(F.col("plan_price")).alias("gross_monthly_amount"),
         monthly_amount(F.col("amount_due")).alias("net_monthly_amount"),
@@ -128,21 +130,41 @@ def monthly_collections(
     yearly_anchor: YearlyAnchor,
 ) -> DataFrame:
     """Received MRR per subscription-month, once for each paid invoice that it matches."""
-    spine = month_spine(sub_plans, as_of, yearly_anchor)
-    return _match_invoices(spine, paid_invoices(invoices, payments), among=invoices).select(
+    paid = paid_invoices(invoices, payments)
+    return _months_with_invoices(sub_plans, paid, as_of, yearly_anchor, invoices).select(
         *MONTH_DETAIL_COLUMNS,
         monthly_amount(F.col("collected_amount")).alias("collected_monthly_amount"),
     )
 
 
-def _match_invoices(
-    spine: DataFrame, invoices: DataFrame, among: DataFrame | None = None
+def _months_with_invoices(
+    sub_plans: DataFrame,
+    invoices: DataFrame,
+    as_of: date,
+    yearly_anchor: YearlyAnchor,
+    all_invoices: DataFrame,
 ) -> DataFrame:
-    """Left-join the invoices of each month's anchor; hot keys are sought in ``among``."""
+    """The month spine, left-joined to the invoices dated in each month's anchor.
 
-    def anchored(rows: DataFrame) -> DataFrame:
-        return with_invoice_month(rows).withColumnRenamed("invoice_month", "anchor_month")
-
-    keys = ["subscription_id", "anchor_month"]
-    sample_from = None if among is None else anchored(among)
-    return left_join_many(spine, anchored(invoices), keys, sample_from)
+    An ordinary subscription is sent to its invoices first and expanded there, which shuffles one
+    row instead of one per month. Those with very many copies, or very many of ``all_invoices``,
+    take a salted join on subscription and month.
+    """
+    key, spine = "subscription_id", partial(month_spine, as_of=as_of, yearly_anchor=yearly_anchor)
+    workload = spine(sub_plans).select(key).union(all_invoices.select(key).dropna())
+    hot = find_hot_keys(workload, [key])
+    ordinary = F.lit(True) if hot is None else ~hot
+    dated = with_invoice_month(invoices)
+    months = spine(sub_plans.where(ordinary).repartition(key))
+    # Written as an equality, the month would become a shuffle key and move the months again.
+    pays_for = F.expr(f"{key} = billed AND datediff(anchor_month, invoice_month) = 0")
+    matched = months.join(dated.where(ordinary).withColumnRenamed(key, "billed"), pays_for, "left")
+    if hot is None:
+        return matched
+    crowded = left_join_many(
+        spine(sub_plans.where(hot).repartition(shuffle_partitions(sub_plans))),
+        dated.where(hot).withColumnRenamed("invoice_month", "anchor_month"),
+        [key, "anchor_month"],
+        sample_from=all_invoices.withColumn("anchor_month", F.trunc("invoice_date", "month")),
+    )
+    return matched.select(*crowded.columns).union(crowded)

@@ -12,6 +12,11 @@ OCCURRENCES = "occurrences"
 COPIES_PER_CHUNK = 100_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -42,7 +47,7 @@ def expand_occurrences(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFr
     chunks = (
         rows.where(f"{OCCURRENCES} > {chunk}")
         .withColumn("dealt", F.expr(f"explode(sequence(0L, {OCCURRENCES} - 1, {chunk}L))"))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(rows))
         .withColumn(OCCURRENCES, F.expr(f"least({OCCURRENCES} - dealt, {chunk})"))
         .drop("dealt")
     )

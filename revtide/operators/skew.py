@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtide.operators.rows import union_all
+from revtide.operators.rows import shuffle_partitions, union_all
 
 HOT_KEY_ROWS_SETTING = "spark.revtide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
@@ -91,8 +91,7 @@ def left_join_many(
 
     ``sample_from`` stands in for a costly ``right`` in the search for hot keys.
     """
-    right = right.dropna(subset=keys)
-    hot = find_hot_keys(right if sample_from is None else sample_from.dropna(subset=keys), keys)
+    hot = find_hot_keys((right if sample_from is None else sample_from).dropna(subset=keys), keys)
     if hot is None:
         return lookup(left, right, keys, "left")
     hot_left, hot_right = left.where(hot), right.where(hot)
@@ -113,7 +112,7 @@ def _salted_join(
     The partition number separates even identical rows, and unlike a random salt it is the same
     when a lost task is run again.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows)
     own_salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("salt", own_salt)

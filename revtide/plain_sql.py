@@ -16,11 +16,11 @@ _STATEMENTS = {
 }
 
 
-def has_reference_sql(name: str) -> bool:
+def has_plain_sql(name: str) -> bool:
     return name in _STATEMENTS
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The named statement, with each ``{other_name}`` in it replaced by that one as a subquery."""
     text = _STATEMENTS[name].read_text(encoding="utf-8")
-    return re.sub(r"\{(\w+)\}", lambda used: f"(\n{reference_sql(used[1])})", text)
+    return re.sub(r"\{(\w+)\}", lambda used: f"(\n{plain_sql(used[1])})", text)

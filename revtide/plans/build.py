@@ -25,6 +25,7 @@ from revtide.sources.schemas import TABLES
 from revtide.storage.scratch import materialize
 from revtide.storage.tables import Warehouse
 
+VIEWS = ("subscription_plans", "subscription_mrr", "subscription_collections")
 EVENTS = "movement_events"
 WATERFALL = "mrr_movements_mart"
 
@@ -77,13 +78,7 @@ def build_revenue_marts(
     that were finished and builds only the rest.
     """
     billing, warehouse = Billing(spark, source), Warehouse(spark, target)
-    raw = {table: billing.raw(table) for table in TABLES}
-    for table in TABLES:
-        publish_staged(billing, table)
-    models.subscription_plans(spark, raw)
-    models.subscription_mrr(spark, raw, as_of)
-    models.subscription_collections(spark, raw, as_of)
-
+    _publish_views(spark, billing, [*TABLES, *VIEWS], as_of)
     notes = {"run_id": run_id, "as_of": as_of.isoformat()}
     unfinished = [
         name
@@ -118,12 +113,29 @@ def tested_build(
         ]
         outcomes |= {model: {"model": model, "status": "skipped"} for model in layer}
         if ready:
+            _publish_views(spark, billing, ready, as_of)
             _store_tables(billing, warehouse, as_of, ready, {"as_of": as_of.isoformat()})
             tested = _test_models(billing, warehouse, as_of, ready).collect()
             outcomes |= {row.model: row.asDict() for row in tested}
     return spark.createDataFrame(pa.Table.from_pylist(list(outcomes.values()), OUTCOME_SCHEMA))
 
 
+def _publish_views(
+    spark: SparkSession, billing: Billing, names: Collection[str], as_of: date
+) -> None:
+    """Publish those of the named models that are views."""
+    raw = {table: billing.raw(table) for table in TABLES}
+    for table in TABLES:
+        if table in names:
+            publish_staged(billing, table)
+    if "subscription_plans" in names:
+        models.subscription_plans(spark, raw)
+    if "subscription_mrr" in names:
+        models.subscription_mrr(spark, raw, as_of)
+    if "subscription_collections" in names:
+        models.subscription_collections(spark, raw, as_of)
+
+
 def _store_tables(
     billing: Billing,
     warehouse: Warehouse,

@@ -14,7 +14,7 @@ from revtide.functions.calendar import first_day, month_number
 from revtide.functions.conditions import sum_where
 from revtide.functions.money import cents, monthly_price
 from revtide.operators.ordered import with_neighbours
-from revtide.operators.skew import find_hot_keys, lookup
+from revtide.operators.skew import find_hot_keys
 from revtide.sources.billing import Billing, Source
 
 AGE_BANDS = {
@@ -192,6 +192,37 @@ def payment_retry_recovery(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def payment_outage_days(
+    spark: SparkSession, source: Source, baseline_days: int = 28, threshold: float = 5.0
+) -> DataFrame:
+    """List the days on which payments failed at least twice as often as in the weeks before.
+
+    Such failures point to the payment provider rather than to customers. ``z_score`` is the excess
+    of failures in binomial standard deviations; below ``threshold`` it is put down to chance.
+    """
+    days = (
+        Billing(spark, source)
+        .current("payments")
+        .where("payment_status IN ('success', 'failed') AND payment_date IS NOT NULL")
+        .groupBy("payment_date")
+        .agg(
+            F.expr("count(*) AS attempts"),
+            F.expr("count_if(payment_status = 'failed') AS failures"),
+        )
+    )
+    # The window sees one row per calendar day.
+    earlier = Window.orderBy(F.unix_date("payment_date")).rangeBetween(-baseline_days, -1)
+    # One imagined failure and one success keep the rate away from 0 and 1.
+    usual_rate = (F.sum("failures").over(earlier) + 1) / (F.sum("attempts").over(earlier) + 2)
+    deviation = "sqrt(attempts * usual_rate * (1 - usual_rate))"
+    return (
+        days.withColumns({"failure_rate": F.expr("failures / attempts"), "usual_rate": usual_rate})
+        .withColumn("z_score", F.expr(f"(failures - attempts * usual_rate) / {deviation}"))
+        .where(F.col("z_score") >= threshold)
+        .where("failure_rate >= 2 * usual_rate")
+    )
+
+
 def involuntary_churn(spark: SparkSession, source: Source) -> DataFrame:
     """Split churned MRR by whether the last payment before the cancellation had failed."""
     billing = Billing(spark, source)

@@ -7,8 +7,14 @@ Every loaded subscription row on a known plan counts. A returning customer count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtide.operators.movements import PriceBasis, classify_movements, movement_waterfall
-from revtide.operators.rows import expand_occurrences
+from revtide.operators.movements import (
+    PriceBasis,
+    churn_events,
+    classify_movements,
+    movement_waterfall,
+    start_events,
+)
+from revtide.operators.rows import OCCURRENCES, expand_occurrences
 from revtide.sources.billing import Billing, Source
 from revtide.storage.tables import Warehouse
 
@@ -29,22 +35,22 @@ def movement_events_normalized(spark: SparkSession, source: Source) -> DataFrame
 
 def new_mrr(spark: SparkSession, source: Source) -> DataFrame:
     """List the subscriptions that follow no other, at their monthly price in their start month."""
-    return _events_of_type(Billing(spark, source), "new_mrr")
+    return _starts(Billing(spark, source), "new_mrr").drop(OCCURRENCES)
 
 
 def churned_mrr(spark: SparkSession, source: Source) -> DataFrame:
     """List the cancelled subscriptions, at their monthly price in the month of cancellation."""
-    return _events_of_type(Billing(spark, source), "churned_mrr")
+    return churn_events(Billing(spark, source).staged_subscription_plans()).drop(OCCURRENCES)
 
 
 def expansion_mrr(spark: SparkSession, source: Source) -> DataFrame:
     """List the upgrades to a dearer plan, at the price gained and booked to the new plan."""
-    return _events_of_type(Billing(spark, source), "expansion_mrr")
+    return expand_occurrences(_starts(Billing(spark, source), "expansion_mrr"))
 
 
 def contraction_mrr(spark: SparkSession, source: Source) -> DataFrame:
     """List the downgrades to a cheaper plan, at the price lost and booked to the new plan."""
-    return _events_of_type(Billing(spark, source), "contraction_mrr")
+    return expand_occurrences(_starts(Billing(spark, source), "contraction_mrr"))
 
 
 def mrr_movements_mart(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -71,6 +77,6 @@ def _stored_events(billing: Billing, warehouse: Warehouse) -> DataFrame:
     return warehouse.store("movement_events", events)
 
 
-def _events_of_type(billing: Billing, movement_type: str) -> DataFrame:
-    events = classify_movements(billing.staged_subscription_plans())
-    return expand_occurrences(events.where(F.col("movement_type") == movement_type))
+def _starts(billing: Billing, movement_type: str) -> DataFrame:
+    events = start_events(billing.staged_subscription_plans())
+    return events.where(F.col("movement_type") == movement_type)

@@ -67,7 +67,7 @@ def customer_history_table(warehouse: Warehouse) -> KeyedTable:
     return warehouse.keyed_table("customer_history", "customer_id", HISTORY_SCHEMA)
 
 
-def merge_customer_history(table: KeyedTable, batch: DataFrame) -> None:
+def merge_customer_history(table: KeyedTable, batch: DataFrame, **notes: object) -> None:
     """Add raw rows to the history, closing the versions that they replace.
 
     Rows must be later than those merged so far, or be merged again, which changes nothing.
@@ -78,24 +78,27 @@ def merge_customer_history(table: KeyedTable, batch: DataFrame) -> None:
         observations = stored.select(*observed.columns).unionByName(observed)
         return versions(observations, "customer_id", TRACKED_DETAILS)
 
-    table.merge(batch, extend)
+    table.merge(batch, extend, **notes)
 
 
 def customer_history_snapshot(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    merge_from: datetime = START_OF_YEAR,
+    first_load_before: datetime = START_OF_YEAR,
 ) -> DataFrame:
     """Keep a history of customer details with validity periods, for reports as of any past time.
 
-    An empty history is first built from the rows loaded before ``merge_from``. The rows loaded
-    since are then merged in.
+    An empty history is first built from the rows loaded before ``first_load_before``. The rest are
+    then merged in, and the next run goes on from the newest of them.
     """
-    raw = Billing(spark, source).raw("customers")
+    raw, loaded_at = Billing(spark, source).raw("customers"), F.col("loaded_at")
     table = customer_history_table(Warehouse(spark, target))
-    recent = F.col("loaded_at") >= utc_time(merge_from)
     if not table.exists():
-        merge_customer_history(table, raw.where(~recent))
-    merge_customer_history(table, raw.where(recent))
+        first_load = raw.where(loaded_at < utc_time(first_load_before))
+        merge_customer_history(table, first_load, resume_at=str(first_load_before))
+    resume_at = datetime.fromisoformat(table.notes()["resume_at"])
+    newest = raw.agg(F.max(loaded_at)).first()[0] or datetime.min
+    later = raw.where(loaded_at >= utc_time(resume_at))
+    merge_customer_history(table, later, resume_at=str(newest))
     return table.read()

@@ -1,6 +1,6 @@
 """Reading the billing tables: as loaded, under their reporting names, or as they stand now."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,13 @@ from revtide.sources.schemas import (
     require_columns,
     schema_of,
 )
+from revtide.storage.files import SharedPath
+from revtide.storage.tables import StoredTable
 
-# A folder that holds ``<table>.parquet`` for each table, or the raw tables themselves by name.
-Source = str | PathLike | Mapping[str, DataFrame]
+# A folder holds a table as ``<table>.parquet``, or as ``<table>`` if another job stored it there.
+# Of several folders, the first that has the table counts.
+Folders = str | PathLike | Sequence[str | PathLike]
+Source = Folders | Mapping[str, DataFrame]
 
 # Raw column names, and what reports call them.
 REPORTING_NAMES = {
@@ -31,10 +35,6 @@ REPORTING_NAMES = {
 }
 
 
-def table_path(folder: str | PathLike, table: str) -> str:
-    return f"{str(folder).rstrip('/')}/{table}.parquet"
-
-
 def stage(table: str, raw: DataFrame) -> DataFrame:
     """Give raw rows their reporting column names and drop the load time; clean nothing."""
     return raw.withColumnsRenamed(REPORTING_NAMES.get(table, {})).drop(LOADED_AT)
@@ -83,12 +83,23 @@ class Billing:
         digest = "coalesce(bit_xor(xxhash64(to_json(struct(*)))), 0)"
         return self.raw(table).selectExpr(digest).first()[0]
 
-    def _open(self, table: str) -> DataFrame:
-        columns = COLUMNS[table]
+    def locate(self, table: str) -> str | DataFrame:
+        """The path of the table's Parquet files, or its rows if it is not kept as plain files."""
         if isinstance(self._source, Mapping):
-            given = self._source[table]
-            require_columns(table, given.columns)
-            return given.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items()))
-        path = table_path(self._source, table)
-        require_columns(table, self._spark.read.parquet(path).columns)
-        return self._spark.read.schema(schema_of(table)).parquet(path).selectExpr(*columns)
+            return self._source[table]
+        folders = [self._source] if isinstance(self._source, str | PathLike) else self._source
+        for folder in folders:
+            path = f"{str(folder).rstrip('/')}/{table}"
+            if SharedPath(self._spark, f"{path}.parquet").exists():
+                return f"{path}.parquet"
+            if (stored := StoredTable(self._spark, path)).exists():
+                return stored.read()
+        raise FileNotFoundError(f"no table {table} in {self._source}")
+
+    def _open(self, table: str) -> DataFrame:
+        columns, found = COLUMNS[table], self.locate(table)
+        if isinstance(found, DataFrame):
+            require_columns(table, found.columns)
+            return found.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items()))
+        require_columns(table, self._spark.read.parquet(found).columns)
+        return self._spark.read.schema(schema_of(table)).parquet(found).selectExpr(*columns)

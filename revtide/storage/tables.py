@@ -8,6 +8,7 @@ committed together. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection
 from typing import Any
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from revtide.storage.files import SharedPath
 from revtide.storage.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT = "snapshot="
 MANIFEST = "_manifest.json"
 
@@ -81,6 +84,7 @@ class StoredTable:
             folders |= {partition: previous[partition] for partition in previous.keys() - named}
         manifest = {"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes}
         self._at(snapshot, MANIFEST).publish_text(json.dumps(manifest))
+        log.info("committed %s/%s %s", self.path, snapshot, notes)
         self._drop_own_snapshots(keep=[snapshot, *folders.values(), *previous.values()])
         return self
 

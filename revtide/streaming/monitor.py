@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.operators.rows import union_all
+from revtide.sources.billing import Folders
 from revtide.sources.validation import lacks_value
 from revtide.storage.tables import Warehouse
 from revtide.streaming.runner import open_stream, run_stream
@@ -17,7 +18,9 @@ BUSINESS_DATES = {
 LATE_AFTER_DAYS = 7
 
 
-def stream_load_monitor(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, source: Folders, target: str | None = None
+) -> DataFrame:
     """Track volume, incomplete rows, late rows and the newest load per source and day."""
     warehouse = Warehouse(spark, target)
     figures = warehouse.table(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revtide.concurrency import run_together
 from revtide.functions.conditions import first_label
+from revtide.sources.billing import Folders
 from revtide.sources.schemas import schema_of
 from revtide.sources.validation import row_faults
 from revtide.storage.scratch import cached
@@ -25,7 +26,9 @@ FAILURE_WINDOW_DAYS = 7
 RETRY_GAP_DAYS = 7
 
 
-def stream_payment_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_payment_ingest(
+    spark: SparkSession, source: Folders, target: str | None = None
+) -> DataFrame:
     """Validate payments as they arrive and keep each one's latest valid row in a clean table.
 
     Invalid rows go to ``payment_quarantine`` with a reason, and never replace a valid row.
@@ -47,7 +50,7 @@ def stream_payment_ingest(spark: SparkSession, source: str, target: str | None =
 
 
 def stream_payment_failure_rate(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Folders, target: str | None = None
 ) -> DataFrame:
     """Keep the payment failure rate per method current, over seven-day windows that start daily.
 
@@ -83,7 +86,9 @@ def stream_payment_failure_rate(
     return windows.read()
 
 
-def stream_retry_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_retry_sessions(
+    spark: SparkSession, source: Folders, target: str | None = None
+) -> DataFrame:
     """Group each invoice's failed payments into episodes with at most a week between failures.
 
     A failure that arrives late extends its episode, or joins two into one.

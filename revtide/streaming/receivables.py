@@ -10,6 +10,7 @@ from revtide.concurrency import run_together
 from revtide.defaults import AS_OF
 from revtide.functions.payments import PAYMENT_TERM_DAYS, brought_money, within_term
 from revtide.operators.rows import union_all
+from revtide.sources.billing import Folders
 from revtide.storage.tables import Warehouse
 from revtide.streaming.runner import has_applied, open_stream, run_stream, upsert_latest
 
@@ -18,7 +19,7 @@ ATTEMPT = "payment_id bigint, invoice_id bigint, paid_on date, failed_on date"
 
 
 def stream_unpaid_invoices(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: Folders, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Keep a list of the invoices that brought no money within thirty days.
 

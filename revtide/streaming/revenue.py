@@ -15,7 +15,7 @@ from revtide.operators.movements import classify_movements
 from revtide.operators.revenue import cash_per_invoice, with_covered_months
 from revtide.operators.rows import OCCURRENCES, latest_rows, union_all
 from revtide.operators.skew import lookup, lookup_small
-from revtide.sources.billing import Billing
+from revtide.sources.billing import Billing, Folders
 from revtide.sources.schemas import schema_of
 from revtide.storage.scratch import materialize
 from revtide.storage.tables import Warehouse
@@ -31,7 +31,7 @@ MOVEMENT_KEYS = ("billing_month", "plan_id", "movement_type")
 
 
 def stream_collected_mrr(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: Folders, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Keep collected MRR by month and plan current as payments arrive, however old their month.
 
@@ -57,7 +57,9 @@ def stream_collected_mrr(
     return totals.read()
 
 
-def stream_mrr_movements(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_mrr_movements(
+    spark: SparkSession, source: Folders, target: str | None = None
+) -> DataFrame:
     """Keep MRR movements current as subscriptions change, withdrawing events that prove wrong.
 
     For each customer that a batch touches, the events of its earlier rows are taken out of the

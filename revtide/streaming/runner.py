@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.operators.rows import latest_rows
-from revtide.sources.billing import Billing, table_path
+from revtide.sources.billing import Billing, Folders
 from revtide.sources.schemas import schema_of
 from revtide.storage.files import SharedPath
 from revtide.storage.tables import KeyedTable, StoredTable, Warehouse
@@ -29,14 +29,16 @@ STATE_SETTINGS = {
 }
 
 
-def open_stream(warehouse: Warehouse, source: str, table: str) -> DataFrame:
+def open_stream(warehouse: Warehouse, source: Folders, table: str) -> DataFrame:
     """A raw table as a stream of files, in its declared schema.
 
     A table that is a folder is followed in place. A table that is one file is a finished export:
     it is cut into pieces in the warehouse, once, and replayed from there.
     """
-    spark = warehouse.spark
-    raw, folder = Billing(spark, source).raw(table), table_path(source, table)
+    spark, billing = warehouse.spark, Billing(warehouse.spark, source)
+    raw, folder = billing.raw(table), billing.locate(table)
+    if isinstance(folder, DataFrame):
+        raise ValueError(f"only Parquet files can be streamed, and {table} is not given as such")
     if SharedPath(spark, folder).is_file():
         folder = _cut_into_pieces(raw, warehouse.path(f"replay/{table}"))
     files = SharedPath(spark, folder).count_children()

@@ -15,7 +15,7 @@ DAYS = [
         2025-10-01 2025-10-02 2025-11-01 2025-12-01 2025-12-02 2025-12-31 2026-01-01 2026-03-10
     """.split()
 ]
-NAMES = ["Ann", " ann ", "", "Zoë", "Zoë", "Иван", 'say "hi", \\N', "two\r\nlines\n", "\t🙂"]
+NAMES = ["Ann", " ann ", "", "Zoe\u0308", "Zoë", "Иван", 'say "hi", \\N', "two\r\nlines\n", "\t🙂"]
 AMOUNTS = [0.0, 0.07, 10.0, 10.0, 19.99, 19.99, 29.0, 120.0, 1299.95, -10.0, -0.07]
 METHODS = ["Credit", "Credit", "Debit", "Paypal", "N/A", "Credit ", ""]
 
@@ -95,6 +95,13 @@ def messy_rows(seed: int) -> dict[str, list[tuple]]:
     def grant():
         return parent(subscriptions), value(list(range(14))), value(DAYS), value(DAYS[6:], 0.3)
 
+    # A good day and then one on which every attempt fails.
+    outage = [
+        (1_000 + n, 1, day, 10.0, "Debit", status, datetime(2024, 9, 3))
+        for n, (day, status) in enumerate(
+            [(date(2024, 9, 1), "success"), (date(2024, 9, 2), "failed")] * 12
+        )
+    ]
     return {
         "products": PRODUCTS,
         "plans": PLANS,
@@ -102,7 +109,7 @@ def messy_rows(seed: int) -> dict[str, list[tuple]]:
         "customers": dice.loads(customers, customer),
         "subscriptions": dice.loads(subscriptions, subscription),
         "invoices": dice.loads(invoices, invoice),
-        "payments": dice.loads(dice.ids(900), payment),
+        "payments": dice.loads(dice.ids(900), payment) + outage,
         "line_items": dice.loads(dice.ids(500), line_item),
         "subscription_discounts": dice.loads(dice.ids(120), grant),
     }

@@ -8,13 +8,14 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from revtide.operators.skew import HOT_KEY_ROWS_SETTING
-from revtide.reference_sql import reference_sql
+from revtide.plain_sql import plain_sql
 from revtide.sources.schemas import COLUMNS, TABLES
 from revtide.storage.files import SharedPath
 
@@ -103,10 +104,11 @@ def assert_rows(actual: pa.Table | DataFrame, expected: Iterable[Sequence]) -> N
 
 def assert_matches_sql(result: DataFrame, name: str, source: str) -> int:
     """Compare columns, types and rows with the job's SQL statement; return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(reference_sql(name), source)
+    actual, expected = result.toArrow(), run_sql(plain_sql(name), source)
     assert actual.schema.names == expected.schema.names, actual.schema.names
     assert actual.schema.types == expected.schema.types, actual.schema.types
-    assert_rows(actual, tuples(expected))
+    if not _surely_equal(actual, expected):
+        assert_rows(actual, tuples(expected))
     return actual.num_rows
 
 
@@ -139,6 +141,22 @@ def stop_before_commit(monkeypatch: pytest.MonkeyPatch, table: str, after: int =
         yield
 
 
+def _surely_equal(left: pa.Table, right: pa.Table) -> bool:
+    """A fast comparison of large results. Where it fails, the one by rows finds the difference."""
+    amounts = [field.name for field in left.schema if field.type == pa.float64()]
+    exact = [name for name in left.schema.names if name not in amounts]
+    left, right = (t.sort_by([(c, "ascending") for c in exact + amounts]) for t in (left, right))
+    return (
+        left.num_rows == right.num_rows
+        and all(left[name].equals(right[name]) for name in exact)
+        and all(left[name].is_null().equals(right[name].is_null()) for name in amounts)
+        and all(
+            np.allclose(left[name].drop_null(), right[name].drop_null(), rtol=1e-10, atol=1e-9)
+            for name in amounts
+        )
+    )
+
+
 def _comparable(rows: Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -57,7 +57,8 @@ def test_freshness_is_judged_to_the_microsecond_across_a_clock_change(spark, tmp
     report = source_freshness(session, source, zoned_now)
 
     expected = [(table, *age[1:]) for table, age in ages.items()]
-    assert_rows(report.drop("max_loaded_at"), [*expected, ("subscription_discounts", None, "error")])
+    never_loaded = ("subscription_discounts", None, "error")
+    assert_rows(report.drop("max_loaded_at"), [*expected, never_loaded])
     assert overall_status(report) == "error"
     assert overall_status(report.where("status != 'error'")) == "warn"
 

@@ -34,7 +34,7 @@ def test_build_publishes_twelve_views(spark, clean):
     assert session.table("subscription_mrr").count() == 36
 
 
-def test_a_restarted_build_completes_only_the_unfinished_tables(spark, clean, tmp_path, monkeypatch):
+def test_a_restarted_build_completes_only_unfinished_tables(spark, clean, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     with stop_before_commit(monkeypatch, "movement_events"):
         build.build_revenue_marts(spark, clean, warehouse.folder, run_id="monday")
@@ -59,10 +59,11 @@ def test_a_failing_model_holds_back_its_own_marts_only(spark, clean, tmp_path):
     outcome = build.tested_build(spark, billed_twice, warehouse.folder)
 
     assert_matches_sql(outcome, "tested_build", billed_twice)
-    assert_rows(
-        outcome.where("status != 'passed'").select("model", "status"),
-        {"subscription_mrr": "failed", "gross_mrr_mart": "skipped", "net_mrr_mart": "skipped"}.items(),
-    )
+    assert dict(outcome.where("status != 'passed'").select("model", "status").collect()) == {
+        "subscription_mrr": "failed",
+        "gross_mrr_mart": "skipped",
+        "net_mrr_mart": "skipped",
+    }
     assert_rows(warehouse.table("net_mrr_mart").read(), net_before)
 
 

@@ -4,7 +4,8 @@ import pytest
 
 from revtide.cli import main
 from revtide.jobs import all_jobs
-from tests.small_firm import BOOKS
+from revtide.storage.tables import Warehouse
+from tests.small_firm import BOOKS, books_with
 from tests.support import assert_rows, write_source
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -29,6 +30,16 @@ def test_options_reach_the_job_and_the_result_is_written(spark, firm, tmp_path):
     assert_rows(written, [(2, "2023-06-01", 2, 5, 1, 40.0, 40.0, 40.0)])
 
 
+def test_one_job_can_read_what_another_stored(spark, tmp_path):
+    twice = write_source(tmp_path / "twice", **books_with(subscriptions=BOOKS["subscriptions"]))
+    target = ["--target", f"{tmp_path}/tables"]
+    main(["quarantine_billing_rows", "--source", twice, *target])
+    sources = ["--source", f"{tmp_path}/tables/clean", twice]
+    main(["gross_mrr_mart", *sources, *target, "--as-of", "2024-06-15"])
+    mart = Warehouse(spark, target[1]).table("gross_mrr_mart").read()
+    assert mart.groupBy().sum("gross_mrr").first()[0] == 1_290
+
+
 def test_gates_report_through_the_exit_code(firm, messy_source, capsys):
     assert main(["source_freshness", "--source", firm]) == 1
     assert "overall status: error" in capsys.readouterr().out

@@ -2,8 +2,8 @@
 
 import pytest
 
+from revtide.plain_sql import plain_sql
 from revtide.plans.estimates import approx_paying_customers, approx_source_profile
-from revtide.reference_sql import reference_sql
 from revtide.sources.schemas import LOADED_TABLES
 from tests.support import run_sql, tuples, write_source
 
@@ -27,11 +27,11 @@ def assert_estimates(result, exact, estimated_columns):
 
 
 def test_paying_customers(spark, source):
-    exact = run_sql(reference_sql("paying_customers"), source)
+    exact = run_sql(plain_sql("paying_customers"), source)
     assert_estimates(approx_paying_customers(spark, source), exact, 2)
 
 
 def test_source_profile(spark, source):
-    exact = f"""SELECT * EXCLUDE text_length FROM ({reference_sql("source_profile")})
+    exact = f"""SELECT * EXCLUDE text_length FROM ({plain_sql("source_profile")})
                 WHERE table_name IN {LOADED_TABLES}"""
     assert_estimates(approx_source_profile(spark, source), run_sql(exact, source), 1)

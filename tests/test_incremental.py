@@ -41,11 +41,17 @@ def test_a_stopped_upsert_goes_on_with_the_unfinished_year(
     assert_matches_sql(result, "upsert_current_subscriptions", messy_source)
 
 
-@pytest.mark.parametrize("split", [datetime(2020, 1, 1), datetime(2024, 3, 1), datetime(2030, 1, 1)])
-def test_history_ignores_the_split_and_repeated_merges(spark, messy_source, tmp_path, split):
-    for merge_from in (split, datetime(2023, 6, 20)):
-        history = snapshots.customer_history_snapshot(spark, messy_source, tmp_path, merge_from)
-        assert_matches_sql(history, "customer_history_snapshot", messy_source)
+@pytest.mark.parametrize("split_year", [2020, 2024, 2030])
+def test_history_ignores_the_split_and_repeated_merges(spark, messy_source, tmp_path, split_year):
+    raw, split = Billing(spark, messy_source).raw("customers"), datetime(split_year, 3, 1)
+    last_autumn = {"customers": raw.where("loaded_at < '2025-10-01'")}
+    snapshots.customer_history_snapshot(spark, last_autumn, tmp_path, split)
+    history = snapshots.customer_history_snapshot(spark, messy_source, tmp_path, split)
+    assert_matches_sql(history, "customer_history_snapshot", messy_source)
+
+    table = snapshots.customer_history_table(Warehouse(spark, tmp_path))
+    snapshots.merge_customer_history(table, raw.where("year(loaded_at) = 2024"))
+    assert_matches_sql(table.read(), "customer_history_snapshot", messy_source)
 
 
 def test_refreshes_add_up_to_a_full_rebuild(spark, messy_source, tmp_path, monkeypatch):

@@ -14,7 +14,7 @@ from revtide.storage.tables import Warehouse
 from tests.support import assert_matches_sql, assert_rows, raw_table, tuples
 
 # Made-up text: every short sequence of the characters that trouble delimited files.
-AWKWARD = ["", " ", '"', ",", "\\", "N", "\n", "\r", "\t", "\0", "#", "﻿", " ", "🙂"]
+AWKWARD = ["", " ", '"', ",", "\\", "N", "\n", "\r", "\t", "\0", "#", "\ufeff", "\u2028", "🙂"]
 TEXTS = [None, "null", "x" * 50_000, *sorted({"".join(p) for p in product(AWKWARD, repeat=3)})]
 
 

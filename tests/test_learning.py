@@ -1,6 +1,7 @@
 """The learnt and estimated results: held-out accuracy, no peeking, and planted effects."""
 
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -14,14 +15,14 @@ from revtide.learning.invoice_scores import invoice_default_scores
 from revtide.learning.segments import customer_segments
 from revtide.learning.subscription_scores import churn_risk_scores, upgrade_propensity_scores
 from revtide.learning.uplift import discount_retention_uplift
-from revtide.reference_sql import reference_sql
+from revtide.plain_sql import plain_sql
 from revtide.sources.billing import Billing
 from revtide.sources.schemas import TABLES
 from tests.small_firm import BOOKS
 from tests.support import assert_rows, run_sql, tuples, write_source
 
-SUBSCRIPTIONS = f"({reference_sql('latest_subscription_plans')})"
-INVOICES = f"({reference_sql('latest_invoices')})"
+SUBSCRIPTIONS = f"({plain_sql('latest_subscription_plans')})"
+INVOICES = f"({plain_sql('latest_invoices')})"
 NOT_STOPPED = "coalesce(cancel_date, end_date, DATE '9999-01-01') > DATE '2025-06-30'"
 
 
@@ -43,7 +44,10 @@ def altered(spark, source, **changes):
 
 @pytest.mark.parametrize(
     "job, status, least_area, most_bias",
-    [(churn_risk_scores, "cancelled", 0.7, 0.03), (upgrade_propensity_scores, "upgraded", 0.72, 0.02)],
+    [
+        (churn_risk_scores, "cancelled", 0.7, 0.03),
+        (upgrade_propensity_scores, "upgraded", 0.72, 0.02),
+    ],
 )
 def test_subscription_scores_predict_the_next_half_year(
     spark, sample_source, job, status, least_area, most_bias
@@ -80,7 +84,7 @@ def test_subscription_scores_ignore_what_came_after_the_cutoff(spark, messy_sour
 
 
 def test_default_scores_predict_unpaid_invoices(spark, sample_source):
-    unpaid = run_sql(reference_sql("stream_unpaid_invoices"), sample_source)["invoice_id"]
+    unpaid = run_sql(plain_sql("stream_unpaid_invoices"), sample_source)["invoice_id"]
     scored = invoice_default_scores(spark, sample_source).toPandas()
     judged = scored[scored.invoice_date <= date(2025, 11, 30)]
     defaulted = judged.invoice_id.isin(unpaid.to_pylist())
@@ -129,7 +133,7 @@ def test_the_forecast_has_exact_actuals_and_ignores_later_changes(spark, messy_s
 def test_segments_explain_most_of_the_spread(spark, sample_source):
     habits = f"""
         SELECT customer_id, count(*), avg(total_due), avg(if(invoice_status = 'past_due', 1, 0))
-        FROM {INVOICES} JOIN ({reference_sql("latest_subscriptions")}) USING (subscription_id)
+        FROM {INVOICES} JOIN ({plain_sql("latest_subscriptions")}) USING (subscription_id)
         WHERE total_due > 0 AND customer_id IS NOT NULL GROUP BY ALL"""
     result = customer_segments(spark, sample_source)
     assert_rows(result.drop("segment"), tuples(run_sql(habits, sample_source)))
@@ -183,7 +187,7 @@ def test_planted_anomalies_rank_first_and_rule_breakers_are_left_out(skewed_spar
 def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_who_gets_the_discount(spark, tmp_path):
     """Discount 1 keeps 30% more. Discount 2 does nothing but goes mostly to the loyal plan."""
     dice, start = random.Random(4), date(2025, 1, 10)
-    books = {name: [] for name in ("subscriptions", "subscription_discounts", "invoices", "payments")}
+    books = defaultdict(list)
     for n in range(4_000):
         plan, price, loyalty = dice.choice([(2, 30, 0.2), (3, 60, 0.65)])
         discount = dice.choices([None, 1, 2], [4, 2, 5 if plan == 3 else 1])[0]
@@ -201,7 +205,7 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_who_gets_the_discoun
     discounts = [(n, f"D{n}", "percentage", 20, None, None, None, None, True) for n in (1, 2, 3)]
     source = write_source(tmp_path, plans=BOOKS["plans"], discounts=discounts, **books)
 
-    useful, useless, late = discount_retention_uplift(spark, source).orderBy("discount_id").collect()
+    useful, useless, late = sorted(discount_retention_uplift(spark, source).collect())
 
     assert useful.retention_uplift == pytest.approx(0.3, abs=3 * useful.retention_error)
     assert useless.retention_uplift == pytest.approx(0, abs=3 * useless.retention_error)

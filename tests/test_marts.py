@@ -96,7 +96,8 @@ def test_rebuilding_chosen_months_leaves_the_others_alone(spark, tmp_path):
     target = str(tmp_path / "warehouse")
     before = write_source(tmp_path / "before", **BOOKS)
     old = tuples(marts.subscription_revenue_fact(spark, before, target, AS_OF))
-    after = write_source(tmp_path / "after", **BOOKS | {"subscriptions": BOOKS["subscriptions"][7:]})
+    last_customer_only = BOOKS | {"subscriptions": BOOKS["subscriptions"][7:]}
+    after = write_source(tmp_path / "after", **last_customer_only)
     march, emptied = date(2024, 3, 1), date(2023, 7, 1)
 
     new = marts.subscription_revenue_fact(spark, after, target, AS_OF, months=[march, emptied])

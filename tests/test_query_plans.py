@@ -10,7 +10,7 @@ from revtide.jobs import all_jobs
 from revtide.operators.revenue import YearlyAnchor
 from revtide.plans.marts import plan_totals
 from revtide.sources.billing import Billing
-from tests.support import physical_plan
+from tests.support import physical_plan, session_with
 
 REPORTS = {
     name: job
@@ -31,6 +31,13 @@ def test_older_versions_are_dropped_before_the_shuffle(spark, messy_source):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_the_detail_model_expands_months_after_its_shuffle(spark, messy_source):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(REPORTS["subscription_mrr"](session, messy_source))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_the_marts_push_filters_and_projections_into_the_scans(spark, messy_source):
     totals = plan_totals(Billing(spark, messy_source), AS_OF, YearlyAnchor.SAME_MONTH, True)
     plan = physical_plan(totals, "formatted")

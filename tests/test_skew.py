@@ -68,7 +68,7 @@ def test_a_left_join_with_keys_hot_on_either_side(skewed_spark, rows):
 
 
 @pytest.mark.parametrize("limit, broadcast", [(1 << 20, True), (10, False)])
-def test_a_table_is_broadcast_only_below_the_limit(skewed_spark, rows, monkeypatch, limit, broadcast):
+def test_only_small_tables_are_broadcast(skewed_spark, rows, monkeypatch, limit, broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
     joined = skew.lookup_small(rows, materialize(skewed_spark.range(2).toDF("key")), ["key"])
     assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast

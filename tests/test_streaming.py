@@ -46,7 +46,8 @@ def test_a_late_predecessor_withdraws_a_new_event(spark, tmp_path, monkeypatch,
     old = (1, 7, 2, "2024-01-05", "2024-03-05", "upgraded", None)
     new = (2, 7, 3, "2024-03-05", None, "active", None)
     source = deliver(folder, plans=BOOKS["plans"], subscriptions=[new])
-    assert_rows(stream_mrr_movements(spark, source, target), [("2024-03-01", 3, "new_mrr", 1, 60.0)])
+    seemingly_new = ("2024-03-01", 3, "new_mrr", 1, 60.0)
+    assert_rows(stream_mrr_movements(spark, source, target), [seemingly_new])
 
     deliver(folder, subscriptions=[old])
     with stop_before_commit(monkeypatch, table):
