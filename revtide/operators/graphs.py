@@ -10,6 +10,9 @@ from revtide.operators.rows import union_all
 from revtide.operators.skew import lookup
 from revtide.storage.scratch import materialize
 
+# Enough for paths of a billion links.
+MAX_DOUBLINGS = 30
+
 
 def trace_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` of a forest of (node, parent) links, its ``root`` and ``depth``.
@@ -19,7 +22,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """
     arrived: list[DataFrame] = []
     climbing = links.selectExpr("node", "parent AS ancestor", "1 AS depth", "false AS at_root")
-    while True:
+    for _ in range(MAX_DOUBLINGS):
         hops = union_all([climbing, *arrived]).selectExpr(
             "node AS ancestor", "ancestor AS next", "depth AS further", "at_root AS next_is_root"
         )
@@ -35,6 +38,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         climbing = moved.where("NOT at_root")
         if climbing.isEmpty():
             return union_all(arrived).selectExpr("node", "ancestor AS root", "depth")
+    raise ValueError("some links never reach a root; they must form a cycle")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from revtide.operators.rows import union_all
 from revtide.sources.billing import Billing, Source
 from revtide.sources.landing import FILE_FORMATS, read_landing_files, write_landing_files
 from revtide.sources.schemas import TABLES
+from revtide.storage.files import SharedPath
 from revtide.storage.scratch import scratch_folder
 from revtide.storage.tables import Warehouse
 
@@ -38,12 +39,13 @@ def load_source_files(spark: SparkSession, source: Source, target: str | None =
     through landing files loses nothing. Loading again replaces the tables and adds no rows.
     """
     billing, warehouse = Billing(spark, source), Warehouse(spark, target)
-    landing = scratch_folder(spark)
 
     def transfer(table: str, file_format: str) -> DataFrame:
-        folder = f"{landing}/{file_format}/{table}"
+        folder = f"{scratch_folder(spark)}/{table}"
         write_landing_files(billing.raw(table), file_format, folder)
-        return load_table(warehouse, table, file_format, folder)
+        loaded = load_table(warehouse, table, file_format, folder)
+        SharedPath(spark, folder).remove()
+        return loaded
 
     routes = list(product(TABLES, FILE_FORMATS))
     transfers = run_together(spark, (partial(transfer, *route) for route in routes))

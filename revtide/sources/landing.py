@@ -8,10 +8,11 @@ from revtide.sources.schemas import require_columns, schema_of
 
 TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# RFC 4180 quoting. An empty field is a null, and a quoted empty field is empty text.
+# Quotes are doubled and lines end in LF. An empty field is null, a quoted one is empty text.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

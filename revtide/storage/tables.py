@@ -10,7 +10,7 @@ committed together. A table has one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Collection
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,9 @@ log = logging.getLogger(__name__)
 SNAPSHOT = "snapshot="
 MANIFEST = "_manifest.json"
 
-# The layout of keyed tables. Tables written with other values must be rebuilt.
-IDS_PER_RUN = 1 << 22
-BUCKETS = 256
+MAX_RANGES = 256
+# A range is never narrower than 2**18 ids, which keeps small tables in few files.
+FINEST_RANGE_BITS = 18
 
 
 class StoredTable:
@@ -55,6 +55,10 @@ class StoredTable:
         """What the last write recorded about itself."""
         return self._manifest().get("notes", {})
 
+    def partitions(self) -> set[str]:
+        """The values of the partition column that have rows."""
+        return set(self._manifest().get("folders", ()))
+
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The committed rows; with ``partitions``, only those folders are opened."""
         manifest = self._manifest()
@@ -120,15 +124,29 @@ class StoredTable:
         return SharedPath(self._spark, "/".join([self.path, *names]))
 
 
+class KeyRanges(NamedTuple):
+    """Some ranges of ``2**bits`` consecutive ids, by number; all of them if ``numbers`` is None."""
+
+    bits: int
+    numbers: list[int] | None
+
+    def contain(self, key: str) -> Column:
+        """A filter for these ranges, with outer bounds by which a Parquet scan can skip files."""
+        if not self.numbers:
+            return F.lit(self.numbers is None)
+        lowest, highest = min(self.numbers) << self.bits, ((max(self.numbers) + 1) << self.bits) - 1
+        return F.col(key).between(lowest, highest) & F.shiftright(key, self.bits).isin(self.numbers)
+
+
 class KeyedTable:
-    """A table that takes merges on an integer key and rewrites only the buckets they touch.
+    """A table that takes merges on an integer key and rewrites only the id ranges they touch.
 
-    Runs of consecutive ids share a bucket, so a load of recent ids leaves most of the table alone.
+    Ids usually grow with time, so a load of recent rows leaves most of the table alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, schema: str):
         self.key = key
-        self._table = StoredTable(spark, path, f"{schema}, bucket int", partition_by="bucket")
+        self._table = StoredTable(spark, path, f"{schema}, id_range bigint", "id_range")
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -136,28 +154,37 @@ class KeyedTable:
     def notes(self) -> dict[str, Any]:
         return self._table.notes()
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """All rows, or those in the given buckets."""
-        return self._table.read(buckets).drop("bucket")
+    def read(self, ranges: KeyRanges | None = None) -> DataFrame:
+        """All rows, or those in ranges that :meth:`ranges_of` gave."""
+        return self._table.read(None if ranges is None else ranges.numbers).drop("id_range")
 
-    def replace(self, rows: DataFrame, buckets: Collection[int] | None, **notes: Any) -> None:
-        """Commit ``rows`` in place of the given buckets, or of the whole table."""
-        self._table.replace(rows.withColumn("bucket", self.bucket()), buckets, **notes)
+    def replace(self, rows: DataFrame, ranges: KeyRanges, **notes: Any) -> None:
+        """Commit ``rows`` in place of ranges that :meth:`ranges_of` gave."""
+        ranged = rows.withColumn("id_range", F.shiftright(self.key, ranges.bits))
+        self._table.replace(ranged, ranges.numbers, range_bits=ranges.bits, **notes)
 
     def merge(
         self, touched: DataFrame, rewrite: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
-        """Replace the buckets that hold the keys of ``touched`` with ``rewrite(their rows)``."""
-        buckets = self.buckets_of(touched) if self.exists() else None
-        self.replace(rewrite(self.read(buckets)), buckets, **notes)
-
-    def bucket(self) -> Column:
-        """The bucket of a row's key."""
-        return F.expr(f"CAST(pmod({self.key} DIV {IDS_PER_RUN}, {BUCKETS}) AS INT)")
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets of the rows' keys: at most ``BUCKETS`` numbers, however many the rows."""
-        return sorted(rows.agg(F.collect_set(self.bucket())).first()[0])
+        """Replace the ranges that hold the keys of ``touched`` with ``rewrite(their rows)``."""
+        ranges = self.ranges_of(touched)
+        self.replace(rewrite(self.read(ranges)), ranges, **notes)
+
+    def ranges_of(self, rows: DataFrame) -> KeyRanges:
+        """The ranges that hold the rows' keys.
+
+        If the table would get more than ``MAX_RANGES``, this is instead the whole table, cut into
+        wider ranges that leave it room to grow fourfold.
+        """
+        bits = self.notes().get("range_bits", FINEST_RANGE_BITS)
+        keys = rows.select(self.key).dropna()
+        found = keys.select(F.shiftright(self.key, bits)).distinct().take(MAX_RANGES + 1)
+        numbers = sorted(row[0] for row in found)
+        if len(self._table.partitions().union(map(str, numbers))) <= MAX_RANGES:
+            return KeyRanges(bits, numbers)
+        all_keys = keys.union(self.read().select(self.key))
+        lowest, highest = all_keys.agg(F.min(self.key), F.max(self.key)).first()
+        return KeyRanges((4 * (highest - lowest) // MAX_RANGES).bit_length(), None)
 
 
 class Warehouse:

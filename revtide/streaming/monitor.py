@@ -7,7 +7,7 @@ from revtide.operators.rows import union_all
 from revtide.sources.billing import Folders
 from revtide.sources.validation import lacks_value
 from revtide.storage.tables import Warehouse
-from revtide.streaming.runner import open_stream, run_stream
+from revtide.streaming.runner import SMALL_STATE, open_stream, run_stream
 
 # The day on which a row's latest event happened.
 BUSINESS_DATES = {
@@ -53,5 +53,5 @@ def stream_load_monitor(
         figures.replace(all_days, batch_id=batch_id)
 
     # The state is one row per source and day, so each batch can write all of it.
-    run_stream(daily, warehouse, "load_monitor", apply_batch, "complete")
+    run_stream(daily, warehouse, "load_monitor", apply_batch, "complete", SMALL_STATE)
     return figures.read()

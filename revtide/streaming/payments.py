@@ -14,9 +14,9 @@ from revtide.storage.scratch import cached
 from revtide.storage.tables import Warehouse
 from revtide.streaming.runner import (
     discard,
-    first_sightings,
     has_applied,
     open_stream,
+    run_distinct_stream,
     run_stream,
     upsert_latest,
     with_additions,
@@ -82,7 +82,7 @@ def stream_payment_failure_rate(
             "payment_id", "payment_date", "payment_method", "payment_status = 'failed' AS failed"
         )
     )
-    run_stream(first_sightings(attempts), warehouse, "payment_failure_rate", apply_batch, "update")
+    run_distinct_stream(attempts, warehouse, "payment_failure_rate", apply_batch)
     return windows.read()
 
 
@@ -116,7 +116,7 @@ def stream_retry_sessions(
         .select("payment_id", "invoice_id", "payment_date")
         .dropna()
     )
-    run_stream(first_sightings(failures), warehouse, "retry_sessions", apply_batch, "update")
+    run_distinct_stream(failures, warehouse, "retry_sessions", apply_batch)
     return sessions.read()
 
 

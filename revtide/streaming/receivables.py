@@ -11,7 +11,7 @@ from revtide.defaults import AS_OF
 from revtide.functions.payments import PAYMENT_TERM_DAYS, brought_money, within_term
 from revtide.operators.rows import union_all
 from revtide.sources.billing import Folders
-from revtide.storage.tables import Warehouse
+from revtide.storage.tables import KeyRanges, Warehouse
 from revtide.streaming.runner import has_applied, open_stream, run_stream, upsert_latest
 
 INVOICE = "invoice_id bigint, subscription_id bigint, invoice_date date, total_due double"
@@ -36,25 +36,25 @@ def stream_unpaid_invoices(
         "unpaid_invoices", "invoice_id", f"{INVOICE}, failed_attempts bigint"
     )
 
-    def touched_buckets(batch: DataFrame, batch_id: int) -> list[int]:
+    def touched_ranges(batch: DataFrame, batch_id: int) -> KeyRanges:
         """A new version can move a payment off an invoice, which shows only before the upsert."""
         if has_applied(attempts, batch_id):
-            return attempts.notes()["touched_buckets"]
+            return KeyRanges(*attempts.notes()["invoice_ranges"])
         revised = batch.select("payment_id").dropna()
-        nearby = attempts.read(attempts.buckets_of(revised))
+        nearby = attempts.read(attempts.ranges_of(revised))
         replaced = nearby.join(revised.distinct(), "payment_id", "left_semi")
-        return unpaid.buckets_of(union_all([replaced, batch]))
+        return unpaid.ranges_of(union_all([replaced, batch]))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = touched_buckets(batch, batch_id)
-        notes = {"batch_id": batch_id, "touched_buckets": touched}
+        touched = touched_ranges(batch, batch_id)
+        notes = {"batch_id": batch_id, "invoice_ranges": touched}
         arrivals = {
             invoices: batch.where("payment_id IS NULL").select(*invoices.read().columns),
             attempts: batch.where("payment_id IS NOT NULL").select(*attempts.read().columns),
         }
         run_together(spark, (partial(upsert_latest, *new, **notes) for new in arrivals.items()))
-        their_attempts = attempts.read().where(unpaid.bucket().isin(touched))
-        unpaid.replace(_without_timely_money(invoices.read(touched), their_attempts), touched)
+        affected = (table.read().where(touched.contain("invoice_id")) for table in arrivals)
+        unpaid.replace(_without_timely_money(*affected), touched)
 
     outcomes = open_stream(warehouse, source, "payments").select(
         "payment_id",

@@ -1,6 +1,7 @@
 """Reading a billing table as a stream, and applying each of its batches exactly once."""
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,14 +20,18 @@ BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 PIECES_PER_EXPORT = 2 * BACKLOG_BATCHES
 
-# Without a watermark state only grows, so it has to live on disk rather than on the heap.
-STATE_SETTINGS = {
+# State with an entry per row only grows, so it has to live on disk rather than on the heap.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# State with an entry per day needs few stores, however many partitions the session has.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_changing_settings = threading.Lock()
 
 
 def open_stream(warehouse: Warehouse, source: Folders, table: str) -> DataFrame:
@@ -54,10 +59,12 @@ def run_stream(
     name: str,
     apply_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Apply all batches that are available, resuming from the job's checkpoint in the warehouse.
 
     After a stop Spark offers the last batch again, so ``apply_batch`` must tolerate a repeat.
+    ``settings`` hold for this query only.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -65,24 +72,30 @@ def run_stream(
         .trigger(availableNow=True)
         .foreachBatch(apply_batch)
     )
-    with _defaults(warehouse.spark, STATE_SETTINGS):
+    with _temporarily(warehouse.spark, settings or {}):
         query = writer.start()
     query.awaitTermination()
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first appears. Run it in update mode.
+def run_distinct_stream(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply_batch: Callable[[DataFrame, int], None],
+) -> None:
+    """Like :func:`run_stream`, but each distinct row is given once, in the batch that first has it.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
     before the shuffle; the batch's timestamp, which a replay keeps, tells new rows from known.
     """
-    return (
+    first_sightings = (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
         .drop("is_new")
     )
+    run_stream(first_sightings, warehouse, name, apply_batch, "update", LARGE_STATE)
 
 
 def has_applied(table: StoredTable | KeyedTable, batch_id: int) -> bool:
@@ -117,13 +130,17 @@ def _cut_into_pieces(raw: DataFrame, folder: str) -> str:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for a query to copy as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just long enough for a starting query to copy them."""
+    with _changing_settings:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from revtide.storage.scratch import materialize, scratch_folder
-from revtide.storage.tables import IDS_PER_RUN, Warehouse
-from tests.support import assert_rows, frame, stop_before_commit
+from revtide.storage.tables import Warehouse
+from tests.support import assert_rows, frame, stop_before_commit, tuples
 
 SCHEMA = "id bigint, part int"
 
@@ -60,14 +60,28 @@ def test_a_run_removes_only_its_own_outdated_snapshots(spark, warehouse):
     assert_rows(later_run.read(), [(4, 0)])
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
-    table, far = warehouse.keyed_table("t", "id", SCHEMA), 3 * IDS_PER_RUN
-    first, second = frame(spark, SCHEMA, [(1, 0), (far, 0)]), frame(spark, SCHEMA, [(far + 1, 0)])
-    table.merge(first, first.union)
-    untouched = table.read([0]).inputFiles()
-    table.merge(second, second.union)
-    assert_rows(table.read(), [(1, 0), (far, 0), (far + 1, 0)])
-    assert table.read([0]).inputFiles() == untouched
+def merge_ids(table, spark, ids):
+    rows = frame(spark, SCHEMA, [(row_id, 0) for row_id in ids])
+    table.merge(rows, rows.union)
+    return set(table.read().inputFiles())
+
+
+def test_a_merge_rewrites_only_the_ranges_that_it_touches(spark, warehouse):
+    table, far = warehouse.keyed_table("t", "id", SCHEMA), 10**12
+    before, after = merge_ids(table, spark, [-1, 1, far]), merge_ids(table, spark, [far + 1])
+    assert_rows(table.read(), [(-1, 0), (1, 0), (far, 0), (far + 1, 0)])
+    assert len(before & after) == 2
+
+
+def test_ranges_widen_when_there_would_be_too_many(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("revtide.storage.tables.MAX_RANGES", 16)
+    table, scattered = warehouse.keyed_table("t", "id", SCHEMA), range(-(2**63), 2**63, 2**58 + 1)
+    merge_ids(table, spark, [1, 2])
+    widened, after = merge_ids(table, spark, scattered), merge_ids(table, spark, [2**63 - 1])
+    assert_rows(table.read().select("id"), [(n,) for n in (1, 2, *scattered, 2**63 - 1)])
+    assert len(widened) == 4 and len(widened & after) == 3
+    last = table.ranges_of(frame(spark, SCHEMA, [(2**63 - 1, 0)]))
+    assert_rows(table.read().where(last.contain("id")), tuples(table.read(last)))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
