@@ -11,7 +11,6 @@ from typing import Any, get_args, get_origin
 from revtide.jobs import Job, all_jobs
 from revtide.plans.verdicts import is_failure, overall_status
 from revtide.session import open_session
-from revtide.storage.scratch import materialize
 
 # Jobs whose exit code tells a scheduler whether to go on.
 GATES = ("quality_report", "source_freshness", "tested_build")
@@ -29,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     result = jobs[name](open_session(), **options)
     if name in GATES:
-        result = materialize(result)
+        result.persist()
     if output:
         result.write.parquet(output)
     else:

@@ -5,10 +5,14 @@ record's peers is learnt from the data, and a record's score is the sum of its t
 in bits (Goldstein and Dengel, "Histogram-based Outlier Score", 2012).
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revtide.concurrency import run_together
 from revtide.functions.lifecycle import stop_date
+from revtide.operators.rows import union_all
 from revtide.operators.skew import lookup, lookup_small
 from revtide.sources.billing import Billing, Source
 from revtide.sources.validation import holds_stray_value, lacks_value
@@ -37,15 +41,20 @@ def billing_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     two. ``anomaly_rank`` is 1 for the most unusual record of its type, and ties share a rank.
     """
     billing = Billing(spark, source)
-    invoices = _rank(_sound_invoices(billing), "invoice", "coalesce(plan_id, 0)", INVOICE_TRAITS)
-    payments = _rank(_sound_payments(billing), "payment", "payment_status", PAYMENT_TRAITS)
-    return invoices.unionByName(payments)
+    rankings = [
+        partial(_rank, _sound_invoices(billing), "invoice", "known_plan", INVOICE_TRAITS),
+        partial(_rank, _sound_payments(billing), "payment", "payment_status", PAYMENT_TRAITS),
+    ]
+    return union_all(run_together(spark, rankings))
 
 
 def _sound_invoices(billing: Billing) -> DataFrame:
-    subscriptions = lookup_small(
-        billing.current("subscriptions"), billing.staged("plans"), ["plan_id"], "left"
-    ).withColumn("stop_date", stop_date())
+    plans = billing.staged("plans").withColumn("known_plan", F.col("plan_id").cast("string"))
+    subscriptions = (
+        lookup_small(billing.current("subscriptions"), plans, ["plan_id"], "left")
+        .fillna({"known_plan": "none"})
+        .withColumn("stop_date", stop_date())
+    )
     lines = (
         billing.current("line_items")
         .groupBy("invoice_id")

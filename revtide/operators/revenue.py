@@ -97,6 +97,17 @@ def with_invoice_month(invoices: DataFrame) -> DataFrame:
     return invoices.withColumn("invoice_month", F.trunc("invoice_date", "month"))
 
 
+def join_on_anchor(spine: DataFrame, billed: DataFrame) -> DataFrame:
+    """Left-join to each month of a spine the rows whose ``invoice_month`` is its anchor.
+
+    A spine that is partitioned by subscription stays where it is. For that the months are compared
+    by their distance: written as an equality they would become a second shuffle key.
+    """
+    pays_for = F.expr("subscription_id = payer AND datediff(anchor_month, invoice_month) = 0")
+    joined = spine.join(billed.withColumnRenamed("subscription_id", "payer"), pays_for, "left")
+    return joined.drop("payer", "invoice_month")
+
+
 def cash_per_invoice(payments: DataFrame) -> DataFrame:
     """One row per invoice id with a successful payment, so retries cannot multiply joined rows."""
     return (
@@ -156,9 +167,7 @@ def _months_with_invoices(
     ordinary = F.lit(True) if hot is None else ~hot
     dated = with_invoice_month(invoices)
     months = spine(sub_plans.where(ordinary).repartition(key))
-    # Written as an equality, the month would become a shuffle key and move the months again.
-    pays_for = F.expr(f"{key} = billed AND datediff(anchor_month, invoice_month) = 0")
-    matched = months.join(dated.where(ordinary).withColumnRenamed(key, "billed"), pays_for, "left")
+    matched = join_on_anchor(months, dated.where(ordinary))
     if hot is None:
         return matched
     crowded = left_join_many(
@@ -167,4 +176,4 @@ def _months_with_invoices(
         [key, "anchor_month"],
         sample_from=all_invoices.withColumn("anchor_month", F.trunc("invoice_date", "month")),
     )
-    return matched.select(*crowded.columns).union(crowded)
+    return matched.unionByName(crowded)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.defaults import AS_OF
-from revtide.functions.calendar import month_end, month_number
+from revtide.functions.calendar import first_day, month_end
 from revtide.functions.money import monthly_amount
-from revtide.operators.revenue import YearlyAnchor, month_spine, with_covered_months
+from revtide.operators.revenue import YearlyAnchor, join_on_anchor, month_spine, with_covered_months
 from revtide.operators.totals import MART_KEYS, billed_amounts, mrr_by_plan
 from revtide.sources.billing import Billing, Source
 from revtide.storage.tables import Warehouse
@@ -101,19 +101,16 @@ def subscription_revenue_fact(
         dated = F.col("invoice_date")
         invoices = invoices.where(dated.between(month_end(chosen[0], -12), month_end(chosen[-1])))
     billed = billed_amounts(invoices, billing.current("payments"), unique_invoices=True)
-    fact = (
-        spine.withColumn("invoice_month", month_number("anchor_month"))
-        .join(billed, ["subscription_id", "invoice_month"], "left")
-        .select(
-            "subscription_id",
-            "billing_month",
-            "customer_id",
-            "plan_id",
-            "product_id",
-            monthly_amount(F.col("plan_price")).alias("gross_mrr"),
-            monthly_amount(F.col("net")).alias("net_mrr"),
-            monthly_amount(F.col("collected")).alias("collected_mrr"),
-        )
+    billed = billed.withColumn("invoice_month", first_day("invoice_month"))
+    fact = join_on_anchor(spine, billed).select(
+        "subscription_id",
+        "billing_month",
+        "customer_id",
+        "plan_id",
+        "product_id",
+        monthly_amount(F.col("plan_price")).alias("gross_mrr"),
+        monthly_amount(F.col("net")).alias("net_mrr"),
+        monthly_amount(F.col("collected")).alias("collected_mrr"),
     )
     warehouse = Warehouse(spark, target)
     table = warehouse.table("subscription_revenue_fact", partition_by="billing_month")

@@ -9,7 +9,7 @@ committed together. A table has one writer at a time.
 
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,12 +86,20 @@ class StoredTable:
             if stray := folders.keys() - named:
                 raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
             folders |= {partition: previous[partition] for partition in previous.keys() - named}
-        manifest = {"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes}
+        schema = rows.schema.jsonValue()
+        manifest = {"snapshot": snapshot, "schema": schema, "folders": folders, "notes": notes}
         self._at(snapshot, MANIFEST).publish_text(json.dumps(manifest))
         log.info("committed %s/%s %s", self.path, snapshot, notes)
         self._drop_own_snapshots(keep=[snapshot, *folders.values(), *previous.values()])
         return self
 
+    def outdated_snapshots(self) -> list[str]:
+        """The older folders that the table no longer reads, for its owner to remove at will."""
+        manifest = self._manifest()
+        in_use = _snapshots_of(manifest.get("folders", {}).values())
+        older = (s for s in self._at().children(SNAPSHOT) if s < manifest.get("snapshot", ""))
+        return [f"{self.path}/{snapshot}" for snapshot in older if snapshot not in in_use]
+
     def _write(self, rows: DataFrame, snapshot: str) -> dict[str, str]:
         """Write a new snapshot folder and return the folder of each partition in it."""
         path, column = f"{self.path}/{snapshot}", self._partition_by
@@ -105,7 +113,7 @@ class StoredTable:
 
     def _drop_own_snapshots(self, keep: Collection[str]) -> None:
         """Remove outdated snapshots that this object wrote. Those of other runs always stay."""
-        for snapshot in self._written_here - {folder.partition("/")[0] for folder in keep}:
+        for snapshot in self._written_here - _snapshots_of(keep):
             self._at(snapshot).remove()
             self._written_here.remove(snapshot)
 
@@ -208,3 +216,7 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it read back."""
         return self.table(name).replace(rows).read()
+
+
+def _snapshots_of(folders: Iterable[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}

@@ -234,3 +234,12 @@ def test_without_any_history_every_subscription_still_gets_a_score(spark, tmp_pa
     newcomer = (1, None, 2, "2025-06-01", None, "active", None)
     source = write_source(tmp_path, plans=BOOKS["plans"], subscriptions=[newcomer])
     assert_rows(churn_risk_scores(spark, source), [(1, None, 2, 0.5)])
+
+
+def test_a_history_of_look_alikes_gives_their_rate_even_to_a_plan_never_seen(spark, tmp_path):
+    endings = [("cancelled", "2025-02-01"), *[("active", None)] * 3]
+    look_alikes = [(n, n, 2, "2024-12-01", None, *ending) for n, ending in enumerate(endings)]
+    newcomer = (9, 9, 5, "2025-06-01", None, "active", None)
+    source = write_source(tmp_path, plans=BOOKS["plans"], subscriptions=[*look_alikes, newcomer])
+    scores = [row.churn_probability for row in churn_risk_scores(spark, source).collect()]
+    assert scores == pytest.approx([0.25] * 4, abs=1e-4)

@@ -57,6 +57,7 @@ def test_a_run_removes_only_its_own_outdated_snapshots(spark, warehouse):
     for _ in range(4):
         later_run.replace(later_run.read().selectExpr("id + 1 AS id", "part"))
     assert snapshots(later_run) == [1, 4, 5]
+    assert [int(path.rpartition("=")[2]) for path in later_run.outdated_snapshots()] == [1, 4]
     assert_rows(later_run.read(), [(4, 0)])
 
 
