@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from revtide.operators.rows import shuffle_partitions
 from revtide.storage.scratch import materialize
 
 
@@ -39,7 +40,7 @@ def with_neighbours(
         before, after = F.lag("range", distance), F.lead("range", distance)
         return before.over(in_range).isNull() | after.over(in_range).isNull()
 
-    ranged = _in_ranges(rows.where(hot), keys, order).withColumns(
+    ranged = _one_range_per_task(_in_ranges(rows.where(hot), keys, order)).withColumns(
         {**look(in_range), "cut_off": near_seam(reach), "border": near_seam(2 * reach)}
     )
     seams = ranged.where("border").withColumns(look(group)).where("cut_off")
@@ -73,7 +74,8 @@ def with_running_total(
     )
     # Ranges are contiguous, so there is at most one subtotal per range plus one per hot key.
     split = (
-        ranged.join(F.broadcast(carried), [*keys, "range"])
+        _one_range_per_task(ranged)
+        .join(F.broadcast(carried), [*keys, "range"])
         .withColumn(name, F.col("carried") + so_far(*keys, "range"))
         .drop("range", "carried")
     )
@@ -82,5 +84,10 @@ def with_running_total(
 
 def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number evenly filled ranges. Their bounds are sampled, so they are fixed by writing them."""
-    ranges = rows.repartitionByRange(*keys, *order)
-    return materialize(ranges.withColumn("range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
+    return materialize(ranges)
+
+
+def _one_range_per_task(ranged: DataFrame) -> DataFrame:
+    """Hashing the range numbers would give some tasks several ranges and others none."""
+    return ranged.repartitionById(shuffle_partitions(ranged), "range")

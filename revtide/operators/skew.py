@@ -18,6 +18,8 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 # A key outside the thousand largest holds under 0.1% of the rows and is joined unsalted.
 MAX_HOT_KEYS = 1_000
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 4
 STORED_BYTES_PER_ROW = 20
 MAX_BROADCAST_BYTES = 8 << 20
 
@@ -32,7 +34,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the keys too large for one task; None if none is.
 
     "Too large" means ``spark.revtide.hotKeyRows`` rows. A null key counts like any other. An
-    input too small to hold such a key is not even sampled.
+    input whose files are all together about one task's work is not even sampled.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     if input_bytes(rows) < limit * STORED_BYTES_PER_ROW:
@@ -107,13 +109,15 @@ def left_join_many(
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Column
 ) -> DataFrame:
-    """Send each input partition's share of a hot key to its own task, with the matching rows.
+    """Deal a hot key's rows over all tasks, and give each task the table's rows for that key.
 
-    The partition number separates even identical rows, and unlike a random salt it is the same
-    when a lost task is run again.
+    The salt comes from a row's id and its input partition, which separates even identical rows.
+    Unlike a random salt it is the same when a lost task is run again.
     """
-    salts = shuffle_partitions(rows)
-    own_salt = F.when(hot, F.spark_partition_id() % salts).otherwise(0)
+    salts = SALTS_PER_TASK * shuffle_partitions(rows)
+    row_id = next((f"`{c}`" for c, kind in rows.dtypes if kind == "bigint" and c not in keys), "0")
+    dealt = F.expr(f"(pmod(hash({row_id}), {salts}) + spark_partition_id()) % {salts}")
+    own_salt = F.when(hot, dealt).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("salt", own_salt)
     return salted.join(table.withColumn("salt", every_salt), [*keys, "salt"], how).drop("salt")

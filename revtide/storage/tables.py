@@ -9,7 +9,7 @@ committed together. A table has one writer at a time.
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,7 +80,7 @@ class StoredTable:
         previous = self._manifest().get("folders", {})
         snapshot = self._next_snapshot()
         folders = self._write(rows, snapshot)
-        self._written_here.add(snapshot)
+        self._written_here.update(folders.values())
         if partitions is not None:
             named = set(map(str, partitions))
             if stray := folders.keys() - named:
@@ -90,13 +90,13 @@ class StoredTable:
         manifest = {"snapshot": snapshot, "schema": schema, "folders": folders, "notes": notes}
         self._at(snapshot, MANIFEST).publish_text(json.dumps(manifest))
         log.info("committed %s/%s %s", self.path, snapshot, notes)
-        self._drop_own_snapshots(keep=[snapshot, *folders.values(), *previous.values()])
+        self._drop_own_folders(keep={*folders.values(), *previous.values()})
         return self
 
     def outdated_snapshots(self) -> list[str]:
         """The older folders that the table no longer reads, for its owner to remove at will."""
         manifest = self._manifest()
-        in_use = _snapshots_of(manifest.get("folders", {}).values())
+        in_use = {folder.partition("/")[0] for folder in manifest.get("folders", {}).values()}
         older = (s for s in self._at().children(SNAPSHOT) if s < manifest.get("snapshot", ""))
         return [f"{self.path}/{snapshot}" for snapshot in older if snapshot not in in_use]
 
@@ -111,11 +111,11 @@ class StoredTable:
         names = self._at(snapshot).children(f"{column}=")
         return {name.partition("=")[2]: f"{snapshot}/{name}" for name in names}
 
-    def _drop_own_snapshots(self, keep: Collection[str]) -> None:
-        """Remove outdated snapshots that this object wrote. Those of other runs always stay."""
-        for snapshot in self._written_here - _snapshots_of(keep):
-            self._at(snapshot).remove()
-            self._written_here.remove(snapshot)
+    def _drop_own_folders(self, keep: set[str]) -> None:
+        """Remove outdated data that this object wrote. What other runs wrote always stays."""
+        for folder in self._written_here - keep:
+            self._at(folder).remove()
+        self._written_here &= keep
 
     def _manifest(self) -> dict[str, Any]:
         for snapshot in reversed(self._at().children(SNAPSHOT)):
@@ -216,7 +216,3 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it read back."""
         return self.table(name).replace(rows).read()
-
-
-def _snapshots_of(folders: Iterable[str]) -> set[str]:
-    return {folder.partition("/")[0] for folder in folders}

@@ -42,7 +42,7 @@ def test_a_salted_lookup_equals_the_plain_join(skewed_spark, rows, how):
     assert_rows(skew.lookup(rows, table, ["key"], how), tuples(rows.join(table, "key", how)))
 
 
-def test_a_lookup_spreads_identical_rows_over_tasks(spark):
+def test_a_lookup_spreads_copies_and_the_rows_of_one_file_over_tasks(spark):
     session = session_with(
         spark,
         {
@@ -53,8 +53,10 @@ def test_a_lookup_spreads_identical_rows_over_tasks(spark):
     )
     copies = session.range(0, 8_000, numPartitions=8).selectExpr("id DIV 8000 AS key")
     table = session.range(5).toDF("key")
-    assert largest_share(copies.join(table, "key")) == 1
-    assert largest_share(skew.lookup(copies, table, ["key"])) <= 0.5
+    one_file = session.range(0, 8_000, numPartitions=1).selectExpr("id", "id DIV 8000 AS key")
+    for rows in (copies, one_file):
+        assert largest_share(rows.join(table, "key")) == 1
+        assert largest_share(skew.lookup(rows, table, ["key"])) <= 0.5
 
 
 def test_a_lookup_refuses_joins_that_salting_would_corrupt(rows):
