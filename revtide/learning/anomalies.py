@@ -1,8 +1,9 @@
 """Invoices and payments that break no rule but look unlike their peers.
 
-Each record is described by a few traits, cut into bands. How often each band occurs among the
-record's peers is learnt from the data, and a record's score is the sum of its traits' surprise,
-in bits (Goldstein and Dengel, "Histogram-based Outlier Score", 2012).
+Each record is described by a few deviations, cut into bands. A deviation is as surprising as it is
+rare among the record's peers to go at least as far in the same direction, and a record's score is
+the sum of these surprises, in bits (after Li et al., "ECOD: Unsupervised Outlier Detection Using
+Empirical Cumulative Distribution Functions", 2022).
 """
 
 from functools import partial
@@ -18,7 +19,7 @@ from revtide.sources.billing import Billing, Source
 from revtide.sources.validation import holds_stray_value, lacks_value
 from revtide.storage.scratch import materialize
 
-# Each trait is a signed deviation, in which 0 is "as expected" and null is a band of its own.
+# Each trait is a signed deviation, in which 0 is "as expected". One that is unknown counts 0.
 INVOICE_TRAITS = {
     "percent_over_list_price": "100 * (amount_due - plan_price) / greatest(abs(plan_price), 1)",
     "percent_lines_over_total": "100 * (line_total - amount_due) / greatest(abs(amount_due), 1)",
@@ -31,28 +32,30 @@ PAYMENT_TRAITS = {
     "percent_over_invoice": "100 * (amount_paid - amount_due) / greatest(abs(amount_due), 1)",
     "days_after_invoice": "datediff(payment_date, invoice_date)",
 }
+# An invoice with more payments than this is a running account, paid in small parts for years.
+STANDING_INVOICE_PAYMENTS = 100
 
 
 def billing_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score and rank every invoice and payment that passes the declared assertions.
 
-    An invoice's peers are those of its plan, a payment's those of its status. ``main_reason`` is
-    the record's rarest trait and ``deviation`` that trait's value, rounded towards 0 to a power of
-    two. ``anomaly_rank`` is 1 for the most unusual record of its type, and ties share a rank.
+    An invoice's peers are those of its plan. A payment's are those of its status, or those on
+    standing invoices. ``main_reason`` is the record's rarest trait and ``deviation`` its band.
+    ``anomaly_rank`` is 1 for the most unusual record of its type, and ties share a rank.
     """
     billing = Billing(spark, source)
     rankings = [
-        partial(_rank, _sound_invoices(billing), "invoice", "known_plan", INVOICE_TRAITS),
-        partial(_rank, _sound_payments(billing), "payment", "payment_status", PAYMENT_TRAITS),
+        partial(_rank, _sound_invoices(billing), "invoice", INVOICE_TRAITS),
+        partial(_rank, _sound_payments(billing), "payment", PAYMENT_TRAITS),
     ]
     return union_all(run_together(spark, rankings))
 
 
 def _sound_invoices(billing: Billing) -> DataFrame:
-    plans = billing.staged("plans").withColumn("known_plan", F.col("plan_id").cast("string"))
+    plans = billing.staged("plans").withColumn("peers", F.col("plan_id").cast("string"))
     subscriptions = (
         lookup_small(billing.current("subscriptions"), plans, ["plan_id"], "left")
-        .fillna({"known_plan": "none"})
+        .fillna({"peers": "unknown plan"})
         .withColumn("stop_date", stop_date())
     )
     lines = (
@@ -60,7 +63,7 @@ def _sound_invoices(billing: Billing) -> DataFrame:
         .groupBy("invoice_id")
         .agg(F.sum("balance_adjustment").alias("line_total"), F.count("*").alias("line_count"))
     )
-    complete = billing.current("invoices").dropna().join(lines, "invoice_id", "left")
+    complete = billing.current("invoices").dropna().join(lines, "invoice_id", "left").fillna(0)
     return lookup(complete, subscriptions, ["subscription_id"], sample_from=billing.raw("invoices"))
 
 
@@ -75,13 +78,17 @@ def _sound_payments(billing: Billing) -> DataFrame:
         .where("loads = 1 AND payment.valid")
         .select("payment.*")
     )
-    return lookup(loaded_once, billing.current("invoices"), ["invoice_id"], sample_from=as_loaded)
+    attempts = as_loaded.groupBy("invoice_id").agg(F.count("*").alias("attempts"))
+    invoices = billing.current("invoices").join(attempts, "invoice_id")
+    peers = F.expr(f"IF(attempts > {STANDING_INVOICE_PAYMENTS}, 'standing', payment_status)")
+    joined = lookup(loaded_once, invoices, ["invoice_id"], sample_from=as_loaded)
+    return joined.withColumn("peers", peers)
 
 
-def _rank(rows: DataFrame, kind: str, peers: str, traits: dict[str, str]) -> DataFrame:
+def _rank(rows: DataFrame, kind: str, traits: dict[str, str]) -> DataFrame:
     deviations = rows.selectExpr(
         f"{kind}_id AS record_id",
-        f"{peers} AS peers",
+        "peers",
         *(f"DOUBLE({deviation}) AS {name}" for name, deviation in traits.items()),
     )
     records = materialize(deviations.withColumns({name: F.expr(_band(name)) for name in traits}))
@@ -93,27 +100,26 @@ def _rank(rows: DataFrame, kind: str, peers: str, traits: dict[str, str]) -> Dat
         "anomaly_score",
         "anomaly_rank",
         "rarest.trait AS main_reason",
-        "nanvl(rarest.band, NULL) AS deviation",
+        "rarest.band AS deviation",
     )
 
 
 def _band(value: str) -> str:
-    """SQL for a value's band. A missing value becomes NaN, which unlike null equals itself."""
-    power_of_two = f"signum({value}) * pow(2, floor(log2(abs({value}))))"
-    return f"coalesce(IF(abs({value}) < 1, 0, {power_of_two}), DOUBLE('NaN'))"
+    """SQL for a value rounded towards 0 to a power of two, which keeps the combinations few."""
+    return f"IF(abs({value}) >= 1, signum({value}) * pow(2, floor(log2(abs({value})))), 0)"
 
 
 def _score_patterns(counted: DataFrame, traits: list[str]) -> DataFrame:
     """Score each combination of bands that occurs. There are few, however many the records."""
     pairs = ", ".join(f"'{name}', {name}" for name in traits)
-    records = F.sum("count")
-    peers = records.over(Window.partitionBy("peers", "trait"))
-    alike = records.over(Window.partitionBy("peers", "trait", "band"))
+    records, of_trait = F.sum("count"), Window.partitionBy("peers", "trait")
+    lower_tail = records.over(of_trait.orderBy("band"))
+    upper_tail = records.over(of_trait.orderBy(F.desc("band")))
     by_score = Window.orderBy(F.desc("anomaly_score"))
     ahead = records.over(by_score) - records.over(by_score.rangeBetween(0, 0))
     return (
         counted.selectExpr("*", f"stack({len(traits)}, {pairs}) AS (trait, band)")
-        .withColumn("surprise", F.log2(peers / alike))
+        .withColumn("surprise", F.log2(records.over(of_trait) / F.least(lower_tail, upper_tail)))
         .groupBy(*counted.columns)
         .agg(
             F.expr("round(sum(surprise), 6) AS anomaly_score"),

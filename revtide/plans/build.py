@@ -70,12 +70,13 @@ def build_revenue_marts(
     target: str | None = None,
     as_of: date = AS_OF,
     run_id: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish all views, store the movement events and the four marts, and stack the marts.
 
     Nothing is cleaned, and bad values never stop the build. Each table is replaced in one step,
     so a stopped build can simply be run again. Given the same ``run_id``, it then keeps the tables
-    that were finished and builds only the rest.
+    that were finished and builds only the rest. In a ``database``, the marts appear by name.
     """
     billing, warehouse = Billing(spark, source), Warehouse(spark, target)
     _publish_views(spark, billing, [*TABLES, *VIEWS], as_of)
@@ -86,6 +87,7 @@ def build_revenue_marts(
         if run_id is None or warehouse.table(name).notes() != notes
     ]
     _store_tables(billing, warehouse, as_of, unfinished, notes)
+    _publish_marts(warehouse, MARTS, database)
 
     def headline(name: str, label: str, amount: str) -> DataFrame:
         keys = ("billing_month", "product_id", "plan_id", "billing_type")
@@ -96,12 +98,17 @@ def build_revenue_marts(
 
 
 def tested_build(
-    spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    database: str | None = None,
 ) -> DataFrame:
     """Build layer by layer, and build nothing on a model that fails one of its assertions.
 
     Returns each model's status, failing assertions and rows. A model is 'skipped' if an input did
-    not pass, and a skipped table keeps what it held before.
+    not pass, and a skipped table keeps what it held before. Given a ``database``, the marts that
+    were built appear there by name.
     """
     billing, warehouse = Billing(spark, source), Warehouse(spark, target)
     outcomes: dict[str, dict[str, Any]] = {}
@@ -115,6 +122,7 @@ def tested_build(
         if ready:
             _publish_views(spark, billing, ready, as_of)
             _store_tables(billing, warehouse, as_of, ready, {"as_of": as_of.isoformat()})
+            _publish_marts(warehouse, ready, database)
             tested = _test_models(billing, warehouse, as_of, ready).collect()
             outcomes |= {row.model: row.asDict() for row in tested}
     return spark.createDataFrame(pa.Table.from_pylist(list(outcomes.values()), OUTCOME_SCHEMA))
@@ -136,6 +144,12 @@ def _publish_views(
         models.subscription_collections(spark, raw, as_of)
 
 
+def _publish_marts(warehouse: Warehouse, names: Collection[str], database: str | None) -> None:
+    for name in MARTS:
+        if database and name in names:
+            warehouse.table(name).publish_as(f"{database}.{name}")
+
+
 def _store_tables(
     billing: Billing,
     warehouse: Warehouse,

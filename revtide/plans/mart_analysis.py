@@ -12,7 +12,7 @@ from revtide.operators.revenue import YearlyAnchor, with_covered_months
 from revtide.operators.rows import union_all
 from revtide.operators.skew import lookup
 from revtide.operators.totals import mrr_by_plan, per_invoice_month
-from revtide.plans.marts import plan_totals
+from revtide.plans.marts import gross_totals, plan_totals
 from revtide.sources.billing import Billing, Source
 
 SLICES = {"product": "product_id", "plan": "plan_id", "cadence": "billing_type"}
@@ -72,7 +72,7 @@ def mrr_reconciliation(spark: SparkSession, source: Source, as_of: date = AS_OF)
     booked a month before gross MRR falls.
     """
     billing = Billing(spark, source)
-    gross = plan_totals(billing, as_of, YearlyAnchor.SAME_MONTH, with_cash=False)
+    gross = gross_totals(billing, as_of)
     movements = movement_waterfall(classify_movements(billing.staged_subscription_plans()))
     booked = (
         union_all([gross, movements.where("billing_month IS NOT NULL")])

@@ -14,7 +14,7 @@ from revtide.defaults import AS_OF
 from revtide.functions.calendar import first_day, month_end
 from revtide.functions.money import monthly_amount
 from revtide.operators.revenue import YearlyAnchor, join_on_anchor, month_spine, with_covered_months
-from revtide.operators.totals import MART_KEYS, billed_amounts, mrr_by_plan
+from revtide.operators.totals import MART_KEYS, billed_amounts, mrr_by_plan, per_invoice_month
 from revtide.sources.billing import Billing, Source
 from revtide.storage.tables import Warehouse
 
@@ -29,6 +29,13 @@ def plan_totals(
     return mrr_by_plan(covered, billed, billing.staged("plans"), yearly_anchor)
 
 
+def gross_totals(billing: Billing, as_of: date) -> DataFrame:
+    """Gross MRR alone. Only the few months with several invoices need joining for it."""
+    covered = with_covered_months(billing.staged_subscription_plans(), as_of)
+    repeats = per_invoice_month(billing.staged("invoices"), {}).where("invoice_count > 1")
+    return mrr_by_plan(covered, repeats, billing.staged("plans"), YearlyAnchor.SAME_MONTH)
+
+
 def gross_mrr_mart(
     spark: SparkSession, source: Source, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -36,7 +43,7 @@ def gross_mrr_mart(
 
     A subscription counts once for each invoice that it got in the month, and at least once.
     """
-    totals = plan_totals(Billing(spark, source), as_of, YearlyAnchor.SAME_MONTH, with_cash=False)
+    totals = gross_totals(Billing(spark, source), as_of)
     return _store(totals, "gross_mrr", target, "gross_mrr_mart").orderBy("billing_month")
 
 

@@ -20,9 +20,10 @@ from revtide.storage.files import SharedPath
 from revtide.storage.tables import StoredTable
 
 # A folder holds a table as ``<table>.parquet``, or as ``<table>`` if another job stored it there.
-# Of several folders, the first that has the table counts.
+# ``catalog:<database>`` may stand for a folder. Of several, the first that has the table counts.
 Folders = str | PathLike | Sequence[str | PathLike]
 Source = Folders | Mapping[str, DataFrame]
+CATALOG = "catalog:"
 
 # Raw column names, and what reports call them.
 REPORTING_NAMES = {
@@ -89,13 +90,20 @@ class Billing:
             return self._source[table]
         folders = [self._source] if isinstance(self._source, str | PathLike) else self._source
         for folder in folders:
-            path = f"{str(folder).rstrip('/')}/{table}"
-            if SharedPath(self._spark, f"{path}.parquet").exists():
-                return f"{path}.parquet"
-            if (stored := StoredTable(self._spark, path)).exists():
-                return stored.read()
+            if (found := self._look_in(str(folder), table)) is not None:
+                return found
         raise FileNotFoundError(f"no table {table} in {self._source}")
 
+    def _look_in(self, folder: str, table: str) -> str | DataFrame | None:
+        if folder.startswith(CATALOG):
+            name = f"{folder.removeprefix(CATALOG)}.{table}"
+            return self._spark.table(name) if self._spark.catalog.tableExists(name) else None
+        path = f"{folder.rstrip('/')}/{table}"
+        if SharedPath(self._spark, f"{path}.parquet").exists():
+            return f"{path}.parquet"
+        stored = StoredTable(self._spark, path)
+        return stored.read() if stored.exists() else None
+
     def _open(self, table: str) -> DataFrame:
         columns, found = COLUMNS[table], self.locate(table)
         if isinstance(found, DataFrame):

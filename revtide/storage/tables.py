@@ -93,6 +93,11 @@ class StoredTable:
         self._drop_own_folders(keep={*folders.values(), *previous.values()})
         return self
 
+    def publish_as(self, view: str) -> None:
+        """Point a permanent view at an unpartitioned table's current rows, for SQL clients."""
+        folder = self._at(self._manifest()["folders"][""])
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+
     def outdated_snapshots(self) -> list[str]:
         """The older folders that the table no longer reads, for its owner to remove at will."""
         manifest = self._manifest()
@@ -166,6 +171,11 @@ class KeyedTable:
         """All rows, or those in ranges that :meth:`ranges_of` gave."""
         return self._table.read(None if ranges is None else ranges.numbers).drop("id_range")
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their key with one of ``rows``."""
+        keys = rows.select(self.key).distinct()
+        return self.read(self.ranges_of(rows)).join(keys, self.key, "left_semi")
+
     def replace(self, rows: DataFrame, ranges: KeyRanges, **notes: Any) -> None:
         """Commit ``rows`` in place of ranges that :meth:`ranges_of` gave."""
         ranged = rows.withColumn("id_range", F.shiftright(self.key, ranges.bits))

@@ -16,6 +16,7 @@ from revtide.streaming.runner import has_applied, open_stream, run_stream, upser
 
 INVOICE = "invoice_id bigint, subscription_id bigint, invoice_date date, total_due double"
 ATTEMPT = "payment_id bigint, invoice_id bigint, paid_on date, failed_on date"
+LOAD_TIME = "loaded_at timestamp_ntz"
 
 
 def stream_unpaid_invoices(
@@ -28,41 +29,40 @@ def stream_unpaid_invoices(
     entry, and a recalled one restores it. A stream-stream join could do neither of the last two.
     """
     warehouse = Warehouse(spark, target)
-    invoices, attempts = (
-        warehouse.keyed_table(f"state/unpaid_{key}", key, f"{columns}, loaded_at timestamp_ntz")
-        for key, columns in (("invoice_id", INVOICE), ("payment_id", ATTEMPT))
-    )
+    invoices = warehouse.keyed_table("state/invoices", "invoice_id", f"{INVOICE}, {LOAD_TIME}")
+    attempts = warehouse.keyed_table("state/attempts", "payment_id", f"{ATTEMPT}, {LOAD_TIME}")
     unpaid = warehouse.keyed_table(
         "unpaid_invoices", "invoice_id", f"{INVOICE}, failed_attempts bigint"
     )
+    outcomes = open_stream(warehouse, source, "payments").select(
+        "payment_id",
+        "invoice_id",
+        F.when(brought_money(), F.col("payment_date")).alias("paid_on"),
+        F.expr("IF(payment_status = 'failed', payment_date, NULL) AS failed_on"),
+        "loaded_at",
+    )
 
     def touched_ranges(batch: DataFrame, batch_id: int) -> KeyRanges:
         """A new version can move a payment off an invoice, which shows only before the upsert."""
         if has_applied(attempts, batch_id):
             return KeyRanges(*attempts.notes()["invoice_ranges"])
-        revised = batch.select("payment_id").dropna()
-        nearby = attempts.read(attempts.ranges_of(revised))
-        replaced = nearby.join(revised.distinct(), "payment_id", "left_semi")
-        return unpaid.ranges_of(union_all([replaced, batch]))
+        return unpaid.ranges_of(union_all([attempts.matching(batch), batch]))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         touched = touched_ranges(batch, batch_id)
-        notes = {"batch_id": batch_id, "invoice_ranges": touched}
-        arrivals = {
-            invoices: batch.where("payment_id IS NULL").select(*invoices.read().columns),
-            attempts: batch.where("payment_id IS NOT NULL").select(*attempts.read().columns),
-        }
-        run_together(spark, (partial(upsert_latest, *new, **notes) for new in arrivals.items()))
-        affected = (table.read().where(touched.contain("invoice_id")) for table in arrivals)
-        unpaid.replace(_without_timely_money(*affected), touched)
+        billed = batch.where("payment_id IS NULL").drop("payment_id", "paid_on", "failed_on")
+        tried = batch.where("payment_id IS NOT NULL").select(*outcomes.columns)
+        upserts = [
+            partial(upsert_latest, invoices, billed),
+            partial(upsert_latest, attempts, tried, batch_id=batch_id, invoice_ranges=touched),
+        ]
+        run_together(spark, upserts)
+        affected = touched.contain("invoice_id")
+        rows = _without_timely_money(
+            invoices.read().where(affected), attempts.read().where(affected)
+        )
+        unpaid.replace(rows, touched)
 
-    outcomes = open_stream(warehouse, source, "payments").select(
-        "payment_id",
-        "invoice_id",
-        F.when(brought_money(), F.col("payment_date")).alias("paid_on"),
-        F.expr("IF(payment_status = 'failed', payment_date, NULL) AS failed_on"),
-        "loaded_at",
-    )
     both = union_all([open_stream(warehouse, source, "invoices").drop("invoice_status"), outcomes])
     run_stream(both, warehouse, "unpaid_invoices", apply_batch)
     # The table also holds invoices still within their term: they fall due by time passing alone.

@@ -18,7 +18,7 @@ from revtide.operators.skew import lookup, lookup_small
 from revtide.sources.billing import Billing, Folders
 from revtide.sources.schemas import schema_of
 from revtide.storage.scratch import materialize
-from revtide.storage.tables import Warehouse
+from revtide.storage.tables import KeyedTable, Warehouse
 from revtide.streaming.runner import (
     has_applied,
     open_stream,
@@ -35,7 +35,8 @@ def stream_collected_mrr(
 ) -> DataFrame:
     """Keep collected MRR by month and plan current as payments arrive, however old their month.
 
-    Invoices, subscriptions and plans are read as they stand when the run starts.
+    Invoices, subscriptions and plans are read as they stand when the run starts, so a payment
+    counts only if its invoice has been loaded by then.
     """
     warehouse = Warehouse(spark, target)
     totals = warehouse.table(
@@ -46,8 +47,8 @@ def stream_collected_mrr(
     def apply_batch(payments: DataFrame, batch_id: int) -> None:
         if has_applied(totals, batch_id):
             return
-        cash = cash_per_invoice(payments.where("amount_paid IS NOT NULL"))
-        booked = lookup(bookings, cash, ["invoice_id"]).selectExpr(
+        cash = materialize(cash_per_invoice(payments.where("amount_paid IS NOT NULL")))
+        booked = lookup_small(bookings, cash, ["invoice_id"]).selectExpr(
             "billing_month", "plan_id", "collected_amount * share AS collected_mrr"
         )
         updated = with_additions(totals.read(), booked, ["billing_month", "plan_id"])
@@ -90,7 +91,7 @@ def stream_mrr_movements(
         batch = lookup_small(batch, plans, ["plan_id"], "left")
         # The revision needs the rows as they were, so it is committed before they are replaced.
         if not has_applied(revision, batch_id):
-            revision.replace(_before_and_after(current.read(), batch), batch_id=batch_id)
+            revision.replace(_before_and_after(current, batch), batch_id=batch_id)
         run_together(
             spark, [partial(revise_totals, batch_id), partial(upsert_latest, current, batch)]
         )
@@ -122,17 +123,15 @@ def _invoice_bookings(billing: Billing, as_of: date) -> DataFrame:
     )
 
 
-def _before_and_after(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _before_and_after(current: KeyedTable, batch: DataFrame) -> DataFrame:
     """All rows of the customers that a batch touches: ``sign`` -1 before it and +1 after it."""
     # A subscription without a customer is unrelated to all others, so it stands for itself.
     account = F.coalesce("customer_id", "subscription_id").alias("account")
-    replaced = stored.join(batch.select("subscription_id").distinct(), "subscription_id", "semi")
-    touched = materialize(replaced.unionByName(batch).select(account).distinct())
-    before = lookup_small(stored.select("*", account), touched, ["account"], "left_semi")
-    after = latest_rows(before.drop("account").unionByName(batch), "subscription_id")
-    return after.withColumn("sign", F.lit(1)).unionByName(
-        before.drop("account").withColumn("sign", F.lit(-1))
-    )
+    touched = materialize(current.matching(batch).unionByName(batch).select(account).distinct())
+    stored = current.read().select("*", account)
+    before = lookup_small(stored, touched, ["account"], "left_semi").drop("account")
+    after = latest_rows(before.unionByName(batch), "subscription_id")
+    return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
 
 def _signed_events(revision: DataFrame) -> DataFrame:

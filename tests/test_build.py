@@ -34,6 +34,18 @@ def test_build_publishes_twelve_views(spark, clean):
     assert session.table("subscription_mrr").count() == 36
 
 
+def test_a_build_from_the_catalog_and_into_it(spark, clean, tmp_path):
+    spark.sql("CREATE DATABASE raw")
+    spark.sql("CREATE DATABASE reporting")
+    for table in TABLES:
+        spark.catalog.createTable(f"raw.{table}", f"{clean}/{table}.parquet")
+    for period in ({"as_of": AS_OF}, {}):
+        build.build_revenue_marts(spark, "catalog:raw", tmp_path, database="reporting", **period)
+    analyst = session_with(spark, {})
+    for mart in build.MARTS:
+        assert_matches_sql(analyst.table(f"reporting.{mart}"), mart, clean)
+
+
 def test_a_restarted_build_completes_only_unfinished_tables(spark, clean, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     with stop_before_commit(monkeypatch, "movement_events"):
