@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from revtide.operators.rows import shuffle_partitions, union_all
 
 HOT_KEY_ROWS_SETTING = "spark.revtide.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 250_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 # A key outside the thousand largest holds under 0.1% of the rows and is joined unsalted.
 MAX_HOT_KEYS = 1_000
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 4
-STORED_BYTES_PER_ROW = 20
+# Skew costs no time in an input below this many bytes per row of the limit: 5 MB by default.
+NEGLIGIBLE_BYTES_PER_ROW = 50
 MAX_BROADCAST_BYTES = 8 << 20
 
 
@@ -37,7 +38,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     input whose files are all together about one task's work is not even sampled.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if input_bytes(rows) < limit * STORED_BYTES_PER_ROW:
+    if input_bytes(rows) < limit * NEGLIGIBLE_BYTES_PER_ROW:
         return None
     # The casts make the condition mean the same on a frame whose key types differ.
     types = dict(rows.dtypes)
@@ -68,7 +69,9 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep the table's unmatched rows: {how}")
-    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+    sampled = rows if sample_from is None else sample_from
+    keeps_null_keys = how in ("left", "left_anti")
+    hot = find_hot_keys(sampled if keeps_null_keys else sampled.dropna(subset=keys), keys)
     if hot is None:
         return rows.join(table, list(keys), how)
     return _salted_join(rows, table, keys, how, hot)
