@@ -20,6 +20,7 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
     """Cluster the billed customers by number of invoices, invoice size and share in arrears.
 
     Counts and sizes are taken as logarithms, and all three are standardised before k-means.
+    Segments are numbered from the fewest invoices to the most, so numbers compare across runs.
     """
     customers = materialize(_billing_habits(Billing(spark, source)))
     if customers.isEmpty():
@@ -33,7 +34,10 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
     with cached(training):
         models = run_together(spark, (partial(start.fit, training) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).selectExpr(*customers.columns, "prediction AS segment")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = F.get(numbers, "prediction").alias("segment")
+    return best.transform(points).select(*customers.columns, segment)
 
 
 def _billing_habits(billing: Billing) -> DataFrame:

@@ -57,29 +57,36 @@ def with_running_total(
     hot: Column | None,
 ) -> DataFrame:
     """Add the group's total of a non-null ``amount`` up to and including each row."""
-
-    def so_far(*partition: str) -> Column:
-        ordered = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-
+    in_one_task = _total_so_far(amount, keys, order)
     if hot is None:
-        return rows.withColumn(name, so_far(*keys))
+        return rows.withColumn(name, in_one_task)
+    split = with_split_running_total(rows.where(hot), keys, order, amount, name)
+    return rows.where(~hot).withColumn(name, in_one_task).unionByName(split)
+
 
-    ranged = _in_ranges(rows.where(hot), keys, order)
-    through_range = F.sum("subtotal").over(Window.partitionBy(*keys).orderBy("range"))
+def with_split_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """A running total over a few hot groups or, without ``keys``, over a whole table."""
+    ranged = _in_ranges(rows, keys, order)
+    through_range = _total_so_far(F.col("subtotal"), keys, ["range"])
     carried = (
         ranged.groupBy(*keys, "range")
         .agg(F.sum(amount).alias("subtotal"))
         .select(*keys, "range", (through_range - F.col("subtotal")).alias("carried"))
     )
     # Ranges are contiguous, so there is at most one subtotal per range plus one per hot key.
-    split = (
+    return (
         _one_range_per_task(ranged)
         .join(F.broadcast(carried), [*keys, "range"])
-        .withColumn(name, F.col("carried") + so_far(*keys, "range"))
+        .withColumn(name, F.col("carried") + _total_so_far(amount, [*keys, "range"], order))
         .drop("range", "carried")
     )
-    return rows.where(~hot).withColumn(name, so_far(*keys)).unionByName(split)
+
+
+def _total_so_far(amount: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
 
 
 def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each statement lies in the ``sql`` folder beside its job, under the job's name. The statements
 pair and expand rows freely, as the jobs cannot afford to, and so share no shortcut with them.
-They read the nine raw tables by name and assume the default reporting period.
+They read the nine raw tables by name and assume the default reporting period. Files that bear no
+job's name are steps that several statements share.
 """
 
 import re

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.defaults import AS_OF
-from revtide.functions.calendar import each_between, month_number, month_of
 from revtide.functions.conditions import each_label, first_label
-from revtide.functions.lifecycle import outlasts, stop_date, switched_plan
-from revtide.functions.money import cents, months_per_bill
-from revtide.operators.ordered import with_running_total
+from revtide.functions.lifecycle import switched_plan
+from revtide.functions.money import cents
+from revtide.operators.ordered import with_split_running_total
+from revtide.operators.schedule import bills_due, with_billing_period
 from revtide.operators.skew import lookup, lookup_small
 from revtide.sources.billing import Billing, Source
 
@@ -75,19 +75,9 @@ def billing_gaps(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Da
     A bill falls due on the start date, and then every month or year until the subscription stops.
     """
     billing = Billing(spark, source)
-    scheduled = (
-        billing.current_subscription_plans()
-        .withColumn("period", months_per_bill())
-        .dropna(subset=["period", "start_date"])
-    )
-    last_month = F.least(month_number(stop_date()), F.lit(month_of(as_of)))
-    months_run = F.greatest(last_month - month_number("start_date"), F.lit(0))
-    last_bill = (months_run / F.col("period")).cast("int")
-    bills = (
-        scheduled.withColumn("bill", each_between(F.lit(0), last_bill))
-        .withColumn("day", F.expr("add_months(start_date, bill * period)"))
-        .where(F.expr("bill = 0") | outlasts(F.col("day")))
-        .selectExpr("subscription_id", "day", "true AS is_due")
+    scheduled = with_billing_period(billing.current_subscription_plans())
+    bills = bills_due(scheduled, through=as_of).selectExpr(
+        "subscription_id", "due_date AS day", "true AS is_due"
     )
     invoices = billing.current("invoices").selectExpr(
         "subscription_id", "invoice_date AS day", "false AS is_due"
@@ -130,8 +120,8 @@ def invoice_audit_sample(
         .where("due_cents > 0")
         .select("invoice_id", "subscription_id", "invoice_date", "due_cents")
     )
-    laid_out = with_running_total(
-        invoices, [], ["invoice_id"], F.col("due_cents"), "running_cents", hot=F.lit(True)
+    laid_out = with_split_running_total(
+        invoices, [], ["invoice_id"], F.col("due_cents"), "running_cents"
     )
 
     def marks_through(position: str) -> str:

@@ -1,7 +1,7 @@
-"""From invoice to cash: settlement, arrears, retries and what failed payments cost.
+"""From invoice to cash: settlement, arrears, deferred revenue and the bills to come.
 
 Each id's latest row counts. One invoice can hold a large share of all payments, so payments are
-either totalled per invoice before they meet anything else, or have their hot invoices split.
+totalled before they meet anything else.
 """
 
 from datetime import date
@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revtide.defaults import AS_OF
-from revtide.functions.calendar import first_day, month_number
+from revtide.functions.calendar import first_day, month_end, month_number
 from revtide.functions.conditions import sum_where
-from revtide.functions.money import cents, monthly_price
-from revtide.operators.ordered import with_neighbours
-from revtide.operators.skew import find_hot_keys
+from revtide.functions.money import cents
+from revtide.operators.schedule import bills_due, with_billing_period
 from revtide.sources.billing import Billing, Source
 
 AGE_BANDS = {
@@ -23,8 +22,6 @@ AGE_BANDS = {
     "cents_61_90": "age BETWEEN 61 AND 90",
     "cents_over_90": "age > 90",
 }
-# Runs of this many failures or more are reported together.
-LONGEST_FAILURE_RUN = 5
 
 
 def invoice_settlement(spark: SparkSession, source: Source) -> DataFrame:
@@ -158,92 +155,54 @@ def deferred_revenue(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def payment_retry_recovery(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how often a retry succeeds, by the failures just before it and its payment method."""
-    billing = Billing(spark, source)
-    attempts = (
-        billing.current("payments")
-        .where("payment_status IN ('success', 'failed')")
-        .dropna(subset=["invoice_id", "payment_date"])
-        .withColumn("failed", F.expr("payment_status = 'failed'"))
-        .drop("payment_status")
-    )
-    steps_back = range(1, LONGEST_FAILURE_RUN + 1)
-    earlier = {f"failed_{steps}": ("failed", -steps) for steps in steps_back}
-    in_sequence = with_neighbours(
-        attempts,
-        ["invoice_id"],
-        ["payment_date", "payment_id"],
-        {**earlier, "previous_date": ("payment_date", -1)},
-        hot=find_hot_keys(billing.raw("payments").dropna(subset=["invoice_id"]), ["invoice_id"]),
-    )
-    run_ends = " ".join(f"WHEN failed_{n} IS NOT TRUE THEN {n - 1}" for n in steps_back)
-    run = F.expr(f"CASE {run_ends} ELSE {LONGEST_FAILURE_RUN} END")
-    return (
-        in_sequence.where("failed_1")
-        .groupBy(run.alias("prior_failures"), "payment_method")
-        .agg(
-            F.expr("count(*) AS retries"),
-            F.expr("count_if(NOT failed) AS recovered"),
-            sum_where(~F.col("failed"), cents("amount_paid")).alias("recovered_cents"),
-            F.expr("count_if(NOT failed) / count(*) AS recovery_rate"),
-            F.expr("avg(datediff(payment_date, previous_date)) AS mean_wait_days"),
-        )
-    )
-
-
-def payment_outage_days(
-    spark: SparkSession, source: Source, baseline_days: int = 28, threshold: float = 5.0
+def billing_outlook(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, horizon_months: int = 12
 ) -> DataFrame:
-    """List the days on which payments failed at least twice as often as in the weeks before.
+    """Show the bills that fall due in the coming months, by plan and at list price.
 
-    Such failures point to the payment provider rather than to customers. ``z_score`` is the excess
-    of failures in binomial standard deviations; below ``threshold`` it is put down to chance.
+    Starts and stops that are already on record count; no further churn or growth is assumed.
+    Unlike MRR this shows when yearly renewals bring their cash.
     """
-    days = (
-        Billing(spark, source)
-        .current("payments")
-        .where("payment_status IN ('success', 'failed') AND payment_date IS NOT NULL")
-        .groupBy("payment_date")
-        .agg(
-            F.expr("count(*) AS attempts"),
-            F.expr("count_if(payment_status = 'failed') AS failures"),
-        )
-    )
-    # The window sees one row per calendar day.
-    earlier = Window.orderBy(F.unix_date("payment_date")).rangeBetween(-baseline_days, -1)
-    # One imagined failure and one success keep the rate away from 0 and 1.
-    usual_rate = (F.sum("failures").over(earlier) + 1) / (F.sum("attempts").over(earlier) + 2)
-    deviation = "sqrt(attempts * usual_rate * (1 - usual_rate))"
+    scheduled = with_billing_period(Billing(spark, source).current_subscription_plans())
     return (
-        days.withColumns({"failure_rate": F.expr("failures / attempts"), "usual_rate": usual_rate})
-        .withColumn("z_score", F.expr(f"(failures - attempts * usual_rate) / {deviation}"))
-        .where(F.col("z_score") >= threshold)
-        .where("failure_rate >= 2 * usual_rate")
+        bills_due(scheduled, through=month_end(as_of, horizon_months))
+        .where(F.col("due_date") > as_of)
+        .groupBy("plan_id", F.trunc("due_date", "month").alias("billing_month"))
+        .agg(F.count("*").alias("bills_due"), F.sum("plan_price").alias("list_amount"))
     )
 
 
-def involuntary_churn(spark: SparkSession, source: Source) -> DataFrame:
-    """Split churned MRR by whether the last payment before the cancellation had failed."""
+def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
+    """List the invoices that are overpaid because the same amount was charged more than once.
+
+    ``refund_cents`` is what is still to be paid back. Equal instalments are not duplicates, since
+    they add up to no more than the invoice's total.
+    """
     billing = Billing(spark, source)
-    cancelled = billing.current_subscription_plans().where(
-        "status = 'cancelled' AND cancel_date IS NOT NULL"
-    )
-    their_invoices = billing.current_joined("invoices", cancelled, "subscription_id")
-    last_failed = "max_by(payment_status = 'failed', struct(payment_date, payment_id))"
-    last_attempts = (
-        billing.current_joined("payments", their_invoices, "invoice_id")
-        .where("payment_status IN ('success', 'failed') AND payment_date <= cancel_date")
-        .groupBy("subscription_id")
-        .agg(F.expr(f"IF({last_failed}, 'involuntary', 'voluntary') AS cause"))
+    charges = (
+        _successful_payments(billing)
+        .groupBy("invoice_id", cents("amount_paid").alias("amount"))
+        .agg(F.count("*").alias("times"))
+        .groupBy("invoice_id")
+        .agg(
+            F.expr("sum(amount * times) AS paid_cents"),
+            F.expr("sum(IF(amount > 0, times - 1, 0)) AS repeats"),
+            F.expr("sum(greatest(amount, 0) * (times - 1)) AS repeated_cents"),
+        )
     )
     return (
-        cancelled.join(last_attempts, "subscription_id", "left")
-        .fillna({"cause": "never_charged"})
-        .groupBy("plan_id", F.trunc("cancel_date", "month").alias("billing_month"), "cause")
-        .agg(
-            F.count("*").alias("cancellations"),
-            F.sum(monthly_price(F.col("plan_price"))).alias("churned_mrr"),
+        billing.current("invoices")
+        .withColumn("due_cents", cents("amount_due"))
+        .where("due_cents > 0")
+        .join(charges.where("repeats > 0"), "invoice_id")
+        .where("paid_cents > due_cents")
+        .selectExpr(
+            "invoice_id",
+            "subscription_id",
+            "due_cents",
+            "paid_cents",
+            "repeats",
+            "least(repeated_cents, paid_cents - due_cents) AS refund_cents",
         )
     )
 

@@ -102,14 +102,20 @@ def messy_rows(seed: int) -> dict[str, list[tuple]]:
             [(date(2024, 9, 1), "success"), (date(2024, 9, 2), "failed")] * 12
         )
     ]
+    # An invoice that is charged three times and refunded once.
+    overcharged = (1_000, 2, DAYS[0], 10.0, "paid", datetime(2023, 2, 1))
+    charges = [
+        (2_000 + n, 1_000, DAYS[0], amount, "Debit", "success", datetime(2023, 2, 1))
+        for n, amount in enumerate([10.0, 10.0, 10.0, -10.0])
+    ]
     return {
         "products": PRODUCTS,
         "plans": PLANS,
         "discounts": [(number, *discount()) for number in range(12)],
         "customers": dice.loads(customers, customer),
         "subscriptions": dice.loads(subscriptions, subscription),
-        "invoices": dice.loads(invoices, invoice),
-        "payments": dice.loads(dice.ids(900), payment) + outage,
+        "invoices": [*dice.loads(invoices, invoice), overcharged],
+        "payments": dice.loads(dice.ids(900), payment) + outage + charges,
         "line_items": dice.loads(dice.ids(500), line_item),
         "subscription_discounts": dice.loads(dice.ids(120), grant),
     }

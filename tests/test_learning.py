@@ -142,6 +142,7 @@ def test_segments_explain_most_of_the_spread(spark, sample_source):
     points = (points - points.mean()) / points.std()
     remaining = points - points.groupby(rows.segment).transform("mean")
     assert set(rows.segment) == set(range(5))
+    assert points.invoice_count.groupby(rows.segment).mean().idxmax() == 4
     assert (remaining**2).sum().sum() <= 0.35 * (points**2).sum().sum()
 
 
