@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from revtide.operators.rows import union_all
 from revtide.operators.skew import lookup
 from revtide.storage.scratch import materialize
+from revtide.storage.tables import scratch_table
 
 # Enough for paths of a billion links.
 MAX_DOUBLINGS = 30
@@ -48,9 +49,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which never add edges, until every component is a star.
     """
-    edges = materialize(edges.select("high", "low").distinct())
+    graph = scratch_table(edges.sparkSession)
+    edges = graph.replace(edges.select("high", "low").distinct()).read()
     while True:
-        edges = materialize(_small_star(_large_star(edges), sample_from=edges))
+        edges = graph.replace(_small_star(_large_star(edges), sample_from=edges)).read()
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")
 

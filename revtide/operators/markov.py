@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from revtide.operators.skew import lookup
-from revtide.storage.scratch import materialize
+from revtide.storage.tables import scratch_table
 
 MAX_LOCAL_TRANSITIONS = 4_000
 TOLERANCE = 1e-12
@@ -46,13 +46,14 @@ def _iterate(transitions: DataFrame, discount: float) -> DataFrame:
     staying = "sum(IF(next_state = state, probability, 0D))"
     update = F.expr(f"(max(reward) + {discount}D * {moving_on}) / (1 - {discount}D * {staying})")
     values = transitions.select("state").distinct().withColumn("value", F.lit(0.0))
+    estimates = scratch_table(transitions.sparkSession)
     while True:
         onward = values.selectExpr("state AS next_state", "value AS next_value")
-        values = materialize(
+        values = estimates.replace(
             lookup(transitions, onward, ["next_state"], "left")
             .groupBy("state")
             .agg(update.alias("value"))
             .join(values.selectExpr("state", "value AS before"), "state")
-        )
+        ).read()
         if values.where(f"abs(value - before) > {TOLERANCE} * greatest(abs(value), 1)").isEmpty():
             return values.drop("before")

@@ -226,3 +226,8 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return it read back."""
         return self.table(name).replace(rows).read()
+
+
+def scratch_table(spark: SparkSession) -> StoredTable:
+    """A table for a result that each pass or batch replaces; only the last two take up space."""
+    return Warehouse(spark).table("rows")

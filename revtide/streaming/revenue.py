@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.concurrency import run_together
@@ -18,7 +18,7 @@ from revtide.operators.skew import lookup, lookup_small
 from revtide.sources.billing import Billing, Folders
 from revtide.sources.schemas import schema_of
 from revtide.storage.scratch import materialize
-from revtide.storage.tables import KeyedTable, Warehouse
+from revtide.storage.tables import Warehouse, scratch_table
 from revtide.streaming.runner import (
     has_applied,
     open_stream,
@@ -43,12 +43,13 @@ def stream_collected_mrr(
         "live_collected_mrr", "billing_month date, plan_id bigint, collected_mrr double"
     )
     bookings = materialize(_invoice_bookings(Billing(spark, source), as_of))
+    cash = scratch_table(spark)
 
     def apply_batch(payments: DataFrame, batch_id: int) -> None:
         if has_applied(totals, batch_id):
             return
-        cash = materialize(cash_per_invoice(payments.where("amount_paid IS NOT NULL")))
-        booked = lookup_small(bookings, cash, ["invoice_id"]).selectExpr(
+        cash.replace(cash_per_invoice(payments.where("amount_paid IS NOT NULL")))
+        booked = lookup_small(bookings, cash.read(), ["invoice_id"]).selectExpr(
             "billing_month", "plan_id", "collected_amount * share AS collected_mrr"
         )
         updated = with_additions(totals.read(), booked, ["billing_month", "plan_id"])
@@ -75,7 +76,7 @@ def stream_mrr_movements(
         f"{schema_of('subscriptions')}, product_id bigint, plan_name string, plan_price double, "
         "billing_type string, known_plan boolean",
     )
-    revision = warehouse.table("state/movement_revision")
+    revision, touched = warehouse.table("state/movement_revision"), scratch_table(spark)
     totals = warehouse.table(
         "live_mrr_movements",
         "billing_month date, plan_id bigint, movement_type string, event_count bigint, "
@@ -91,7 +92,9 @@ def stream_mrr_movements(
         batch = lookup_small(batch, plans, ["plan_id"], "left")
         # The revision needs the rows as they were, so it is committed before they are replaced.
         if not has_applied(revision, batch_id):
-            revision.replace(_before_and_after(current, batch), batch_id=batch_id)
+            named = current.matching(batch).unionByName(batch).select(_account())
+            accounts = touched.replace(named.distinct()).read()
+            revision.replace(_before_and_after(current.read(), batch, accounts), batch_id=batch_id)
         run_together(
             spark, [partial(revise_totals, batch_id), partial(upsert_latest, current, batch)]
         )
@@ -123,13 +126,15 @@ def _invoice_bookings(billing: Billing, as_of: date) -> DataFrame:
     )
 
 
-def _before_and_after(current: KeyedTable, batch: DataFrame) -> DataFrame:
-    """All rows of the customers that a batch touches: ``sign`` -1 before it and +1 after it."""
-    # A subscription without a customer is unrelated to all others, so it stands for itself.
-    account = F.coalesce("customer_id", "subscription_id").alias("account")
-    touched = materialize(current.matching(batch).unionByName(batch).select(account).distinct())
-    stored = current.read().select("*", account)
-    before = lookup_small(stored, touched, ["account"], "left_semi").drop("account")
+def _account() -> Column:
+    """The customer. A subscription without one is unrelated to all others and stands for itself."""
+    return F.coalesce("customer_id", "subscription_id").alias("account")
+
+
+def _before_and_after(stored: DataFrame, batch: DataFrame, accounts: DataFrame) -> DataFrame:
+    """All rows of the accounts that a batch touches: ``sign`` -1 before it and +1 after it."""
+    theirs = lookup_small(stored.select("*", _account()), accounts, ["account"], "left_semi")
+    before = theirs.drop("account")
     after = latest_rows(before.unionByName(batch), "subscription_id")
     return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
