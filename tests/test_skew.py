@@ -6,11 +6,19 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from revtide.jobs import all_jobs
 from revtide.operators import skew
 from revtide.operators.ordered import with_neighbours, with_running_total
 from revtide.operators.rows import expand_occurrences
 from revtide.storage.scratch import materialize
-from tests.support import assert_rows, frame, physical_plan, session_with, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    physical_plan,
+    session_with,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +85,12 @@ def test_only_small_tables_are_broadcast(skewed_spark, rows, monkeypatch, limit,
     assert joined.count() == 201
 
 
+@pytest.mark.parametrize("name", ["mrr_rollup", "discount_code_cost", "stream_mrr_movements"])
+def test_jobs_are_right_without_any_broadcast(skewed_spark, messy_source, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(all_jobs()[name](skewed_spark, messy_source), name, messy_source)
+
+
 @pytest.mark.parametrize("hot_rows", [7, 200])
 def test_windows_carry_across_the_ranges_of_hot_groups(skewed_spark, hot_rows):
     dice = random.Random(hot_rows)
