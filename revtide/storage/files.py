@@ -1,6 +1,8 @@
 """File operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,15 @@ class SharedPath:
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not publish {self}")
 
+    @contextmanager
+    def create(self) -> Iterator[Callable[[bytes], None]]:
+        """Make a new file, and yield a function that appends to it."""
+        stream = self._files.create(self._path, False)
+        try:
+            yield lambda data: stream.write(bytearray(data))
+        finally:
+            stream.close()
+
     def make_temporary_folder(self) -> None:
         """Create a folder that is removed when the application ends; it must be new."""
         if self.exists():

@@ -19,14 +19,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` once and return them read back, with their lineage cut."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` once and return them read back, with their lineage cut.
+
+    They last as long as ``folder``, a :func:`workspace`, or else as long as the application.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder for the steps of one job, removed as soon as the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        SharedPath(spark, folder).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors within a block. What an executor loses is computed again."""
@@ -44,5 +57,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="revtide-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
