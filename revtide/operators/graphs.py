@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtide.operators.rows import union_all
-from revtide.operators.skew import lookup
+from revtide.operators.skew import splittable_join
 from revtide.storage.scratch import materialize
 from revtide.storage.tables import scratch_table
 
@@ -28,7 +28,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
             "node AS ancestor", "ancestor AS next", "depth AS further", "at_root AS next_is_root"
         )
         moved = materialize(
-            lookup(climbing, hops, ["ancestor"], "left").selectExpr(
+            splittable_join(climbing, hops, ["ancestor"], "left").selectExpr(
                 "node",
                 "coalesce(next, ancestor) AS ancestor",
                 "depth + coalesce(further, 0) AS depth",
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph = scratch_table(edges.sparkSession)
     edges = graph.replace(edges.select("high", "low").distinct()).read()
     while True:
-        edges = graph.replace(_small_star(_large_star(edges), sample_from=edges)).read()
+        edges = graph.replace(_small_star(_large_star(edges))).read()
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")
 
@@ -64,15 +64,15 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"], "left").selectExpr(
+    return splittable_join(edges, onward, ["low"], "left").selectExpr(
         "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
 
-def _small_star(edges: DataFrame, sample_from: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's lowest edge, and hang its other lower neighbours on that lowest node."""
     return (
-        lookup(edges, _lowest_neighbours(edges), ["high"], sample_from=sample_from)
+        splittable_join(edges, _lowest_neighbours(edges), ["high"])
         .selectExpr(
             "IF(low = lowest, high, low) AS high",
             "lowest AS low",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revtide.operators.rows import shuffle_partitions
+from revtide.operators.skew import HotKeys
 from revtide.storage.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def with_neighbours(
     keys: Sequence[str],
     order: Sequence[str],
     neighbours: Mapping[str, tuple[str, int]],
-    hot: Column | None,
+    hot: HotKeys | None,
 ) -> DataFrame:
     """Add values of nearby rows. ``{"before": ("amount", -1)}`` adds the previous row's amount."""
 
@@ -40,12 +41,13 @@ def with_neighbours(
         before, after = F.lag("range", distance), F.lead("range", distance)
         return before.over(in_range).isNull() | after.over(in_range).isNull()
 
-    ranged = _one_range_per_task(_in_ranges(rows.where(hot), keys, order)).withColumns(
+    ordinary, crowded = hot.split(rows)
+    ranged = _one_range_per_task(_in_ranges(crowded, keys, order)).withColumns(
         {**look(in_range), "cut_off": near_seam(reach), "border": near_seam(2 * reach)}
     )
     seams = ranged.where("border").withColumns(look(group)).where("cut_off")
     split = ranged.where("NOT cut_off").unionByName(seams).drop("range", "cut_off", "border")
-    return rows.where(~hot).withColumns(look(group)).unionByName(split)
+    return ordinary.withColumns(look(group)).unionByName(split)
 
 
 def with_running_total(
@@ -54,14 +56,15 @@ def with_running_total(
     order: Sequence[str],
     amount: Column,
     name: str,
-    hot: Column | None,
+    hot: HotKeys | None,
 ) -> DataFrame:
     """Add the group's total of a non-null ``amount`` up to and including each row."""
     in_one_task = _total_so_far(amount, keys, order)
     if hot is None:
         return rows.withColumn(name, in_one_task)
-    split = with_split_running_total(rows.where(hot), keys, order, amount, name)
-    return rows.where(~hot).withColumn(name, in_one_task).unionByName(split)
+    ordinary, crowded = hot.split(rows)
+    split = with_split_running_total(crowded, keys, order, amount, name)
+    return ordinary.withColumn(name, in_one_task).unionByName(split)
 
 
 def with_split_running_total(

@@ -5,7 +5,6 @@ All functions take staged tables and count every row they are given, repeats inc
 
 from datetime import date
 from enum import StrEnum
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 from revtide.functions.calendar import each_between, first_day, month_number
 from revtide.functions.lifecycle import stop_date
 from revtide.functions.money import monthly_amount, months_per_bill
-from revtide.operators.rows import shuffle_partitions
-from revtide.operators.skew import find_hot_keys, left_join_many, lookup, lookup_small
+from revtide.operators.skew import left_join_many, lookup_small, splittable_join
 
 SUBSCRIPTION_COLUMNS = (
     "customer_id",
@@ -26,6 +24,7 @@ SUBSCRIPTION_COLUMNS = (
     "status",
 )
 PLAN_COLUMNS = ("product_id", "plan_price", "plan_name", "billing_type")
+ANCHOR_KEYS = ["subscription_id", "anchor_month"]
 MONTH_DETAIL_COLUMNS = (
     "subscription_id",
     "customer_id",
@@ -98,14 +97,8 @@ def with_invoice_month(invoices: DataFrame) -> DataFrame:
 
 
 def join_on_anchor(spine: DataFrame, billed: DataFrame) -> DataFrame:
-    """Left-join to each month of a spine the rows whose ``invoice_month`` is its anchor.
-
-    A spine that is partitioned by subscription stays where it is. For that the months are compared
-    by their distance: written as an equality they would become a second shuffle key.
-    """
-    pays_for = F.expr("subscription_id = payer AND datediff(anchor_month, invoice_month) = 0")
-    joined = spine.join(billed.withColumnRenamed("subscription_id", "payer"), pays_for, "left")
-    return joined.drop("payer", "invoice_month")
+    """Left-join to each month of a spine the one row whose ``invoice_month`` is its anchor."""
+    return spine.join(billed.withColumnRenamed("invoice_month", "anchor_month"), ANCHOR_KEYS, "left")
 
 
 def cash_per_invoice(payments: DataFrame) -> DataFrame:
@@ -119,14 +112,14 @@ def cash_per_invoice(payments: DataFrame) -> DataFrame:
 
 def paid_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """The invoices with a successful payment, each with its ``collected_amount``."""
-    return lookup(invoices, cash_per_invoice(payments), ["invoice_id"])
+    return splittable_join(invoices, cash_per_invoice(payments), ["invoice_id"])
 
 
 def monthly_mrr(
     sub_plans: DataFrame, invoices: DataFrame, as_of: date, yearly_anchor: YearlyAnchor
 ) -> DataFrame:
     """List-price and invoiced MRR per subscription-month, once for each invoice that it matches."""
-    return _months_with_invoices(sub_plans, invoices, as_of, yearly_anchor, invoices).select(
+    return _months_with_invoices(sub_plans, invoices, as_of, yearly_anchor).select(
         *MONTH_DETAIL_COLUMNS,
         monthly_amount(F.col("plan_price")).alias("gross_monthly_amount"),
         monthly_amount(F.col("amount_due")).alias("net_monthly_amount"),
@@ -142,38 +135,18 @@ def monthly_collections(
 ) -> DataFrame:
     """Received MRR per subscription-month, once for each paid invoice that it matches."""
     paid = paid_invoices(invoices, payments)
-    return _months_with_invoices(sub_plans, paid, as_of, yearly_anchor, invoices).select(
+    return _months_with_invoices(sub_plans, paid, as_of, yearly_anchor).select(
         *MONTH_DETAIL_COLUMNS,
         monthly_amount(F.col("collected_amount")).alias("collected_monthly_amount"),
     )
 
 
 def _months_with_invoices(
-    sub_plans: DataFrame,
-    invoices: DataFrame,
-    as_of: date,
-    yearly_anchor: YearlyAnchor,
-    all_invoices: DataFrame,
+    sub_plans: DataFrame, invoices: DataFrame, as_of: date, yearly_anchor: YearlyAnchor
 ) -> DataFrame:
     """The month spine, left-joined to the invoices dated in each month's anchor.
 
-    An ordinary subscription is sent to its invoices first and expanded there, which shuffles one
-    row instead of one per month. Those with very many copies, or very many of ``all_invoices``,
-    take a salted join on subscription and month.
+    The month is a join key, so the work follows the result. Defining the join reads no data.
     """
-    key, spine = "subscription_id", partial(month_spine, as_of=as_of, yearly_anchor=yearly_anchor)
-    workload = spine(sub_plans).select(key).union(all_invoices.select(key).dropna())
-    hot = find_hot_keys(workload, [key])
-    ordinary = F.lit(True) if hot is None else ~hot
-    dated = with_invoice_month(invoices)
-    months = spine(sub_plans.where(ordinary).repartition(key))
-    matched = join_on_anchor(months, dated.where(ordinary))
-    if hot is None:
-        return matched
-    crowded = left_join_many(
-        spine(sub_plans.where(hot).repartition(shuffle_partitions(sub_plans))),
-        dated.where(hot).withColumnRenamed("invoice_month", "anchor_month"),
-        [key, "anchor_month"],
-        sample_from=all_invoices.withColumn("anchor_month", F.trunc("invoice_date", "month")),
-    )
-    return matched.unionByName(crowded)
+    dated = with_invoice_month(invoices).withColumnRenamed("invoice_month", "anchor_month")
+    return left_join_many(month_spine(sub_plans, as_of, yearly_anchor), dated, ANCHOR_KEYS)

@@ -1,14 +1,18 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when some keys hold a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
-rarely so here: one side has usually just been aggregated on the join key. These joins therefore
-find the hot keys in a sample and salt just those. The sample decides where rows are processed,
-never which rows come out.
+rarely so here: one side has usually just been aggregated on the join key. There are two remedies.
+:func:`lookup` finds the hot keys in a sample and salts just those, which runs a small job when it is
+called. :func:`splittable_join` runs nothing, as views must not, and shuffles both sides afresh
+instead. Either decides where rows are processed, never which rows come out.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.operators.rows import shuffle_partitions, union_all
@@ -16,13 +20,33 @@ from revtide.operators.rows import shuffle_partitions, union_all
 HOT_KEY_ROWS_SETTING = "spark.revtide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
-# A key outside the thousand largest holds under 0.1% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 1_000
+# Hot keys are listed by a hash of this many bits, which bounds the list however many there are. A
+# key that shares its slot with a hot one is salted with it, to no other effect.
+SLOT_BITS = 22
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 4
-# Skew costs no time in an input below this many bytes per row of the limit: 5 MB by default.
-NEGLIGIBLE_BYTES_PER_ROW = 50
 MAX_BROADCAST_BYTES = 8 << 20
+REMEMBERED_SEARCHES = 64
+
+_searches: WeakKeyDictionary[SparkSession, dict[tuple, pa.Table]] = WeakKeyDictionary()
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys too large for one task: a ``slot`` for any key, and the (slot, salts) of hot ones."""
+
+    slot: Column
+    salts: DataFrame
+
+    def with_salts(self, rows: DataFrame) -> DataFrame:
+        """Add ``salts``, the number of parts that a row's key is cut into; null unless it is hot."""
+        slotted = rows.withColumn("slot", self.slot)
+        return slotted.join(F.broadcast(self.salts), "slot", "left").drop("slot")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        marked = self.with_salts(rows)
+        return tuple(marked.where(f"salts IS {state}").drop("salts") for state in ("NULL", "NOT NULL"))
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -31,28 +55,22 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(i).computeStats().sizeInBytes()) for i in range(scans.size()))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that holds for the keys too large for one task; None if none is.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """All keys with about ``spark.revtide.hotKeyRows`` rows or more; None if there are none.
 
-    "Too large" means ``spark.revtide.hotKeyRows`` rows. A null key counts like any other. An
-    input whose files are all together about one task's work is not even sampled.
+    A null key counts like any other. A session samples the same keys of the same input only once.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if input_bytes(rows) < limit * NEGLIGIBLE_BYTES_PER_ROW:
-        return None
-    # The casts make the condition mean the same on a frame whose key types differ.
-    types = dict(rows.dtypes)
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-    expected = min(limit, SAMPLED_ROWS_PER_HOT_KEY)
-    largest = (
-        rows.sample(expected / limit, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= expected)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return fingerprint.isin([row.fingerprint for row in largest]) if largest else None
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fingerprint = _fingerprint(rows, keys)
+    fingerprints = rows.select(fingerprint.alias("fingerprint"))
+    search = (fingerprints.semanticHash(), input_bytes(rows), limit, shuffle_partitions(rows))
+    known = _searches.setdefault(spark, {})
+    if (salts := known.get(search)) is None:
+        if len(known) >= REMEMBERED_SEARCHES:
+            known.clear()
+        salts = known[search] = _count_salts(fingerprints, limit).toArrow()
+    return HotKeys(_slot(fingerprint), spark.createDataFrame(salts)) if salts.num_rows else None
 
 
 def lookup(
@@ -77,50 +95,74 @@ def lookup(
     return _salted_join(rows, table, keys, how, hot)
 
 
+def splittable_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join whose oversized partitions adaptive execution can always split, however many.
+
+    It splits those of ``rows``, and in an inner join those of ``table`` too. Joining on a hash of
+    the keys as well keeps Spark from tying the join to a partitioning before or after it.
+    """
+    fingerprint = _fingerprint(rows, keys)
+    rows, table = (side.withColumn("fingerprint", fingerprint) for side in (rows, table))
+    return rows.join(table, [*keys, "fingerprint"], how).drop("fingerprint")
+
+
 def lookup_small(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a stored table that is usually small, such as the plans.
+    """Join a stored table that is usually small, such as the plans. No job is run.
 
-    It is broadcast only if its files prove that; beyond the limit this is a :func:`lookup`.
+    It is broadcast only if its files prove that; beyond the limit this is a splittable join.
     """
     if input_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, how)
+    return splittable_join(rows, table, keys, how)
 
 
-def left_join_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None
-) -> DataFrame:
-    """A left join in which a key may be hot on either side.
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on either side. No job is run.
 
-    ``sample_from`` stands in for a costly ``right`` in the search for hot keys.
+    The right side of an outer join cannot be split, so the matches come from an inner join.
     """
-    hot = find_hot_keys((right if sample_from is None else sample_from).dropna(subset=keys), keys)
-    if hot is None:
-        return lookup(left, right, keys, "left")
-    hot_left, hot_right = left.where(hot), right.where(hot)
-    return union_all(
-        [
-            lookup(left.where(~hot), right.where(~hot), keys, "left"),
-            _salted_join(hot_right, hot_left, keys, "inner", hot),
-            _salted_join(hot_left, hot_right.select(*keys).distinct(), keys, "left_anti", hot),
-        ]
+    unmatched = splittable_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    return union_all([splittable_join(left, right, keys), unmatched])
+
+
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys. The casts make it mean the same on a frame whose key types differ."""
+    types = dict(rows.dtypes)
+    return F.expr(f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})")
+
+
+def _slot(fingerprint: Column) -> Column:
+    return F.shiftrightunsigned(fingerprint, 64 - SLOT_BITS).cast("int")
+
+
+def _count_salts(fingerprints: DataFrame, limit: int) -> DataFrame:
+    expected = min(limit, SAMPLED_ROWS_PER_HOT_KEY)
+    tasks = F.least(F.ceil(F.max("count") / expected), F.lit(shuffle_partitions(fingerprints)))
+    return (
+        fingerprints.sample(expected / limit, seed=0)
+        .groupBy("fingerprint")
+        .count()
+        .where(F.col("count") >= expected)
+        .groupBy(_slot(F.col("fingerprint")).alias("slot"))
+        .agg((SALTS_PER_TASK * tasks).cast("int").alias("salts"))
     )
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: Column
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotKeys
 ) -> DataFrame:
-    """Deal a hot key's rows over all tasks, and give each task the table's rows for that key.
+    """Deal a hot key's rows over its salts, and give each salt the table's rows for that key.
 
     The salt comes from a row's id and its input partition, which separates even identical rows.
     Unlike a random salt it is the same when a lost task is run again.
     """
-    salts = SALTS_PER_TASK * shuffle_partitions(rows)
     row_id = next((f"`{c}`" for c, kind in rows.dtypes if kind == "bigint" and c not in keys), "0")
-    dealt = F.expr(f"(pmod(hash({row_id}), {salts}) + spark_partition_id()) % {salts}")
-    own_salt = F.when(hot, dealt).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("salt", own_salt)
-    return salted.join(table.withColumn("salt", every_salt), [*keys, "salt"], how).drop("salt")
+    own_salt = F.expr(f"coalesce((pmod(hash({row_id}), salts) + spark_partition_id()) % salts, 0)")
+    every_salt = F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")
+    salted = hot.with_salts(rows).withColumn("salt", own_salt).drop("salts")
+    repeated = hot.with_salts(table).withColumn("salt", every_salt).drop("salts")
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")

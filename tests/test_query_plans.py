@@ -10,6 +10,7 @@ from revtide.jobs import all_jobs
 from revtide.operators.revenue import YearlyAnchor
 from revtide.plans.marts import plan_totals
 from revtide.sources.billing import Billing
+from revtide.sources.schemas import TABLES
 from tests.support import physical_plan, session_with
 
 REPORTS = {
@@ -18,6 +19,7 @@ REPORTS = {
     if job.__module__.startswith("revtide.plans")
     and "target" not in inspect.signature(job).parameters
 }
+DETAIL_MODELS = [name for name in REPORTS if re.match("subscription_(mrr|collections)", name)]
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -31,11 +33,19 @@ def test_older_versions_are_dropped_before_the_shuffle(spark, messy_source):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_the_detail_model_expands_months_after_its_shuffle(spark, messy_source):
+@pytest.mark.parametrize("name", DETAIL_MODELS)
+def test_the_detail_models_join_on_subscription_and_month(spark, messy_source, name):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = physical_plan(REPORTS["subscription_mrr"](session, messy_source))
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert plan.index("Generate") < plan.index("Exchange")
+    plan = physical_plan(REPORTS[name](session, messy_source))
+    joins = re.findall(r"SortMergeJoin \[subscription_id.*", plan)
+    assert joins and all(re.match(r"\w+ \[subscription_id#\w+, anchor_month#", j) for j in joins)
+
+
+@pytest.mark.parametrize("name", DETAIL_MODELS)
+def test_publishing_a_view_reads_no_row(spark, messy_source, name):
+    billing = Billing(spark, messy_source)
+    unreadable = {table: billing.raw(table).where("raise_error('read') IS NULL") for table in TABLES}
+    assert "billing_month" in REPORTS[name](spark, unreadable).columns
 
 
 def test_the_marts_push_filters_and_projections_into_the_scans(spark, messy_source):

@@ -12,6 +12,7 @@ from revtide.operators.ordered import with_neighbours, with_running_total
 from revtide.operators.rows import expand_occurrences
 from revtide.storage.scratch import materialize
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     assert_rows,
     frame,
@@ -34,14 +35,37 @@ def largest_share(rows):
 
 
 def test_hot_keys_include_null(rows):
-    hot = rows.where(skew.find_hot_keys(rows, ["key"]))
+    _, hot = skew.find_hot_keys(rows, ["key"]).split(rows)
     assert_rows(hot.select("key").distinct(), [(0,), (None,)])
     assert skew.find_hot_keys(rows, ["id"]) is None
 
 
 def test_a_hot_key_is_found_in_a_thin_sample(spark):
     rows = spark.range(3_000_000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
-    assert rows.where(skew.find_hot_keys(rows, ["key"])).count() == 1_000_000
+    assert skew.find_hot_keys(rows, ["key"]).split(rows)[1].count() == 1_000_000
+
+
+def test_thousands_of_hot_keys_are_all_split(spark):
+    session = session_with(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"})
+    rows = session.range(0, 90_000, numPartitions=2).selectExpr("id", "id % 1500 AS key")
+    joined = skew.lookup(rows, session.range(1_500).toDF("key"), ["key"])
+    placed = joined.select("key", F.spark_partition_id().alias("task"))
+    spread = placed.groupBy("key").agg(F.count("*"), F.countDistinct("task") > 2)
+    assert_rows(spread, [(key, 60, True) for key in range(1_500)])
+
+
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_adaptive_execution_splits_a_left_join_on_either_side(spark, hot_side):
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    session = session_with(spark, AS_IF_LARGE | small_tasks)
+    crowded = session.range(0, 20_000, numPartitions=8).selectExpr("id", "id DIV 20000 AS key")
+    aggregated = session.range(9).groupBy(F.expr("id % 3 AS key")).count()
+    sides = (crowded, aggregated) if hot_side == "left" else (aggregated, crowded)
+    joined = skew.left_join_many(*sides, ["key"])
+    assert largest_share(joined.where("hash(id, count) != 0")) < 0.5
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from revtide.storage.scratch import materialize, scratch_folder
+from revtide.storage.scratch import materialize, scratch_folder, workspace
 from revtide.storage.tables import Warehouse
 from tests.support import assert_rows, frame, stop_before_commit, tuples
 
@@ -87,8 +87,13 @@ def test_ranges_widen_when_there_would_be_too_many(spark, warehouse, monkeypatch
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_workspace_is_removed_when_its_block_ends(spark):
+    with workspace(spark) as folder:
+        assert materialize(spark.range(3), folder).count() == 3
+    assert not Path(folder).exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
