@@ -107,7 +107,7 @@ def fit_labeller(examples: Iterable[tuple[str, str]], steps: int = 240) -> Block
         HashedVectors.initial(cues, PATH_WIDTH, averaged=False),
         HashedVectors.initial(words, WORD_WIDTH, averaged=True),
         BiLstm.initial(PATH_WIDTH + WORD_WIDTH, UNITS, random),
-        np.zeros(2 * UNITS, np.float32),
+        random.normal(0, 0.5, 2 * UNITS).astype(np.float32),
     )
     bags, labels = (model.paths.bags(cues), model.words.bags(words)), np.array(labels, np.float32)
     offsets = ragged.offsets_of([len(page) for page in pages])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revtide.llm import ragged
 from revtide.llm.jaccard.prefixes import is_linked
-from revtide.operators.skew import lookup
+from revtide.operators.skew import splittable_join
 from revtide.storage.scratch import materialize
 
 # A cell holds about this many tokens or this many sets, whichever is reached first.
@@ -43,7 +43,7 @@ def spanning_links(sets: DataFrame, threshold: Fraction, folder: str) -> DataFra
     overlap = F.size(F.array_intersect("tokens", "anchor_tokens")).cast("long")
     to_anchor = is_linked(overlap, F.col("size"), F.col("anchor_size"), threshold)
     grouped = materialize(
-        lookup(materialize(_with_anchors(sets), folder), anchors, ["anchor"])
+        splittable_join(_with_anchors(sets), anchors, ["anchor"])
         .withColumn("settled", F.expr("node = anchor") | to_anchor)
         .drop("anchor_size", "anchor_tokens"),
         folder,
@@ -63,7 +63,7 @@ def _with_anchors(sets: DataFrame) -> DataFrame:
         .where("sets > 1")
     )
     anchored = (
-        lookup(postings.drop("rarity"), shared, ["signature"])
+        splittable_join(postings.drop("rarity"), shared, ["signature"])
         .groupBy("node")
         .agg(F.expr("min_by(anchor, least) AS anchor"), F.collect_list("signature").alias("signatures"))
     )
@@ -76,7 +76,7 @@ def _verified(
     grouped = grouped.withColumn("group", F.expr("2 * anchor + int(settled)"))
     load = F.greatest(F.size("tokens") / CELL_TOKENS, F.lit(1 / CELL_SETS))
     parts = grouped.groupBy("group").agg(F.ceil(F.sum(load)).alias("parts"))
-    members = lookup(grouped, parts, ["group"]).withColumn("part", F.expr("pmod(hash(node), parts)"))
+    members = splittable_join(grouped, parts, ["group"]).withColumn("part", F.expr("pmod(hash(node), parts)"))
     members = materialize(members, folder)
     cells = members.groupBy("group", "part").agg(
         F.collect_list(F.struct("node", "size", "tokens")).alias("sets")

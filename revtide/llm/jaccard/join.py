@@ -22,7 +22,7 @@ from revtide.llm.jaccard.candidates import all_links, spanning_links
 from revtide.llm.jaccard.prefixes import is_linked
 from revtide.llm.jaccard.profiles import document_profiles
 from revtide.operators.graphs import connected_components
-from revtide.operators.skew import lookup
+from revtide.operators.skew import splittable_join
 from revtide.storage.scratch import materialize, workspace
 
 SHINGLE_WORDS = 5
@@ -60,7 +60,7 @@ def jaccard_join(
         links = materialize(all_links(corpus.sets, corpus.threshold, corpus.folder), corpus.folder)
         for end in ("high", "low"):
             names = corpus.classes.selectExpr(f"node AS {end}", f"class_id AS {end}_id")
-            links = lookup(links, names, [end])
+            links = splittable_join(links, names, [end])
         between = links.selectExpr("least(high_id, low_id)", "greatest(high_id, low_id)", "similarity")
         within = corpus.classes.where("mutual").selectExpr(
             "class_id", "class_id AS other_class_id", "shared / (2 * size - shared) AS similarity"
@@ -84,7 +84,7 @@ def jaccard_components(
             corpus.folder,
         )
         names = connected.groupBy("component").agg(F.min("class_id").alias("component_id"))
-        named = lookup(connected, names, ["component"])
+        named = splittable_join(connected, names, ["component"])
         return materialize(_per_document(corpus, named, "component_id"))
 
 
@@ -105,7 +105,7 @@ def drop_near_duplicates(
         docs = docs.dropDuplicates(["doc_id", "text"])
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     dropped = verdicts.where("NOT stays").select("doc_id")
-    return lookup(rows, dropped, ["doc_id"], "left_anti").select("row.*")
+    return splittable_join(rows, dropped, ["doc_id"], "left_anti").select("row.*")
 
 
 @contextmanager
@@ -140,7 +140,7 @@ def _per_document(corpus: _Corpus, classes: DataFrame, name: str) -> DataFrame:
     """Give each document its class's value of ``name``, or else its own id."""
     documents = corpus.documents.selectExpr("doc_id", "size AS n_shingles", "twins")
     values = classes.select("twins", name)
-    classed = lookup(documents.where("twins IS NOT NULL"), values, ["twins"], "left")
+    classed = splittable_join(documents.where("twins IS NOT NULL"), values, ["twins"], "left")
     everyone = classed.unionByName(documents.where("twins IS NULL"), allowMissingColumns=True)
     return everyone.select("doc_id", "n_shingles", F.coalesce(name, "doc_id").alias(name))
 

@@ -48,9 +48,10 @@ def signatures(tokens: np.ndarray, bands: np.ndarray, size: int, threshold: Frac
 
 
 def _subclasses(size: int, threshold: Fraction) -> int:
-    """0 if a set of this size has too few tokens to extend its prefix; it then uses single ones."""
+    """0 if a set of this size has too few tokens to spare; it then uses single ones."""
     wanted = max(1, int(size * (1 - threshold)) // TOKENS_PER_SUBCLASS)
-    return min(wanted, (ceil(threshold * size) - 1) // _SPARE_PER_SUBCLASS)
+    affordable = (ceil(threshold * size) - 1) // _SPARE_PER_SUBCLASS
+    return min(wanted, affordable) if 2 * affordable >= wanted else 0
 
 
 def _prefix(

@@ -15,7 +15,7 @@ from revtide.llm.batches import Columns, slices, text_of, with_computed
 from revtide.llm.subwords.maxplus import Chunk, Transfer, boundary_states, split_into_chunks
 from revtide.llm.subwords.model import SPACE_MARK, UNKNOWN, ship_model, shipped_model
 from revtide.llm.words import CACHED_SLICE_BYTES, WordCache
-from revtide.operators.skew import lookup
+from revtide.operators.skew import splittable_join
 from revtide.storage.scratch import materialize
 
 CHUNK_CHARS = 32_768
@@ -46,7 +46,7 @@ def encode_pieces(
     giants = docs.where(is_giant)
     encoded = _encode_in_chunks(giants.select(digest, text.alias("text")), model, chunk_chars)
     rows = giants.withColumn("ids", digest).select(F.col("ids").alias("digest"), F.struct("*").alias("row"))
-    joined = lookup(rows, encoded, ["digest"])
+    joined = splittable_join(rows, encoded, ["digest"])
     filled = joined.select(F.col("row").withField("ids", F.col("ids")).alias("row"))
     return ordinary.unionByName(filled.select("row.*"))
 
