@@ -27,6 +27,9 @@ class State(NamedTuple):
     weight: float
 
 
+NO_PIECE = State(0, 0, "", 0.0)
+
+
 @dataclass(frozen=True)
 class Transfer:
     """``weights[entry, exit]``, and ``ranks`` that order the entries of equal paths to each exit.
@@ -57,7 +60,7 @@ class Chunk:
     trail: int
 
     def entries(self, model: PieceModel) -> list[State]:
-        return _states(model, self.window, self.lead) or [State(0, 0, "", 0.0)]
+        return _states(model, self.window, self.lead)
 
     def exits(self, model: PieceModel) -> list[State]:
         return _states(model, self.window, len(self.window) - self.trail)
@@ -67,9 +70,10 @@ class Chunk:
         chunk = self._without_whole_words() if model.splits_at_words else self
         exits = chunk.exits(model)
         paths = [_paths(model, chunk.window, entry, exits) for entry in chunk.entries(model)]
-        by_exit = [[cuts for _, cuts in column] for column in zip(*paths, strict=True)]
-        ranks = [[sorted(column).index(cuts) for cuts in column] for column in by_exit]
-        return Transfer(np.array([[weight for weight, _ in row] for row in paths]), np.array(ranks).T)
+        weights = np.array([[weight for weight, _ in row] for row in paths])
+        by_exit = ([cuts for _, cuts in column] for column in zip(*paths, strict=True))
+        preferred = [sorted(range(len(paths)), key=cuts.__getitem__) for cuts in by_exit]
+        return Transfer(weights, np.argsort(preferred, axis=1).T)
 
     def _without_whole_words(self) -> "Chunk":
         """Every path is cut between words, so the inner words weigh the same in all of them."""
@@ -110,7 +114,7 @@ def _states(model: PieceModel, window: str, boundary: int) -> list[State]:
     origin = max(0, boundary - model.longest)
     edges = model.edges(window[origin : boundary + model.longest])
     found = (State(origin + at + 1 - n, origin + at + 1, piece, w) for at, (piece, n, w) in edges)
-    return [state for state in found if state.start < boundary <= state.end]
+    return [state for state in found if state.start < boundary <= state.end] or [NO_PIECE]
 
 
 def _paths(
