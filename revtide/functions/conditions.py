@@ -22,5 +22,11 @@ def each_label(conditions: Mapping[str, Column]) -> Column:
     return F.explode(F.array_compact(F.array(*_labels(conditions))))
 
 
+def sql_text(value: str) -> str:
+    """A text as a SQL literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _labels(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.when(holds, label) for label, holds in conditions.items()]

@@ -23,6 +23,13 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def modified_at(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def children(self, prefix: str) -> list[str]:
         """The sorted names in this folder that begin with ``prefix``; none if it is absent."""
         if not self.exists():

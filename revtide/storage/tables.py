@@ -10,12 +10,14 @@ committed together. A table has one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Collection
-from typing import Any, NamedTuple
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revtide.functions.conditions import sql_text
 from revtide.storage.files import SharedPath
 from revtide.storage.scratch import scratch_folder
 
@@ -24,9 +26,9 @@ log = logging.getLogger(__name__)
 SNAPSHOT = "snapshot="
 MANIFEST = "_manifest.json"
 
-MAX_RANGES = 256
-# A range is never narrower than 2**18 ids, which keeps small tables in few files.
-FINEST_RANGE_BITS = 18
+RANGE_BYTES_SETTING = "spark.revtide.rangeBytes"
+DEFAULT_RANGE_BYTES = 32 << 20
+LOWEST_ID = -(2**63)
 
 
 class StoredTable:
@@ -47,6 +49,7 @@ class StoredTable:
         self._schema = schema
         self._partition_by = partition_by
         self._written_here: set[str] = set()
+        self._listed: list[str] = []
 
     def exists(self) -> bool:
         return bool(self._manifest())
@@ -59,6 +62,11 @@ class StoredTable:
         """The values of the partition column that have rows."""
         return set(self._manifest().get("folders", ()))
 
+    def partition_bytes(self, partitions: Collection[Any]) -> dict[Any, int]:
+        """The stored size of each of these partitions that has rows."""
+        folders = self._manifest()["folders"]
+        return {p: self._at(folders[str(p)]).size() for p in partitions if str(p) in folders}
+
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The committed rows; with ``partitions``, only those folders are opened."""
         manifest = self._manifest()
@@ -78,8 +86,9 @@ class StoredTable:
     ) -> "StoredTable":
         """Commit ``rows`` in place of the whole table, or of just the named partitions."""
         previous = self._manifest().get("folders", {})
-        snapshot = self._next_snapshot()
+        snapshot = _after(self._snapshots())
         folders = self._write(rows, snapshot)
+        self._listed = [*self._listed, snapshot]
         self._written_here.update(folders.values())
         if partitions is not None:
             named = set(map(str, partitions))
@@ -93,10 +102,24 @@ class StoredTable:
         self._drop_own_folders(keep={*folders.values(), *previous.values()})
         return self
 
-    def publish_as(self, view: str) -> None:
-        """Point a permanent view at an unpartitioned table's current rows, for SQL clients."""
-        folder = self._at(self._manifest()["folders"][""])
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+    def current_folder(self) -> str:
+        """Where an unpartitioned table's rows lie now."""
+        return str(self._at(self._manifest()["folders"][""]))
+
+    def publish_as(self, name: str) -> None:
+        """Point an external catalog table at an unpartitioned table's current rows.
+
+        A view or external table of that name gives way. A managed one owns its files, so it stays,
+        and publishing fails.
+        """
+        spark, schema, folder = self._spark, self.read().schema, self.current_folder()
+        kind = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType
+        if kind == "EXTERNAL" and spark.table(name).schema == schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+            return
+        if kind in ("VIEW", "EXTERNAL"):
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+        spark.catalog.createTable(name, folder, "parquet", schema)
 
     def outdated_snapshots(self) -> list[str]:
         """The older folders that the table no longer reads, for its owner to remove at will."""
@@ -123,43 +146,40 @@ class StoredTable:
         self._written_here &= keep
 
     def _manifest(self) -> dict[str, Any]:
-        for snapshot in reversed(self._at().children(SNAPSHOT)):
+        for snapshot in reversed(self._snapshots()):
             manifest = self._at(snapshot, MANIFEST)
             if manifest.exists():
                 return json.loads(manifest.read_text())
         return {}
 
-    def _next_snapshot(self) -> str:
-        taken = (int(name.removeprefix(SNAPSHOT)) for name in self._at().children(SNAPSHOT))
-        return f"{SNAPSHOT}{max(taken, default=0) + 1:09d}"
+    def _snapshots(self) -> list[str]:
+        """The snapshot folders in order. They are listed again only when the last has changed."""
+        known = self._listed
+        if not known or not self._at(known[-1]).exists() or self._at(_after(known)).exists():
+            self._listed = self._at().children(SNAPSHOT)
+        return self._listed
 
     def _at(self, *names: str) -> SharedPath:
         return SharedPath(self._spark, "/".join([self.path, *names]))
 
 
-class KeyRanges(NamedTuple):
-    """Some ranges of ``2**bits`` consecutive ids, by number; all of them if ``numbers`` is None."""
-
-    bits: int
-    numbers: list[int] | None
-
-    def contain(self, key: str) -> Column:
-        """A filter for these ranges, with outer bounds by which a Parquet scan can skip files."""
-        if not self.numbers:
-            return F.lit(self.numbers is None)
-        lowest, highest = min(self.numbers) << self.bits, ((max(self.numbers) + 1) << self.bits) - 1
-        return F.col(key).between(lowest, highest) & F.shiftright(key, self.bits).isin(self.numbers)
+def _after(snapshots: list[str]) -> str:
+    last = int(snapshots[-1].removeprefix(SNAPSHOT)) if snapshots else 0
+    return f"{SNAPSHOT}{last + 1:09d}"
 
 
 class KeyedTable:
     """A table that takes merges on an integer key and rewrites only the id ranges they touch.
 
-    Ids usually grow with time, so a load of recent rows leaves most of the table alone.
+    A range is named by its lowest id and reaches up to the next range. One that outgrows
+    ``spark.revtide.rangeBytes`` is split, so what a merge costs depends on the batch and not on the
+    table. Ids usually grow with time, which keeps a load of recent rows within a few ranges.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, schema: str):
         self.key = key
         self._table = StoredTable(spark, path, f"{schema}, id_range bigint", "id_range")
+        self._range_bytes = int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -167,42 +187,66 @@ class KeyedTable:
     def notes(self) -> dict[str, Any]:
         return self._table.notes()
 
-    def read(self, ranges: KeyRanges | None = None) -> DataFrame:
+    def read(self, ranges: Collection[int] | None = None) -> DataFrame:
         """All rows, or those in ranges that :meth:`ranges_of` gave."""
-        return self._table.read(None if ranges is None else ranges.numbers).drop("id_range")
+        return self._table.read(ranges).drop("id_range")
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share their key with one of ``rows``."""
-        keys = rows.select(self.key).distinct()
-        return self.read(self.ranges_of(rows)).join(keys, self.key, "left_semi")
-
-    def replace(self, rows: DataFrame, ranges: KeyRanges, **notes: Any) -> None:
-        """Commit ``rows`` in place of ranges that :meth:`ranges_of` gave."""
-        ranged = rows.withColumn("id_range", F.shiftright(self.key, ranges.bits))
-        self._table.replace(ranged, ranges.numbers, range_bits=ranges.bits, **notes)
+    def matching(self, rows: DataFrame, *more_keys: str) -> DataFrame:
+        """The stored rows that share their key, and ``more_keys``, with one of ``rows``."""
+        keys = [self.key, *more_keys]
+        return self.read(self.ranges_of(rows)).join(rows.select(keys).distinct(), keys, "left_semi")
 
     def merge(
         self, touched: DataFrame, rewrite: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
         """Replace the ranges that hold the keys of ``touched`` with ``rewrite(their rows)``."""
         ranges = self.ranges_of(touched)
-        self.replace(rewrite(self.read(ranges)), ranges, **notes)
+        self._replace(rewrite(self.read(ranges)), ranges, notes)
+        while cuts := self._cuts(ranges):
+            ranges = sorted(set(cuts).union(*cuts.values()))
+            self._replace(self.read(cuts), ranges, notes)
+
+    def ranges_of(self, rows: DataFrame) -> list[int]:
+        """The ranges that hold the rows' keys."""
+        ranges = sorted({LOWEST_ID, *map(int, self._table.partitions())})
+        if len(ranges) == 1:
+            return ranges
+        found = rows.dropna(subset=[self.key]).select(self._range_among(ranges)).distinct()
+        return sorted(row[0] for row in found.collect())
+
+    def _replace(self, rows: DataFrame, ranges: list[int], notes: dict[str, Any]) -> None:
+        self._table.replace(rows.withColumn("id_range", self._range_among(ranges)), ranges, **notes)
+
+    def _range_among(self, ranges: list[int]) -> Column:
+        """The last of the ascending ranges that begins at or below the key, by binary search."""
+        bounds = F.split(F.lit(" ".join(map(str, ranges or [LOWEST_ID]))), " ").cast("array<bigint>")
+        steps = F.lit([1 << bit for bit in range(len(ranges).bit_length(), -1, -1)])
+
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(bounds, at + step) <= F.col(self.key), at + step).otherwise(at)
+
+        return F.get(bounds, F.aggregate(steps, F.lit(0), advance) if len(ranges) > 1 else 0)
 
-    def ranges_of(self, rows: DataFrame) -> KeyRanges:
-        """The ranges that hold the rows' keys.
+    def _cuts(self, ranges: list[int]) -> dict[int, set[int]]:
+        """For each oversized range, the ids at which to cut it into parts of half the limit.
 
-        If the table would get more than ``MAX_RANGES``, this is instead the whole table, cut into
-        wider ranges that leave it room to grow fourfold.
+        An id that fills a part by itself gets a range of its own.
         """
-        bits = self.notes().get("range_bits", FINEST_RANGE_BITS)
-        keys = rows.select(self.key).dropna()
-        found = keys.select(F.shiftright(self.key, bits)).distinct().take(MAX_RANGES + 1)
-        numbers = sorted(row[0] for row in found)
-        if len(self._table.partitions().union(map(str, numbers))) <= MAX_RANGES:
-            return KeyRanges(bits, numbers)
-        all_keys = keys.union(self.read().select(self.key))
-        lowest, highest = all_keys.agg(F.min(self.key), F.max(self.key)).first()
-        return KeyRanges((4 * (highest - lowest) // MAX_RANGES).bit_length(), None)
+        sizes = self._table.partition_bytes(ranges)
+        oversized = {start: size for start, size in sizes.items() if size > self._range_bytes}
+        if not oversized:
+            return {}
+        parts = 2 * max(oversized.values()) // self._range_bytes
+        shares = [part / parts for part in range(parts)]
+        quantiles = F.percentile_approx(self.key, shares, accuracy=100 * parts)
+        cuts = {
+            start: {later + (later == earlier) for earlier, later in pairwise(ids) if earlier < last}
+            for start, ids, last in self._table.read(oversized)
+            .groupBy("id_range")
+            .agg(quantiles, F.max(self.key))
+            .collect()
+        }
+        return {start: ids for start, ids in cuts.items() if ids}
 
 
 class Warehouse:

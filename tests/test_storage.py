@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from revtide.storage.scratch import materialize, scratch_folder, workspace
-from revtide.storage.tables import Warehouse
-from tests.support import assert_rows, frame, stop_before_commit, tuples
+from revtide.storage.tables import RANGE_BYTES_SETTING, Warehouse
+from tests.support import assert_rows, frame, session_with, stop_before_commit, tuples
 
 SCHEMA = "id bigint, part int"
 
@@ -67,22 +68,34 @@ def merge_ids(table, spark, ids):
     return set(table.read().inputFiles())
 
 
-def test_a_merge_rewrites_only_the_ranges_that_it_touches(spark, warehouse):
-    table, far = warehouse.keyed_table("t", "id", SCHEMA), 10**12
+def with_range_bytes(spark, folder, limit):
+    session = session_with(spark, {RANGE_BYTES_SETTING: str(limit)})
+    return Warehouse(session, folder).keyed_table("t", "id", SCHEMA)
+
+
+def test_a_merge_rewrites_only_the_ranges_that_it_touches(spark, tmp_path):
+    table, far = with_range_bytes(spark, tmp_path, 100), 10**12
     before, after = merge_ids(table, spark, [-1, 1, far]), merge_ids(table, spark, [far + 1])
     assert_rows(table.read(), [(-1, 0), (1, 0), (far, 0), (far + 1, 0)])
     assert len(before & after) == 2
 
 
-def test_ranges_widen_when_there_would_be_too_many(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("revtide.storage.tables.MAX_RANGES", 16)
-    table, scattered = warehouse.keyed_table("t", "id", SCHEMA), range(-(2**63), 2**63, 2**58 + 1)
-    merge_ids(table, spark, [1, 2])
-    widened, after = merge_ids(table, spark, scattered), merge_ids(table, spark, [2**63 - 1])
-    assert_rows(table.read().select("id"), [(n,) for n in (1, 2, *scattered, 2**63 - 1)])
-    assert len(widened) == 4 and len(widened & after) == 3
-    last = table.ranges_of(frame(spark, SCHEMA, [(2**63 - 1, 0)]))
-    assert_rows(table.read().where(last.contain("id")), tuples(table.read(last)))
+def test_ranges_stay_small_however_the_ids_are_spread(spark, tmp_path):
+    table, scattered = with_range_bytes(spark, tmp_path, 8_000), range(-(2**63), 2**63, 2**52 + 1)
+    loads = [range(9_000), scattered, range(9_000, 18_000), [2**63 - 1]]
+    *_, before, after = (merge_ids(table, spark, ids) for ids in loads)
+    assert_rows(table.read().select("id"), [(n,) for ids in loads for n in ids])
+    assert max(Path(urlparse(file).path).stat().st_size for file in after) <= 8_000
+    assert len(before) > 12 and len(before - after) == 1
+    last = table.matching(frame(spark, SCHEMA, [(2**63 - 1, 7)]))
+    assert tuples(last) == [(2**63 - 1, 0)] and len(last.inputFiles()) == 1
+
+
+def test_an_id_too_large_for_a_range_gets_one_to_itself(spark, tmp_path):
+    table = with_range_bytes(spark, tmp_path, 8_000)
+    rows = frame(spark, SCHEMA, [(5, n) for n in range(9_000)] + [(4, 0), (6, 0)])
+    table.merge(rows, rows.union)
+    assert table.ranges_of(rows) == [-(2**63), 5, 6]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
