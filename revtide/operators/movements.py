@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revtide.functions.conditions import first_label
 from revtide.functions.lifecycle import switched_plan
 from revtide.functions.money import monthly_price
-from revtide.operators.rows import OCCURRENCES
+from revtide.operators.rows import OCCURRENCES, occurrences_of
 from revtide.operators.skew import lookup
 
 MOVEMENT_TYPES = ("new_mrr", "churned_mrr", "expansion_mrr", "contraction_mrr")
@@ -50,7 +50,7 @@ def start_events(sub_plans: DataFrame, price_basis: PriceBasis = PriceBasis.LIST
             F.when(switched_plan(), F.col("status")).alias("old_status"),
             F.when(switched_plan(), price).alias("old_price"),
         )
-        .agg(F.count("*").alias("predecessors"))
+        .agg(F.sum(occurrences_of(sub_plans)).alias("predecessors"))
     )
     is_new = F.col("predecessors").isNull()
     change = price - F.col("old_price")
@@ -62,12 +62,14 @@ def start_events(sub_plans: DataFrame, price_basis: PriceBasis = PriceBasis.LIST
         }
     )
     difference = monthly_price(F.abs(change)) if by_list_price else F.abs(change)
+    # Rows that are already counted are few to a customer and day, so none of their keys is hot.
+    join = DataFrame.join if OCCURRENCES in sub_plans.columns else lookup
     starts = _events(
-        lookup(sub_plans, predecessors, ["customer_id", "start_date"], "left"),
+        join(sub_plans, predecessors, ["customer_id", "start_date"], "left"),
         day="start_date",
         movement_type=movement_type,
         amount=F.when(is_new, full_price).otherwise(difference),
-        occurrences=F.expr("coalesce(predecessors, 1L)"),
+        occurrences=occurrences_of(sub_plans) * F.expr("coalesce(predecessors, 1L)"),
     )
     return starts.where("movement_type IS NOT NULL")
 
@@ -79,7 +81,7 @@ def churn_events(sub_plans: DataFrame) -> DataFrame:
         day="cancel_date",
         movement_type=F.lit("churned_mrr"),
         amount=monthly_price(F.col("plan_price")),
-        occurrences=F.expr("1L"),
+        occurrences=occurrences_of(sub_plans),
     )
 
 
@@ -91,7 +93,8 @@ def movement_waterfall(events: DataFrame) -> DataFrame:
     amount = f"movement_amount * {OCCURRENCES}"
     columns = (f"sum(IF(movement_type = '{t}', {amount}, 0D)) AS {t}" for t in MOVEMENT_TYPES)
     return (
-        events.groupBy("billing_month", "product_id", "plan_id", "billing_type")
+        events.withColumn(OCCURRENCES, occurrences_of(events))
+        .groupBy("billing_month", "product_id", "plan_id", "billing_type")
         .agg(*map(F.expr, columns))
         .withColumn(
             "net_mrr_movement", F.expr("new_mrr + expansion_mrr - churned_mrr - contraction_mrr")

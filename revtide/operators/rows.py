@@ -39,6 +39,11 @@ def latest_rows(rows: DataFrame, key: str) -> DataFrame:
     return first_rows(rows, [key], [F.desc("loaded_at")], 1).drop("position")
 
 
+def occurrences_of(rows: DataFrame) -> Column:
+    """How many rows each one stands for: its ``occurrences``, or 1 if the rows are not counted."""
+    return F.expr(OCCURRENCES if OCCURRENCES in rows.columns else "1L")
+
+
 def expand_occurrences(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Write each row out as often as its ``occurrences`` say.
 

@@ -5,33 +5,43 @@ invoice. A refresh therefore adds the pairs in which either half is new.
 """
 
 from datetime import date, datetime, time, timedelta
-from typing import NamedTuple
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from revtide.concurrency import run_together
 from revtide.defaults import AS_OF
 from revtide.functions.calendar import month_end, month_of, utc_time
 from revtide.operators.revenue import YearlyAnchor, attach_plans, with_covered_months
 from revtide.operators.rows import union_all
-from revtide.operators.skew import lookup
+from revtide.operators.skew import splittable_join
 from revtide.operators.totals import MART_KEYS, billed_amounts, mrr_by_plan
 from revtide.sources.billing import Billing, Source, stage
 from revtide.storage.tables import Warehouse
 
 MART = "incremental_net_mrr"
+# The sources that grow, each with the date from which a row counts.
+DATES = {"subscriptions": "start_date", "invoices": "invoice_date"}
 MAX_BROADCAST_IDS = 1_000_000
 
 
 class Load(NamedTuple):
-    """A source's staged rows, split at the point that the last refresh had read up to."""
+    """A source's staged rows, split at the point that the last refresh had read up to.
+
+    ``figures`` describes the new rows: their count, and the span of their subscriptions and dates.
+    """
 
     seen: DataFrame
     new: DataFrame
     whole: DataFrame
-    seen_rows: int
-    new_rows: int
-    read_through: str | None
+    figures: Row
+    progress: dict[str, Any]
+
+    @property
+    def seen_rows(self) -> int:
+        return self.progress["rows"] - self.figures.rows
 
 
 def incremental_net_mrr(
@@ -62,11 +72,10 @@ def refresh_net_mrr(
     table = warehouse.table(MART)
     before = table.notes()
     marks = before.get("loads", {})
-    loads = {
-        name: _split(billing, name, marks.get(name, {}).get("through"), loaded_before)
-        for name in ("subscriptions", "invoices")
-    }
-    plans, plans_version = billing.staged("plans"), billing.fingerprint("plans")
+    splits = [partial(_split, billing, name, marks.get(name, {}), loaded_before) for name in DATES]
+    plans = billing.staged("plans")
+    *split, plans_version = run_together(warehouse.spark, [*splits, partial(billing.fingerprint, "plans")])
+    loads = dict(zip(DATES, split, strict=True))
     subscriptions, invoices = loads.values()
     if (
         before.get("plans") == plans_version
@@ -77,55 +86,69 @@ def refresh_net_mrr(
         parts = [table.read(), *_additions(subscriptions, invoices, plans, previous_as_of, as_of)]
         mart = union_all(parts).groupBy(*MART_KEYS).agg(F.sum("net_mrr").alias("net_mrr"))
     else:
+        if marks:
+            loads = {name: _split(billing, name, {}, loaded_before) for name in DATES}
         mart = _net_mrr(_covered(subscriptions.whole, plans, as_of), invoices.whole, plans)
-    progress = {
-        name: {"through": load.read_through, "rows": load.seen_rows + load.new_rows}
-        for name, load in loads.items()
-    }
+    progress = {name: load.progress for name, load in loads.items()}
     return table.replace(mart, as_of=as_of.isoformat(), plans=plans_version, loads=progress).read()
 
 
 def _additions(
     subscriptions: Load, invoices: Load, plans: DataFrame, previous_as_of: date, as_of: date
 ) -> list[DataFrame]:
-    """What new subscription-months add with any invoice, and old ones with new invoices."""
-    old_months = _covered(subscriptions.seen, plans, previous_as_of)
-    extended = (
-        _covered(subscriptions.seen.where("cancel_date IS NULL AND end_date IS NULL"), plans, as_of)
-        .withColumn("first_month", F.greatest("first_month", F.lit(month_of(previous_as_of) + 1)))
-        .where("first_month <= last_month")
-    )
-    new_months = _covered(subscriptions.new, plans, as_of).unionByName(extended)
-    in_extension = F.col("invoice_date") > month_end(previous_as_of)
-    their_invoices = invoices.whole.where(in_extension).unionByName(
-        _concerning(invoices.whole.where(~in_extension), subscriptions)
-    )
-    return [
-        _net_mrr(new_months, their_invoices, plans),
-        _net_mrr(_concerning(old_months, invoices), invoices.new, plans),
-    ]
+    """What new invoices add to old subscription-months, and any invoice to new ones.
+
+    A part with nothing new is left out, and with it the scan of the other table.
+    """
+    parts = []
+    if invoices.figures.rows:
+        billed = _covered(_concerning(subscriptions.seen, invoices), plans, previous_as_of)
+        parts.append(_net_mrr(billed, invoices.new, plans))
+    if (earliest := subscriptions.figures.earliest) is not None:
+        possible = invoices.whole.where(F.col("invoice_date") >= earliest.replace(day=1))
+        added = _covered(subscriptions.new, plans, as_of)
+        parts.append(_net_mrr(added, _concerning(possible, subscriptions), plans))
+    if month_of(as_of) > month_of(previous_as_of):
+        running = subscriptions.seen.where("cancel_date IS NULL AND end_date IS NULL")
+        first_new = F.greatest("first_month", F.lit(month_of(previous_as_of) + 1))
+        extended = _covered(running, plans, as_of).withColumn("first_month", first_new)
+        later = invoices.whole.where(F.col("invoice_date") > month_end(previous_as_of))
+        parts.append(_net_mrr(extended, later, plans))
+    return parts
 
 
 def _concerning(rows: DataFrame, load: Load) -> DataFrame:
     """The rows of subscriptions that the load's new rows name; unshuffled if the load is small."""
     named = load.new.select("subscription_id")
-    if load.new_rows <= MAX_BROADCAST_IDS:
+    rows = rows.where(F.col("subscription_id").between(load.figures.lowest, load.figures.highest))
+    if load.figures.rows <= MAX_BROADCAST_IDS:
         return rows.join(F.broadcast(named), "subscription_id", "left_semi")
-    return lookup(rows, named.distinct(), ["subscription_id"], "left_semi")
+    return splittable_join(rows, named.distinct(), ["subscription_id"], "left_semi")
 
 
-def _split(
-    billing: Billing, table: str, read_through: str | None, loaded_before: datetime | None
-) -> Load:
+def _split(billing: Billing, table: str, mark: dict[str, Any], loaded_before: datetime | None) -> Load:
+    """New rows are looked for only in recent files. The total comes from the files' footers."""
     raw, loaded_at = billing.raw(table), F.col("loaded_at")
+    is_files = isinstance(billing.locate(table), str) and loaded_before is None
+    modified = F.unix_millis("_metadata.file_modification_time") if is_files else F.lit(0)
     if loaded_before is not None:
         raw = raw.where(loaded_at < utc_time(loaded_before))
     seen = F.lit(False)
-    if read_through is not None:
-        seen = loaded_at <= utc_time(datetime.fromisoformat(read_through))
-    parts = (stage(table, rows) for rows in (raw.where(seen), raw.where(~seen), raw))
-    figures = raw.agg(F.count_if(seen), F.count_if(~seen), F.max(loaded_at).cast("string")).first()
-    return Load(*parts, *figures)
+    if mark.get("through") is not None:
+        seen = loaded_at <= utc_time(datetime.fromisoformat(mark["through"]))
+    new = raw.where(~seen & (modified >= mark.get("modified", 0)))
+    figures = new.agg(
+        F.count("*").alias("rows"),
+        F.min("subscription_id").alias("lowest"),
+        F.max("subscription_id").alias("highest"),
+        F.min(DATES[table]).alias("earliest"),
+        F.max(loaded_at).cast("string").alias("through"),
+        F.max(modified).alias("modified"),
+    )
+    figures, rows = run_together(raw.sparkSession, [figures.first, raw.count])
+    reached = {"through": figures.through, "modified": figures.modified} if figures.rows else mark
+    parts = (stage(table, part) for part in (raw.where(seen), new, raw))
+    return Load(*parts, figures, {**reached, "rows": rows})
 
 
 def _covered(subscriptions: DataFrame, plans: DataFrame, as_of: date) -> DataFrame:

@@ -90,15 +90,22 @@ def customer_history_snapshot(
     """Keep a history of customer details with validity periods, for reports as of any past time.
 
     An empty history is first built from the rows loaded before ``first_load_before``. The rest are
-    then merged in, and the next run goes on from the newest of them.
+    then merged in, and the next run goes on from the newest of them. If it finds that rows have
+    since been delivered with earlier load times, it merges all rows again.
     """
     raw, loaded_at = Billing(spark, source).raw("customers"), F.col("loaded_at")
     table = customer_history_table(Warehouse(spark, target))
+
+    def catch_up(rows: DataFrame) -> None:
+        before = table.notes()
+        seen = loaded_at <= F.lit(before.get("through")).cast("timestamp_ntz")
+        figures = rows.agg(F.count_if(seen), F.count("*"), F.max(loaded_at).cast("string"))
+        seen_rows, all_rows, newest = figures.first()
+        if seen_rows and seen_rows == before["rows"]:
+            rows = rows.where(~seen)
+        merge_customer_history(table, rows, through=newest, rows=all_rows)
+
     if not table.exists():
-        first_load = raw.where(loaded_at < utc_time(first_load_before))
-        merge_customer_history(table, first_load, resume_at=str(first_load_before))
-    resume_at = datetime.fromisoformat(table.notes()["resume_at"])
-    newest = raw.agg(F.max(loaded_at)).first()[0] or datetime.min
-    later = raw.where(loaded_at >= utc_time(resume_at))
-    merge_customer_history(table, later, resume_at=str(newest))
+        catch_up(raw.where(loaded_at < utc_time(first_load_before)))
+    catch_up(raw)
     return table.read()

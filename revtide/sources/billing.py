@@ -1,13 +1,15 @@
 """Reading the billing tables: as loaded, under their reporting names, or as they stand now."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from os import PathLike
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revtide.operators.revenue import attach_plans
 from revtide.operators.rows import latest_rows
-from revtide.operators.skew import lookup
+from revtide.operators.skew import input_bytes, lookup
 from revtide.sources.schemas import (
     COLUMNS,
     LOADED_AT,
@@ -36,6 +38,10 @@ REPORTING_NAMES = {
 }
 
 
+class CatalogTable(NamedTuple):
+    name: str
+
+
 def stage(table: str, raw: DataFrame) -> DataFrame:
     """Give raw rows their reporting column names and drop the load time; clean nothing."""
     return raw.withColumnsRenamed(REPORTING_NAMES.get(table, {})).drop(LOADED_AT)
@@ -84,8 +90,35 @@ class Billing:
         digest = "coalesce(bit_xor(xxhash64(to_json(struct(*)))), 0)"
         return self.raw(table).selectExpr(digest).first()[0]
 
+    def files_version(self, *tables: str) -> str | None:
+        """A text that changes when the tables' files do; None if one is not read from files."""
+        digest = hashlib.sha256()
+        for table in tables:
+            files, found = sorted(self.raw(table).inputFiles()), self.locate(table)
+            if not files:
+                return None
+            modified = isinstance(found, str) and SharedPath(self._spark, found).modified_at()
+            digest.update(repr((files, input_bytes(self.raw(table)), modified)).encode())
+        return digest.hexdigest()
+
+    def lasting_name(self, table: str) -> str:
+        """How SQL in any session can refer to the table."""
+        found = self._find(table)
+        if isinstance(found, DataFrame):
+            raise ValueError(f"{table} is given as a DataFrame, which no other session can read")
+        if isinstance(found, CatalogTable):
+            return found.name
+        path = found.current_folder() if isinstance(found, StoredTable) else found
+        return f"parquet.`{SharedPath(self._spark, path)}`"
+
     def locate(self, table: str) -> str | DataFrame:
         """The path of the table's Parquet files, or its rows if it is not kept as plain files."""
+        found = self._find(table)
+        if isinstance(found, CatalogTable):
+            return self._spark.table(found.name)
+        return found.read() if isinstance(found, StoredTable) else found
+
+    def _find(self, table: str) -> str | CatalogTable | StoredTable | DataFrame:
         if isinstance(self._source, Mapping):
             return self._source[table]
         folders = [self._source] if isinstance(self._source, str | PathLike) else self._source
@@ -94,20 +127,34 @@ class Billing:
                 return found
         raise FileNotFoundError(f"no table {table} in {self._source}")
 
-    def _look_in(self, folder: str, table: str) -> str | DataFrame | None:
+    def _look_in(self, folder: str, table: str) -> str | CatalogTable | StoredTable | None:
         if folder.startswith(CATALOG):
             name = f"{folder.removeprefix(CATALOG)}.{table}"
-            return self._spark.table(name) if self._spark.catalog.tableExists(name) else None
+            return CatalogTable(name) if self._spark.catalog.tableExists(name) else None
         path = f"{folder.rstrip('/')}/{table}"
         if SharedPath(self._spark, f"{path}.parquet").exists():
             return f"{path}.parquet"
         stored = StoredTable(self._spark, path)
-        return stored.read() if stored.exists() else None
+        return stored if stored.exists() else None
 
     def _open(self, table: str) -> DataFrame:
         columns, found = COLUMNS[table], self.locate(table)
         if isinstance(found, DataFrame):
             require_columns(table, found.columns)
             return found.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in columns.items()))
-        require_columns(table, self._spark.read.parquet(found).columns)
-        return self._spark.read.schema(schema_of(table)).parquet(found).selectExpr(*columns)
+        rows = self._spark.read.schema(schema_of(table)).parquet(found).selectExpr(*columns)
+        if not columns.keys() <= _columns_in_first_file(rows):
+            require_columns(table, self._spark.read.parquet(found).columns)
+        return rows
+
+
+def _columns_in_first_file(rows: DataFrame) -> set[str]:
+    """What Spark's schema inference finds, apart from partition folders, without running a job."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(files):
+        return set()
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return {schema.getFieldName(at) for at in range(schema.getFieldCount())}

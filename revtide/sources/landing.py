@@ -3,8 +3,9 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revtide.sources.schemas import require_columns, schema_of
+from revtide.sources.schemas import COLUMNS, require_columns, schema_of
 
 TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -34,15 +35,24 @@ def write_landing_files(raw: DataFrame, file_format: str, folder: str) -> None:
 def read_landing_files(spark: SparkSession, table: str, file_format: str, folder: str) -> DataFrame:
     """Read a table's files with its declared schema. A row that doesn't parse is an error.
 
-    Every CSV file must have a header with the declared columns, in the declared order.
+    Every CSV file must have a header with the declared columns, in the declared order. Every JSON
+    file must name each column in at least one row, if only as null.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"unknown landing format: {file_format}")
     reader = spark.read.schema(schema_of(table)).option("mode", "FAILFAST")
     if file_format == "json":
+        require_columns(table, _keys_in_every_file(spark, table, folder))
         return reader.json(folder)
     # Spark reads empty fields as this marker and then as null. Were it left empty, as by default,
     # quoted empty text would become null as well.
     options = {**CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
     require_columns(table, spark.read.options(**options).csv(folder).columns)
     return reader.options(**options, enforceSchema=False).csv(folder)
+
+
+def _keys_in_every_file(spark: SparkSession, table: str, folder: str) -> list[str]:
+    lines = spark.read.text(folder).select("_metadata.file_path", F.json_object_keys("value").alias("keys"))
+    named = (F.bool_or(F.array_contains("keys", name)).alias(name) for name in COLUMNS[table])
+    everywhere = lines.groupBy("file_path").agg(*named).agg(*map(F.bool_and, COLUMNS[table])).first()
+    return [name for name, found in zip(COLUMNS[table], everywhere, strict=True) if found is not False]

@@ -13,7 +13,6 @@ from revtide.sources.validation import row_faults
 from revtide.storage.scratch import cached
 from revtide.storage.tables import Warehouse
 from revtide.streaming.runner import (
-    discard,
     has_applied,
     open_stream,
     run_distinct_stream,
@@ -65,7 +64,6 @@ def stream_payment_failure_rate(
 
     def apply_batch(attempts: DataFrame, batch_id: int) -> None:
         if has_applied(windows, batch_id):
-            discard(attempts)
             return
         counts = with_additions(
             windows.read().drop("failure_rate"),
@@ -102,7 +100,6 @@ def stream_retry_sessions(
 
     def apply_batch(failures: DataFrame, batch_id: int) -> None:
         if has_applied(sessions, batch_id):
-            discard(failures)
             return
         days = failures.groupBy("invoice_id", F.col("payment_date").alias("first_date")).agg(
             F.max("payment_date").alias("last_date"), F.count("*").alias("failures")

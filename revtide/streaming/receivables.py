@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from revtide.concurrency import run_together
 from revtide.defaults import AS_OF
 from revtide.functions.payments import PAYMENT_TERM_DAYS, brought_money, within_term
-from revtide.operators.rows import union_all
+from revtide.operators.rows import OCCURRENCES, union_all
 from revtide.sources.billing import Folders
-from revtide.storage.tables import KeyRanges, Warehouse
-from revtide.streaming.runner import has_applied, open_stream, run_stream, upsert_latest
+from revtide.storage.tables import Warehouse
+from revtide.streaming.runner import (
+    add_counts_once,
+    has_applied,
+    open_stream,
+    run_stream,
+    signed_changes,
+    upsert_latest,
+)
 
 INVOICE = "invoice_id bigint, subscription_id bigint, invoice_date date, total_due double"
-ATTEMPT = "payment_id bigint, invoice_id bigint, paid_on date, failed_on date"
+OUTCOME = "invoice_id bigint, paid_on date, failed_on date"
+ATTEMPT = f"payment_id bigint, {OUTCOME}"
 LOAD_TIME = "loaded_at timestamp_ntz"
 
 
@@ -24,13 +32,16 @@ def stream_unpaid_invoices(
 ) -> DataFrame:
     """Keep a list of the invoices that brought no money within thirty days.
 
-    Both streams are upserted into tables of latest rows, and the part of the list that a batch
-    touches is judged afresh. So a payment may come before its invoice, a late one withdraws an
-    entry, and a recalled one restores it. A stream-stream join could do neither of the last two.
+    Both streams are upserted into tables of latest rows, payments are also counted per invoice and
+    day, and the invoices that a batch touches are judged afresh from those counts. So a payment may
+    come before its invoice, a late one withdraws an entry, and a recalled one restores it. A
+    stream-stream join could do neither of the last two.
     """
     warehouse = Warehouse(spark, target)
     invoices = warehouse.keyed_table("state/invoices", "invoice_id", f"{INVOICE}, {LOAD_TIME}")
     attempts = warehouse.keyed_table("state/attempts", "payment_id", f"{ATTEMPT}, {LOAD_TIME}")
+    days = warehouse.keyed_table("state/invoice_days", "invoice_id", f"{OUTCOME}, {OCCURRENCES} bigint")
+    revision = warehouse.table("state/attempt_revision")
     unpaid = warehouse.keyed_table(
         "unpaid_invoices", "invoice_id", f"{INVOICE}, failed_attempts bigint"
     )
@@ -42,26 +53,23 @@ def stream_unpaid_invoices(
         "loaded_at",
     )
 
-    def touched_ranges(batch: DataFrame, batch_id: int) -> KeyRanges:
-        """A new version can move a payment off an invoice, which shows only before the upsert."""
-        if has_applied(attempts, batch_id):
-            return KeyRanges(*attempts.notes()["invoice_ranges"])
-        return unpaid.ranges_of(union_all([attempts.matching(batch), batch]))
+    def take_in_payments(tried: DataFrame, batch_id: int) -> None:
+        # A new version can move a payment off an invoice, which shows only before the upsert.
+        if not has_applied(revision, batch_id):
+            changes = signed_changes(attempts, tried).drop("payment_id", "loaded_at")
+            telling = "invoice_id IS NOT NULL AND coalesce(paid_on, failed_on) IS NOT NULL"
+            revision.replace(changes.where(telling), batch_id=batch_id)
+        count = partial(add_counts_once, days, revision.read(), batch_id)
+        run_together(spark, [count, partial(upsert_latest, attempts, tried)])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = touched_ranges(batch, batch_id)
         billed = batch.where("payment_id IS NULL").drop("payment_id", "paid_on", "failed_on")
         tried = batch.where("payment_id IS NOT NULL").select(*outcomes.columns)
-        upserts = [
-            partial(upsert_latest, invoices, billed),
-            partial(upsert_latest, attempts, tried, batch_id=batch_id, invoice_ranges=touched),
-        ]
-        run_together(spark, upserts)
-        affected = touched.contain("invoice_id")
-        rows = _without_timely_money(
-            invoices.read().where(affected), attempts.read().where(affected)
-        )
-        unpaid.replace(rows, touched)
+        steps = [partial(upsert_latest, invoices, billed), partial(take_in_payments, tried, batch_id)]
+        run_together(spark, steps)
+        touched = billed.select("invoice_id").union(revision.read().select("invoice_id")).distinct()
+        judged = _without_timely_money(invoices.matching(touched), days.matching(touched))
+        unpaid.merge(touched, lambda old: old.join(touched, "invoice_id", "anti").unionByName(judged))
 
     both = union_all([open_stream(warehouse, source, "invoices").drop("invoice_status"), outcomes])
     run_stream(both, warehouse, "unpaid_invoices", apply_batch)
@@ -72,8 +80,8 @@ def stream_unpaid_invoices(
 
 def _without_timely_money(invoices: DataFrame, attempts: DataFrame) -> DataFrame:
     first_money = attempts.groupBy("invoice_id").agg(F.min("paid_on").alias("paid_on"))
-    failures = attempts.where("failed_on IS NOT NULL").groupBy("invoice_id", "failed_on").count()
-    timely_failures = F.when(within_term("failed_on"), F.col("count")).otherwise(0)
+    failures = attempts.where("failed_on IS NOT NULL").drop("paid_on")
+    timely_failures = F.when(within_term("failed_on"), F.col(OCCURRENCES)).otherwise(0)
     return (
         invoices.where("total_due > 0 AND invoice_date IS NOT NULL")
         .join(first_money, "invoice_id", "left")

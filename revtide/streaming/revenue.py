@@ -3,31 +3,37 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.concurrency import run_together
 from revtide.defaults import AS_OF
-from revtide.functions.calendar import first_day, month_number
+from revtide.functions.calendar import first_day, month_number, month_of
 from revtide.functions.money import months_per_bill
 from revtide.operators.intervals import running_levels
-from revtide.operators.movements import classify_movements
+from revtide.operators.movements import churn_events, start_events
 from revtide.operators.revenue import cash_per_invoice, with_covered_months
-from revtide.operators.rows import OCCURRENCES, latest_rows, union_all
+from revtide.operators.rows import OCCURRENCES, union_all
 from revtide.operators.skew import lookup, lookup_small
 from revtide.sources.billing import Billing, Folders
 from revtide.sources.schemas import schema_of
 from revtide.storage.scratch import materialize
-from revtide.storage.tables import Warehouse, scratch_table
+from revtide.storage.tables import KeyedTable, Warehouse
 from revtide.streaming.runner import (
+    add_counts_once,
     has_applied,
     open_stream,
     run_stream,
+    signed_changes,
     upsert_latest,
     with_additions,
+    with_counts_added,
 )
 
+BOOKING_KEYS = ("billing_month", "plan_id")
+DAY_KEYS = ["customer_id", "day"]
 MOVEMENT_KEYS = ("billing_month", "plan_id", "movement_type")
+PLAN_DETAILS = "product_id bigint, plan_name string, plan_price double, billing_type string"
 
 
 def stream_collected_mrr(
@@ -35,27 +41,47 @@ def stream_collected_mrr(
 ) -> DataFrame:
     """Keep collected MRR by month and plan current as payments arrive, however old their month.
 
-    Invoices, subscriptions and plans are read as they stand when the run starts, so a payment
-    counts only if its invoice has been loaded by then.
+    Each invoice's cash, and where it is booked, are stored by invoice id, so a batch opens only the
+    ranges that it pays. Invoices, subscriptions and plans are read only by a run that finds their
+    files changed. That run restates the totals, so cash that came before its invoice counts then.
     """
-    warehouse = Warehouse(spark, target)
-    totals = warehouse.table(
-        "live_collected_mrr", "billing_month date, plan_id bigint, collected_mrr double"
+    billing, warehouse = Billing(spark, source), Warehouse(spark, target)
+    booking = "billing_month date, plan_id bigint"
+    totals = warehouse.table("live_collected_mrr", f"{booking}, collected_mrr double")
+    bookings = warehouse.keyed_table(
+        "state/invoice_bookings", "invoice_id", f"invoice_id bigint, {booking}, share double"
+    )
+    received = warehouse.keyed_table(
+        "state/invoice_cash", "invoice_id", "invoice_id bigint, collected_amount double"
     )
-    bookings = materialize(_invoice_bookings(Billing(spark, source), as_of))
-    cash = scratch_table(spark)
+    files = billing.files_version("invoices", "subscriptions", "plans")
+    basis = [files, month_of(as_of)]
+
+    def restate() -> None:
+        if files is None or bookings.notes().get("basis") != basis:
+            _replace_what_differs(bookings, _invoice_bookings(billing, as_of), basis=basis)
+        started = totals.exists() or received.exists()
+        if started and (files is None or totals.notes().get("basis") != basis):
+            restated = _booked(received.read(), bookings.read())
+            totals.replace(restated, basis=basis, **received.notes())
 
     def apply_batch(payments: DataFrame, batch_id: int) -> None:
-        if has_applied(totals, batch_id):
-            return
-        cash.replace(cash_per_invoice(payments.where("amount_paid IS NOT NULL")))
-        booked = lookup_small(bookings, cash.read(), ["invoice_id"]).selectExpr(
-            "billing_month", "plan_id", "collected_amount * share AS collected_mrr"
-        )
-        updated = with_additions(totals.read(), booked, ["billing_month", "plan_id"])
-        totals.replace(updated, batch_id=batch_id)
-
-    run_stream(open_stream(warehouse, source, "payments"), warehouse, "collected_mrr", apply_batch)
+        cash = cash_per_invoice(payments.where("amount_paid IS NOT NULL"))
+
+        def add_to_totals() -> None:
+            booked = _booked(cash, bookings.read(bookings.ranges_of(cash)))
+            updated = with_additions(totals.read(), booked, BOOKING_KEYS)
+            totals.replace(updated, basis=basis, batch_id=batch_id)
+
+        def add_to_invoices() -> None:
+            add = partial(with_additions, additions=cash, keys=["invoice_id"])
+            received.merge(cash, add, batch_id=batch_id)
+
+        steps = ((totals, add_to_totals), (received, add_to_invoices))
+        run_together(spark, [step for table, step in steps if not has_applied(table, batch_id)])
+
+    payments, _ = run_together(spark, [partial(open_stream, warehouse, source, "payments"), restate])
+    run_stream(payments, warehouse, "collected_mrr", apply_batch)
     return totals.read()
 
 
@@ -64,40 +90,43 @@ def stream_mrr_movements(
 ) -> DataFrame:
     """Keep MRR movements current as subscriptions change, withdrawing events that prove wrong.
 
-    For each customer that a batch touches, the events of its earlier rows are taken out of the
-    totals and those of its current rows are put in. A row keeps the plan details that held when it
-    arrived, so what is taken out is what was put in.
+    Starts and ends are stored as counts per customer and day. For the days that a batch touches,
+    their earlier events are taken out of the totals and their present ones put in. A row keeps the
+    plan details that held when it arrived, so what is taken out is what was put in.
     """
     warehouse = Warehouse(spark, target)
     plans = Billing(spark, source).staged("plans").withColumn("known_plan", F.lit(True))
     current = warehouse.keyed_table(
         "state/movement_subscriptions",
         "subscription_id",
-        f"{schema_of('subscriptions')}, product_id bigint, plan_name string, plan_price double, "
-        "billing_type string, known_plan boolean",
+        f"{schema_of('subscriptions')}, {PLAN_DETAILS}, known_plan boolean",
+    )
+    days = warehouse.keyed_table(
+        "state/customer_days",
+        "customer_id",
+        "customer_id bigint, day date, start_date date, end_date date, status string, "
+        f"plan_id bigint, {PLAN_DETAILS}, {OCCURRENCES} bigint",
     )
-    revision, touched = warehouse.table("state/movement_revision"), scratch_table(spark)
+    revision = warehouse.table("state/movement_revision")
     totals = warehouse.table(
         "live_mrr_movements",
         "billing_month date, plan_id bigint, movement_type string, event_count bigint, "
         "amount double",
     )
 
-    def revise_totals(batch_id: int) -> None:
+    def revise(batch_id: int) -> None:
+        changes = revision.read()
         if not has_applied(totals, batch_id):
-            revised = with_additions(totals.read(), _signed_events(revision.read()), MOVEMENT_KEYS)
+            revised = with_additions(totals.read(), _signed_events(changes, days), MOVEMENT_KEYS)
             totals.replace(revised.where("event_count > 0"), batch_id=batch_id)
+        add_counts_once(days, _starts_and_ends(changes).dropna(subset=DAY_KEYS), batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = lookup_small(batch, plans, ["plan_id"], "left")
-        # The revision needs the rows as they were, so it is committed before they are replaced.
+        # Each step needs the next one's table as it was, so it is committed before that changes.
         if not has_applied(revision, batch_id):
-            named = current.matching(batch).unionByName(batch).select(_account())
-            accounts = touched.replace(named.distinct()).read()
-            revision.replace(_before_and_after(current.read(), batch, accounts), batch_id=batch_id)
-        run_together(
-            spark, [partial(revise_totals, batch_id), partial(upsert_latest, current, batch)]
-        )
+            revision.replace(signed_changes(current, batch).where("known_plan"), batch_id=batch_id)
+        run_together(spark, [partial(revise, batch_id), partial(upsert_latest, current, batch)])
 
     subscriptions = open_stream(warehouse, source, "subscriptions")
     run_stream(subscriptions, warehouse, "mrr_movements", apply_batch)
@@ -105,7 +134,7 @@ def stream_mrr_movements(
 
 
 def _invoice_bookings(billing: Billing, as_of: date) -> DataFrame:
-    """The month and plan that each invoice row's cash is booked to, and the ``share`` of it."""
+    """The month and plan that each invoice's cash is booked to, and the ``share`` of it."""
     covered = with_covered_months(billing.staged_subscription_plans(), as_of)
     covering = running_levels(
         covered.withColumn("period", months_per_bill()).where("period IS NOT NULL"),
@@ -117,34 +146,51 @@ def _invoice_bookings(billing: Billing, as_of: date) -> DataFrame:
     return (
         lookup(invoices, covering, ["subscription_id"])
         .where("month >= begin AND month < end")
-        .select(
-            "invoice_id",
-            first_day("month").alias("billing_month"),
-            "plan_id",
-            F.expr("live / period AS share"),
-        )
+        .groupBy("invoice_id", first_day("month").alias("billing_month"), "plan_id")
+        .agg(F.expr("sum(live) / max(period) AS share"))
     )
 
 
-def _account() -> Column:
-    """The customer. A subscription without one is unrelated to all others and stands for itself."""
-    return F.coalesce("customer_id", "subscription_id").alias("account")
+def _booked(cash: DataFrame, bookings: DataFrame) -> DataFrame:
+    total = F.expr("sum(collected_amount * share) AS collected_mrr")
+    return bookings.join(cash, "invoice_id").groupBy(*BOOKING_KEYS).agg(total)
 
 
-def _before_and_after(stored: DataFrame, batch: DataFrame, accounts: DataFrame) -> DataFrame:
-    """All rows of the accounts that a batch touches: ``sign`` -1 before it and +1 after it."""
-    theirs = lookup_small(stored.select("*", _account()), accounts, ["account"], "left_semi")
-    before = theirs.drop("account")
-    after = latest_rows(before.unionByName(batch), "subscription_id")
-    return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+def _replace_what_differs(table: KeyedTable, rows: DataFrame, **notes: object) -> None:
+    """Make the table hold the distinct ``rows``, rewriting only the ranges in which they differ."""
+    if not table.exists():
+        table.merge(rows, lambda _: rows, **notes)
+        return
+    signed = (rows.withColumn(OCCURRENCES, F.lit(1)), table.read().withColumn(OCCURRENCES, F.lit(-1)))
+    changes = materialize(with_counts_added(*signed))
 
+    def apply_changes(stored: DataFrame) -> DataFrame:
+        return with_counts_added(stored.withColumn(OCCURRENCES, F.lit(1)), changes).drop(OCCURRENCES)
 
-def _signed_events(revision: DataFrame) -> DataFrame:
-    return union_all(
-        classify_movements(revision.where(f"known_plan AND sign = {sign}")).selectExpr(
-            *MOVEMENT_KEYS,
-            f"{sign} * {OCCURRENCES} AS event_count",
-            f"{sign} * {OCCURRENCES} * movement_amount AS amount",
-        )
-        for sign in (-1, 1)
-    )
+    table.merge(changes, apply_changes, **notes)
+
+
+def _starts_and_ends(subscriptions: DataFrame) -> DataFrame:
+    """Each subscription as a row for its start, with its plan, and one for its end, without."""
+    shared = ["customer_id", "plan_price", OCCURRENCES]
+    plan = ["plan_id", "product_id", "plan_name", "billing_type"]
+    starts = subscriptions.selectExpr(*shared, "start_date AS day", "start_date", *plan)
+    ends = subscriptions.selectExpr(*shared, "end_date AS day", "end_date", "status")
+    return union_all([starts, ends.dropna(subset=DAY_KEYS)])
+
+
+def _signed_events(changes: DataFrame, days: KeyedTable) -> DataFrame:
+    """The events that the changes bring, and with a negative count those that they withdraw."""
+    day_changes = _starts_and_ends(changes)
+    before = days.matching(day_changes, "day")
+
+    def signed(events: DataFrame, sign: int) -> DataFrame:
+        count = f"{sign} * {OCCURRENCES}"
+        amount = f"{count} * movement_amount AS amount"
+        return events.where("plan_id IS NOT NULL").selectExpr(*MOVEMENT_KEYS, f"{count} AS event_count", amount)
+
+    def starts(counts: DataFrame) -> DataFrame:
+        return start_events(counts.withColumn("subscription_id", F.lit(None)))
+
+    after = with_counts_added(before, day_changes)
+    return union_all([signed(starts(after), 1), signed(starts(before), -1), signed(churn_events(changes), 1)])

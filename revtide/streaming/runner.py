@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtide.operators.rows import latest_rows
+from revtide.operators.rows import OCCURRENCES, latest_rows, union_all
 from revtide.sources.billing import Billing, Folders
 from revtide.sources.schemas import schema_of
 from revtide.storage.files import SharedPath
@@ -20,14 +20,6 @@ BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 PIECES_PER_EXPORT = 2 * BACKLOG_BATCHES
 
-# State with an entry per row only grows, so it has to live on disk rather than on the heap.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 # State with an entry per day needs few stores, however many partitions the session has.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
@@ -85,17 +77,21 @@ def run_distinct_stream(
 ) -> None:
     """Like :func:`run_stream`, but each distinct row is given once, in the batch that first has it.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
-    before the shuffle; the batch's timestamp, which a replay keeps, tells new rows from known.
+    The stream's first column must be an id. A table on that key keeps the number of each row's
+    first batch, which a replay finds unchanged. Unlike ``dropDuplicates`` this combines the copies
+    of a row before they are shuffled.
     """
-    first_sightings = (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    run_stream(first_sightings, warehouse, name, apply_batch, "update", LARGE_STATE)
+    schema = f"{stream.schema.toDDL()}, first_batch bigint"
+    seen = warehouse.keyed_table(f"state/{name}_seen", stream.columns[0], schema)
+
+    def apply_first_sightings(batch: DataFrame, batch_id: int) -> None:
+        sighted = batch.withColumn("first_batch", F.lit(batch_id))
+        first = F.min("first_batch").alias("first_batch")
+        seen.merge(batch, lambda known: known.unionByName(sighted).groupBy(batch.columns).agg(first))
+        new = seen.read(seen.ranges_of(batch)).where(F.col("first_batch") == batch_id)
+        apply_batch(new.drop("first_batch"), batch_id)
+
+    run_stream(stream, warehouse, name, apply_first_sightings)
 
 
 def has_applied(table: StoredTable | KeyedTable, batch_id: int) -> bool:
@@ -119,6 +115,25 @@ def upsert_latest(table: KeyedTable, batch: DataFrame, **notes: object) -> None:
     table.merge(batch, lambda stored: latest_rows(stored.unionByName(batch), table.key), **notes)
 
 
+def signed_changes(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """What upserting a batch would do: rows that go, with -1 ``occurrences``, and come, with 1."""
+    before = table.matching(batch)
+    after = latest_rows(before.unionByName(batch), table.key)
+    return union_all(rows.withColumn(OCCURRENCES, F.expr(n)) for rows, n in ((after, "1L"), (before, "-1L")))
+
+
+def with_counts_added(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add up the ``occurrences`` of like rows, and drop those that come to nothing."""
+    keys = [name for name in counts.columns if name != OCCURRENCES]
+    return with_additions(counts, changes, keys).where(f"{OCCURRENCES} != 0")
+
+
+def add_counts_once(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
+    """Apply a batch's changes to a table of counted rows, unless that was done before a stop."""
+    if not has_applied(table, batch_id):
+        table.merge(changes, lambda stored: with_counts_added(stored, changes), batch_id=batch_id)
+
+
 def _cut_into_pieces(raw: DataFrame, folder: str) -> str:
     pointer = SharedPath(raw.sparkSession, f"{folder}/complete")
     if not pointer.exists():

@@ -10,7 +10,7 @@ from revtide.plans import incremental, snapshots
 from revtide.sources.billing import Billing
 from revtide.storage.tables import Warehouse
 from tests.small_firm import BOOKS, books_with
-from tests.support import assert_matches_sql, stop_before_commit, write_source
+from tests.support import assert_matches_sql, deliver, stop_before_commit, write_source
 
 
 def test_batches_may_be_merged_in_any_order_and_twice(spark, messy_source, tmp_path):
@@ -85,3 +85,34 @@ def test_the_mart_is_rebuilt_when_adding_would_be_wrong(spark, tmp_path, books,
     incremental.refresh_net_mrr(Billing(spark, before), Warehouse(spark, target), first_as_of)
     after = write_source(tmp_path / "after", **books)
     assert_matches_sql(incremental.incremental_net_mrr(spark, after, target), "net_mrr_mart", after)
+
+
+def test_a_refresh_reads_old_invoices_only_for_new_subscription_months(spark, tmp_path, monkeypatch):
+    folder, warehouse = tmp_path / "source", Warehouse(spark, tmp_path / "warehouse")
+    incremental.refresh_net_mrr(Billing(spark, deliver(folder, **BOOKS)), warehouse, AS_OF)
+    net_mrr, paired = incremental._net_mrr, []
+
+    def recording(covered, invoices, plans):
+        paired.append((covered.count(), invoices.count()))
+        return net_mrr(covered, invoices, plans)
+
+    monkeypatch.setattr(incremental, "_net_mrr", recording)
+    early_invoice = {"invoices": [(91, 10, "2024-04-15", 60, "paid", "2026-01-01")]}
+    its_subscription = {"subscriptions": [(10, 5, 3, "2024-04-20", None, "active", None, "2026-01-02")]}
+    for load in ({}, early_invoice, its_subscription):
+        source = deliver(folder, **load)
+        mart = incremental.refresh_net_mrr(Billing(spark, source), warehouse, AS_OF)
+        assert_matches_sql(mart, "net_mrr_mart", source)
+    assert paired == [(0, 1), (1, 1)]
+
+
+def test_history_takes_in_rows_delivered_with_an_earlier_load_time(spark, tmp_path):
+    def customer(number, method, loaded_at):
+        return number, "Name", "mail@example.com", None, method, loaded_at
+
+    unchanged = [customer(1, "Credit", "2025-02-01"), customer(1, "Credit", "2025-06-01")]
+    backdated = [customer(1, "Debit", "2025-04-01"), customer(2, "Debit", "2024-03-01")]
+    for rows in (unchanged, backdated):
+        source = deliver(tmp_path / "source", customers=rows)
+        history = snapshots.customer_history_snapshot(spark, source, tmp_path / "warehouse")
+    assert assert_matches_sql(history, "customer_history_snapshot", source) == 4

@@ -68,3 +68,15 @@ def test_a_bad_delivery_fails_and_leaves_the_stored_table(spark, tmp_path):
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         load("unparsable", header + "one,b,c\n")
     assert_rows(warehouse.table("raw_csv/products").read(), [(1, "", None)])
+
+
+def test_a_json_file_without_a_column_fails_and_leaves_the_stored_table(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, tmp_path), tmp_path / "delivery"
+    folder.mkdir()
+    whole = '{"product_id": 1, "product_name": "a", "product_description": null}\n'
+    (folder / "1.json").write_text(whole + '{"product_id": 2}\n')
+    load_table(warehouse, "products", "json", str(folder))
+    (folder / "2.json").write_text('{"product_id": 3, "product_description": "b"}\n')
+    with pytest.raises(MissingColumnError, match="product_name"):
+        load_table(warehouse, "products", "json", str(folder))
+    assert_rows(warehouse.table("raw_json/products").read(), [(1, "a", None), (2, None, None)])

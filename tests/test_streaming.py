@@ -3,13 +3,14 @@
 import pytest
 
 from revtide.jobs import all_jobs
-from revtide.storage.tables import Warehouse
+from revtide.storage.tables import RANGE_BYTES_SETTING, StoredTable, Warehouse
+from revtide.streaming import runner
 from revtide.streaming.payments import stream_payment_ingest, stream_retry_sessions
 from revtide.streaming.receivables import stream_unpaid_invoices
-from revtide.streaming.revenue import stream_mrr_movements
+from revtide.streaming.revenue import stream_collected_mrr, stream_mrr_movements
 from tests.messy_billing import messy_rows
 from tests.small_firm import BOOKS
-from tests.support import assert_matches_sql, assert_rows, deliver, stop_before_commit
+from tests.support import assert_matches_sql, assert_rows, deliver, session_with, stop_before_commit
 
 STREAMED_TABLES = {
     "stream_payment_ingest": ["payments"],
@@ -40,7 +41,9 @@ def test_a_repeated_batch_counts_once_and_later_files_are_picked_up(spark, tmp_p
     assert assert_matches_sql(job(spark, source, target), name, source) > 0
 
 
-@pytest.mark.parametrize("table", ["live_mrr_movements", "state/movement_subscriptions"])
+@pytest.mark.parametrize(
+    "table", ["live_mrr_movements", "state/movement_subscriptions", "state/customer_days"]
+)
 def test_a_late_predecessor_withdraws_a_new_event(spark, tmp_path, monkeypatch, table):
     folder, target = tmp_path / "source", tmp_path / "warehouse"
     old = (1, 7, 2, "2024-01-05", "2024-03-05", "upgraded", None)
@@ -100,3 +103,49 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, messy
         result = all_jobs()["stream_collected_mrr"](spark, messy_source, tmp_path)
         assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) == 3
     assert_matches_sql(result, "stream_collected_mrr", messy_source)
+
+
+@pytest.mark.parametrize("table", ["live_collected_mrr", "state/invoice_cash"])
+def test_cash_that_came_a_run_before_its_invoice_counts(spark, tmp_path, monkeypatch, table):
+    folder, target = tmp_path / "source", tmp_path / "warehouse"
+    payment = (1, 11, "2024-01-02", 30, "Debit", "success")
+    source = deliver(folder, **BOOKS | {"invoices": [], "payments": [payment]})
+    assert_rows(stream_collected_mrr(spark, source, target), [])
+
+    deliver(folder, payments=[payment])
+    with stop_before_commit(monkeypatch, table):
+        stream_collected_mrr(spark, source, target)
+    deliver(folder, invoices=[(11, 1, "2024-01-01", 30, "paid")])
+    assert_rows(stream_collected_mrr(spark, source, target), [("2024-01-01", 2, 60.0)])
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_collected_mrr", "stream_mrr_movements", "stream_unpaid_invoices"]
+)
+def test_a_batch_of_one_row_opens_and_rewrites_few_files(spark, tmp_path, monkeypatch, name):
+    session, ids = session_with(spark, {RANGE_BYTES_SETTING: "8000"}), range(20_000)
+    folder, target, day = tmp_path / "source", tmp_path / "warehouse", "2024-01-10"
+    rows = {
+        "subscriptions": [(n, n, 2, day, None, "active", None) for n in ids],
+        "invoices": [(n, n, day, 30, "paid") for n in ids],
+        "payments": [(n, n, day, 30, "Debit", ["success", "failed"][n % 9 == 1]) for n in ids],
+    }
+    all_jobs()[name](session, deliver(folder, plans=BOOKS["plans"], **rows), target)
+    stored, opened, read = set(target.rglob("*.parquet")), set(), StoredTable.read
+
+    def watched_read(*arguments):
+        opened.update(read(*arguments).inputFiles())
+        return read(*arguments)
+
+    table = STREAMED_TABLES[name][-1]
+    source, run = deliver(folder, **{table: rows[table][500:501]}), runner.run_stream
+
+    def watched_run(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "read", watched_read)
+            run(*arguments)
+
+    monkeypatch.setattr(f"{all_jobs()[name].__module__}.run_stream", watched_run)
+    assert_matches_sql(all_jobs()[name](session, source, target), name, source)
+    assert len(stored) > 35 and 0 < len(opened) <= 7
+    assert len(set(target.rglob("*.parquet")) - stored) <= 5
