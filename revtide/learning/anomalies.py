@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from revtide.concurrency import run_together
 from revtide.functions.lifecycle import stop_date
+from revtide.operators.ordered import with_split_running_total
 from revtide.operators.rows import union_all
-from revtide.operators.skew import lookup, lookup_small
+from revtide.operators.skew import lookup, lookup_small, splittable_join
 from revtide.sources.billing import Billing, Source
 from revtide.sources.validation import holds_stray_value, lacks_value
 from revtide.storage.scratch import materialize
@@ -29,19 +30,19 @@ INVOICE_TRAITS = {
     "days_after_stop": "greatest(datediff(invoice_date, stop_date), 0)",
 }
 PAYMENT_TRAITS = {
-    "percent_over_invoice": "100 * (amount_paid - amount_due) / greatest(abs(amount_due), 1)",
+    "percent_over_invoice": "100 * (abs(amount_paid) - abs(amount_due)) / greatest(abs(amount_due), 1)",
     "days_after_invoice": "datediff(payment_date, invoice_date)",
+    "extra_payments": "payment_count - 1",
 }
-# An invoice with more payments than this is a running account, paid in small parts for years.
-STANDING_INVOICE_PAYMENTS = 100
 
 
 def billing_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score and rank every invoice and payment that passes the declared assertions.
 
-    An invoice's peers are those of its plan. A payment's are those of its status, or those on
-    standing invoices. ``main_reason`` is the record's rarest trait and ``deviation`` its band.
-    ``anomaly_rank`` is 1 for the most unusual record of its type, and ties share a rank.
+    An invoice's peers are those of its plan. A payment's are those of its status, and a refund's
+    the other refunds. ``main_reason`` is the record's rarest trait and ``deviation`` its value.
+    ``anomaly_rank`` is 1 for the most unusual record of its type. Of equal scores the larger
+    deviation goes first, and records equal in both share a rank.
     """
     billing = Billing(spark, source)
     rankings = [
@@ -78,29 +79,33 @@ def _sound_payments(billing: Billing) -> DataFrame:
         .where("loads = 1 AND payment.valid")
         .select("payment.*")
     )
-    attempts = as_loaded.groupBy("invoice_id").agg(F.count("*").alias("attempts"))
-    invoices = billing.current("invoices").join(attempts, "invoice_id")
-    peers = F.expr(f"IF(attempts > {STANDING_INVOICE_PAYMENTS}, 'standing', payment_status)")
+    counts = as_loaded.groupBy("invoice_id").agg(F.countDistinct("payment_id").alias("payment_count"))
+    invoices = billing.current("invoices").join(counts, "invoice_id")
     joined = lookup(loaded_once, invoices, ["invoice_id"], sample_from=as_loaded)
-    return joined.withColumn("peers", peers)
+    return joined.withColumn("peers", F.expr("IF(amount_paid < 0, 'refund', payment_status)"))
 
 
 def _rank(rows: DataFrame, kind: str, traits: dict[str, str]) -> DataFrame:
-    deviations = rows.selectExpr(
-        f"{kind}_id AS record_id",
-        "peers",
-        *(f"DOUBLE({deviation}) AS {name}" for name, deviation in traits.items()),
-    )
-    records = materialize(deviations.withColumns({name: F.expr(_band(name)) for name in traits}))
+    exact = (f"coalesce(round(DOUBLE({sql}), 2), 0) AS exact_{name}" for name, sql in traits.items())
+    deviations = rows.selectExpr(f"{kind}_id AS record_id", "peers", *exact)
+    records = materialize(deviations.withColumns({t: F.expr(_band(f"exact_{t}")) for t in traits}))
     pattern = ["peers", *traits]
     scores = materialize(_score_patterns(records.groupBy(*pattern).count(), list(traits)))
-    return lookup_small(records, scores, pattern).selectExpr(
+    deviation = " ".join(f"WHEN '{name}' THEN exact_{name}" for name in traits)
+    scored = (
+        lookup_small(records, scores, pattern)
+        .withColumn("deviation", F.expr(f"CASE main_reason {deviation} END"))
+        .withColumns({"by_score": -F.col("anomaly_score"), "by_size": -F.abs("deviation")})
+    )
+    order = ["by_score", "by_size"]
+    places = with_split_running_total(scored.groupBy(order).count(), [], order, F.col("count"), "through")
+    return splittable_join(scored, places, order).selectExpr(
         f"'{kind}' AS record_type",
         "record_id",
         "anomaly_score",
-        "anomaly_rank",
-        "rarest.trait AS main_reason",
-        "rarest.band AS deviation",
+        "through - count + 1 AS anomaly_rank",
+        "main_reason",
+        "deviation",
     )
 
 
@@ -115,15 +120,12 @@ def _score_patterns(counted: DataFrame, traits: list[str]) -> DataFrame:
     records, of_trait = F.sum("count"), Window.partitionBy("peers", "trait")
     lower_tail = records.over(of_trait.orderBy("band"))
     upper_tail = records.over(of_trait.orderBy(F.desc("band")))
-    by_score = Window.orderBy(F.desc("anomaly_score"))
-    ahead = records.over(by_score) - records.over(by_score.rangeBetween(0, 0))
     return (
         counted.selectExpr("*", f"stack({len(traits)}, {pairs}) AS (trait, band)")
         .withColumn("surprise", F.log2(records.over(of_trait) / F.least(lower_tail, upper_tail)))
         .groupBy(*counted.columns)
         .agg(
             F.expr("round(sum(surprise), 6) AS anomaly_score"),
-            F.expr("max(struct(surprise, trait, band)) AS rarest"),
+            F.expr("max(struct(surprise, trait)).trait AS main_reason"),
         )
-        .withColumn("anomaly_rank", ahead + 1)
     )

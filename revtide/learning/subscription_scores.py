@@ -15,9 +15,10 @@ from revtide.functions.calendar import month_number
 from revtide.functions.lifecycle import outlasts, stop_date
 from revtide.functions.money import monthly_price
 from revtide.learning.classifier import predict_probability
-from revtide.operators.skew import lookup_small
+from revtide.operators.skew import lookup_small, splittable_join
 from revtide.sources.billing import Billing, Source
 from revtide.sources.schemas import ACCEPTED_VALUES
+from revtide.storage.scratch import materialize
 
 HORIZON_MONTHS = 6
 TRAINING_SNAPSHOTS = 6
@@ -47,95 +48,99 @@ PAYMENT_NUMBERS = {
 
 
 def churn_risk_scores(
-    spark: SparkSession, source: Source, cutoff: date = SCORING_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = SCORING_CUTOFF,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """Estimate each live subscription's chance of being cancelled within six months of the cut-off.
 
-    The model weighs plan, tenure, a coming renewal, and the customer's record of plan changes,
-    cancellations and failed payments.
+    The model weighs plan, tenure, a coming renewal, and the customer's whole record of plan changes,
+    cancellations and failed payments. It learns from the outcomes of the last
+    ``training_snapshots`` half-years.
     """
-    billing = Billing(spark, source)
-    customers = _customer_records(billing, cutoff).join(
-        _payment_records(billing, cutoff), "customer_id", "left"
-    )
-    scores = _score(billing, customers, cutoff, "cancelled", NUMBERS | PAYMENT_NUMBERS)
+    history = _History(Billing(spark, source), cutoff, training_snapshots)
+    customers = history.customer_records().join(history.payment_records(), "customer_id", "left")
+    scores = history.score(customers, "cancelled", NUMBERS | PAYMENT_NUMBERS)
     return scores.withColumnRenamed("probability", "churn_probability")
 
 
 def upgrade_propensity_scores(
-    spark: SparkSession, source: Source, cutoff: date = SCORING_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = SCORING_CUTOFF,
+    training_snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
     """Estimate each live subscription's chance of being upgraded within six months of the cut-off.
 
-    The model weighs plan, tenure and the customer's record of plan changes and cancellations.
+    The model weighs plan, tenure and the customer's whole record of plan changes and cancellations.
+    It learns from the outcomes of the last ``training_snapshots`` half-years.
     """
-    billing = Billing(spark, source)
-    scores = _score(billing, _customer_records(billing, cutoff), cutoff, "upgraded", NUMBERS)
+    history = _History(Billing(spark, source), cutoff, training_snapshots)
+    scores = history.score(history.customer_records(), "upgraded", NUMBERS)
     return scores.withColumnRenamed("probability", "upgrade_probability")
 
 
-def _score(
-    billing: Billing, customers: DataFrame, cutoff: date, status: str, numbers: dict[str, str]
-) -> DataFrame:
-    subscriptions = billing.current_joined("subscriptions", customers, "customer_id", "left")
-    day, next_day = (F.expr(_snapshot_day(cutoff, back)) for back in ("snapshot", "snapshot - 1"))
-    happened = F.col("status").eqNullSafe(status) & ~outlasts(next_day)
-    examples = (
-        lookup_small(subscriptions, billing.staged("plans"), ["plan_id"])
-        .withColumn("snapshot", F.expr(f"explode(sequence(0, {TRAINING_SNAPSHOTS}))"))
-        .where((F.col("start_date") <= day) & outlasts(day))
-        .withColumns(
-            {
-                "tenure": month_number(day) - month_number("start_date"),
-                "monthly_price": monthly_price(F.col("plan_price")),
-                "outcome": F.when(F.col("snapshot") > 0, happened),
-            }
+class _History:
+    """The subscriptions begun by the cut-off, seen from it and from ``snapshots`` earlier days."""
+
+    def __init__(self, billing: Billing, cutoff: date, snapshots: int):
+        self._billing, self._cutoff, self._snapshots = billing, cutoff, snapshots
+        begun = billing.current("subscriptions").where(F.col("start_date") <= cutoff)
+        self._begun = materialize(begun)
+
+    def score(self, customers: DataFrame, status: str, numbers: dict[str, str]) -> DataFrame:
+        subscriptions = splittable_join(self._begun, customers, ["customer_id"], "left")
+        day, next_day = (F.expr(_snapshot_day(self._cutoff, f"snapshot - {n}")) for n in (0, 1))
+        happened = F.col("status").eqNullSafe(status) & ~outlasts(next_day)
+        examples = (
+            lookup_small(subscriptions, self._billing.staged("plans"), ["plan_id"])
+            .withColumn("snapshot", F.expr(f"explode(sequence(0, {self._snapshots}))"))
+            .where((F.col("start_date") <= day) & outlasts(day))
+            .withColumns(
+                {
+                    "tenure": month_number(day) - month_number("start_date"),
+                    "monthly_price": monthly_price(F.col("plan_price")),
+                    "outcome": F.when(F.col("snapshot") > 0, happened),
+                }
+            )
+        )
+        keep = ["subscription_id", "customer_id", "plan_id"]
+        return predict_probability(examples, keep, numbers, CATEGORIES)
+
+    def customer_records(self) -> DataFrame:
+        """Each customer's payment method, and its starts and stops by each snapshot."""
+        stops = {
+            status: F.when(F.col("status") == status, stop_date())
+            for status in ("cancelled", "upgraded", "downgraded")
+        }
+        counts = self._counts_by_snapshot(self._begun, started=F.col("start_date"), **stops)
+        methods = self._billing.current("customers").select("customer_id", "payment_method")
+        return counts.join(methods, "customer_id", "left")
+
+    def payment_records(self) -> DataFrame:
+        """Each customer's attempts to pay, and the failures among them, by each snapshot."""
+        invoices = (
+            self._billing.current_joined("invoices", self._begun, "subscription_id")
+            .where(F.col("invoice_date") <= self._cutoff)
+            .select("invoice_id", "customer_id")
+        )
+        payments = self._billing.current_joined("payments", invoices, "invoice_id")
+        return self._counts_by_snapshot(
+            payments.where("amount_paid > 0"),
+            attempts=F.col("payment_date"),
+            failures=F.expr("IF(payment_status = 'failed', payment_date, NULL)"),
         )
-    )
-    keep = ["subscription_id", "customer_id", "plan_id"]
-    return predict_probability(examples, keep, numbers, CATEGORIES)
-
-
-def _customer_records(billing: Billing, cutoff: date) -> DataFrame:
-    """Each customer's payment method, and its starts and stops by each snapshot."""
-    stops = {
-        status: F.when(F.col("status") == status, stop_date())
-        for status in ("cancelled", "upgraded", "downgraded")
-    }
-    begun = _begun(billing, cutoff)
-    counts = _counts_by_snapshot(begun, cutoff, started=F.col("start_date"), **stops)
-    methods = billing.current("customers").select("customer_id", "payment_method")
-    return counts.join(methods, "customer_id", "left")
-
-
-def _payment_records(billing: Billing, cutoff: date) -> DataFrame:
-    """Each customer's attempts to pay, and the failures among them, by each snapshot."""
-    invoices = (
-        billing.current_joined("invoices", _begun(billing, cutoff), "subscription_id")
-        .where(F.col("invoice_date") <= cutoff)
-        .select("invoice_id", "customer_id")
-    )
-    return _counts_by_snapshot(
-        billing.current_joined("payments", invoices, "invoice_id").where("amount_paid > 0"),
-        cutoff,
-        attempts=F.col("payment_date"),
-        failures=F.expr("IF(payment_status = 'failed', payment_date, NULL)"),
-    )
-
-
-def _begun(billing: Billing, cutoff: date) -> DataFrame:
-    return billing.current("subscriptions").where(F.col("start_date") <= cutoff)
-
-
-def _counts_by_snapshot(rows: DataFrame, cutoff: date, **event_dates: Column) -> DataFrame:
-    """Per customer and kind of event, an array of how many had happened by each snapshot."""
-
-    def counts(event: str) -> Column:
-        days = (_snapshot_day(cutoff, str(back)) for back in range(TRAINING_SNAPSHOTS + 1))
-        by_snapshot = ", ".join(f"count_if({event} <= {day})" for day in days)
-        return F.expr(f"array({by_snapshot}) AS {event}")
-
-    return rows.withColumns(event_dates).groupBy("customer_id").agg(*map(counts, event_dates))
+
+    def _counts_by_snapshot(self, rows: DataFrame, **event_dates: Column) -> DataFrame:
+        """Per customer and kind of event, an array of how many had happened by each snapshot."""
+        days = [_snapshot_day(self._cutoff, str(back)) for back in range(self._snapshots + 1)]
+
+        def counts(event: str) -> Column:
+            by_snapshot = ", ".join(f"count_if({event} <= {day})" for day in days)
+            return F.expr(f"array({by_snapshot}) AS {event}")
+
+        return rows.withColumns(event_dates).groupBy("customer_id").agg(*map(counts, event_dates))
 
 
 def _snapshot_day(cutoff: date, back: str) -> str:

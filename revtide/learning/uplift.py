@@ -23,8 +23,8 @@ def discount_retention_uplift(
     """Estimate how each discount changes retention and revenue, and whether it pays back.
 
     Subscriptions that had the discount from their first day are compared with those that began
-    without any, on the same plan in the same quarter. Later grants are not credited: only
-    subscriptions that had already lasted could get them.
+    without any, on the same plan in the same quarter. Later grants are not credited, only counted
+    as ``later_grants``: only subscriptions that had already lasted could get them.
 
     Each ``*_uplift`` is the mean difference per subscription up to ``as_of``, with its standard
     error: in the share not cancelled, the days lived, the cash received, and the list price not
@@ -62,7 +62,8 @@ def discount_retention_uplift(
         billing.staged("discounts")
         .select("discount_id", "discount_code")
         .join(effects, "discount_id", "left")
-        .fillna({"subscriptions": 0})
+        .join(_grants_left_out(billing), "discount_id", "left")
+        .fillna({"subscriptions": 0, "later_grants": 0})
         .withColumn("verdict", F.expr(verdict))
     )
 
@@ -109,6 +110,14 @@ def _subscription_outcomes(billing: Billing, as_of: date) -> DataFrame:
     )
 
 
+def _grants_left_out(billing: Billing) -> DataFrame:
+    """Per discount, the ``later_grants``: those after a subscription's first day go unjudged."""
+    starts = billing.current("subscriptions").select("subscription_id", "start_date")
+    grants = billing.current_joined("subscription_discounts", starts, "subscription_id")
+    later = F.expr("count_if(applied_date > start_date) AS later_grants")
+    return grants.groupBy("discount_id").agg(later)
+
+
 def _with_signup_discounts(billing: Billing, subscriptions: DataFrame) -> DataFrame:
     """Each subscription once per discount held on its first day, or once with a null one."""
     granted = (

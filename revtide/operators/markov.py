@@ -1,59 +1,40 @@
 """The expected discounted reward of each state of a Markov chain."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtide.operators.skew import lookup
+from revtide.operators.skew import splittable_join
 from revtide.storage.tables import scratch_table
 
-MAX_LOCAL_TRANSITIONS = 4_000
 TOLERANCE = 1e-12
 
 
-def discounted_values(
-    transitions: DataFrame, discount: float, max_local: int = MAX_LOCAL_TRANSITIONS
-) -> DataFrame:
+def discounted_values(transitions: DataFrame, discount: float) -> DataFrame:
     """Solve ``value = reward + discount * expected value of the next state`` for each ``state``.
 
     ``transitions`` has state, reward, next_state and probability, with at least one row for
-    every state. Whatever probability is not spent on a next state leaves the chain. A chain of up
-    to ``max_local`` rows is solved as one linear system; a larger one is iterated on the cluster.
+    every state. Whatever probability is not spent on a next state leaves the chain.
+
+    A table holds, for some number of steps, the discounted chance of ending in each next state and,
+    in a row without one, the reward gathered on the way. Joining it to itself doubles the steps, so
+    a discount of 0.99 takes twelve passes however large the chain.
     """
     if not 0 <= discount < 1:
         raise ValueError(f"the discount factor must be at least 0 and below 1: {discount}")
-    rows = transitions.take(max_local + 1)
-    if len(rows) > max_local:
-        return _iterate(transitions, discount)
-    return transitions.sparkSession.createDataFrame(_solve(rows, discount))
-
-
-def _solve(transitions: list[Row], discount: float) -> pa.Table:
-    rewards = {row.state: row.reward for row in transitions}
-    position = {state: index for index, state in enumerate(rewards)}
-    system = np.eye(len(rewards))
-    for row in transitions:
-        if row.next_state is not None:
-            system[position[row.state], position[row.next_state]] -= discount * row.probability
-    values = np.linalg.solve(system, np.array(list(rewards.values())))
-    return pa.table({"state": pa.array(list(rewards), pa.int64()), "value": values})
-
-
-def _iterate(transitions: DataFrame, discount: float) -> DataFrame:
-    """Jacobi iteration. Staying in a state is solved in closed form, which saves most passes."""
-    moving_on = "coalesce(sum(IF(next_state != state, probability * next_value, 0D)), 0D)"
-    staying = "sum(IF(next_state = state, probability, 0D))"
-    update = F.expr(f"(max(reward) + {discount}D * {moving_on}) / (1 - {discount}D * {staying})")
-    values = transitions.select("state").distinct().withColumn("value", F.lit(0.0))
-    estimates = scratch_table(transitions.sparkSession)
-    while True:
-        onward = values.selectExpr("state AS next_state", "value AS next_value")
-        values = estimates.replace(
-            lookup(transitions, onward, ["next_state"], "left")
-            .groupBy("state")
-            .agg(update.alias("value"))
-            .join(values.selectExpr("state", "value AS before"), "state")
+    rewards = transitions.groupBy("state").agg(F.max("reward").alias("weight"))
+    moves = transitions.dropna(subset=["next_state"]).select(
+        "state", "next_state", (discount * F.col("probability")).alias("weight")
+    )
+    horizon = moves.unionByName(rewards, allowMissingColumns=True)
+    passes, beyond = scratch_table(transitions.sparkSession), discount
+    while beyond > TOLERANCE:
+        first_half = horizon.selectExpr("state", "next_state AS via", "weight AS chance")
+        both_halves = splittable_join(first_half, horizon.withColumnRenamed("state", "via"), ["via"])
+        horizon = passes.replace(
+            both_halves.selectExpr("state", "next_state", "chance * weight AS weight")
+            .union(horizon.where("next_state IS NULL"))
+            .groupBy("state", "next_state")
+            .agg(F.sum("weight").alias("weight"))
         ).read()
-        if values.where(f"abs(value - before) > {TOLERANCE} * greatest(abs(value), 1)").isEmpty():
-            return values.drop("before")
+        beyond *= beyond
+    return horizon.where("next_state IS NULL").selectExpr("state", "weight AS value")

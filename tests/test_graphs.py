@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from revtide.operators.graphs import connected_components, trace_roots
@@ -37,14 +38,13 @@ def test_roots_of_a_deep_and_bushy_forest(skewed_spark):
     assert_rows(trace_roots(links), [(node, *climb(node)) for node in parents])
 
 
-@pytest.mark.parametrize("max_local", [100, 2], ids=["solved", "iterated"])
-def test_discounted_values(spark, max_local):
-    transitions = frame(
-        spark,
-        "state bigint, reward double, next_state bigint, probability double",
-        [(1, 10, 1, 0.5), (1, 10, 2, 0.25), (2, 30, 2, 0.8), (2, 30, 1, 0.002), (3, 7, None, None)],
-    )
-    determinant = (1 - 0.25) * (1 - 0.4) - 0.125 * 0.001
-    first = (10 * 0.6 + 0.125 * 30) / determinant
-    second = (30 * 0.75 + 0.001 * 10) / determinant
-    assert_rows(discounted_values(transitions, 0.5, max_local), [(1, first), (2, second), (3, 7.0)])
+@pytest.mark.parametrize("discount", [0, 0.5, 0.99])
+def test_discounted_values_of_a_leaky_pair_and_an_endless_cycle(spark, discount):
+    pair = [(1, 10, 1, 0.5), (1, 10, 2, 0.25), (2, 30, 2, 0.8), (2, 30, 1, 0.002)]
+    cycle = [(10 + n, float(n == 0), 10 + (n + 1) % 50, 1.0) for n in range(50)]
+    schema = "state bigint, reward double, next_state bigint, probability double"
+    transitions = frame(spark, schema, [*pair, (3, 7, None, None), *cycle])
+    system = np.eye(2) - discount * np.array([[0.5, 0.25], [0.002, 0.8]])
+    expected = [*enumerate(np.linalg.solve(system, [10, 30]).tolist(), start=1), (3, 7.0)]
+    expected += [(10 + n, discount ** (-n % 50) / (1 - discount**50)) for n in range(50)]
+    assert_rows(discounted_values(transitions, discount), expected)

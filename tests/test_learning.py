@@ -182,7 +182,31 @@ def test_planted_anomalies_rank_first_and_rule_breakers_are_left_out(skewed_spar
         ["invoice", 7, "percent_over_list_price"],
         ["payment", 70, "days_after_invoice"],
     ]
-    assert set(scores.anomaly_rank) == {1, 2}
+    ranks = scores.groupby(["record_type", "anomaly_rank"]).size()
+    assert ranks["invoice"].to_dict() == {1: 1, 2: 59}
+    assert ranks["payment"].to_dict() == {1: 1, 2: 1, 3: 1, 4: 58}
+
+
+def test_odd_payments_outrank_refunds_and_reloads_change_no_other_score(spark, tmp_path):
+    day, amounts = "2024-01-10", dict.fromkeys(range(300), 30) | {7: 300, 8: 310}
+    amounts |= dict.fromkeys(range(300, 306), -30)
+    payments = [(n, n, day, amount, "Credit", "success") for n, amount in amounts.items()]
+    invoices, reloaded = [(n, n, day, 30, "paid") for n in amounts], (999, *payments[1][1:])
+
+    def scores(loads):
+        books = {"invoices": invoices, "payments": payments + [reloaded] * loads}
+        return billing_anomaly_scores(spark, write_source(tmp_path / str(loads), **books))
+
+    ranked = sorted(tuples(scores(2)), key=lambda row: row[3])
+    assert [row[1] for row in ranked[:3]] == [1, 8, 7] and {row[3] for row in ranked[3:]} == {4, 301}
+    assert_rows(scores(150), ranked)
+
+
+def test_the_training_window_is_the_callers_choice(spark, tmp_path):
+    long_gone = [(n, n, 2, "2015-01-01", None, "cancelled", "2015-08-01") for n in range(8)]
+    newcomer = (9, 9, 2, "2025-06-01", None, "active", None)
+    source = write_source(tmp_path, plans=BOOKS["plans"], subscriptions=[*long_gone, newcomer])
+    assert_rows(churn_risk_scores(spark, source, training_snapshots=20), [(9, 9, 2, 0.9)])
 
 
 def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_who_gets_the_discount(spark, tmp_path):
