@@ -9,13 +9,18 @@ from enum import Enum
 from typing import Any, get_args, get_origin
 
 from revtide.jobs import Job, all_jobs
+from revtide.plans.freshness import FreshnessLimits
 from revtide.plans.verdicts import is_failure, overall_status
 from revtide.session import open_session
 
 # Jobs whose exit code tells a scheduler whether to go on.
 GATES = ("quality_report", "source_freshness", "tested_build")
 
-PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+PARSERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    FreshnessLimits: FreshnessLimits.parse,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

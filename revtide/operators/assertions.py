@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revtide.functions.conditions import sql_text
 from revtide.operators.rows import OCCURRENCES, union_all
-from revtide.operators.skew import lookup
+from revtide.operators.skew import splittable_join
 
 
 class Probe(NamedTuple):
@@ -77,8 +78,7 @@ class AcceptedValues(Assertion):
     tally = "distinct_keys"
 
     def probes(self) -> Iterator[Probe]:
-        escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in self.accepted)
-        listed = ", ".join(f"'{value}'" for value in escaped)
+        listed = ", ".join(map(sql_text, self.accepted))
         yield Probe(self.model, f"`{self.column}` NOT IN ({listed})", (self.column,))
 
 
@@ -139,6 +139,20 @@ def count_failures(models: Mapping[str, DataFrame], assertions: Sequence[Asserti
     )
 
 
+def offending_rows(models: Mapping[str, DataFrame], assertion: Assertion) -> DataFrame:
+    """The model's rows that break a not-null, unique or relationship assertion."""
+    rows, column = models[assertion.model], assertion.column
+    match assertion:
+        case NotNull():
+            return rows.where(F.col(column).isNull())
+        case Unique():
+            repeated = repeated_values(rows, column).select(F.col("value").alias(column))
+            return splittable_join(rows, repeated, [column], "left_semi")
+        case Relationship(parent=parent):
+            return orphans(rows, column, models[parent])
+    raise ValueError(f"the offenders of {assertion.check_name} are values, not rows")
+
+
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of ``columns`` that is null in it, named in ``column_name``."""
     names = ", ".join(f"IF(`{column}` IS NULL, '{column}', NULL)" for column in columns)
@@ -159,7 +173,7 @@ def stray_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataF
 def orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The child rows whose non-null ``column`` is in no parent row."""
     known = parents.select(column).distinct()
-    return lookup(children.dropna(subset=[column]), known, [column], "left_anti")
+    return splittable_join(children.dropna(subset=[column]), known, [column], "left_anti")
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

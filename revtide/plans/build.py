@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 
 from revtide.concurrency import run_together
 from revtide.defaults import AS_OF
+from revtide.functions.conditions import sql_text
 from revtide.operators.assertions import count_failures
 from revtide.operators.movements import classify_movements, movement_waterfall
 from revtide.operators.revenue import YearlyAnchor
-from revtide.operators.rows import union_all
+from revtide.operators.rows import expand_occurrences, union_all
 from revtide.operators.totals import MART_KEYS
 from revtide.plans import models
 from revtide.plans.marts import plan_totals
 from revtide.plans.quality import ASSERTIONS, audited_models, row_weight
 from revtide.plans.staging import publish_staged
+from revtide.plans.views import view_sql
 from revtide.sources.billing import Billing, Source
 from revtide.sources.schemas import TABLES
 from revtide.storage.scratch import materialize
 from revtide.storage.tables import Warehouse
 
-VIEWS = ("subscription_plans", "subscription_mrr", "subscription_collections")
 EVENTS = "movement_events"
 WATERFALL = "mrr_movements_mart"
 
@@ -36,6 +37,7 @@ MARTS = {
     "collected_mrr_mart": ("collected", "collected_mrr"),
     WATERFALL: ("movements", "net_mrr_movement"),
 }
+STORED = (EVENTS, *MARTS)
 
 # Each model's inputs. A model depends only on earlier layers.
 LAYERS: tuple[dict[str, tuple[str, ...]], ...] = (
@@ -53,6 +55,7 @@ LAYERS: tuple[dict[str, tuple[str, ...]], ...] = (
         WATERFALL: (EVENTS,),
     },
 )
+INPUTS = {model: inputs for layer in LAYERS for model, inputs in layer.items()}
 
 OUTCOME_SCHEMA = pa.schema(
     {
@@ -76,18 +79,18 @@ def build_revenue_marts(
 
     Nothing is cleaned, and bad values never stop the build. Each table is replaced in one step,
     so a stopped build can simply be run again. Given the same ``run_id``, it then keeps the tables
-    that were finished and builds only the rest. In a ``database``, the marts appear by name.
+    that were finished and builds only the rest. In a ``database``, all models appear by name.
     """
     billing, warehouse = Billing(spark, source), Warehouse(spark, target)
-    _publish_views(spark, billing, [*TABLES, *VIEWS], as_of)
+    _publish_views(spark, billing, INPUTS, as_of)
     notes = {"run_id": run_id, "as_of": as_of.isoformat()}
     unfinished = [
         name
-        for name in (EVENTS, *MARTS)
+        for name in STORED
         if run_id is None or warehouse.table(name).notes() != notes
     ]
-    _store_tables(billing, warehouse, as_of, unfinished, notes)
-    _publish_marts(warehouse, MARTS, database)
+    store_tables(billing, warehouse, as_of, unfinished, notes)
+    _publish_in_catalog(billing, warehouse, INPUTS, as_of, database)
 
     def headline(name: str, label: str, amount: str) -> DataFrame:
         keys = ("billing_month", "product_id", "plan_id", "billing_type")
@@ -107,7 +110,7 @@ def tested_build(
     """Build layer by layer, and build nothing on a model that fails one of its assertions.
 
     Returns each model's status, failing assertions and rows. A model is 'skipped' if an input did
-    not pass, and a skipped table keeps what it held before. Given a ``database``, the marts that
+    not pass, and a skipped table keeps what it held before. Given a ``database``, the models that
     were built appear there by name.
     """
     billing, warehouse = Billing(spark, source), Warehouse(spark, target)
@@ -121,8 +124,8 @@ def tested_build(
         outcomes |= {model: {"model": model, "status": "skipped"} for model in layer}
         if ready:
             _publish_views(spark, billing, ready, as_of)
-            _store_tables(billing, warehouse, as_of, ready, {"as_of": as_of.isoformat()})
-            _publish_marts(warehouse, ready, database)
+            store_tables(billing, warehouse, as_of, ready, {"as_of": as_of.isoformat()})
+            _publish_in_catalog(billing, warehouse, ready, as_of, database)
             tested = _test_models(billing, warehouse, as_of, ready).collect()
             outcomes |= {row.model: row.asDict() for row in tested}
     return spark.createDataFrame(pa.Table.from_pylist(list(outcomes.values()), OUTCOME_SCHEMA))
@@ -144,13 +147,23 @@ def _publish_views(
         models.subscription_collections(spark, raw, as_of)
 
 
-def _publish_marts(warehouse: Warehouse, names: Collection[str], database: str | None) -> None:
-    for name in MARTS:
-        if database and name in names:
+def _publish_in_catalog(
+    billing: Billing, warehouse: Warehouse, names: Collection[str], as_of: date, database: str | None
+) -> None:
+    """Give the named models, which must come in the order of their layers, lasting names."""
+    if not database:
+        return
+    spark, home = warehouse.spark, sql_text(warehouse.path("catalog"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+    for name in names:
+        if name in STORED:
             warehouse.table(name).publish_as(f"{database}.{name}")
+        else:
+            query = view_sql(billing, name, database, as_of)
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
 
-def _store_tables(
+def store_tables(
     billing: Billing,
     warehouse: Warehouse,
     as_of: date,
@@ -164,7 +177,8 @@ def _store_tables(
 
     def movements() -> None:
         if EVENTS in names:
-            store(EVENTS, classify_movements(billing.staged_subscription_plans()))
+            events = classify_movements(billing.staged_subscription_plans())
+            store(EVENTS, expand_occurrences(events))
         if WATERFALL in names:
             store(WATERFALL, movement_waterfall(warehouse.table(EVENTS).read()))
 
@@ -186,7 +200,7 @@ def _test_models(
     """One row per model with its status, its number of failing assertions and its rows."""
     assertions = [assertion for assertion in ASSERTIONS if assertion.model in names]
     frames = audited_models(billing, assertions, as_of)
-    frames |= {name: warehouse.table(name).read() for name in (EVENTS, *MARTS) if name in names}
+    frames |= {name: warehouse.table(name).read() for name in STORED if name in names}
 
     def size_of(name: str) -> DataFrame:
         size = f"coalesce(sum({row_weight(frames[name])}), 0) AS size"

@@ -14,6 +14,7 @@ from revtide.functions.calendar import first_day, month_end, month_number
 from revtide.functions.conditions import sum_where
 from revtide.functions.money import cents
 from revtide.operators.schedule import bills_due, with_billing_period
+from revtide.operators.skew import splittable_join
 from revtide.sources.billing import Billing, Source
 
 AGE_BANDS = {
@@ -172,38 +173,37 @@ def billing_outlook(
     )
 
 
-def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
-    """List the invoices that are overpaid because the same amount was charged more than once.
+def duplicate_charges(
+    spark: SparkSession, source: Source, within_days: int = 3, max_instalments: int = 4
+) -> DataFrame:
+    """List the invoices that are overpaid because a charge was made again by mistake.
 
-    ``refund_cents`` is what is still to be paid back. Equal instalments are not duplicates, since
-    they add up to no more than the invoice's total.
+    A charge is a repeat if an equal one precedes it by at most ``within_days``, and its amount is,
+    to the cent, the invoice's total or one of up to ``max_instalments`` equal parts. A running
+    account's small payments are therefore none. ``refund_cents`` is what is still to be paid back.
     """
     billing = Billing(spark, source)
+    previous = F.lag("payment_date").over(Window.partitionBy("invoice_id", "amount").orderBy("payment_date"))
+    follows = (F.datediff("payment_date", previous) <= within_days).eqNullSafe(True)
     charges = (
         _successful_payments(billing)
-        .groupBy("invoice_id", cents("amount_paid").alias("amount"))
-        .agg(F.count("*").alias("times"))
-        .groupBy("invoice_id")
-        .agg(
-            F.expr("sum(amount * times) AS paid_cents"),
-            F.expr("sum(IF(amount > 0, times - 1, 0)) AS repeats"),
-            F.expr("sum(greatest(amount, 0) * (times - 1)) AS repeated_cents"),
-        )
+        .groupBy("invoice_id", cents("amount_paid").alias("amount"), "payment_date")
+        .agg(F.count("*").alias("times"), F.count("payment_date").alias("dated"))
+        .withColumn("again", F.greatest(F.col("dated") - 1 + follows.cast("int"), F.lit(0)))
     )
+    invoices = billing.current("invoices").withColumn("due_cents", cents("amount_due"))
+    parts = range(1, max_instalments + 1)
+    is_instalment = " OR ".join(f"abs(amount * {n} - due_cents) < {n}" for n in parts)
     return (
-        billing.current("invoices")
-        .withColumn("due_cents", cents("amount_due"))
-        .where("due_cents > 0")
-        .join(charges.where("repeats > 0"), "invoice_id")
-        .where("paid_cents > due_cents")
-        .selectExpr(
-            "invoice_id",
-            "subscription_id",
-            "due_cents",
-            "paid_cents",
-            "repeats",
-            "least(repeated_cents, paid_cents - due_cents) AS refund_cents",
+        splittable_join(charges, invoices.where("due_cents > 0"), ["invoice_id"])
+        .withColumn("again", F.expr(f"IF(amount > 0 AND ({is_instalment}), again, 0)"))
+        .groupBy("invoice_id", "subscription_id", "due_cents")
+        .agg(
+            F.expr("sum(amount * times) AS paid_cents"),
+            F.expr("sum(again) AS repeats"),
+            F.expr("least(sum(amount * again), sum(amount * times) - due_cents) AS refund_cents"),
         )
+        .where("refund_cents > 0")
     )
 
 

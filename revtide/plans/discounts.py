@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revtide.functions.conditions import each_label
+from revtide.functions.conditions import each_label, sum_where
 from revtide.operators.intervals import NEVER, overlapping
 from revtide.operators.rows import union_all
-from revtide.operators.skew import lookup_small
+from revtide.operators.skew import lookup_small, splittable_join
 from revtide.sources.billing import Billing, Source
 
 HOLDING = ["subscription_id", "discount_id"]
+COST_PER_USE = """
+    CASE WHEN discount_value IS NULL OR plan_price IS NULL THEN 0D
+         WHEN discount_type = 'percentage' THEN discount_value * plan_price / 100
+         WHEN discount_type = 'fixed' THEN least(discount_value, plan_price)
+         ELSE 0D END"""
+PRICE_TOLERANCE = 0.01
 
 
 def discount_eligibility_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,48 +58,78 @@ def discount_code_cost(spark: SparkSession, source: Source) -> DataFrame:
     count separately, and eligibility is not checked.
     """
     billing = Billing(spark, source)
-    discounts = billing.staged("discounts")
-    periods = (
-        billing.current("subscription_discounts")
-        .groupBy(
-            *HOLDING,
-            F.expr("unix_date(applied_date) AS first_day"),
-            F.expr(f"coalesce(unix_date(expiry_date), {NEVER}) AS last_day"),
-        )
-        .agg(F.count("*").alias("grants"))
-        .where("first_day <= last_day")
-    )
-    recurrence = discounts.selectExpr("discount_id", "is_recurring IS TRUE AS recurs")
-    uses = _uses_by_month(
-        lookup_small(periods, recurrence, ["discount_id"]), billing.current("invoices")
+    uses = (
+        _uses_by_day(billing)
+        .groupBy(*HOLDING, F.trunc("invoice_date", "month").alias("invoice_month"))
+        .agg(F.expr("sum(on_each * invoices + on_first) AS uses"))
     )
     prices = billing.current_subscription_plans().select("subscription_id", "plan_price")
-    cost_per_use = """
-        CASE WHEN discount_value IS NULL OR plan_price IS NULL THEN 0D
-             WHEN discount_type = 'percentage' THEN discount_value * plan_price / 100
-             WHEN discount_type = 'fixed' THEN least(discount_value, plan_price)
-             ELSE 0D END"""
     return (
-        lookup_small(uses.join(prices, "subscription_id"), discounts, ["discount_id"])
+        lookup_small(uses.join(prices, "subscription_id"), billing.staged("discounts"), ["discount_id"])
         .groupBy("discount_id", "invoice_month", "discount_code")
         .agg(
             F.expr("sum(uses) AS uses"),
             F.expr("count(*) AS subscription_count"),
-            F.expr(f"sum(uses * {cost_per_use}) AS cost"),
+            F.expr(f"sum(uses * {COST_PER_USE}) AS cost"),
+        )
+    )
+
+
+def invoice_price_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Reprice each invoice from its plan and grants, and list those whose lines say otherwise.
+
+    Charge lines should come to the plan's price, and discount lines to what the grants that cover
+    the invoice are worth, at most that price. A cent's difference passes. ``overbilled`` is negative
+    where the customer was asked for too little. Undated invoices, and those without lines or a
+    priced plan, cannot be judged.
+    """
+    billing = Billing(spark, source)
+    prices = billing.current_subscription_plans().select("subscription_id", "plan_id", "plan_price")
+    uses = _uses_by_day(billing).join(prices, "subscription_id")
+    granted = (
+        lookup_small(uses, billing.staged("discounts").drop("plan_id"), ["discount_id"])
+        .groupBy("subscription_id", "invoice_date", "first_invoice")
+        .agg(*(F.expr(f"sum({kind} * {COST_PER_USE}) AS {kind}") for kind in ("on_each", "on_first")))
+    )
+    kind, amount = F.col("line_type"), F.col("balance_adjustment")
+    lines = billing.current("line_items").groupBy("invoice_id").agg(
+        sum_where(kind == "charge", amount).alias("charged"),
+        sum_where(kind == "discount", -amount).alias("discount_given"),
+    )
+    itemised = billing.current("invoices").dropna(subset=["invoice_date"]).join(lines, "invoice_id")
+    priced = splittable_join(itemised, prices.dropna(), ["subscription_id"])
+    worth = "coalesce(on_each + IF(invoice_id = first_invoice, on_first, 0), 0)"
+
+    def differ(one: str, other: str) -> str:
+        return f"round(abs({one} - {other}), 6) > {PRICE_TOLERANCE}D"
+
+    return (
+        splittable_join(priced, granted, ["subscription_id", "invoice_date"], "left")
+        .withColumn("discount_due", F.expr(f"least({worth}, plan_price)"))
+        .selectExpr(
+            *("invoice_id", "subscription_id", "plan_id", "plan_price"),
+            *("charged", "discount_due", "discount_given"),
+            f"{differ('charged', 'plan_price')} AS wrong_price",
+            f"{differ('discount_given', 'discount_due')} AS wrong_discount",
+            "charged - discount_given - (plan_price - discount_due) AS overbilled",
         )
+        .where("wrong_price OR wrong_discount")
     )
 
 
-def _uses_by_month(periods: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Count the grant-invoice pairs per subscription, discount and month without forming them.
+def _uses_by_day(billing: Billing) -> DataFrame:
+    """Count the grant-invoice pairs per subscription, discount and day without forming them.
 
+    Of the day's ``invoices``, ``on_each`` grants cover all and ``on_first`` only ``first_invoice``.
     Each holding's calendar is walked backwards in time. Recurring grants raise a level on their
     last day and lower it before their first; a one-off grant takes the nearest invoice day passed.
     """
+    periods = _grant_periods(billing)
     invoice_days = (
-        invoices.where("invoice_date IS NOT NULL")
+        billing.current("invoices")
+        .where("invoice_date IS NOT NULL")
         .groupBy("subscription_id", F.unix_date("invoice_date").alias("day"))
-        .agg(F.count("*").alias("invoices"))
+        .agg(F.count("*").alias("invoices"), F.min("invoice_id").alias("first_invoice"))
         .join(periods.select(*HOLDING).distinct(), "subscription_id")
     )
     recurring = periods.where("recurs").selectExpr(
@@ -109,10 +145,28 @@ def _uses_by_month(periods: DataFrame, invoices: DataFrame) -> DataFrame:
             "invoice_day": F.expr("min(IF(invoices > 0, day, NULL))").over(backwards),
         }
     )
-    month = F.expr("trunc(date_from_unix_date(invoice_day), 'month') AS invoice_month")
     return (
-        walked.withColumn("uses", F.expr("IF(invoice_day <= last_day, grants, invoices * level)"))
-        .where("uses > 0")
-        .groupBy(*HOLDING, month)
-        .agg(F.sum("uses").alias("uses"))
+        walked.groupBy(*HOLDING, F.date_from_unix_date("invoice_day").alias("invoice_date"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("invoices", "first_invoice")),
+            sum_where(F.expr("invoices > 0"), "level").alias("on_each"),
+            sum_where(F.expr("invoice_day <= last_day"), "grants").alias("on_first"),
+        )
+        .where("on_each + on_first > 0")
+    )
+
+
+def _grant_periods(billing: Billing) -> DataFrame:
+    """The ``grants`` of known discounts per holding and period, and whether the discount recurs."""
+    periods = (
+        billing.current("subscription_discounts")
+        .groupBy(
+            *HOLDING,
+            F.expr("unix_date(applied_date) AS first_day"),
+            F.expr(f"coalesce(unix_date(expiry_date), {NEVER}) AS last_day"),
+        )
+        .agg(F.count("*").alias("grants"))
+        .where("first_day <= last_day")
     )
+    recurrence = billing.staged("discounts").selectExpr("discount_id", "is_recurring IS TRUE AS recurs")
+    return lookup_small(periods, recurrence, ["discount_id"])

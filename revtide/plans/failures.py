@@ -56,17 +56,18 @@ def payment_outage_days(
     """List the days on which payments failed at least twice as often as in the weeks before.
 
     Such failures point to the payment provider rather than to customers. ``z_score`` is the excess
-    of failures in binomial standard deviations; below ``threshold`` it is put down to chance.
+    of failures in binomial standard deviations; below ``threshold`` it is put down to chance. Only an
+    invoice's first attempt of a day counts, since its retries tend to fail for the same reason.
     """
     days = (
         Billing(spark, source)
         .current("payments")
-        .where("payment_status IN ('success', 'failed') AND payment_date IS NOT NULL")
+        .where("payment_status IN ('success', 'failed')")
+        .dropna(subset=["invoice_id", "payment_date"])
+        .groupBy("invoice_id", "payment_date")
+        .agg(F.expr("min_by(payment_status = 'failed', payment_id) AS failed"))
         .groupBy("payment_date")
-        .agg(
-            F.expr("count(*) AS attempts"),
-            F.expr("count_if(payment_status = 'failed') AS failures"),
-        )
+        .agg(F.expr("count(*) AS attempts"), F.expr("count_if(failed) AS failures"))
     )
     # The window sees one row per calendar day.
     earlier = Window.orderBy(F.unix_date("payment_date")).rangeBetween(-baseline_days, -1)

@@ -1,5 +1,7 @@
-"""The freshness policy: a loaded source warns after a day of silence and errs after a week."""
+"""The freshness policy: by default a source warns after a day of silence and errs after a week."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,22 +17,55 @@ WARN_AFTER = timedelta(days=1)
 ERROR_AFTER = timedelta(days=7)
 
 
-def source_freshness(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
+@dataclass(frozen=True)
+class FreshnessLimits:
+    """One source's own limits, or its exemption from any."""
+
+    table: str
+    warn_after: timedelta = WARN_AFTER
+    error_after: timedelta = ERROR_AFTER
+    exempt: bool = False
+
+    def __post_init__(self):
+        if self.table not in LOADED_TABLES:
+            raise ValueError(f"only sources with a load time have limits, and not {self.table}")
+
+    @classmethod
+    def parse(cls, text: str) -> "FreshnessLimits":
+        """Read ``invoices=2:4``, the hours after which to warn and to err, or ``invoices=exempt``."""
+        table, _, hours = text.partition("=")
+        if hours == "exempt":
+            return cls(table, exempt=True)
+        warn_after, error_after = (timedelta(hours=float(count)) for count in hours.split(":"))
+        return cls(table, warn_after, error_after)
+
+
+def source_freshness(
+    spark: SparkSession, source: Source, now: datetime = NOW, limits: Sequence[FreshnessLimits] = ()
+) -> DataFrame:
     """Report how long ago each source was last loaded, and whether that breaks the policy.
 
-    An empty source is an error. ``revtide.plans.verdicts.overall_status`` gives the worst status.
+    ``limits`` replace the default for the sources that they name, such as ``invoices=2:4`` (hours)
+    or ``payments=exempt``. An empty source is an error. ``revtide.plans.verdicts.overall_status``
+    gives the worst status.
     """
-    billing = Billing(spark, source)
-    newest = union_all(
-        billing.raw(table).selectExpr(f"'{table}' AS table_name", "max(loaded_at) AS max_loaded_at")
-        for table in LOADED_TABLES
-    )
-    age = utc_time(now) - F.col("max_loaded_at")
-    return newest.withColumns({"age_seconds": age.cast("bigint"), "status": _status_after(age)})
+    billing, own = Billing(spark, source), {limit.table: limit for limit in limits}
+    age = utc_time(now) - F.max("loaded_at")
+
+    def judged(limit: FreshnessLimits) -> DataFrame:
+        status = _status_after(age, limit.warn_after, limit.error_after)
+        return billing.raw(limit.table).select(
+            F.lit(limit.table).alias("table_name"),
+            F.max("loaded_at").alias("max_loaded_at"),
+            age.cast("bigint").alias("age_seconds"),
+            (F.lit("exempt") if limit.exempt else status).alias("status"),
+        )
+
+    return union_all(judged(own.get(table, FreshnessLimits(table))) for table in LOADED_TABLES)
 
 
 def source_load_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """List every past pause in loading that broke the policy, with the backlog that ended it."""
+    """List every past pause in loading that broke the default policy, with its backlog."""
     billing = Billing(spark, source)
     loads = union_all(
         billing.raw(table).selectExpr(f"'{table}' AS table_name", "loaded_at")
@@ -56,9 +91,11 @@ def source_load_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _status_after(silence: Column) -> Column:
+def _status_after(
+    silence: Column, warn_after: timedelta = WARN_AFTER, error_after: timedelta = ERROR_AFTER
+) -> Column:
     return (
-        F.when(silence <= F.lit(WARN_AFTER), "pass")
-        .when(silence <= F.lit(ERROR_AFTER), "warn")
+        F.when(silence <= F.lit(min(warn_after, error_after)), "pass")
+        .when(silence <= F.lit(error_after), "warn")
         .otherwise("error")
     )

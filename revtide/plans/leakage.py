@@ -17,16 +17,18 @@ def revenue_leakage_bridge(spark: SparkSession, source: Source, as_of: date = AS
 
     Every step is signed, so each total is the one before plus the steps between them. Unlike
     ``discount_impact`` this tells real discounts from months never billed or billed twice. Yearly
-    invoices are spread over their year.
+    invoices are spread over their year. A negative invoice is a credit: ``credit_unrefunded`` is
+    what has not been paid out on it, and ``refunded`` counts only refunds beyond that.
     """
     billing = Billing(spark, source)
     amounts = {
         "invoices": F.lit(1),
         "discounts": "discounts",
         "net": "amount_due",
-        "unpaid": F.expr("least(charged - amount_due, 0)"),
-        "overpaid": F.expr("greatest(charged - amount_due, 0)"),
-        "refunded": "refunded",
+        "unpaid": F.expr("least(charged - greatest(amount_due, 0), 0)"),
+        "overpaid": F.expr("greatest(charged - greatest(amount_due, 0), 0)"),
+        "credit_unrefunded": F.expr("greatest(refunded - least(amount_due, 0), 0)"),
+        "refunded": F.expr("least(refunded - least(amount_due, 0), 0)"),
     }
     billed = per_invoice_month(_invoice_figures(billing), amounts).withColumn("billed", F.lit(1))
     covered = with_covered_months(billing.current_subscription_plans(), as_of)
@@ -48,9 +50,10 @@ def revenue_leakage_bridge(spark: SparkSession, source: Source, as_of: date = AS
             "net_mrr",
             "unpaid_mrr AS unpaid",
             "overpaid_mrr AS overpaid",
+            "credit_unrefunded_mrr AS credit_unrefunded",
             "refunded_mrr AS refunded",
-            "net_mrr + unpaid_mrr + overpaid_mrr + refunded_mrr AS collected_mrr",
         )
+        .withColumn("collected_mrr", F.expr("net_mrr + unpaid + overpaid + credit_unrefunded + refunded"))
     )
 
 
@@ -74,5 +77,5 @@ def _invoice_figures(billing: Billing) -> DataFrame:
         billing.current("invoices")
         .join(cash, "invoice_id", "left")
         .join(discounts, "invoice_id", "left")
-        .fillna(0.0, ["amount_due", "charged"])
+        .fillna(0.0, ["amount_due", "charged", "refunded"])
     )

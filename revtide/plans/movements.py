@@ -20,11 +20,9 @@ from revtide.storage.tables import Warehouse
 
 
 def movement_events(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store the new, churned, expansion and contraction events and return one row for each.
-
-    The table holds an event that recurs for several like predecessors once, with ``occurrences``.
-    """
-    return expand_occurrences(_stored_events(Billing(spark, source), Warehouse(spark, target)))
+    """Store the new, churned, expansion and contraction events, one row for each."""
+    events = classify_movements(Billing(spark, source).staged_subscription_plans())
+    return Warehouse(spark, target).store("movement_events", expand_occurrences(events))
 
 
 def movement_events_normalized(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,9 +52,13 @@ def contraction_mrr(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def mrr_movements_mart(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store the movement events and, from them, the monthly MRR waterfall by plan."""
+    """Store the movement events and, from them, the monthly MRR waterfall by plan.
+
+    The events go to ``movement_event_counts``, which holds like ones once with ``occurrences``.
+    """
     warehouse = Warehouse(spark, target)
-    events = _stored_events(Billing(spark, source), warehouse)
+    counted = classify_movements(Billing(spark, source).staged_subscription_plans())
+    events = warehouse.store("movement_event_counts", counted)
     return warehouse.store("mrr_movements_mart", movement_waterfall(events))
 
 
@@ -72,11 +74,6 @@ def mrr_movements_normalized(
     return Warehouse(spark, target).store("mrr_movements_normalized", movement_waterfall(events))
 
 
-def _stored_events(billing: Billing, warehouse: Warehouse) -> DataFrame:
-    events = classify_movements(billing.staged_subscription_plans())
-    return warehouse.store("movement_events", events)
-
-
 def _starts(billing: Billing, movement_type: str) -> DataFrame:
     events = start_events(billing.staged_subscription_plans())
     return events.where(F.col("movement_type") == movement_type)

@@ -1,19 +1,4 @@
 SELECT discount_id, date_trunc('month', invoice_date)::DATE AS invoice_month, discount_code,
-       count(*) AS uses, count(DISTINCT subscription_id) AS subscription_count,
-       sum(coalesce(CASE discount_type
-           WHEN 'percentage' THEN plan_price * discount_value / 100
-           WHEN 'fixed' THEN CASE WHEN discount_value < plan_price THEN discount_value
-                                  WHEN discount_value >= plan_price THEN plan_price END
-       END, 0)) AS cost
-FROM (
-    SELECT discount_id, discount_code, discount_type, discount_value, subscription_id, plan_price,
-           invoice_date
-    FROM {latest_subscription_discounts}
-    JOIN discounts USING (discount_id)
-    JOIN {latest_subscription_plans} USING (subscription_id)
-    JOIN {latest_invoices} USING (subscription_id)
-    WHERE invoice_date BETWEEN applied_date AND coalesce(expiry_date, DATE 'infinity')
-    QUALIFY is_recurring
-         OR row_number() OVER (PARTITION BY sub_discount_id ORDER BY invoice_date, invoice_id) = 1
-)
+       count(*) AS uses, count(DISTINCT subscription_id) AS subscription_count, sum(cost) AS cost
+FROM {grant_uses}
 GROUP BY ALL

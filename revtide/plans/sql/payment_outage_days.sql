@@ -1,6 +1,10 @@
 WITH days AS (
     SELECT payment_date, count(*) AS attempts, count(*) FILTER (failed) AS failures
-    FROM {payments_in_cents} WHERE succeeded OR failed GROUP BY payment_date
+    FROM (
+        FROM {payments_in_cents} WHERE (succeeded OR failed) AND invoice_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY invoice_id, payment_date ORDER BY payment_id) = 1
+    )
+    GROUP BY payment_date
 ), compared AS (
     SELECT d.*, d.failures / d.attempts AS failure_rate,
            (sum(e.failures) + 1) / (sum(e.attempts) + 2) AS usual_rate

@@ -22,8 +22,9 @@ SELECT billing_month, plan_id,
        sum(part * coalesce(due - given - price, 0)) AS other_adjustments,
        sum(part * coalesce(due, 0)) AS net_mrr,
        sum(part * least(charged - due, 0)) AS unpaid,
-       sum(part * greatest(charged - due, 0)) AS overpaid,
-       sum(part * coalesce(returned, 0)) AS refunded,
+       sum(part * if(due < 0, charged, greatest(charged - due, 0))) AS overpaid,
+       sum(part * if(due < returned, returned - due, 0)) AS credit_unrefunded,
+       sum(part * if(due < 0, least(returned - due, 0), coalesce(returned, 0))) AS refunded,
        sum(part * coalesce(charged + returned, 0)) AS collected_mrr
 FROM pairs
 GROUP BY billing_month, plan_id

@@ -1,41 +1,10 @@
-WITH RECURSIVE inputs(model, input) AS (
-    VALUES ('subscription_plans', 'subscriptions'), ('subscription_plans', 'plans'),
-           ('subscription_mrr', 'subscription_plans'), ('subscription_mrr', 'invoices'),
-           ('subscription_collections', 'subscription_plans'),
-           ('subscription_collections', 'invoices'), ('subscription_collections', 'payments'),
-           ('movement_events', 'subscription_plans'),
-           ('gross_mrr_mart', 'subscription_mrr'), ('net_mrr_mart', 'subscription_mrr'),
-           ('collected_mrr_mart', 'subscription_collections'),
-           ('mrr_movements_mart', 'movement_events')
-), upstream(model, input) AS (
-    SELECT * FROM inputs
-    UNION
-    SELECT u.model, i.input FROM upstream u JOIN inputs i ON i.model = u.input
-), failing AS (
+WITH failing AS (
     SELECT model, count(*) AS checks FROM {quality_report} WHERE failures > 0 GROUP BY ALL
-), sizes(model, n) AS (
-    SELECT 'customers', count(*) FROM customers
-    UNION ALL SELECT 'products', count(*) FROM products
-    UNION ALL SELECT 'plans', count(*) FROM plans
-    UNION ALL SELECT 'subscriptions', count(*) FROM subscriptions
-    UNION ALL SELECT 'invoices', count(*) FROM invoices
-    UNION ALL SELECT 'payments', count(*) FROM payments
-    UNION ALL SELECT 'line_items', count(*) FROM line_items
-    UNION ALL SELECT 'discounts', count(*) FROM discounts
-    UNION ALL SELECT 'subscription_discounts', count(*) FROM subscription_discounts
-    UNION ALL SELECT 'subscription_plans', count(*) FROM {subscription_plans}
-    UNION ALL SELECT 'subscription_mrr', count(*) FROM {subscription_mrr}
-    UNION ALL SELECT 'subscription_collections', count(*) FROM {subscription_collections}
-    UNION ALL SELECT 'movement_events', count(*) FROM {movement_events}
-    UNION ALL SELECT 'gross_mrr_mart', count(*) FROM {gross_mrr_mart}
-    UNION ALL SELECT 'net_mrr_mart', count(*) FROM {net_mrr_mart}
-    UNION ALL SELECT 'collected_mrr_mart', count(*) FROM {collected_mrr_mart}
-    UNION ALL SELECT 'mrr_movements_mart', count(*) FROM {mrr_movements_mart}
 ), skipped AS (
-    SELECT DISTINCT u.model, true AS skip FROM upstream u JOIN failing f ON f.model = u.input
+    SELECT DISTINCT u.model, true AS skip FROM {model_inputs} u JOIN failing f ON f.model = u.input
 )
 SELECT model,
        CASE WHEN skip THEN 'skipped' WHEN checks > 0 THEN 'failed' ELSE 'passed' END AS status,
        if(skip, NULL, coalesce(checks, 0)) AS failed_checks,
        if(skip, NULL, n) AS row_count
-FROM sizes LEFT JOIN failing USING (model) LEFT JOIN skipped USING (model)
+FROM {model_sizes} LEFT JOIN failing USING (model) LEFT JOIN skipped USING (model)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The statuses that reports use, from harmless to grave.
-SEVERITY = ("pass", "passed", "warn", "skipped", "fail", "failed", "error")
+SEVERITY = ("exempt", "pass", "passed", "warn", "skipped", "fail", "failed", "error")
 
 
 def overall_status(report: DataFrame) -> str:
