@@ -30,7 +30,8 @@ INVOICE_TRAITS = {
     "days_after_stop": "greatest(datediff(invoice_date, stop_date), 0)",
 }
 PAYMENT_TRAITS = {
-    "percent_over_invoice": "100 * (abs(amount_paid) - abs(amount_due)) / greatest(abs(amount_due), 1)",
+    "percent_over_invoice": """100 * (abs(amount_paid) - abs(amount_due))
+        / greatest(abs(amount_due), 1)""",
     "days_after_invoice": "datediff(payment_date, invoice_date)",
     "extra_payments": "payment_count - 1",
 }
@@ -79,14 +80,18 @@ def _sound_payments(billing: Billing) -> DataFrame:
         .where("loads = 1 AND payment.valid")
         .select("payment.*")
     )
-    counts = as_loaded.groupBy("invoice_id").agg(F.countDistinct("payment_id").alias("payment_count"))
+    counts = as_loaded.groupBy("invoice_id").agg(
+        F.countDistinct("payment_id").alias("payment_count")
+    )
     invoices = billing.current("invoices").join(counts, "invoice_id")
     joined = lookup(loaded_once, invoices, ["invoice_id"], sample_from=as_loaded)
     return joined.withColumn("peers", F.expr("IF(amount_paid < 0, 'refund', payment_status)"))
 
 
 def _rank(rows: DataFrame, kind: str, traits: dict[str, str]) -> DataFrame:
-    exact = (f"coalesce(round(DOUBLE({sql}), 2), 0) AS exact_{name}" for name, sql in traits.items())
+    exact = (
+        f"coalesce(round(DOUBLE({sql}), 2), 0) AS exact_{name}" for name, sql in traits.items()
+    )
     deviations = rows.selectExpr(f"{kind}_id AS record_id", "peers", *exact)
     records = materialize(deviations.withColumns({t: F.expr(_band(f"exact_{t}")) for t in traits}))
     pattern = ["peers", *traits]
@@ -98,7 +103,9 @@ def _rank(rows: DataFrame, kind: str, traits: dict[str, str]) -> DataFrame:
         .withColumns({"by_score": -F.col("anomaly_score"), "by_size": -F.abs("deviation")})
     )
     order = ["by_score", "by_size"]
-    places = with_split_running_total(scored.groupBy(order).count(), [], order, F.col("count"), "through")
+    places = with_split_running_total(
+        scored.groupBy(order).count(), [], order, F.col("count"), "through"
+    )
     return splittable_join(scored, places, order).selectExpr(
         f"'{kind}' AS record_type",
         "record_id",

@@ -55,8 +55,8 @@ def churn_risk_scores(
 ) -> DataFrame:
     """Estimate each live subscription's chance of being cancelled within six months of the cut-off.
 
-    The model weighs plan, tenure, a coming renewal, and the customer's whole record of plan changes,
-    cancellations and failed payments. It learns from the outcomes of the last
+    The model weighs plan, tenure, a coming renewal, and the customer's whole record of plan
+    changes, cancellations and failed payments. It learns from the outcomes of the last
     ``training_snapshots`` half-years.
     """
     history = _History(Billing(spark, source), cutoff, training_snapshots)

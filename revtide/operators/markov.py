@@ -29,7 +29,9 @@ def discounted_values(transitions: DataFrame, discount: float) -> DataFrame:
     passes, beyond = scratch_table(transitions.sparkSession), discount
     while beyond > TOLERANCE:
         first_half = horizon.selectExpr("state", "next_state AS via", "weight AS chance")
-        both_halves = splittable_join(first_half, horizon.withColumnRenamed("state", "via"), ["via"])
+        both_halves = splittable_join(
+            first_half, horizon.withColumnRenamed("state", "via"), ["via"]
+        )
         horizon = passes.replace(
             both_halves.selectExpr("state", "next_state", "chance * weight AS weight")
             .union(horizon.where("next_state IS NULL"))

@@ -98,7 +98,9 @@ def with_invoice_month(invoices: DataFrame) -> DataFrame:
 
 def join_on_anchor(spine: DataFrame, billed: DataFrame) -> DataFrame:
     """Left-join to each month of a spine the one row whose ``invoice_month`` is its anchor."""
-    return spine.join(billed.withColumnRenamed("invoice_month", "anchor_month"), ANCHOR_KEYS, "left")
+    return spine.join(
+        billed.withColumnRenamed("invoice_month", "anchor_month"), ANCHOR_KEYS, "left"
+    )
 
 
 def cash_per_invoice(payments: DataFrame) -> DataFrame:

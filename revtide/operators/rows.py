@@ -39,6 +39,11 @@ def latest_rows(rows: DataFrame, key: str) -> DataFrame:
     return first_rows(rows, [key], [F.desc("loaded_at")], 1).drop("position")
 
 
+def counted(rows: DataFrame, times: int = 1) -> DataFrame:
+    """Let each row stand for ``times`` rows. A negative number takes rows away from a total."""
+    return rows.withColumn(OCCURRENCES, F.expr(f"{times}L"))
+
+
 def occurrences_of(rows: DataFrame) -> Column:
     """How many rows each one stands for: its ``occurrences``, or 1 if the rows are not counted."""
     return F.expr(OCCURRENCES if OCCURRENCES in rows.columns else "1L")

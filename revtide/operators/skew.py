@@ -2,8 +2,8 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
 rarely so here: one side has usually just been aggregated on the join key. There are two remedies.
-:func:`lookup` finds the hot keys in a sample and salts just those, which runs a small job when it is
-called. :func:`splittable_join` runs nothing, as views must not, and shuffles both sides afresh
+:func:`lookup` finds the hot keys in a sample and salts just those, which runs a small job when it
+is called. :func:`splittable_join` runs nothing, as views must not, and shuffles both sides afresh
 instead. Either decides where rows are processed, never which rows come out.
 """
 
@@ -33,20 +33,22 @@ _searches: WeakKeyDictionary[SparkSession, dict[tuple, pa.Table]] = WeakKeyDicti
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys too large for one task: a ``slot`` for any key, and the (slot, salts) of hot ones."""
+    """The keys too large for one task: any key's ``slot``, and the (slot, salts) of hot ones."""
 
     slot: Column
     salts: DataFrame
 
     def with_salts(self, rows: DataFrame) -> DataFrame:
-        """Add ``salts``, the number of parts that a row's key is cut into; null unless it is hot."""
+        """Add ``salts``, the number of parts of a row's key; null unless that is hot."""
         slotted = rows.withColumn("slot", self.slot)
         return slotted.join(F.broadcast(self.salts), "slot", "left").drop("slot")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
         marked = self.with_salts(rows)
-        return tuple(marked.where(f"salts IS {state}").drop("salts") for state in ("NULL", "NOT NULL"))
+        return tuple(
+            marked.where(f"salts IS {state}").drop("salts") for state in ("NULL", "NOT NULL")
+        )
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -148,7 +148,11 @@ def _publish_views(
 
 
 def _publish_in_catalog(
-    billing: Billing, warehouse: Warehouse, names: Collection[str], as_of: date, database: str | None
+    billing: Billing,
+    warehouse: Warehouse,
+    names: Collection[str],
+    as_of: date,
+    database: str | None,
 ) -> None:
     """Give the named models, which must come in the order of their layers, lasting names."""
     if not database:

@@ -183,7 +183,9 @@ def duplicate_charges(
     account's small payments are therefore none. ``refund_cents`` is what is still to be paid back.
     """
     billing = Billing(spark, source)
-    previous = F.lag("payment_date").over(Window.partitionBy("invoice_id", "amount").orderBy("payment_date"))
+    previous = F.lag("payment_date").over(
+        Window.partitionBy("invoice_id", "amount").orderBy("payment_date")
+    )
     follows = (F.datediff("payment_date", previous) <= within_days).eqNullSafe(True)
     charges = (
         _successful_payments(billing)

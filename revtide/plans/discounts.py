@@ -65,7 +65,9 @@ def discount_code_cost(spark: SparkSession, source: Source) -> DataFrame:
     )
     prices = billing.current_subscription_plans().select("subscription_id", "plan_price")
     return (
-        lookup_small(uses.join(prices, "subscription_id"), billing.staged("discounts"), ["discount_id"])
+        lookup_small(
+            uses.join(prices, "subscription_id"), billing.staged("discounts"), ["discount_id"]
+        )
         .groupBy("discount_id", "invoice_month", "discount_code")
         .agg(
             F.expr("sum(uses) AS uses"),
@@ -79,9 +81,9 @@ def invoice_price_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Reprice each invoice from its plan and grants, and list those whose lines say otherwise.
 
     Charge lines should come to the plan's price, and discount lines to what the grants that cover
-    the invoice are worth, at most that price. A cent's difference passes. ``overbilled`` is negative
-    where the customer was asked for too little. Undated invoices, and those without lines or a
-    priced plan, cannot be judged.
+    the invoice are worth, at most that price. A cent's difference passes. ``overbilled`` is
+    negative where the customer was asked for too little. Undated invoices, and those without lines
+    or a priced plan, cannot be judged.
     """
     billing = Billing(spark, source)
     prices = billing.current_subscription_plans().select("subscription_id", "plan_id", "plan_price")
@@ -89,7 +91,9 @@ def invoice_price_audit(spark: SparkSession, source: Source) -> DataFrame:
     granted = (
         lookup_small(uses, billing.staged("discounts").drop("plan_id"), ["discount_id"])
         .groupBy("subscription_id", "invoice_date", "first_invoice")
-        .agg(*(F.expr(f"sum({kind} * {COST_PER_USE}) AS {kind}") for kind in ("on_each", "on_first")))
+        .agg(
+            *(F.expr(f"sum({kind} * {COST_PER_USE}) AS {kind}") for kind in ("on_each", "on_first"))
+        )
     )
     kind, amount = F.col("line_type"), F.col("balance_adjustment")
     lines = billing.current("line_items").groupBy("invoice_id").agg(
@@ -168,5 +172,7 @@ def _grant_periods(billing: Billing) -> DataFrame:
         .agg(F.count("*").alias("grants"))
         .where("first_day <= last_day")
     )
-    recurrence = billing.staged("discounts").selectExpr("discount_id", "is_recurring IS TRUE AS recurs")
+    recurrence = billing.staged("discounts").selectExpr(
+        "discount_id", "is_recurring IS TRUE AS recurs"
+    )
     return lookup_small(periods, recurrence, ["discount_id"])

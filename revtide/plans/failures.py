@@ -56,8 +56,8 @@ def payment_outage_days(
     """List the days on which payments failed at least twice as often as in the weeks before.
 
     Such failures point to the payment provider rather than to customers. ``z_score`` is the excess
-    of failures in binomial standard deviations; below ``threshold`` it is put down to chance. Only an
-    invoice's first attempt of a day counts, since its retries tend to fail for the same reason.
+    of failures in binomial standard deviations; below ``threshold`` it is put down to chance. Only
+    an invoice's first attempt of a day counts, since its retries tend to fail for the same reason.
     """
     days = (
         Billing(spark, source)

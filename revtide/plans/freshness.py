@@ -32,7 +32,7 @@ class FreshnessLimits:
 
     @classmethod
     def parse(cls, text: str) -> "FreshnessLimits":
-        """Read ``invoices=2:4``, the hours after which to warn and to err, or ``invoices=exempt``."""
+        """Read ``invoices=2:4``, the hours until a warning and an error, or ``invoices=exempt``."""
         table, _, hours = text.partition("=")
         if hours == "exempt":
             return cls(table, exempt=True)

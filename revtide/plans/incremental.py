@@ -74,7 +74,9 @@ def refresh_net_mrr(
     marks = before.get("loads", {})
     splits = [partial(_split, billing, name, marks.get(name, {}), loaded_before) for name in DATES]
     plans = billing.staged("plans")
-    *split, plans_version = run_together(warehouse.spark, [*splits, partial(billing.fingerprint, "plans")])
+    *split, plans_version = run_together(
+        warehouse.spark, [*splits, partial(billing.fingerprint, "plans")]
+    )
     loads = dict(zip(DATES, split, strict=True))
     subscriptions, invoices = loads.values()
     if (
@@ -126,7 +128,9 @@ def _concerning(rows: DataFrame, load: Load) -> DataFrame:
     return splittable_join(rows, named.distinct(), ["subscription_id"], "left_semi")
 
 
-def _split(billing: Billing, table: str, mark: dict[str, Any], loaded_before: datetime | None) -> Load:
+def _split(
+    billing: Billing, table: str, mark: dict[str, Any], loaded_before: datetime | None
+) -> Load:
     """New rows are looked for only in recent files. The total comes from the files' footers."""
     raw, loaded_at = billing.raw(table), F.col("loaded_at")
     is_files = isinstance(billing.locate(table), str) and loaded_before is None

@@ -53,7 +53,9 @@ def revenue_leakage_bridge(spark: SparkSession, source: Source, as_of: date = AS
             "credit_unrefunded_mrr AS credit_unrefunded",
             "refunded_mrr AS refunded",
         )
-        .withColumn("collected_mrr", F.expr("net_mrr + unpaid + overpaid + credit_unrefunded + refunded"))
+        .withColumn(
+            "collected_mrr", F.expr("net_mrr + unpaid + overpaid + credit_unrefunded + refunded")
+        )
     )
 
 

@@ -75,7 +75,10 @@ def build_if_fresh(
     present = raw | {name: table.read() for name, table in tables.items() if table.exists()}
     counts = run_together(spark, [rows.count for rows in present.values()])
     sizes, names = dict(zip(present, counts, strict=True)), [*TABLES, *STORED]
-    columns = [names, *([facts.get(name) for name in names] for facts in (statuses, actions, sizes))]
+    columns = [
+        names,
+        *([facts.get(name) for name in names] for facts in (statuses, actions, sizes)),
+    ]
     return spark.createDataFrame(pa.table(columns, schema=GATE_SCHEMA))
 
 

@@ -33,9 +33,8 @@ def mart_source_tieout(spark: SparkSession, source: Source, as_of: date = AS_OF)
     """
     billing = Billing(spark, source)
     invoices = _invoice_paths(billing, as_of)
-    by_id = invoices.groupBy("invoice_id").agg(
-        F.max("hurdle").alias("hurdle"), *(F.sum(name).alias(name) for name in ("monthly", "yearly"))
-    )
+    paths = (F.sum(cadence).alias(cadence) for cadence in ("monthly", "yearly"))
+    by_id = invoices.groupBy("invoice_id").agg(F.max("hurdle").alias("hurdle"), *paths)
     payments = (
         billing.staged("payments")
         .where("payment_status = 'success'")
@@ -55,14 +54,17 @@ def _invoice_paths(billing: Billing, as_of: date) -> DataFrame:
         "other_cadence": "NOT exists(spans, span -> span.period IS NOT NULL)",
         "month_not_covered": "true",
     }
-    hurdle = " ".join(f"WHEN {stopped} THEN {HURDLES.index(name)}" for name, stopped in stops.items())
+    hurdle = " ".join(
+        f"WHEN {stopped} THEN {HURDLES.index(name)}" for name, stopped in stops.items()
+    )
 
     def paths(period: int) -> str:
         covers = f"span.period = {period} AND month BETWEEN span.first_month AND span.last_month"
         return f"aggregate(spans, 0L, (total, span) -> total + IF({covers}, span.count, 0))"
 
     invoices = billing.staged("invoices").withColumn("month", month_number("invoice_date"))
-    return splittable_join(invoices, _spans(billing, as_of), ["subscription_id"], "left").selectExpr(
+    with_spans = splittable_join(invoices, _spans(billing, as_of), ["subscription_id"], "left")
+    return with_spans.selectExpr(
         "invoice_id",
         "trunc(invoice_date, 'month') AS source_month",
         "1L AS rows",
@@ -74,7 +76,7 @@ def _invoice_paths(billing: Billing, as_of: date) -> DataFrame:
 
 
 def _spans(billing: Billing, as_of: date) -> DataFrame:
-    """Per subscription id, its rows counted by cadence and covered months: the calendar bounds them."""
+    """Each subscription id's rows, counted by cadence and covered months, which bounds them."""
     plans = billing.staged("plans").withColumn("known_plan", F.lit(True))
     return (
         lookup_small(billing.staged("subscriptions"), plans, ["plan_id"], "left")

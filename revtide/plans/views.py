@@ -22,7 +22,8 @@ WITH spans AS (
 ), months AS (
     SELECT spans.*, add_months(first_month, age) AS billing_month,
            CASE billing_type WHEN 'monthly' THEN 1 WHEN 'yearly' THEN 12 END AS months_per_bill
-    FROM spans LATERAL VIEW explode(sequence(0, int(months_between(last_month, first_month)))) AS age
+    FROM spans
+    LATERAL VIEW explode(sequence(0, int(months_between(last_month, first_month)))) AS age
     WHERE first_month <= last_month
 ), billed AS (
     SELECT * EXCEPT (subscription_id), subscription_id AS payer,

@@ -52,7 +52,8 @@ def read_landing_files(spark: SparkSession, table: str, file_format: str, folder
 
 
 def _keys_in_every_file(spark: SparkSession, table: str, folder: str) -> list[str]:
-    lines = spark.read.text(folder).select("_metadata.file_path", F.json_object_keys("value").alias("keys"))
+    lines = spark.read.text(folder).selectExpr("_metadata", "json_object_keys(value) AS keys")
     named = (F.bool_or(F.array_contains("keys", name)).alias(name) for name in COLUMNS[table])
-    everywhere = lines.groupBy("file_path").agg(*named).agg(*map(F.bool_and, COLUMNS[table])).first()
-    return [name for name, found in zip(COLUMNS[table], everywhere, strict=True) if found is not False]
+    files = lines.groupBy("_metadata.file_path").agg(*named)
+    everywhere = files.agg(*(F.bool_and(name).alias(name) for name in COLUMNS[table])).first()
+    return [name for name in COLUMNS[table] if everywhere[name] is not False]

@@ -219,7 +219,8 @@ class KeyedTable:
 
     def _range_among(self, ranges: list[int]) -> Column:
         """The last of the ascending ranges that begins at or below the key, by binary search."""
-        bounds = F.split(F.lit(" ".join(map(str, ranges or [LOWEST_ID]))), " ").cast("array<bigint>")
+        listed = F.lit(" ".join(map(str, ranges or [LOWEST_ID])))
+        bounds = F.split(listed, " ").cast("array<bigint>")
         steps = F.lit([1 << bit for bit in range(len(ranges).bit_length(), -1, -1)])
 
         def advance(at: Column, step: Column) -> Column:
@@ -239,12 +240,10 @@ class KeyedTable:
         parts = 2 * max(oversized.values()) // self._range_bytes
         shares = [part / parts for part in range(parts)]
         quantiles = F.percentile_approx(self.key, shares, accuracy=100 * parts)
+        spreads = self._table.read(oversized).groupBy("id_range").agg(quantiles, F.max(self.key))
         cuts = {
-            start: {later + (later == earlier) for earlier, later in pairwise(ids) if earlier < last}
-            for start, ids, last in self._table.read(oversized)
-            .groupBy("id_range")
-            .agg(quantiles, F.max(self.key))
-            .collect()
+            start: {max(later, earlier + 1) for earlier, later in pairwise(ids) if earlier < last}
+            for start, ids, last in spreads.collect()
         }
         return {start: ids for start, ids in cuts.items() if ids}
 

@@ -40,7 +40,9 @@ def stream_unpaid_invoices(
     warehouse = Warehouse(spark, target)
     invoices = warehouse.keyed_table("state/invoices", "invoice_id", f"{INVOICE}, {LOAD_TIME}")
     attempts = warehouse.keyed_table("state/attempts", "payment_id", f"{ATTEMPT}, {LOAD_TIME}")
-    days = warehouse.keyed_table("state/invoice_days", "invoice_id", f"{OUTCOME}, {OCCURRENCES} bigint")
+    days = warehouse.keyed_table(
+        "state/invoice_days", "invoice_id", f"{OUTCOME}, {OCCURRENCES} bigint"
+    )
     revision = warehouse.table("state/attempt_revision")
     unpaid = warehouse.keyed_table(
         "unpaid_invoices", "invoice_id", f"{INVOICE}, failed_attempts bigint"
@@ -65,11 +67,16 @@ def stream_unpaid_invoices(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         billed = batch.where("payment_id IS NULL").drop("payment_id", "paid_on", "failed_on")
         tried = batch.where("payment_id IS NOT NULL").select(*outcomes.columns)
-        steps = [partial(upsert_latest, invoices, billed), partial(take_in_payments, tried, batch_id)]
+        steps = [
+            partial(upsert_latest, invoices, billed),
+            partial(take_in_payments, tried, batch_id),
+        ]
         run_together(spark, steps)
         touched = billed.select("invoice_id").union(revision.read().select("invoice_id")).distinct()
         judged = _without_timely_money(invoices.matching(touched), days.matching(touched))
-        unpaid.merge(touched, lambda old: old.join(touched, "invoice_id", "anti").unionByName(judged))
+        unpaid.merge(
+            touched, lambda old: old.join(touched, "invoice_id", "anti").unionByName(judged)
+        )
 
     both = union_all([open_stream(warehouse, source, "invoices").drop("invoice_status"), outcomes])
     run_stream(both, warehouse, "unpaid_invoices", apply_batch)

@@ -13,7 +13,7 @@ from revtide.functions.money import months_per_bill
 from revtide.operators.intervals import running_levels
 from revtide.operators.movements import churn_events, start_events
 from revtide.operators.revenue import cash_per_invoice, with_covered_months
-from revtide.operators.rows import OCCURRENCES, union_all
+from revtide.operators.rows import OCCURRENCES, counted, union_all
 from revtide.operators.skew import lookup, lookup_small
 from revtide.sources.billing import Billing, Folders
 from revtide.sources.schemas import schema_of
@@ -80,7 +80,9 @@ def stream_collected_mrr(
         steps = ((totals, add_to_totals), (received, add_to_invoices))
         run_together(spark, [step for table, step in steps if not has_applied(table, batch_id)])
 
-    payments, _ = run_together(spark, [partial(open_stream, warehouse, source, "payments"), restate])
+    payments, _ = run_together(
+        spark, [partial(open_stream, warehouse, source, "payments"), restate]
+    )
     run_stream(payments, warehouse, "collected_mrr", apply_batch)
     return totals.read()
 
@@ -161,11 +163,10 @@ def _replace_what_differs(table: KeyedTable, rows: DataFrame, **notes: object) -
     if not table.exists():
         table.merge(rows, lambda _: rows, **notes)
         return
-    signed = (rows.withColumn(OCCURRENCES, F.lit(1)), table.read().withColumn(OCCURRENCES, F.lit(-1)))
-    changes = materialize(with_counts_added(*signed))
+    changes = materialize(with_counts_added(counted(rows), counted(table.read(), -1)))
 
     def apply_changes(stored: DataFrame) -> DataFrame:
-        return with_counts_added(stored.withColumn(OCCURRENCES, F.lit(1)), changes).drop(OCCURRENCES)
+        return with_counts_added(counted(stored), changes).drop(OCCURRENCES)
 
     table.merge(changes, apply_changes, **notes)
 
@@ -187,10 +188,14 @@ def _signed_events(changes: DataFrame, days: KeyedTable) -> DataFrame:
     def signed(events: DataFrame, sign: int) -> DataFrame:
         count = f"{sign} * {OCCURRENCES}"
         amount = f"{count} * movement_amount AS amount"
-        return events.where("plan_id IS NOT NULL").selectExpr(*MOVEMENT_KEYS, f"{count} AS event_count", amount)
+        return events.where("plan_id IS NOT NULL").selectExpr(
+            *MOVEMENT_KEYS, f"{count} AS event_count", amount
+        )
 
     def starts(counts: DataFrame) -> DataFrame:
         return start_events(counts.withColumn("subscription_id", F.lit(None)))
 
     after = with_counts_added(before, day_changes)
-    return union_all([signed(starts(after), 1), signed(starts(before), -1), signed(churn_events(changes), 1)])
+    return union_all(
+        [signed(starts(after), 1), signed(starts(before), -1), signed(churn_events(changes), 1)]
+    )

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtide.operators.rows import OCCURRENCES, latest_rows, union_all
+from revtide.operators.rows import OCCURRENCES, counted, latest_rows
 from revtide.sources.billing import Billing, Folders
 from revtide.sources.schemas import schema_of
 from revtide.storage.files import SharedPath
@@ -87,7 +87,9 @@ def run_distinct_stream(
     def apply_first_sightings(batch: DataFrame, batch_id: int) -> None:
         sighted = batch.withColumn("first_batch", F.lit(batch_id))
         first = F.min("first_batch").alias("first_batch")
-        seen.merge(batch, lambda known: known.unionByName(sighted).groupBy(batch.columns).agg(first))
+        seen.merge(
+            batch, lambda known: known.unionByName(sighted).groupBy(batch.columns).agg(first)
+        )
         new = seen.read(seen.ranges_of(batch)).where(F.col("first_batch") == batch_id)
         apply_batch(new.drop("first_batch"), batch_id)
 
@@ -119,7 +121,7 @@ def signed_changes(table: KeyedTable, batch: DataFrame) -> DataFrame:
     """What upserting a batch would do: rows that go, with -1 ``occurrences``, and come, with 1."""
     before = table.matching(batch)
     after = latest_rows(before.unionByName(batch), table.key)
-    return union_all(rows.withColumn(OCCURRENCES, F.expr(n)) for rows, n in ((after, "1L"), (before, "-1L")))
+    return counted(after).unionByName(counted(before, -1))
 
 
 def with_counts_added(counts: DataFrame, changes: DataFrame) -> DataFrame:

@@ -87,7 +87,9 @@ def test_the_mart_is_rebuilt_when_adding_would_be_wrong(spark, tmp_path, books,
     assert_matches_sql(incremental.incremental_net_mrr(spark, after, target), "net_mrr_mart", after)
 
 
-def test_a_refresh_reads_old_invoices_only_for_new_subscription_months(spark, tmp_path, monkeypatch):
+def test_a_refresh_reads_old_invoices_only_for_new_subscription_months(
+    spark, tmp_path, monkeypatch
+):
     folder, warehouse = tmp_path / "source", Warehouse(spark, tmp_path / "warehouse")
     incremental.refresh_net_mrr(Billing(spark, deliver(folder, **BOOKS)), warehouse, AS_OF)
     net_mrr, paired = incremental._net_mrr, []
@@ -98,7 +100,9 @@ def test_a_refresh_reads_old_invoices_only_for_new_subscription_months(spark, tm
 
     monkeypatch.setattr(incremental, "_net_mrr", recording)
     early_invoice = {"invoices": [(91, 10, "2024-04-15", 60, "paid", "2026-01-01")]}
-    its_subscription = {"subscriptions": [(10, 5, 3, "2024-04-20", None, "active", None, "2026-01-02")]}
+    its_subscription = {
+        "subscriptions": [(10, 5, 3, "2024-04-20", None, "active", None, "2026-01-02")]
+    }
     for load in ({}, early_invoice, its_subscription):
         source = deliver(folder, **load)
         mart = incremental.refresh_net_mrr(Billing(spark, source), warehouse, AS_OF)

@@ -198,7 +198,10 @@ def test_odd_payments_outrank_refunds_and_reloads_change_no_other_score(spark, t
         return billing_anomaly_scores(spark, write_source(tmp_path / str(loads), **books))
 
     ranked = sorted(tuples(scores(2)), key=lambda row: row[3])
-    assert [row[1] for row in ranked[:3]] == [1, 8, 7] and {row[3] for row in ranked[3:]} == {4, 301}
+    assert [row[1] for row in ranked[:3]] == [1, 8, 7] and {row[3] for row in ranked[3:]} == {
+        4,
+        301,
+    }
     assert_rows(scores(150), ranked)
 
 

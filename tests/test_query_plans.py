@@ -44,7 +44,9 @@ def test_the_detail_models_join_on_subscription_and_month(spark, messy_source, n
 @pytest.mark.parametrize("name", DETAIL_MODELS)
 def test_publishing_a_view_reads_no_row(spark, messy_source, name):
     billing = Billing(spark, messy_source)
-    unreadable = {table: billing.raw(table).where("raise_error('read') IS NULL") for table in TABLES}
+    unreadable = {
+        table: billing.raw(table).where("raise_error('read') IS NULL") for table in TABLES
+    }
     assert "billing_month" in REPORTS[name](spark, unreadable).columns
 
 

@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-import pytest
-
 from revtide.cli import main
 from revtide.plain_sql import plain_sql
 from revtide.plans.build import INPUTS, STORED
@@ -22,7 +20,9 @@ def test_a_second_session_reads_every_published_model(spark, messy_source, tmp_p
     for model in INPUTS:
         statement = f"stage_{model}" if model in TABLES else model
         assert_matches_sql(analyst.table(f"published.{model}"), statement, messy_source)
-        rows, kind = run_sql(plain_sql(statement), messy_source), "table" if model in STORED else "view"
+        rows, kind = run_sql(
+            plain_sql(statement), messy_source
+        ), "table" if model in STORED else "view"
         for name, values in zip(rows.column_names, rows.columns, strict=True):
             total = sum(values.drop_null().to_pylist()) if values.type == "double" else None
             expected.append((model, name, kind, len(values), values.null_count, total))
@@ -33,7 +33,9 @@ def test_views_follow_the_sources_and_tables_only_a_rebuild(spark, tmp_path):
     def totals():
         analyst = spark.newSession()
         amounts = {"subscription_mrr": "net_monthly_amount", "net_mrr_mart": "net_mrr", "own": "n"}
-        return [analyst.sql(f"SELECT sum({c}) FROM live.{t}").first()[0] for t, c in amounts.items()]
+        return [
+            analyst.sql(f"SELECT sum({c}) FROM live.{t}").first()[0] for t, c in amounts.items()
+        ]
 
     source = deliver(tmp_path / "source", **BOOKS)
     publish_revenue_catalog(spark, source, tmp_path / "warehouse", "live")

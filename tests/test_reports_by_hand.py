@@ -125,7 +125,10 @@ def test_settlement_and_aging(spark, firm):
 def test_collection_lag_and_deferred_revenue(spark, firm):
     assert_rows(
         cash.cash_collection_lag(spark, firm).where("invoice_month = '2024-01-01'"),
-        [("2024-01-01", 0, 1, 24000, 24000, 27000, 8 / 9), ("2024-01-01", 1, 1, 3000, 27000, 27000, 1.0)],
+        [
+            ("2024-01-01", 0, 1, 24000, 24000, 27000, 8 / 9),
+            ("2024-01-01", 1, 1, 3000, 27000, 27000, 1.0),
+        ],
     )
     assert_rows(
         cash.deferred_revenue(spark, firm).where("billing_month = '2024-05-01'"),
@@ -147,7 +150,9 @@ def test_a_double_charge_is_reported_and_a_running_account_is_not(spark, tmp_pat
         4: [(day, 2) for day in range(1, 29)],
         5: [(1, 30), (28, 30)],
     }
-    listed = [(invoice, date(2024, 2, day), paid) for invoice, own in charges.items() for day, paid in own]
+    listed = [
+        (invoice, date(2024, 2, day), paid) for invoice, own in charges.items() for day, paid in own
+    ]
     source = write_source(
         tmp_path,
         invoices=[(invoice, 9, "2024-02-01", 30, "paid") for invoice in charges],
@@ -174,10 +179,19 @@ def test_a_credit_note_is_not_an_overpayment(spark, tmp_path):
 
 
 def test_an_outage_is_found_and_the_retries_of_one_invoice_are_none(spark, tmp_path):
-    attempts = [(20 * day + n, day, n < (16 if day == 35 else 2)) for day in range(40) for n in range(20)]
+    attempts = [
+        (20 * day + n, day, n < (16 if day == 35 else 2)) for day in range(40) for n in range(20)
+    ]
     attempts += [(20 * 30, 30, True)] * 40
     payments = [
-        (n, invoice, date(2024, 1, 1) + timedelta(day), 5, "Debit", "failed" if failed else "success")
+        (
+            n,
+            invoice,
+            date(2024, 1, 1) + timedelta(day),
+            5,
+            "Debit",
+            "failed" if failed else "success",
+        )
         for n, (invoice, day, failed) in enumerate(attempts)
     ]
     outages = payment_outage_days(spark, write_source(tmp_path, payments=payments))
@@ -228,7 +242,9 @@ def test_the_tieout_accounts_for_every_invoice(spark, tmp_path):
 @pytest.mark.parametrize("model", DETAIL_ROW_COUNTS)
 def test_the_counts_behind_the_assertions_are_those_of_the_real_models(spark, messy_source, model):
     billing = Billing(spark, messy_source)
-    tables = billing.staged_subscription_plans(), billing.staged("invoices"), billing.staged("payments")
+    tables = (
+        billing.staged_subscription_plans(), billing.staged("invoices"), billing.staged("payments")
+    )
     counted = each_period(detail_row_counts(*tables, AS_OF), "month")
     real = getattr(models, model)(spark, messy_source, AS_OF)
     assert_rows(
