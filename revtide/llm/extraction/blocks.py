@@ -84,7 +84,9 @@ class _BlockParser(HTMLParser):
         # Sites list the parts of a whole page, such as "has-sidebar", in the classes of its root.
         path = parent.path if tag in ("html", "body") else parent.path | cues
         depth = len(self._open) if tag in BLOCK_TAGS else parent.block_depth
-        self._open.append(_Element(tag, path, depth, parent.rendered and tag not in UNRENDERED_TAGS))
+        self._open.append(
+            _Element(tag, path, depth, parent.rendered and tag not in UNRENDERED_TAGS)
+        )
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -1,8 +1,8 @@
 """Labelling each block of a page as main text or boilerplate, in the context of all the others.
 
 After Leonhardt, Anand and Khosla, "Boilerplate Removal using a Neural Sequence Labeling Model"
-(2020). A block is the sum of learned vectors of its hashed tag path, beside the mean of those of its
-hashed words. Vectors start at zero, so whatever training never saw has no say.
+(2020). A block is the sum of learned vectors of its hashed tag path, beside the mean of those of
+its hashed words. Vectors start at zero, so whatever training never saw has no say.
 """
 
 from collections.abc import Iterable, Sequence
@@ -112,7 +112,13 @@ def fit_labeller(examples: Iterable[tuple[str, str]], steps: int = 240) -> Block
     bags, labels = (model.paths.bags(cues), model.words.bags(words)), np.array(labels, np.float32)
     offsets = ragged.offsets_of([len(page) for page in pages])
     optimizer = Adam(
-        [model.paths.vectors, model.words.vectors, model.lstm.weights, model.lstm.biases, model.output]
+        [
+            model.paths.vectors,
+            model.words.vectors,
+            model.lstm.weights,
+            model.lstm.biases,
+            model.output,
+        ]
     )
     for step in range(steps if pages else 0):
         chosen = random.integers(len(pages), size=PAGES_PER_STEP)

@@ -1,8 +1,8 @@
 """Made-up pages with known main text, to train a first labeller on.
 
-They vary the way real sites do: semantic tags, named ``div`` elements or bare ones; boilerplate around
-the article and inside it. Both kinds of block share their filler words, so that the labeller learns
-from structure and stock phrases, and carries over to any language.
+They vary the way real sites do: semantic tags, named ``div`` elements or bare ones; boilerplate
+around the article and inside it. Both kinds of block share their filler words, so that the labeller
+learns from structure and stock phrases, and carries over to any language.
 """
 
 from collections.abc import Iterator
@@ -12,29 +12,60 @@ from revtide.llm.extraction.labeller import BLOCK_SEPARATOR
 
 # For each part of a page: its own tags, and the names that sites give it.
 PARTS = {
-    "article": ("article article main", "article article-body content entry-content main post story"),
-    "menu": ("nav nav menu", "breadcrumb breadcrumbs menu nav navbar navigation pagination tags toc"),
+    "article": (
+        "article article main",
+        "article article-body content entry-content main post story",
+    ),
+    "menu": (
+        "nav nav menu",
+        "breadcrumb breadcrumbs menu nav navbar navigation pagination tags toc",
+    ),
     "header": ("header", "banner header logo masthead site-header top-bar topbar"),
     "footer": ("footer", "bottom contentinfo copyright foot footer legal site-footer"),
-    "sidebar": ("aside", "complementary popular recommended related share side sidebar social widget"),
-    "notice": ("dialog noscript", "alert consent cookie cookies disclaimer gdpr modal notice popup"),
+    "sidebar": (
+        "aside",
+        "complementary popular recommended related share side sidebar social widget",
+    ),
+    "notice": (
+        "dialog noscript",
+        "alert consent cookie cookies disclaimer gdpr modal notice popup",
+    ),
     "advert": ("", "ad ad ads advert advertisement promo sponsor sponsored"),
     "form": ("form", "form login newsletter search signup subscribe"),
     "comments": ("", "comment comments comments discussion disqus replies reply responses"),
 }
-WRAPPER_NAMES = "body box col container grid inner item layout page row site text wrap wrapper".split()
+WRAPPER_NAMES = """
+    body box col container grid inner item layout page row site text wrap wrapper
+""".split()
 STOCK_PHRASES = {
     "menu": ("Home", "About us", "Contact", "News", "Next page", "Skip to content"),
     "header": ("Welcome to our site", "Sign in", "Log in or register"),
-    "footer": ("© All rights reserved.", "Privacy policy · Terms of use", "Copyright ©", "Powered by"),
+    "footer": (
+        "© All rights reserved.",
+        "Privacy policy · Terms of use",
+        "Copyright ©",
+        "Powered by",
+    ),
     "sidebar": ("Related articles", "Most read", "Share this", "Follow us", "Read more"),
-    "notice": ("We use cookies to improve your experience.", "Accept all cookies", "Enable JavaScript"),
+    "notice": (
+        "We use cookies to improve your experience.",
+        "Accept all cookies",
+        "Enable JavaScript",
+    ),
     "advert": ("Advertisement", "Sponsored", "Buy now and save", "Click here for a free offer"),
     "form": ("Subscribe to our newsletter", "Your email address", "Search", "Submit"),
     "comments": ("Leave a comment", "Reply", "Comments", "Posted by a reader, who wrote:"),
 }
-FILLER = """a and as at be by das de der des die ein el en et for from in is it la le les los mit of on
-    que that the this to un und was with y | . , river stone light garden winter market""".split()
+FILLER = """
+    a and as at be by das de der des die ein el en et for from in is it la le les los mit of on
+    que that the this to un und was with y | . , river stone light garden winter market
+""".split()
+# The ways other than a paragraph in which an article holds text, from the outer tag to the leaf.
+PASSAGES = """
+    h2 h3 pre div ul/li ol/li dl/dd blockquote/p blockquote section/p figure/figcaption
+    table/tr/td table/tbody/tr/td table/thead/tr/th
+""".split()
+BOILERPLATE_LEAVES = "p p p div h1 h2 h3 button span b".split()
 
 
 def starter_pages(count: int = 1_200, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -77,13 +108,10 @@ class _Page:
     def _passage(self) -> str:
         if self._chance(0.75):
             return self._main("p", self._random.choice([2, 8, 25, 70]))
-        outer, inner = self._random.choice(
-            [("", "h2"), ("", "h3"), ("", "pre"), ("", "div"), ("ul", "li"), ("ol", "li"), ("dl", "dd")]
-            + [("blockquote", "p"), ("", "blockquote"), ("section", "p"), ("figure", "figcaption")]
-            + [("table tr", "td"), ("table tbody tr", "td"), ("table thead tr", "th")]
-        )
-        html = "".join(self._main(inner, 12) for _ in range(self._random.randint(1, 3) if outer else 1))
-        for tag in reversed(outer.split()):
+        *outer, leaf = self._random.choice(PASSAGES).split("/")
+        leaves = self._random.randint(1, 3) if outer else 1
+        html = "".join(self._main(leaf, 12) for _ in range(leaves))
+        for tag in reversed(outer):
             html = f"<{tag}>{html}</{tag}>"
         return html
 
@@ -108,7 +136,7 @@ class _Page:
             return f"{self._phrase(kind)} {self._words(3)}" if stock else self._words(longest)
 
         def leaf() -> str:
-            tag = self._random.choice(["p", "p", "p", "div", "h1", "h2", "h3", "button", "span", "b"])
+            tag = self._random.choice(BOILERPLATE_LEAVES)
             return f"<{tag}>{words(self._random.choice([4, 15, 50]))}</{tag}> "
 
         if kind == "menu" and self._chance(0.9) or self._chance(0.15):

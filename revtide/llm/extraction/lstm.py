@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from revtide.llm import ragged
 from revtide.llm.optimizer import sigmoid
 
 _DIRECTIONS, _HEADINGS = np.array([[0], [1]]), np.array([[1], [-1]])
@@ -24,7 +23,7 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class BiLstm:
-    """``weights[direction]`` maps (input, state) to the input, forget and output gate and the cell."""
+    """``weights[direction]`` maps (input, state) to three gates and a fresh memory."""
 
     weights: np.ndarray
     biases: np.ndarray
@@ -76,7 +75,9 @@ class BiLstm:
             count, (admit, retain, emit) = rows.shape[1], self._each(gates)
             by_state = by_outputs[rows, _DIRECTIONS] + later_state[:, :count]
             by_memory = by_state * emit * (1 - shown * shown) + later_memory[:, :count]
-            by_gates = np.concatenate([by_memory * fresh, by_memory * old_memory, by_state * shown], 2)
+            by_gates = np.concatenate(
+                [by_memory * fresh, by_memory * old_memory, by_state * shown], 2
+            )
             by_fresh = by_memory * admit * (1 - fresh * fresh)
             by_sums = np.concatenate([by_gates * gates * (1 - gates), by_fresh], axis=2)
             by_weights += joined.mT @ by_sums

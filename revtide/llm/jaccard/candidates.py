@@ -1,8 +1,8 @@
 """Verifying the sets that share a signature, without listing them pair by pair.
 
-Each set joins the group of its *anchor*, the most typical set that it shares a signature with. Groups
-are cut into cells of bounded size, and two cells that share a signature are verified in one step.
-Every pair of sets belongs to exactly one pair of cells, so none is missed or seen twice.
+Each set joins the group of its *anchor*, the most typical set that it shares a signature with.
+Groups are cut into cells of bounded size, and two cells that share a signature are verified in one
+step. Every pair of sets belongs to exactly one pair of cells, so none is missed or seen twice.
 
 The sets are rows of (node, size, rarity, tokens, signatures).
 """
@@ -59,13 +59,20 @@ def _with_anchors(sets: DataFrame) -> DataFrame:
     postings = sets.select("node", "rarity", F.explode("signatures").alias("signature"))
     shared = (
         postings.groupBy("signature")
-        .agg(F.expr("min_by(node, rarity) AS anchor"), F.min("rarity").alias("least"), F.count("*").alias("sets"))
+        .agg(
+            F.expr("min_by(node, rarity) AS anchor"),
+            F.min("rarity").alias("least"),
+            F.count("*").alias("sets"),
+        )
         .where("sets > 1")
     )
     anchored = (
         splittable_join(postings.drop("rarity"), shared, ["signature"])
         .groupBy("node")
-        .agg(F.expr("min_by(anchor, least) AS anchor"), F.collect_list("signature").alias("signatures"))
+        .agg(
+            F.expr("min_by(anchor, least) AS anchor"),
+            F.collect_list("signature").alias("signatures"),
+        )
     )
     return sets.select("node", "size", "tokens").join(anchored, "node")
 
@@ -76,8 +83,8 @@ def _verified(
     grouped = grouped.withColumn("group", F.expr("2 * anchor + int(settled)"))
     load = F.greatest(F.size("tokens") / CELL_TOKENS, F.lit(1 / CELL_SETS))
     parts = grouped.groupBy("group").agg(F.ceil(F.sum(load)).alias("parts"))
-    members = splittable_join(grouped, parts, ["group"]).withColumn("part", F.expr("pmod(hash(node), parts)"))
-    members = materialize(members, folder)
+    sized = splittable_join(grouped, parts, ["group"])
+    members = materialize(sized.withColumn("part", F.expr("pmod(hash(node), parts)")), folder)
     cells = members.groupBy("group", "part").agg(
         F.collect_list(F.struct("node", "size", "tokens")).alias("sets")
     )

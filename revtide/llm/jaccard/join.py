@@ -2,8 +2,8 @@
 
 A document's set holds its distinct runs of ``shingle_words`` words, with A to Z lower-cased. A
 shorter text is one shingle. A null or blank text has none and links to nothing. Two documents link
-when their similarity is at or above the threshold, compared in integers. Shingles are represented by
-64-bit hashes; apart from that nothing is approximate, and no candidate is ever capped.
+when their similarity is at or above the threshold, compared in integers. Shingles are represented
+by 64-bit hashes; apart from that nothing is approximate, and no candidate is ever capped.
 
 Every row is a document: repeated rows link to each other, and a null id never names a class or
 component that has another.
@@ -61,7 +61,9 @@ def jaccard_join(
         for end in ("high", "low"):
             names = corpus.classes.selectExpr(f"node AS {end}", f"class_id AS {end}_id")
             links = splittable_join(links, names, [end])
-        between = links.selectExpr("least(high_id, low_id)", "greatest(high_id, low_id)", "similarity")
+        between = links.selectExpr(
+            "least(high_id, low_id)", "greatest(high_id, low_id)", "similarity"
+        )
         within = corpus.classes.where("mutual").selectExpr(
             "class_id", "class_id AS other_class_id", "shared / (2 * size - shared) AS similarity"
         )

@@ -66,6 +66,8 @@ def _prefix(
             losses -= 1
         else:
             earlier = seen[arity, token % subclasses]
-            yield from ((token + sum(rest)) & _POSITIVE for rest in combinations(earlier, arity - 1))
+            yield from (
+                (token + sum(rest)) & _POSITIVE for rest in combinations(earlier, arity - 1)
+            )
             earlier.append(token)
             losses -= len(earlier) >= arity

@@ -1,9 +1,9 @@
 """Counting every shingle over all documents, and keeping of each document what can link it.
 
-Texts are read once, in blocks. A block sends each of its distinct shingles to the bucket that counts
-it, so a shingle in a third of all documents costs its bucket one entry per block. The buckets answer
-only for shingles in two or more documents, since no other can add to an intersection. Entries travel
-in arrays, at ten bytes each.
+Texts are read once, in blocks. A block sends each of its distinct shingles to the bucket that
+counts it, so a shingle in a third of all documents costs its bucket one entry per block. The
+buckets answer only for shingles in two or more documents, since no other can add to an
+intersection. Entries travel in arrays, at ten bytes each.
 """
 
 from collections.abc import Iterator
@@ -100,7 +100,9 @@ def _questions(
         bucket=bucket[cuts[:-1]],
         block=np.full(len(cuts) - 1, name),
         tokens=ragged.to_lists(tokens[firsts], cuts),
-        holders=ragged.to_lists(np.where(counts > 1, -counts.astype(np.int16), owners[firsts]), cuts),
+        holders=ragged.to_lists(
+            np.where(counts > 1, -counts.astype(np.int16), owners[firsts]), cuts
+        ),
     )
     several = np.repeat(counts > 1, counts)
     yield _messages(
@@ -162,7 +164,9 @@ def _profiles(messages: pa.Table, threshold: Fraction, layout: pa.Schema) -> pa.
 
 def _shared_postings(record: pa.Table, answers: pa.Table) -> tuple[np.ndarray, ...]:
     """The (document, token, band) of a block's shared tokens, ordered by document and token."""
-    tokens, holders, bands = (ragged.from_lists(answers[c])[0] for c in ("tokens", "holders", "bands"))
+    tokens, holders, bands = (
+        ragged.from_lists(answers[c])[0] for c in ("tokens", "holders", "bands")
+    )
     listed, listed_holders = (ragged.from_lists(record[c])[0] for c in ("tokens", "holders"))
     order = np.argsort(tokens)
     tokens, holders, bands = tokens[order], holders[order], bands[order]

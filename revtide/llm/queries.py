@@ -94,7 +94,9 @@ def redacted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return redacted.select("doc_id", "n_candidates", "n_secrets", "text")
 
 
-def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
     """The number of SentencePiece tokens in each document."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_folder)
     return count_tokens(read_table(spark, folder, "documents"), model).select("doc_id", "n_tokens")
@@ -108,7 +110,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
-def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_folder)

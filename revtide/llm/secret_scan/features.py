@@ -18,17 +18,23 @@ DICTIONARY = """
     version view window with work write
 """.split()
 # Words that people write in place of a real credential.
-PLACEHOLDERS = "changeme dummy example here insert none null placeholder redacted sample xxxx your".split()
+PLACEHOLDERS = """
+    changeme dummy example here insert none null placeholder redacted sample xxxx your
+""".split()
 # Words that introduce a harmless random-looking string.
-HARMLESS_NAMES = "build checksum commit digest etag hash id integrity md5 revision sha1 sha256 uuid".split()
+HARMLESS_NAMES = """
+    build checksum commit digest etag hash id integrity md5 revision sha1 sha256 uuid
+""".split()
 # How the credentials of well-known public services begin.
-KNOWN_PREFIXES = r"A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[sr]k[_-]|AIza|eyJ|-----BEGIN"
+KNOWN_PREFIXES = (
+    r"A[KS]IA[A-Z0-9]{16}|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[sr]k[_-]|AIza|eyJ|-----BEGIN"
+)
 SETTINGS_PATHS = r"\.env|\.ini|\.properties|\.pem|\.ya?ml|config|credential|secret|settings"
 GENERATED_PATHS = r"lock|\.sum|\.svg|\.min\.|\.map|changelog|vendor/"
 
 
 def features(candidate: Column, path: Column) -> list[Column]:
-    """The numbers that describe a (value, before, after) candidate found in the file at ``path``."""
+    """The numbers that describe a (value, before, after) candidate in the file at ``path``."""
     value, before, after = (
         F.coalesce(candidate[part], F.lit("")) for part in ("value", "before", "after")
     )
@@ -51,7 +57,9 @@ def _transitions(value: Column) -> list[Column]:
 
 
 def _dictionary_coverage(value: Column) -> list[Column]:
-    uncovered = (F.regexp_replace(value, _any_of(words), "") for words in (DICTIONARY, PLACEHOLDERS))
+    uncovered = (
+        F.regexp_replace(value, _any_of(words), "") for words in (DICTIONARY, PLACEHOLDERS)
+    )
     return [1 - _per_character(F.length(rest), value) for rest in uncovered]
 
 

@@ -20,8 +20,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace every secret in the text by ``MASK``; add ``n_candidates`` and ``n_secrets``.
 
-    A candidate is a secret from ``min_score`` on. All other characters stay as they are. A null text
-    stays null and, like an empty one, has counts of 0. A null path is an empty one.
+    A candidate is a secret from ``min_score`` on. All other characters stay as they are. A null
+    text stays null and, like an empty one, has counts of 0. A null path is an empty one.
     """
     scanned, parts = _scanned(docs, forest, text_column, _path(path_column))
 
@@ -53,9 +53,13 @@ def find_secrets(
     path = _path(path_column)
     scanned, parts = _scanned(docs, forest, text_column, path)
     return (
-        scanned.select("doc_id", path.alias("path"), F.posexplode_outer(parts).alias("finding", "part"))
+        scanned.select(
+            "doc_id", path.alias("path"), F.posexplode_outer(parts).alias("finding", "part")
+        )
         .where("part.value IS NOT NULL")
-        .select("doc_id", "path", "finding", "part.value", "part.before", "part.after", "part.score")
+        .select(
+            "doc_id", "path", "finding", "part.value", "part.before", "part.after", "part.score"
+        )
     )
 
 
@@ -72,7 +76,9 @@ def _scanned(
     def describe(part: Column) -> Column:
         return F.when(part["value"].isNotNull(), F.array(*features(part, path)))
 
-    scores = F.expr(f"transform({described}, features -> IF(isnull(features), NULL, {forest.score_sql}))")
+    scores = F.expr(
+        f"transform({described}, features -> IF(isnull(features), NULL, {forest.score_sql}))"
+    )
     scored = F.zip_with(parts, scores, lambda part, score: part.withField("score", score))
     scanned = (
         docs.withColumn(parts, split_at_candidates(text_of(text_column)))

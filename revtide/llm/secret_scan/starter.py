@@ -24,8 +24,8 @@ CONTEXTS = {
         "public_key = {}\n", "build {} ", "md5={} ", "uuid {} ",
     ),
     "neutral": (
-        " {} ", ". {}, ", "\n{}\n", "({})", 'name = "{}"', "see {}.html", "call {}()", "title: {}\n",
-        "the key is described in {} ", "a token expires and {} ",
+        " {} ", ". {}, ", "\n{}\n", "({})", 'name = "{}"', "see {}.html", "call {}()",
+        "title: {}\n", "the key is described in {} ", "a token expires and {} ",
     ),
 }
 PATHS = ("", "", "", "README.md", "src/app.py", "web/page.html", "config/app.yaml")
@@ -73,8 +73,14 @@ def _values(digest: Column, words: Column) -> dict[str, Column]:
     reference = _one_of(("${%s_%s}", "%s.%s", "%s.get_%s(", "$%s_%s", "{{%s.%s}}"), "reference")
     passwords = (
         F.left(letters, _between(8, 15, "length")),
-        F.format_string("%s%d%s", F.initcap(words[0]), _between(10, 9999, "digits"), _one_of("!#*1", "sign")),
-        F.concat(F.left(letters, _between(5, 12, "length")), _one_of("!#&@", "sign"), F.right(digest, F.lit(3))),
+        F.format_string(
+            "%s%d%s", F.initcap(words[0]), _between(10, 9999, "digits"), _one_of("!#*1", "sign")
+        ),
+        F.concat(
+            F.left(letters, _between(5, 12, "length")),
+            _one_of("!#&@", "sign"),
+            F.right(digest, F.lit(3)),
+        ),
     )
     long_word = F.array_join(_several_of(_SYLLABLES, _between(6, 10, "syllables")), "")
     stand_in = F.printf(placeholder, _one_of(PLACEHOLDERS, "word"), words[0])

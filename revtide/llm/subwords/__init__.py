@@ -1,5 +1,5 @@
 """SentencePiece encoding, decoding and counting as best paths through a lattice of pieces.
 
-``model`` defines the lattice for unigram and BPE model files, ``maxplus`` finds the best path across
-chunks, and ``encoding`` and ``counting`` are the Spark operators.
+``model`` defines the lattice for unigram and BPE model files, ``maxplus`` finds the best path
+across chunks, and ``encoding`` and ``counting`` are the Spark operators.
 """

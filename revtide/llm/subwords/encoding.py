@@ -40,18 +40,24 @@ def encode_pieces(
     text = text_of(text_column)
     is_giant = (F.octet_length(text) > chunk_chars) & (F.length(text) > chunk_chars)
     encode = partial(_encode_texts, model)
-    ordinary = with_computed(docs.where(~is_giant), text, "ids array<int>", encode, CACHED_SLICE_BYTES)
+    ordinary = with_computed(
+        docs.where(~is_giant), text, "ids array<int>", encode, CACHED_SLICE_BYTES
+    )
 
     digest = F.unhex(F.sha2(text, 256)).alias("digest")
     giants = docs.where(is_giant)
     encoded = _encode_in_chunks(giants.select(digest, text.alias("text")), model, chunk_chars)
-    rows = giants.withColumn("ids", digest).select(F.col("ids").alias("digest"), F.struct("*").alias("row"))
+    rows = giants.withColumn("ids", digest).select(
+        F.col("ids").alias("digest"), F.struct("*").alias("row")
+    )
     joined = splittable_join(rows, encoded, ["digest"])
     filled = joined.select(F.col("row").withField("ids", F.col("ids")).alias("row"))
     return ordinary.unionByName(filled.select("row.*"))
 
 
-def decode_pieces(rows: DataFrame, model_file: str | PathLike, ids_column: str = "ids") -> DataFrame:
+def decode_pieces(
+    rows: DataFrame, model_file: str | PathLike, ids_column: str = "ids"
+) -> DataFrame:
     """Add ``decoded``, the text of the ids; empty for a null or empty list.
 
     Control ids give nothing, ids that are null or not the model's give its sign for an unknown

@@ -80,7 +80,9 @@ class Chunk:
         inner = _WHOLE_WORDS.search(self.window, self.lead + 1, len(self.window) - self.trail)
         if inner is None:
             return self
-        return Chunk(self.window[: inner.start()] + self.window[inner.end() :], self.lead, self.trail)
+        return Chunk(
+            self.window[: inner.start()] + self.window[inner.end() :], self.lead, self.trail
+        )
 
 
 def split_into_chunks(model: PieceModel, text: str, chunk_chars: int) -> list[Chunk]:
@@ -88,7 +90,11 @@ def split_into_chunks(model: PieceModel, text: str, chunk_chars: int) -> list[Ch
     reach = model.longest
     starts = range(0, max(1, len(text) - reach), max(chunk_chars, reach))
     return [
-        Chunk(text[max(0, start - reach) : stop + reach], min(start, reach), min(len(text) - stop, reach))
+        Chunk(
+            text[max(0, start - reach) : stop + reach],
+            min(start, reach),
+            min(len(text) - stop, reach),
+        )
         for start, stop in zip(starts, [*starts[1:], len(text)], strict=True)
     ]
 
@@ -97,7 +103,9 @@ def boundary_states(transfers: Sequence[Transfer]) -> list[int]:
     """The best path's state before the first chunk and after each one."""
     levels = []
     while len(transfers) > 1:
-        pairs = [one.then(other) for one, other in zip(transfers[::2], transfers[1::2], strict=False)]
+        pairs = [
+            one.then(other) for one, other in zip(transfers[::2], transfers[1::2], strict=False)
+        ]
         levels.append([middles for _, middles in pairs])
         transfers = [*(both for both, _ in pairs), *transfers[2 * len(pairs) :]]
     states = [0, int(transfers[0].weights[0].argmax())]

@@ -2,9 +2,10 @@
 
 The lattice has an edge for every occurrence of a piece, found by an Aho-Corasick automaton.
 
-- Unigram: an edge weighs its piece's log probability. Of two equal paths to a position, the one with
-  the longer last piece wins. Scores are added in double precision, where the sums are exact; the
-  ``sentencepiece`` library rounds them, and so can break a near tie otherwise late in a long text.
+- Unigram: an edge weighs its piece's log probability. Of two equal paths to a position, the one
+  with the longer last piece wins. Scores are added in double precision, where the sums are exact;
+  the ``sentencepiece`` library rounds them, and so can break a near tie otherwise late in a long
+  text.
 - BPE: a segmentation is the tokenizer's exactly if every two neighbours, encoded on their own, stay
   those two pieces (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). An edge
   therefore weighs 0 after a piece that it may follow, and minus infinity after any other.

@@ -31,7 +31,9 @@ class ModelSettings:
         kinds = {dict(_fields(piece)).get(_PIECE_TYPE) for n, piece in fields if n == _PIECES}
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or kinds & {_USER_DEFINED, _UNUSED}:
-            raise ValueError("the model must be unigram or BPE, without user-defined or unused pieces")
+            raise ValueError(
+                "the model must be unigram or BPE, without user-defined or unused pieces"
+            )
         if trainer.get(_WHITESPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
             raise ValueError("the model must mark spaces at the start of words")
         rewrites = normalizer.get(_CHARACTER_MAP) or normalizer.get(_COLLAPSE_SPACES, True)

@@ -56,7 +56,9 @@ class UrlFilter:
             .union(rules.select(F.concat(F.lit(_HAS_RULES), "host"), "code"))
             .union(rules.sparkSession.range(0, 1, 1, 1).select(F.explode(words), F.lit(_BLOCK)))
         )
-        longest, lengths = rules.agg(F.max(F.length("host")), F.collect_set(F.length("path"))).first()
+        longest, lengths = rules.agg(
+            F.max(F.length("host")), F.collect_set(F.length("path"))
+        ).first()
         return cls(DigestArray.build(entries, max_bytes), longest or 0, tuple(lengths))
 
     def judge(self, urls: pa.Array) -> Columns:
@@ -65,12 +67,14 @@ class UrlFilter:
         paths = parts.field("path").to_pylist()
         rules, codes = self._longest_rules(hosts, paths)
         named = self._hosts_with_blocked_word(set(hosts))
-        blocked = (c == _BLOCK or c == ABSENT and h in named for c, h in zip(codes, hosts, strict=True))
+        blocked = (
+            c == _BLOCK or c == ABSENT and h in named for c, h in zip(codes, hosts, strict=True)
+        )
         verdicts = ["block" if is_blocked else "allow" for is_blocked in blocked]
         return {"host": hosts, "path": paths, "rule": rules, "verdict": verdicts}
 
     def _longest_rules(self, hosts: list[str], paths: list[str]) -> tuple[list, list[int]]:
-        """Paths are only tried under domains that have rules, and at the lengths that rules have."""
+        """Paths are tried only under domains with rules, and at the lengths that rules have."""
         ruled = self._domains_with_rules(set(hosts))
         tried = [
             (row, domain + path[:length])

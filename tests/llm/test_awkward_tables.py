@@ -45,7 +45,9 @@ def operators(spark, tokenizers):
         "urls": partial(judge_urls, url_filter=UrlFilter.build(rules), url_column="body"),
         "quality": partial(judge_quality, text_column="body"),
         "extract": partial(extract_main_text, labeller=starter_labeller(), html_column="body"),
-        "secrets": partial(redact_secrets, forest=SecretForest(("features[0]",)), text_column="body"),
+        "secrets": partial(
+            redact_secrets, forest=SecretForest(("features[0]",)), text_column="body"
+        ),
         "toxicity": partial(score_toxicity, model=harmless, text_column="body"),
     }
 

@@ -89,7 +89,9 @@ def test_held_out_layouts_are_extracted_exactly(spark):
 
 def test_training_learns_labels_that_only_the_context_shows(spark):
     def page(seed):
-        before, main, after = ([f"w{seed}.{part}.{n}" for n in range(1 + (seed + part) % 4)] for part in range(3))
+        before, main, after = (
+            [f"w{seed}.{part}.{n}" for n in range(1 + (seed + part) % 4)] for part in range(3)
+        )
         return "<p>" + "<p>".join([*before, "begin", *main, "finish", *after]), "\n\n".join(main)
 
     labelled = frame(spark, "html string, text string", [*map(page, range(60)), (None, "x")])

@@ -26,7 +26,9 @@ def expected_pieces(tokenizer_file, texts, capacity):
 
 def count_valid_sequences(packed, capacity):
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(tuples(packed.select("sequence_id", "offset", "length"))):
+    for sequence, offset, length in sorted(
+        tuples(packed.select("sequence_id", "offset", "length"))
+    ):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= capacity and sorted(filled) == list(range(len(filled)))
@@ -62,11 +64,15 @@ def test_the_fit_finds_a_perfect_packing_that_greed_misses():
 def test_the_query_places_every_piece_of_every_document(spark, sample_data, tokenizers, tmp_path):
     texts = [*ODD_TEXTS, "a " * 4095, "a " * 4096, prose(20_000)]
     texts += read_column(sample_data / "sf0.001", "documents", "text")
-    packed = packed_pieces(spark, write_table(tmp_path, "documents", doc_id=range(len(texts)), text=texts))
+    packed = packed_pieces(
+        spark, write_table(tmp_path, "documents", doc_id=range(len(texts)), text=texts)
+    )
     pieces = list(expected_pieces(tokenizers / PACKING_TOKENIZER, texts, 4096))
     digested = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     assert_rows(packed.drop("sequence_id", "offset"), digested)
-    assert count_valid_sequences(packed, 4096) <= best_fit_decreasing([p[3] for p in pieces], 4096) + 1
+    assert count_valid_sequences(packed, 4096) <= best_fit_decreasing(
+        [p[3] for p in pieces], 4096
+    ) + 1
 
 
 @pytest.mark.parametrize("capacity", [4096, 1000, 3])
@@ -81,20 +87,37 @@ def test_packing_is_tight_even_if_a_third_has_one_length(skewed_spark, capacity)
 
 
 def test_sequences_hold_the_ids_of_a_tokenizer_that_keeps_white_space(spark, tokenizers):
-    texts, file = [prose(n, n).replace("a", "  a") for n in range(40)], tokenizers / "byte_bpe_50k.json"
-    docs = documents(spark, texts).withColumns(dict.fromkeys(["ids", "piece", "offset"], F.lit("x")))
+    texts, file = [
+        prose(n, n).replace("a", "  a") for n in range(40)
+    ], tokenizers / "byte_bpe_50k.json"
+    docs = documents(spark, texts).withColumns(
+        dict.fromkeys(["ids", "piece", "offset"], F.lit("x"))
+    )
     packed = pack_pieces(token_pieces(docs, file, capacity=64, end_id=1), 64)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     found = [
-        (r.doc_id, r.piece, r.start, r.length, sequences[r.sequence_id][4 * r.offset :][: 4 * r.length])
+        (
+            r.doc_id,
+            r.piece,
+            r.start,
+            r.length,
+            sequences[r.sequence_id][4 * r.offset :][: 4 * r.length],
+        )
         for r in packed.collect()
     ]
     assert sorted(found) == list(expected_pieces(file, texts, 64))
 
 
 def test_repeated_rows_get_a_place_each_and_misfits_none(spark):
-    rows = [(1, 0, 5, "r")] * 3 + [(None, None, 5, None), (2, 0, 0, "a"), (3, 0, 11, "b"), (4, 0, None, "c")]
-    packed = pack_pieces(frame(spark, "doc_id bigint, piece int, length int, rank string", rows), 10)
+    rows = [(1, 0, 5, "r")] * 3 + [
+        (None, None, 5, None),
+        (2, 0, 0, "a"),
+        (3, 0, 11, "b"),
+        (4, 0, None, "c"),
+    ]
+    packed = pack_pieces(
+        frame(spark, "doc_id bigint, piece int, length int, rank string", rows), 10
+    )
     assert Counter(tuples(packed.drop("sequence_id", "offset"))) == Counter(rows)
     assert count_valid_sequences(packed.where("length = 5"), 10) == 2
     assert packed.where("sequence_id IS NULL").count() == 3

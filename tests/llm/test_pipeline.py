@@ -24,7 +24,13 @@ def corpus(folder, texts):
     unknown = pa.nulls(len(texts), pa.string())
     lengths = pa.array([text and len(text) or None for text in texts], pa.int64())
     clashing = dict.fromkeys(["kept", "score", "row", "path", "n_secrets", "length"], ids)
-    columns = {"doc_id": ids, "text": strings, "lang": unknown, "source": unknown, "n_chars": lengths}
+    columns = {
+        "doc_id": ids,
+        "text": strings,
+        "lang": unknown,
+        "source": unknown,
+        "n_chars": lengths,
+    }
     return write_table(folder, "documents", **columns, **clashing)
 
 

@@ -29,7 +29,13 @@ def by_brute_force(text):
 
 
 def test_counts_equal_brute_force(spark, sample_source):
-    overlapping = ["a " * 8, "a " * 9, "a b " * 5, "same\nsame\r\nsame\n \n \nsame ", prose(150_000)]
+    overlapping = [
+        "a " * 8,
+        "a " * 9,
+        "a b " * 5,
+        "same\nsame\r\nsame\n \n \nsame ",
+        prose(150_000),
+    ]
     texts = [*ODD_TEXTS, *overlapping, *read_column(sample_source, "documents", "text")]
     judged = judge_quality(documents(spark, texts)).select("doc_id", *BASE)
     assert_rows(judged, [(at, *by_brute_force(text)) for at, text in enumerate(texts)])
@@ -40,7 +46,10 @@ def test_each_kind_of_junk_gets_its_reason(spark):
     noise = " ".join(noise[at : at + 70] for at in range(0, len(noise), 70))
     stutter = " ".join(word for word in prose(200).split() for _ in range(6))
     passage = prose(15, seed=1)
-    han = " ".join("".join(chr(0x4E00 + Random(10 * w + c).randrange(900)) for c in range(9)) for w in range(40))
+    han = " ".join(
+        "".join(chr(0x4E00 + Random(10 * w + c).randrange(900)) for c in range(9))
+        for w in range(40)
+    )
     reasons = {
         prose(19): "too_short",
         prose(20): None,

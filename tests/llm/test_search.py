@@ -59,12 +59,18 @@ def test_the_sample_with_unusable_vectors_equals_the_sql(spark, sample_source, t
     for at, flaw in enumerate([None, np.nan, np.inf, -np.inf]):
         vectors[20 * at][3] = vectors[20 * at + 1][0] = flaw
     vectors[100] = vectors[101] = None
-    folder = write_table(tmp_path, "embeddings", vec_id=range(len(vectors)), embedding=pa.array(vectors, VECTOR))
-    assert_rows(nearest_embeddings(spark, folder), run_sql(NEAREST_EMBEDDINGS, folder, "embeddings"))
+    folder = write_table(
+        tmp_path, "embeddings", vec_id=range(len(vectors)), embedding=pa.array(vectors, VECTOR)
+    )
+    assert_rows(
+        nearest_embeddings(spark, folder), run_sql(NEAREST_EMBEDDINGS, folder, "embeddings")
+    )
 
 
 def test_odd_ids_and_lengths(spark):
-    rows = embeddings(spark, [1, 1, 2, 3, None, 4], [[1, -0.001], [1, -0.001], [2], [], [5], [1e30]])
+    rows = embeddings(
+        spark, [1, 1, 2, 3, None, 4], [[1, -0.001], [1, -0.001], [2], [], [5], [1e30]]
+    )
     assert_rows(exact_top_k(rows.where("vec_id = 1"), rows, 9), [(1, 1, 2, 8192), (1, 2, 3, 0)])
 
 

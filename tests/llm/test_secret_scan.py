@@ -55,7 +55,9 @@ def test_lookalikes_are_candidates_but_stay(spark, forest):
         "order 4845168114407329 shipped",
         f'token = "{MASK}"',
     ]
-    scanned = redact_secrets(documents(spark, lookalikes + ODD_TEXTS), forest).toArrow().sort_by("doc_id")
+    scanned = (
+        redact_secrets(documents(spark, lookalikes + ODD_TEXTS), forest).toArrow().sort_by("doc_id")
+    )
     assert scanned["text"].to_pylist() == lookalikes + ODD_TEXTS
     assert all(scanned["n_candidates"].to_pylist()[: len(lookalikes)])
 
@@ -67,7 +69,9 @@ def test_a_long_text_is_scanned_to_its_end(spark, forest):
 
 
 def test_the_sample_loses_its_tokens_without_python_or_a_shuffle(spark, sample_source):
-    texts, redacted = read_column(sample_source, "documents", "text"), redacted_documents(spark, sample_source)
+    texts, redacted = (
+        read_column(sample_source, "documents", "text"), redacted_documents(spark, sample_source)
+    )
     expected = [re.sub('(?i)(?<=token = ")[0-9a-f]{40}', MASK, text) for text in texts]
     assert by_id(redacted, "text") == expected != texts
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(redacted))

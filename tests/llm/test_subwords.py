@@ -31,7 +31,9 @@ def unigram_model(scores, collapse_spaces=False, last_kind=1):
         return message(1, message(1, name.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
     pieces = [piece("<unk>", 0, 2), *(piece(*entry, 1) for entry in scores.items())]
-    return b"".join([*pieces, piece("z", -9, last_kind), message(3, bytes([0x20, collapse_spaces]))])
+    return b"".join(
+        [*pieces, piece("z", -9, last_kind), message(3, bytes([0x20, collapse_spaces]))]
+    )
 
 
 def tied_texts(count, alphabet="aaabb ?"):
@@ -53,7 +55,9 @@ def model_file(request, tokenizers, tmp_path_factory):
 def test_the_scan_cuts_where_the_tokenizer_does(model_file):
     model = PieceModel(model_file.read_bytes())
     for text in [*tied_texts(150, "aaabb "), " " * 99, "a" + " " * 70 + "b"]:
-        normalized, expected = model.normalize(pa.array([text]))[0].as_py(), model.processor.encode(text)
+        normalized, expected = (
+            model.normalize(pa.array([text]))[0].as_py(), model.processor.encode(text)
+        )
         assert count_pieces(model, normalized) == len(expected)
         for chunk_chars in (1, 7, 23):
             chunks = split_into_chunks(model, normalized, chunk_chars)
@@ -69,7 +73,9 @@ def test_transfers_combine_associatively_with_their_ties():
     random = np.random.default_rng(0)
     for _ in range(200):
         a, b, c = (
-            Transfer(random.integers(2, size=(4, 4)).astype(float), random.random((4, 4)).argsort(0))
+            Transfer(
+                random.integers(2, size=(4, 4)).astype(float), random.random((4, 4)).argsort(0)
+            )
             for _ in range(3)
         )
         left, right = a.then(b)[0].then(c)[0], a.then(b.then(c)[0])[0]

@@ -21,7 +21,9 @@ def test_held_out_documents_are_classified_well(spark, sample_data):
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_source, tmp_path):
     before = toxicity_scores(spark, sample_source)
-    labels = read_table(spark, sample_source, "labels").join(before.select("doc_id", "held_out"), "doc_id")
+    labels = read_table(spark, sample_source, "labels").join(
+        before.select("doc_id", "held_out"), "doc_id"
+    )
     flipped = labels.withColumn("toxic", F.expr("IF(held_out, 1 - toxic, toxic)"))
     docs = read_table(spark, sample_source, "documents").select("doc_id", "text")
     pq.write_table(flipped.toArrow(), tmp_path / "labels.parquet")

@@ -14,10 +14,23 @@ RULE = "host string, path string, verdict string"
 
 # Made-up addresses.
 ODD_URLS = [
-    *(None, "", "example.net/en/", "://", "http://", "http://net/", "http://a.net", "http://a.net?x/"),
+    *(
+        None,
+        "",
+        "example.net/en/",
+        "://",
+        "http://",
+        "http://net/",
+        "http://a.net",
+        "http://a.net?x/",
+    ),
     *("HTTP://WWW.Example.NET/en/A", "http://example.net/EN/", "http://badexample.net/en/"),
     *("http://example.net:80/", "http://internet/", "http://Ü.org/fr/#a?b", "http://..org/fr/\nx"),
-    *("a?b=http://example.com/de/x://y.org/fr/", "http://free-bets.org/fr/", "http://free-bets.org/"),
+    *(
+        "a?b=http://example.com/de/x://y.org/fr/",
+        "http://free-bets.org/fr/",
+        "http://free-bets.org/",
+    ),
     *("http://alphabets.org/", "http://" + "a." * 50_000 + "net/" + "b" * 300_000),
 ]
 
@@ -51,7 +64,9 @@ def test_ties_and_odd_rules(spark):
         ("http://c/", "c/", "block"),
         ("http://d/", None, "allow"),
     ]
-    judged = judge_urls(frame(spark, "url string", expected), UrlFilter.build(frame(spark, RULE, rules)))
+    judged = judge_urls(
+        frame(spark, "url string", expected), UrlFilter.build(frame(spark, RULE, rules))
+    )
     assert_rows(judged.select("url", "rule", "verdict"), expected)
 
 
