@@ -9,7 +9,7 @@ plan covers come from start and stop counts alone.
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtide.functions.calendar import each_between, first_day, month_number
@@ -22,7 +22,7 @@ from revtide.operators.revenue import (
     with_covered_months,
 )
 from revtide.operators.rows import union_all
-from revtide.operators.skew import lookup, lookup_small
+from revtide.operators.skew import find_hot_keys, lookup, lookup_small, splittable_join
 
 MART_KEYS = ("billing_month", "product_id", "plan_id", "plan_name", "billing_type")
 BILLED_KEYS = ("subscription_id", "invoice_month", "invoice_count")
@@ -119,8 +119,9 @@ def detail_row_counts(
     ``monthly_collections``, with yearly invoices counted in their own month.
     """
     paid_ids = cash_per_invoice(payments).selectExpr("invoice_id", "1 AS paid")
+    crowded = splittable_join(_sharing_a_month(invoices), paid_ids, ["invoice_id"], "left")
     surplus_invoices = (
-        per_invoice_month(lookup(invoices, paid_ids, ["invoice_id"], "left"), {"paid": "paid"})
+        per_invoice_month(crowded, {"paid": "paid"})
         .where("invoice_count > 1")
         .selectExpr("*", "invoice_month AS first_month", "invoice_month AS last_month")
     )
@@ -141,3 +142,13 @@ def detail_row_counts(
         "copies + billable * surplus AS mrr_rows",
         "copies + billable * paid_surplus AS collection_rows",
     )
+
+
+def _sharing_a_month(invoices: DataFrame) -> DataFrame:
+    """Drop invoices that are alone in their subscription's month, which nearly all are."""
+    keys = ["subscription_id", "month"]
+    dated = invoices.withColumn("month", month_number("invoice_date")).dropna(subset=keys)
+    hot = find_hot_keys(dated, keys)
+    ordinary, *crowded = [dated] if hot is None else hot.split(dated)
+    several = F.count("*").over(Window.partitionBy(*keys)) > 1
+    return union_all([ordinary.withColumn("several", several).where("several"), *crowded])
