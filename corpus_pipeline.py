@@ -6,6 +6,7 @@ columns pass through whatever their names. Null and empty texts fall to the qual
 rows to the deduplication, and an empty table stays empty throughout.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ from revtide.llm.secret_scan.forest import train_secret_forest
 from revtide.llm.secret_scan.scan import redact_secrets
 from revtide.llm.secret_scan.starter import starter_findings
 from revtide.llm.toxicity import score_toxicity, train_toxicity
-from revtide.storage.scratch import materialize
+from revtide.session import open_session
+from revtide.storage.tables import scratch_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -78,11 +80,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
+    written = scratch_table(spark)
     for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = written.replace(stage(spark, docs, sf_dir)).read()
     return last(spark, docs, sf_dir)
 
 
 def _text_beside_row(docs: DataFrame) -> DataFrame:
     """Set the given columns aside, so that those an operator adds cannot replace any of them."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(open_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,6 @@
-"""Scanning documents for secrets. Neither operator shuffles, and no row leaves the JVM."""
+"""Scanning documents for secrets. No text is shuffled, and no row leaves the JVM."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtide.llm.batches import text_of, unused_name
@@ -45,21 +45,23 @@ def redact_secrets(
 def find_secrets(
     docs: DataFrame, forest: SecretForest, text_column: str = "text", path_column: str | None = None
 ) -> DataFrame:
-    """One row per candidate, for review: (doc_id, path, finding, value, before, after, score).
+    """One row per candidate, for review: (doc_id, path, start, value, before, after, score).
 
-    ``finding`` counts a document's candidates from 0. The rows hold the secrets in the clear. With
-    an ``is_secret`` verdict added, they train the next forest.
+    ``start`` counts the code points before the value. The rows hold the secrets in the clear. With
+    an ``is_secret`` verdict added, they train the next forest. Only candidates are shuffled.
     """
     path = _path(path_column)
     scanned, parts = _scanned(docs, forest, text_column, path)
+    row = F.monotonically_increasing_id().alias("row")
+    in_text = Window.partitionBy("row").orderBy("position")
     return (
-        scanned.select(
-            "doc_id", path.alias("path"), F.posexplode_outer(parts).alias("finding", "part")
-        )
-        .where("part.value IS NOT NULL")
-        .select(
-            "doc_id", "path", "finding", "part.value", "part.before", "part.after", "part.score"
-        )
+        scanned.select("doc_id", path.alias("path"), row, parts)
+        .select("*", F.posexplode_outer(parts).alias("position", "part"))
+        .selectExpr("doc_id", "path", "row", "position", "part.*")
+        .withColumn("advance", F.length("gap") + F.length("value"))
+        .where("value IS NOT NULL")
+        .withColumn("start", F.sum("advance").over(in_text) - F.length("value"))
+        .select("doc_id", "path", "start", "value", "before", "after", "score")
     )
 
 

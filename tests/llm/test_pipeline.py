@@ -39,7 +39,11 @@ def stage_inputs(monkeypatch):
     inputs = {}
 
     def watched(name, stage):
-        return name, lambda spark, docs, folder: stage(spark, inputs.setdefault(name, docs), folder)
+        def recording(spark, docs, folder):
+            inputs[name] = spark.createDataFrame(docs.toArrow())
+            return stage(spark, docs, folder)
+
+        return name, recording
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
     return inputs

@@ -4,6 +4,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from revtide.llm.__main__ import main
 from revtide.llm.quality import judge_quality
 from revtide.llm.queries import quality_verdicts, read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, read_column, words_of
@@ -82,3 +83,9 @@ def test_filtering_runs_python_once_without_a_shuffle(spark, sample_source):
 def test_broken_utf8_counts_as_a_replacement_character(spark):
     docs = spark.range(1).select(F.unhex(F.lit("61FF2062")).cast("string").alias("text"))
     assert_rows(judge_quality(docs).select("n_words", "word_chars"), [(2, 3)])
+
+
+def test_the_command_line_writes_a_verdict_for_every_document(spark, sample_source, tmp_path):
+    main(["quality_verdicts", "--source", sample_source, "--output", f"{tmp_path}/out"])
+    documents_given = read_table(spark, sample_source, "documents").count()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == documents_given

@@ -12,7 +12,7 @@ from revtide.llm.secret_scan.forest import train_secret_forest
 from revtide.llm.secret_scan.scan import MASK, find_secrets, redact_secrets
 from revtide.llm.secret_scan.starter import starter_findings
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, read_column
-from tests.support import frame, physical_plan
+from tests.support import assert_rows, frame, physical_plan
 
 HEX, LETTERS = "0123456789abcdef", string.ascii_letters + string.digits
 
@@ -77,6 +77,14 @@ def test_the_sample_loses_its_tokens_without_python_or_a_shuffle(spark, sample_s
     assert not re.search("Python|Arrow|Pandas|Exchange", physical_plan(redacted))
 
 
+def test_findings_give_their_place_in_code_points(spark, forest):
+    secret, harmless = made_up(40, HEX), made_up(40, HEX, seed=1)
+    text = f"🙂 commit {harmless} é token={secret}"
+    findings = find_secrets(documents(spark, [text, None]), forest)
+    expected = [(0, text.index(value), value, value == secret) for value in (secret, harmless)]
+    assert_rows(findings.selectExpr("doc_id", "start", "value", "score >= 0.5"), expected)
+
+
 def test_reviewed_findings_teach_the_forest_about_paths(spark, forest):
     rows = [(n, f"key={made_up(30, seed=n)}", ["app/.env", "yarn.lock"][n % 2]) for n in range(120)]
     docs = frame(spark, "doc_id bigint, text string, file string", rows)
