@@ -30,6 +30,8 @@ NAMING_ATTRIBUTES = frozenset("class id role itemprop aria-label".split())
 # As in browsers, elements nested deeper than this become part of their ancestor.
 MAX_DEPTH = 512
 
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -51,7 +53,7 @@ class _Element:
 def leaf_blocks(html: str) -> list[Block]:
     """The page's non-blank blocks in order, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     parser.close()
     parser.end_block()
     return parser.blocks
@@ -65,6 +67,7 @@ class _BlockParser(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._runs: list[str] = []
         self._linked_chars = 0
+        self._line_is_blank = False
         # The outermost element that directly holds text of this block, with its depth.
         self._holder: tuple[int, _Element] | None = None
         self._previous_depth = self._common_depth = 0
@@ -75,7 +78,7 @@ class _BlockParser(HTMLParser):
             while tag in ENDED_BY.get(self._open[self._open[-1].block_depth].tag, ()):
                 self._close_from(self._open[-1].block_depth)
         elif tag == "br":
-            self._runs.append(" ")
+            self._break_line()
         if tag in VOID_TAGS or len(self._open) > MAX_DEPTH + (tag in UNRENDERED_TAGS):
             return
         parent = self._open[-1]
@@ -104,6 +107,7 @@ class _BlockParser(HTMLParser):
             return
         self._runs.append(data)
         if data.strip():
+            self._line_is_blank = False
             self._linked_chars += len(data) if self._open_tags["a"] else 0
             if self._holder is None or len(self._open) < self._holder[0]:
                 self._holder = len(self._open), self._open[-1]
@@ -127,6 +131,13 @@ class _BlockParser(HTMLParser):
             self._previous_depth = self._common_depth = depth
         self._runs, self._linked_chars, self._holder = [], 0, None
 
+    def _break_line(self) -> None:
+        """One line break is white space; a blank line parts two blocks."""
+        if self._line_is_blank:
+            self.end_block()
+        self._runs.append(" ")
+        self._line_is_blank = True
+
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             self._open_tags[self._open.pop().tag] -= 1

@@ -65,10 +65,11 @@ PASSAGES = """
     h2 h3 pre div ul/li ol/li dl/dd blockquote/p blockquote section/p figure/figcaption
     table/tr/td table/tbody/tr/td table/thead/tr/th
 """.split()
-BOILERPLATE_LEAVES = "p p p div h1 h2 h3 button span b".split()
+TITLE_BOXES = ("<header>{}</header>", '<div class="entry-header">{}</div>')
+BOILERPLATE_LEAVES = "p p p div h2 h3 h4 button span b".split()
 
 
-def starter_pages(count: int = 1_200, seed: int = 0) -> Iterator[tuple[str, str]]:
+def starter_pages(count: int = 2_400, seed: int = 0) -> Iterator[tuple[str, str]]:
     """(html, main text) pairs, the same for the same seed."""
     random = Random(seed)
     for _ in range(count):
@@ -81,7 +82,8 @@ class _Page:
         self.main_blocks: list[str] = []
         self._random = random
         self._semantic_share = random.choice([0.0, 0.5, 1.0, 1.0])
-        self._is_bare = random.random() < 0.1
+        self._unnamed_share = random.choice([0.0, 0.0, 0.3, 0.6, 1.0])
+        self._paragraph_tag = random.choice(["p"] * 9 + ["div"])
         self._filler = random.choice([FILLER, random.sample(FILLER, 4), [], []])
 
     def html(self) -> str:
@@ -90,24 +92,27 @@ class _Page:
         below = self._some(["comments", "sidebar", "advert", "form", "menu", "notice"], 3)
         footer = self._boilerplate("footer") if self._chance(0.85) else ""
         middle = article + below
-        if self._chance(0.25) and not self._is_bare:
+        if self._chance(0.2):
             middle = self._container("article", middle)
+        elif self._chance(0.1):
+            middle = f"<table><tr><td>{article}</td><td>{below}</td></tr></table>"
         return f"<html><body>{self._wrapped(above + self._wrapped(middle) + footer)}</body></html>"
 
     def _article(self) -> str:
-        title = self._main("h1", 10) if self._chance(0.8) else ""
+        title = self._main("h1", 10) if self._chance(0.9) else ""
         if title and self._chance(0.1):
-            title = f"<header>{title}</header>"
+            title = self._random.choice(TITLE_BOXES).format(title)
         body = []
         for _ in range(self._random.choice([0, 1, 1, 2, 3, 5, 8, 14]) + (not title)):
             body.append(self._passage())
-            if self._chance(0.1) and not self._is_bare:
-                body.append(self._boilerplate(self._random.choice(list(STOCK_PHRASES)[2:])))
+            if self._chance(0.1):
+                kind = self._random.choice(list(STOCK_PHRASES)[2:])
+                body.append(self._boilerplate(kind, in_article=True))
         return self._container("article", title + self._wrapped("".join(body)))
 
     def _passage(self) -> str:
         if self._chance(0.75):
-            return self._main("p", self._random.choice([2, 8, 25, 70]))
+            return self._main(self._paragraph_tag, self._random.choice([2, 8, 25, 70]))
         *outer, leaf = self._random.choice(PASSAGES).split("/")
         leaves = self._random.randint(1, 3) if outer else 1
         html = "".join(self._main(leaf, 12) for _ in range(leaves))
@@ -117,7 +122,7 @@ class _Page:
 
     def _main(self, tag: str, longest: int) -> str:
         text = self._words(longest)
-        if self._chance(0.06) and not self._is_bare:
+        if self._chance(0.04):
             text = f"{self._phrase(self._random.choice(list(STOCK_PHRASES)))} {text}"
         self.main_blocks.append(text)
         if self._chance(0.25):
@@ -130,30 +135,38 @@ class _Page:
         chosen = self._random.sample(kinds, self._random.randint(0, most))
         return "".join(map(self._boilerplate, chosen))
 
-    def _boilerplate(self, kind: str) -> str:
+    def _boilerplate(self, kind: str, in_article: bool = False) -> str:
+        """Within an article it is always named, since nothing else would tell it from a passage."""
+        return (
+            (self._named if in_article else self._container)(kind, self._boilerplate_content(kind))
+        )
+
+    def _boilerplate_content(self, kind: str) -> str:
         def words(longest: int) -> str:
-            stock = self._is_bare or self._chance(0.3)
+            stock = self._chance(0.3)
             return f"{self._phrase(kind)} {self._words(3)}" if stock else self._words(longest)
 
         def leaf() -> str:
-            tag = self._random.choice(BOILERPLATE_LEAVES)
+            tag = self._random.choice(BOILERPLATE_LEAVES + ["h1"] * 3 * (kind == "header"))
             return f"<{tag}>{words(self._random.choice([4, 15, 50]))}</{tag}> "
 
         if kind == "menu" and self._chance(0.9) or self._chance(0.15):
             links = [f"<a href=/>{words(3)}</a>" for _ in range(self._random.randint(1, 6))]
             listed = f"<ul><li>{'<li>'.join(links)}</ul>"
-            return self._container(kind, listed if self._chance(0.7) else " | ".join(links))
+            return listed if self._chance(0.7) else " | ".join(links)
         if self._chance(0.35):
-            return self._container(kind, words(20))
+            return words(20)
         inner = "".join(leaf() for _ in range(self._random.randint(1, 3)))
         if kind in ("comments", "sidebar") and self._chance(0.3):
             inner = self._container("article", inner)
-        return self._container(kind, self._wrapped(inner))
+        return self._wrapped(inner)
 
     def _container(self, kind: str, inner: str) -> str:
+        unnamed = self._chance(self._unnamed_share)
+        return f"<div>{inner}</div>" if unnamed else self._named(kind, inner)
+
+    def _named(self, kind: str, inner: str) -> str:
         tags, names = (options.split() for options in PARTS[kind])
-        if self._is_bare:
-            return f"<div>{inner}</div>"
         name = self._random.choice(names)
         if self._chance(0.2):
             name += f"-{self._random.choice(WRAPPER_NAMES)}"

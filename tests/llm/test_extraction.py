@@ -40,9 +40,10 @@ def main_texts(spark, htmls, labeller):
         ("<p><b>one<br>line<br><p>t<i>w</i>o</b></div>three", ["one line", "two", "three"]),
         ('<script>s="</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">y', ["y"]),
         ("<div>a<svg><text>b</div>c<![bogus]>d", ["a", "cd"]),
+        ("a<br> <br>b<br>c &#" + "9" * 5_000 + ";", ["a", "b c \ufffd"]),
         ("<div>" * 5_000 + "deep<script>x</script>", ["deep"]),
     ],
-    ids=["empty", "references", "unclosed", "unrendered", "bogus", "deep"],
+    ids=["empty", "references", "unclosed", "unrendered", "bogus", "breaks", "deep"],
 )
 def test_blocks(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
