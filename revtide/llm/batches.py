@@ -48,6 +48,7 @@ def with_computed(
         for batch in batches:
             for start, stop in slices(_sizes(batch), slice_bytes):
                 yield record_batch(compute(batch[start:stop]), layout).to_struct_array()
+            release_memory()
 
     # Unmarked, the call would be copied into every filter on its result and run once for each.
     once = F.arrow_udf(computed, fields).asNondeterministic()
@@ -56,6 +57,11 @@ def with_computed(
     return rows.withColumn(result, once(source)).withColumns(added).drop(result)
 
 
+def release_memory() -> None:
+    """Hand Arrow's free pages back, since a worker outlives its task and would keep them."""
+    pa.default_memory_pool().release_unused()
+
+
 def arrow_layout(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -1,7 +1,7 @@
 """Tokenizing documents and cutting them into pieces that fit a sequence."""
 
+import os
 from functools import lru_cache, partial
-from os import PathLike
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ _WHITESPACE_PROBE = " It's a  test,\tof 12 3\r\nwords .\n\n\x0b\x0cNew York e ́
 
 def token_pieces(
     docs: DataFrame,
-    tokenizer_file: str | PathLike,
+    tokenizer_file: str | os.PathLike,
     capacity: int,
     end_id: int,
     text_column: str = "text",
@@ -53,6 +53,8 @@ class _Encoder:
     """Encodes each distinct word once if the tokenizer drops white space, else whole texts."""
 
     def __init__(self, file: Path):
+        # A task has one core; by default the library starts a thread, and a heap, for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(str(file))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -14,7 +14,7 @@ from revtide.llm import ragged
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 CACHE_BYTES = 64 << 20
 # A cache is searched once per slice of text, so its users take larger slices than usual.
-CACHED_SLICE_BYTES = 6 << 20
+CACHED_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -75,32 +75,32 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class WordCache:
-    """Remembers a costly function of a word, in about ``CACHE_BYTES`` of memory."""
+    """Remembers a costly function of a word, in about ``CACHE_BYTES`` of memory.
+
+    Entries are held in Arrow chunks, which take a fifth of the space of a dictionary and are never
+    copied as the cache grows. When it is full, only the words last asked for stay.
+    """
 
     def __init__(self, compute: Callable[[list[str]], list], result_type: pa.DataType):
         self._compute = compute
-        self._words = pa.array([], pa.string())
-        self._results = pa.array([], result_type)
+        self._entries = pa.schema({"word": pa.string(), "result": result_type}).empty_table()
 
     def results(self, vocabulary: pa.Array) -> pa.Array:
         """The function's result for each of the distinct words."""
-        vocabulary = vocabulary.cast(pa.string())
-        asked = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        places = np.full(len(vocabulary), -1)
-        places[asked[known]] = known
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(vocabulary.take(new))
-        results = self._results.take(places)
-        if self._words.nbytes + self._results.nbytes > CACHE_BYTES:
-            self._words, self._results = vocabulary, results
+        places = pc.index_in(self._entries["word"], vocabulary)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), known)
+        learnt = self._learn(vocabulary.take(new))
+        remembered = self._entries["result"].filter(places.is_valid())
+        order = np.argsort(np.concatenate([known, new]))
+        results = pa.concat_arrays([*remembered.chunks, *learnt["result"].chunks]).take(order)
+        self._entries = pa.concat_tables([self._entries, learnt] if len(new) else [self._entries])
+        if self._entries.nbytes > CACHE_BYTES:
+            self._entries = pa.table([vocabulary, results], schema=self._entries.schema)
         return results
 
-    def _learn(self, words: pa.Array, at_once: int = 4096) -> None:
-        results = [
-            pa.array(self._compute(words[at : at + at_once].to_pylist()), self._results.type)
-            for at in range(0, len(words), at_once)
-        ]
-        self._results = pa.concat_arrays([self._results, *results])
-        self._words = pa.concat_arrays([self._words, words])
+    def _learn(self, words: pa.Array, at_once: int = 1024) -> pa.Table:
+        layout = self._entries.schema
+        parts = (words[at : at + at_once] for at in range(0, len(words), at_once))
+        learnt = (pa.record_batch([own, self._compute(own.to_pylist())], layout) for own in parts)
+        return pa.Table.from_batches(learnt, layout).combine_chunks()
