@@ -90,7 +90,7 @@ class BlockLabeller:
         return self.lstm.forward(inputs, offsets, tape)
 
 
-def fit_labeller(examples: Iterable[tuple[str, str]], steps: int = 240) -> BlockLabeller:
+def fit_labeller(examples: Iterable[tuple[str, str]], steps: int = 400) -> BlockLabeller:
     """Train on (html, main text) pairs. A block is main text if it is one of that text's blocks.
 
     Without any block to learn from, the labeller keeps everything.
