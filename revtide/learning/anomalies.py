@@ -130,7 +130,7 @@ def _score_patterns(counted: DataFrame, traits: list[str]) -> DataFrame:
     return (
         counted.selectExpr("*", f"stack({len(traits)}, {pairs}) AS (trait, band)")
         .withColumn("surprise", F.log2(records.over(of_trait) / F.least(lower_tail, upper_tail)))
-        .groupBy(*counted.columns)
+        .groupBy("peers", *traits)
         .agg(
             F.expr("round(sum(surprise), 6) AS anomaly_score"),
             F.expr("max(struct(surprise, trait)).trait AS main_reason"),

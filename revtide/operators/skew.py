@@ -20,8 +20,8 @@ from revtide.operators.rows import shuffle_partitions, union_all
 HOT_KEY_ROWS_SETTING = "spark.revtide.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
-# Hot keys are listed by a hash of this many bits, which bounds the list however many there are. A
-# key that shares its slot with a hot one is salted with it, to no other effect.
+# Hot keys are listed by this many leading bits of their hash, which bounds the list however many
+# there are. A key between two hot ones of its slot is salted with them, to no other effect.
 SLOT_BITS = 22
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 4
@@ -33,15 +33,20 @@ _searches: WeakKeyDictionary[SparkSession, dict[tuple, pa.Table]] = WeakKeyDicti
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys too large for one task: any key's ``slot``, and the (slot, salts) of hot ones."""
+    """The keys too large for one task: per ``slot``, their span of fingerprints and ``salts``."""
 
-    slot: Column
-    salts: DataFrame
+    fingerprint: Column
+    slots: DataFrame
 
     def with_salts(self, rows: DataFrame) -> DataFrame:
         """Add ``salts``, the number of parts of a row's key; null unless that is hot."""
-        slotted = rows.withColumn("slot", self.slot)
-        return slotted.join(F.broadcast(self.salts), "slot", "left").drop("slot")
+        is_hot = self.fingerprint.between(F.col("first_hot"), F.col("last_hot"))
+        return (
+            rows.withColumn("slot", _slot(self.fingerprint))
+            .join(F.broadcast(self.slots), "slot", "left")
+            .withColumn("salts", F.when(is_hot, F.col("salts")))
+            .drop("slot", "first_hot", "last_hot")
+        )
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of hot keys."""
@@ -72,7 +77,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         if len(known) >= REMEMBERED_SEARCHES:
             known.clear()
         salts = known[search] = _count_salts(fingerprints, limit).toArrow()
-    return HotKeys(_slot(fingerprint), spark.createDataFrame(salts)) if salts.num_rows else None
+    return HotKeys(fingerprint, spark.createDataFrame(salts)) if salts.num_rows else None
 
 
 def lookup(
@@ -150,7 +155,11 @@ def _count_salts(fingerprints: DataFrame, limit: int) -> DataFrame:
         .count()
         .where(F.col("count") >= expected)
         .groupBy(_slot(F.col("fingerprint")).alias("slot"))
-        .agg((SALTS_PER_TASK * tasks).cast("int").alias("salts"))
+        .agg(
+            F.min("fingerprint").alias("first_hot"),
+            F.max("fingerprint").alias("last_hot"),
+            (SALTS_PER_TASK * tasks).cast("int").alias("salts"),
+        )
     )
 
 

@@ -101,9 +101,9 @@ def customer_history_snapshot(
         seen = loaded_at <= F.lit(before.get("through")).cast("timestamp_ntz")
         figures = rows.agg(F.count_if(seen), F.count("*"), F.max(loaded_at).cast("string"))
         seen_rows, all_rows, newest = figures.first()
-        if seen_rows and seen_rows == before["rows"]:
+        if seen_rows and seen_rows == before["row_count"]:
             rows = rows.where(~seen)
-        merge_customer_history(table, rows, through=newest, rows=all_rows)
+        merge_customer_history(table, rows, through=newest, row_count=all_rows)
 
     if not table.exists():
         catch_up(raw.where(loaded_at < utc_time(first_load_before)))

@@ -95,9 +95,9 @@ def messy_rows(seed: int) -> dict[str, list[tuple]]:
     def grant():
         return parent(subscriptions), value(list(range(14))), value(DAYS), value(DAYS[6:], 0.3)
 
-    # A good day and then one on which every attempt fails.
+    # A good day and then one on which the attempts on twelve invoices all fail.
     outage = [
-        (1_000 + n, 1, day, 10.0, "Debit", status, datetime(2024, 9, 3))
+        (1_000 + n, 1 + n, day, 10.0, "Debit", status, datetime(2024, 9, 3))
         for n, (day, status) in enumerate(
             [(date(2024, 9, 1), "success"), (date(2024, 9, 2), "failed")] * 12
         )
