@@ -95,14 +95,15 @@ def _questions(
     bucket = ((tokens[firsts] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     cuts = ragged.runs(bucket)
     tokens = tokens.view(np.int64)
+    holders = np.where(counts > 1, -counts.astype(np.int16), owners[firsts])
+    # Runs of one holder all but vanish in the shuffle's compression.
+    order = np.lexsort((holders, bucket))
     yield _messages(
         layout,
         bucket=bucket[cuts[:-1]],
         block=np.full(len(cuts) - 1, name),
-        tokens=ragged.to_lists(tokens[firsts], cuts),
-        holders=ragged.to_lists(
-            np.where(counts > 1, -counts.astype(np.int16), owners[firsts]), cuts
-        ),
+        tokens=ragged.to_lists(tokens[firsts[order]], cuts),
+        holders=ragged.to_lists(holders[order], cuts),
     )
     several = np.repeat(counts > 1, counts)
     yield _messages(
