@@ -97,13 +97,10 @@ def _verified(
             columns = [np.concatenate(column) for column in zip(*found, strict=True)]
             yield pa.record_batch(columns, names=["high", "low", "similarity"])
 
-    return (
-        _cell_pairs(members)
-        .join(cells, ["group", "part"])
-        .join(other_cells, ["other_group", "other_part"])
-        .select("sets", "other_sets")
-        .mapInArrow(verify, "high long, low long, similarity double")
-    )
+    pairs = splittable_join(_cell_pairs(members), cells, ["group", "part"])
+    pairs = splittable_join(pairs, other_cells, ["other_group", "other_part"])
+    both_sides = pairs.select("sets", "other_sets")
+    return both_sides.mapInArrow(verify, "high long, low long, similarity double")
 
 
 def _cell_pairs(members: DataFrame) -> DataFrame:
