@@ -4,7 +4,7 @@ After Anh and Moffat, "Pruned Query Evaluation Using Pre-Computed Impacts" (2006
 the rows that have one quantised impact in one dimension. Segments are read from the largest impact
 to the smallest, adding to the accumulators of a batch of queries. What a row can still gain or lose
 is at most the norm of its unread part times the norm of the query. Reading stops once that proves
-all but a few rows to be out of the top k; those few are scored exactly.
+that all but a few rows fall short of the k leaders' exact scores; those few are scored exactly too.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ MAX_IMPACT = 63
 QUERIES_AT_ONCE = 128
 RESCORED_AT_ONCE = 1 << 13
 # Reading stops when no more than this many times k rows per query are still possible.
-POSSIBLE_PER_RESULT = 6
+POSSIBLE_PER_RESULT = 12
 # Widens the bounds by more than rounding to doubles can have narrowed them.
 _SLACK = 1e-9
 
@@ -87,9 +87,7 @@ class ImpactIndex:
             margins = query_norms[:count, None] * level.unread_norms
             own = query_ids[:count, None] == self._ids
             read[own] = -np.inf
-            last = max(0, len(self._ids) - k)
-            floors = np.partition(read - margins, last, axis=1)[:, last, None]
-            return (read + margins >= floors) & ~own
+            return (read + margins >= self._floors(queries, read, k)) & ~own
 
         few = POSSIBLE_PER_RESULT * k
         for done, level in enumerate(self.levels, start=1):
@@ -102,6 +100,14 @@ class ImpactIndex:
                     return possible, done
         return still_possible(self.levels[-1], len(queries)), len(self.levels)
 
+    def _floors(self, queries: np.ndarray, read: np.ndarray, k: int) -> np.ndarray:
+        """Per query a score that k rows are known to reach: the exact least of its leaders."""
+        if len(self._ids) <= k:
+            return np.array(-np.inf)
+        leaders = np.argpartition(read, -k, axis=1)[:, -k:]
+        scores = self._rescore(queries, np.repeat(np.arange(len(read)), k), leaders.ravel())
+        return scores.reshape(-1, k).min(axis=1, keepdims=True)
+
     def _rescore(self, queries: np.ndarray, asked: np.ndarray, rows: np.ndarray) -> np.ndarray:
         scores = np.empty(len(rows), np.int64)
         for start in range(0, len(rows), RESCORED_AT_ONCE):
