@@ -17,7 +17,7 @@ from revtide.llm.secret_scan.forest import train_secret_forest
 from revtide.llm.secret_scan.scan import redact_secrets
 from revtide.llm.secret_scan.starter import starter_findings
 from revtide.llm.subwords.counting import count_tokens
-from revtide.llm.subwords.encoding import decode_pieces, encode_pieces
+from revtide.llm.subwords.encoding import encode_pieces
 from revtide.llm.toxicity import score_toxicity, train_toxicity
 from revtide.llm.urls.filters import UrlFilter, judge_urls
 
@@ -48,7 +48,7 @@ def encoded_documents(
     """Each document's SentencePiece ids, and whether decoding them gives back its text."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_folder)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
+    return encode_pieces(docs, model, decode_again=True).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_ids", "decoded = coalesce(text, '') AS round_trip"
     )
 

@@ -20,6 +20,7 @@ from revtide.storage.scratch import materialize
 
 CHUNK_CHARS = 32_768
 
+_DECODED = "decoded binary"
 _CHUNKS = "chunks array<struct<window string, lead int, trail int>>"
 _MATRICES = "digest binary, chunk int, weights array<array<double>>, ranks array<array<long>>"
 
@@ -29,20 +30,23 @@ def encode_pieces(
     model_file: str | PathLike,
     text_column: str = "text",
     chunk_chars: int = CHUNK_CHARS,
+    decode_again: bool = False,
 ) -> DataFrame:
     """Add ``ids``, the text's piece ids without begin or end marks; empty for a null or empty text.
 
     A text of up to ``chunk_chars`` is one chunk with known ends, and is encoded where it is read.
     Each distinct longer text is cut into chunks that are spread over the cluster. The ids do not
     depend on ``chunk_chars``, ties included.
+
+    ``decode_again`` also adds what :func:`decode_pieces` would, without a second Python worker and
+    its copy of the model in every task.
     """
     model = ship_model(docs.sparkSession, model_file)
     text = text_of(text_column)
     is_giant = (F.octet_length(text) > chunk_chars) & (F.length(text) > chunk_chars)
-    encode = partial(_encode_texts, model)
-    ordinary = with_computed(
-        docs.where(~is_giant), text, "ids array<int>", encode, CACHED_SLICE_BYTES
-    )
+    encode = partial(_encode_texts, model, decode_again)
+    added = f"ids array<int>, {_DECODED}" if decode_again else "ids array<int>"
+    ordinary = with_computed(docs.where(~is_giant), text, added, encode, CACHED_SLICE_BYTES)
 
     digest = F.unhex(F.sha2(text, 256)).alias("digest")
     giants = docs.where(is_giant)
@@ -52,7 +56,10 @@ def encode_pieces(
     )
     joined = splittable_join(rows, encoded, ["digest"])
     filled = joined.select(F.col("row").withField("ids", F.col("ids")).alias("row"))
-    return ordinary.unionByName(filled.select("row.*"))
+    if not decode_again:
+        return ordinary.unionByName(filled.select("row.*"))
+    decoded = with_computed(filled.select("row.*"), F.col("ids"), _DECODED, partial(_decode, model))
+    return ordinary.unionByName(decoded).withColumn("decoded", text_of("decoded"))
 
 
 def decode_pieces(
@@ -64,7 +71,7 @@ def decode_pieces(
     piece, and bytes that are no UTF-8 give U+FFFD.
     """
     decode = partial(_decode, ship_model(rows.sparkSession, model_file))
-    decoded = with_computed(rows, F.col(ids_column), "decoded binary", decode)
+    decoded = with_computed(rows, F.col(ids_column), _DECODED, decode)
     return decoded.withColumn("decoded", text_of("decoded"))
 
 
@@ -128,8 +135,9 @@ def _trace_back(name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield batch[start:stop].select(["digest", "chunk"]).append_column("ids", ids)
 
 
-def _encode_texts(name: str, texts: pa.Array) -> Columns:
-    return {"ids": _encode_normalized(name, shipped_model(name).normalize(texts))}
+def _encode_texts(name: str, decode_again: bool, texts: pa.Array) -> Columns:
+    ids = _encode_normalized(name, shipped_model(name).normalize(texts))
+    return {"ids": ids, **(_decode(name, ids) if decode_again else {})}
 
 
 def _encode_normalized(name: str, normalized: pa.Array) -> pa.ListArray:

@@ -105,6 +105,13 @@ def test_a_giant_document_makes_the_round_trip(spark, tokenizers):
     assert rows["n_tokens"].to_pylist() == [len(ids) for ids in expected]
 
 
+def test_decoding_in_the_same_pass_covers_whole_and_chunked_texts(spark, tokenizers):
+    texts = ["", "  short 汉🙂\n", prose(200)]
+    docs = documents(spark, texts).coalesce(1)
+    rows = encode_pieces(docs, tokenizers / PIECE_MODEL, chunk_chars=99, decode_again=True)
+    assert by_id(rows, "decoded") == texts
+
+
 def test_the_sample_documents_equal_the_library(spark, sample_data, tokenizers):
     folder = str(sample_data / "sf0.001")
     processor = SentencePieceProcessor(model_file=str(tokenizers / PIECE_MODEL))
