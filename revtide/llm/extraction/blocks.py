@@ -27,11 +27,16 @@ ENDED_BY = {
     "option": {"option"},
 }
 NAMING_ATTRIBUTES = frozenset("class id role itemprop aria-label".split())
+# Names are also known by this many first letters, so that "commentlist" counts as "comment".
+STEM_LETTERS = 7
+ARTICLE_TAGS = frozenset("article h1 main".split())
 # As in browsers, elements nested deeper than this become part of their ancestor.
 MAX_DEPTH = 512
 
 # No character has such a number, and Python refuses to convert one of thousands of digits.
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+# Names such as "has-sidebar" or "tag-social" tell what an element holds, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![A-Za-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -56,13 +61,29 @@ def leaf_blocks(html: str) -> list[Block]:
     parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return _without_page_form(parser.blocks, parser.article_form)
+
+
+def _without_page_form(blocks: list[Block], form: frozenset[str]) -> list[Block]:
+    """Some sites wrap the article and most else in one form, whose cues then say nothing."""
+    inside = sum(len(block.text) for block in blocks if form and form.issubset(block.cues))
+    if 2 * inside <= sum(len(block.text) for block in blocks):
+        return blocks
+    return [Block(text, tuple(cue for cue in cues if cue not in form)) for text, cues in blocks]
+
+
+def _cues(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    names = " ".join(value or "" for name, value in attrs if name in NAMING_ATTRIBUTES)
+    words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))]
+    return {f"<{tag}", *(f".{form}" for word in words for form in (word, word[:STEM_LETTERS]))}
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        # The path of a form that holds an article or its title.
+        self.article_form: frozenset[str] = frozenset()
         self._open = [_Element("", frozenset(), 0, True)]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[str] = []
@@ -82,10 +103,10 @@ class _BlockParser(HTMLParser):
         if tag in VOID_TAGS or len(self._open) > MAX_DEPTH + (tag in UNRENDERED_TAGS):
             return
         parent = self._open[-1]
-        names = " ".join(value or "" for name, value in attrs if name in NAMING_ATTRIBUTES)
-        cues = {f"<{tag}", *(f".{word.lower()}" for word in _NAME_WORD.findall(names))}
-        # Sites list the parts of a whole page, such as "has-sidebar", in the classes of its root.
-        path = parent.path if tag in ("html", "body") else parent.path | cues
+        if tag in ARTICLE_TAGS and self._open_tags["form"]:
+            self.article_form = next(own.path for own in self._open if own.tag == "form")
+        # Sites list the parts of a whole page, such as "left-sidebar", in the classes of its root.
+        path = parent.path if tag in ("html", "body") else parent.path | _cues(tag, attrs)
         depth = len(self._open) if tag in BLOCK_TAGS else parent.block_depth
         self._open.append(
             _Element(tag, path, depth, parent.rendered and tag not in UNRENDERED_TAGS)

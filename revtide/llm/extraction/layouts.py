@@ -66,6 +66,7 @@ PASSAGES = """
     table/tr/td table/tbody/tr/td table/thead/tr/th
 """.split()
 TITLE_BOXES = ("<header>{}</header>", '<div class="entry-header">{}</div>')
+SECTION_BOXES = ("<section>{}</section>", "<div>{}</div>", '<div class="text">{}</div>')
 BOILERPLATE_LEAVES = "p p p div h2 h3 h4 button span b".split()
 
 
@@ -95,17 +96,22 @@ class _Page:
         if self._chance(0.2):
             middle = self._container("article", middle)
         elif self._chance(0.1):
-            middle = f"<table><tr><td>{article}</td><td>{below}</td></tr></table>"
+            rows = f"<tr><td>{article}</td><td>{below}</td></tr><tr><td>{footer}</td></tr>"
+            middle, footer = f"<table>{rows}</table>", ""
         return f"<html><body>{self._wrapped(above + self._wrapped(middle) + footer)}</body></html>"
 
     def _article(self) -> str:
         title = self._main("h1", 10) if self._chance(0.9) else ""
         if title and self._chance(0.1):
             title = self._random.choice(TITLE_BOXES).format(title)
-        body = []
+        body, section = [], self._random.choice(SECTION_BOXES) if self._chance(0.2) else None
         for _ in range(self._random.choice([0, 1, 1, 2, 3, 5, 8, 14]) + (not title)):
-            body.append(self._passage())
-            if self._chance(0.1):
+            if section:
+                passages = (self._passage() for _ in range(self._random.randint(1, 2)))
+                body.append(section.format("".join(passages)))
+            else:
+                body.append(self._passage())
+            if self._chance(0.25 if section else 0.1):
                 kind = self._random.choice(list(STOCK_PHRASES)[2:])
                 body.append(self._boilerplate(kind, in_article=True))
         return self._container("article", title + self._wrapped("".join(body)))

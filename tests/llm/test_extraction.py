@@ -83,6 +83,33 @@ def test_unseen_and_very_long_pages(spark):
     assert found == [news.replace("|", "\n\n"), "\n\n".join(paragraphs), "", ""]
 
 
+# Made-up layouts whose names or nesting point away from the article.
+MISLEADING_LAYOUTS = {
+    "wrapper named after its sidebar": """<div class="layout with-sidebar"><div class="content">
+        {title}{first}{second}</div><div class="sidebar">{other}</div></div>""",
+    "topics as classes": """<article class="post has-comments tag-social category-menu">
+        {title}{first}{second}</article><div id="comments">{other}</div>""",
+    "form around the page": """<form id="pageForm"><div id="header"><a>Home</a></div>
+        <div id="content">{title}{first}{second}</div><div id="footer">Copyright</div></form>""",
+    "form with a title": """<article>{title}{first}{second}</article>
+        <form><h1>Sign in</h1><button>Go</button></form>""",
+    "compound name": """<div id="main">{title}{first}{second}
+        <ol class="commentlist"><li>{other}</li><li>{other}</li></ol></div>""",
+    "article in boxes": """<main>{title}<div class="text">{first}</div><aside>{other}</aside>
+        <div class="text">{second}</div></main>""",
+}
+
+
+@pytest.mark.parametrize("name", MISLEADING_LAYOUTS)
+def test_misleading_layouts_keep_their_article_and_nothing_else(spark, name):
+    title, first, second, other = (" ".join(prose(n, n).split()) for n in (4, 15, 16, 17))
+    paragraphs = {"first": first, "second": second, "other": other}
+    page = MISLEADING_LAYOUTS[name].format(
+        title=f"<h1>{title}</h1>", **{part: f"<p>{text}</p>" for part, text in paragraphs.items()}
+    )
+    assert main_texts(spark, [page], starter_labeller()) == [f"{title}\n\n{first}\n\n{second}"]
+
+
 def test_held_out_layouts_are_extracted_exactly(spark):
     htmls, expected = zip(*starter_pages(300, seed=1), strict=True)
     assert np.mean(np.equal(main_texts(spark, htmls, starter_labeller()), expected)) > 0.92
