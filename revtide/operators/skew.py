@@ -131,9 +131,13 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     """A left join in which a key may be hot on either side. No job is run.
 
     The right side of an outer join cannot be split, so the matches come from an inner join.
+    Rows with a null key pass by unshuffled. Both joins then take the same rows of ``left``, which
+    lets Spark shuffle them once for the two.
     """
-    unmatched = splittable_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return union_all([splittable_join(left, right, keys), unmatched])
+    has_keys = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    keyed = left.where(has_keys)
+    unmatched = splittable_join(keyed, right.select(*keys).distinct(), keys, "left_anti")
+    return union_all([splittable_join(keyed, right, keys), unmatched, left.where(~has_keys)])
 
 
 def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:

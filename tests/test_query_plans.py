@@ -41,6 +41,13 @@ def test_the_detail_models_join_on_subscription_and_month(spark, messy_source, n
     assert joins and all(re.match(r"\w+ \[subscription_id#\w+, anchor_month#", j) for j in joins)
 
 
+@pytest.mark.parametrize("name", DETAIL_MODELS)
+def test_the_detail_models_shuffle_their_months_once(spark, messy_source, name):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    plan = physical_plan(REPORTS[name](session_with(spark, settings), messy_source))
+    assert re.search(r"ReusedExchange .*billing_month", plan)
+
+
 @pytest.mark.parametrize("name", DETAIL_MODELS)
 def test_publishing_a_view_reads_no_row(spark, messy_source, name):
     billing = Billing(spark, messy_source)
