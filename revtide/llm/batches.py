@@ -12,10 +12,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from revtide.llm.shipping import ship_library
+from revtide.operators.skew import input_bytes
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 SLICE_BYTES = 1 << 20
+# Parquet's usual row group, which a single task has to read.
+ROW_GROUP_BYTES = 128 << 20
+
+
+def over_idle_cores(table: DataFrame, task_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Deal out a stored table whose few files would leave at least half of the cores idle.
+
+    Work on texts costs far more than moving them. Each task gets ``task_bytes`` or more, and a
+    table with enough files or row groups is returned as it is.
+    """
+    size = input_bytes(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // task_bytes)
+    if 2 * (size // ROW_GROUP_BYTES) > tasks or not 0 < 2 * len(table.inputFiles()) <= tasks:
+        return table
+    return table.repartition(tasks)
 
 
 def text_of(column: str) -> Column:

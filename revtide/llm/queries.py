@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtide.llm.batches import over_idle_cores
 from revtide.llm.extraction.main_text import extract_main_text, starter_labeller
 from revtide.llm.jaccard.join import jaccard_components
 from revtide.llm.packing.pieces import token_pieces
@@ -37,6 +38,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return over_idle_cores(read_table(spark, folder, "documents"))
+
+
 def tokenizer_file(name: str, tokenizer_folder: str | None = None) -> Path:
     """A vocabulary file in the given folder, or else in the one that TOKENIZER_DIR names."""
     return Path(tokenizer_folder or os.environ["TOKENIZER_DIR"]) / name
@@ -47,7 +52,7 @@ def encoded_documents(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives back its text."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_folder)
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
     return encode_pieces(docs, model, decode_again=True).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_ids", "decoded = coalesce(text, '') AS round_trip"
     )
@@ -55,7 +60,7 @@ def encoded_documents(
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: four-word shingles, at least 85% alike."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return jaccard_components(docs, shingle_words=4, threshold=0.85)
 
 
@@ -69,7 +74,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics and compression ratio, and whether it is kept."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     details = ["reason", "compression_ratio", "n_chunks", "n_bad_chunks"]
     return judge_quality(docs).select("doc_id", *base, "kept", *details)
@@ -77,7 +82,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
-    extracted = extract_main_text(read_table(spark, folder, "pages"), starter_labeller())
+    pages = over_idle_cores(read_table(spark, folder, "pages"))
+    extracted = extract_main_text(pages, starter_labeller())
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
@@ -90,7 +96,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def redacted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with its secrets masked, and how many candidates were secrets."""
     forest = train_secret_forest(starter_findings(spark))
-    redacted = redact_secrets(read_table(spark, folder, "documents"), forest, path_column="source")
+    redacted = redact_secrets(read_documents(spark, folder), forest, path_column="source")
     return redacted.select("doc_id", "n_candidates", "n_secrets", "text")
 
 
@@ -99,12 +105,12 @@ def token_counts(
 ) -> DataFrame:
     """The number of SentencePiece tokens in each document."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_folder)
-    return count_tokens(read_table(spark, folder, "documents"), model).select("doc_id", "n_tokens")
+    return count_tokens(read_documents(spark, folder), model).select("doc_id", "n_tokens")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = train_toxicity(docs, read_table(spark, folder, "labels").where(~_is_held_out()))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
@@ -114,7 +120,7 @@ def packed_pieces(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_folder)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     digested = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
