@@ -20,6 +20,7 @@ from revtide.llm.queries import (
     END_OF_DOCUMENT,
     PACKING_TOKENIZER,
     SEQUENCE_TOKENS,
+    read_documents,
     read_table,
     tokenizer_file,
 )
@@ -78,7 +79,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     written = scratch_table(spark)
     for _, stage in cleaning:
