@@ -60,6 +60,7 @@ class PieceModel:
             self._automaton.add_word(piece, (piece, len(piece), weight))
         self._automaton.make_automaton()
         self.may_follow = lru_cache(CACHED_PAIRS)(self._may_follow)
+        self._merges = lru_cache(len(weights))(self._merges_of)
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The texts as the model segments them, with its mark in place of each space."""
@@ -117,17 +118,36 @@ class PieceModel:
         return text[len(text) - len(self._unknown.sub(UNKNOWN, text).lstrip(UNKNOWN)) :]
 
     def _may_follow(self, previous: str, piece: str) -> bool:
+        """Replay both pieces' merges in BPE's order; none across the seam may ever come first."""
         if not self.settings.is_bpe:
             return True
-        return self._merged(previous + piece) == ([previous, piece] if previous else [piece])
+        left, right = iter(self._merges(previous or UNKNOWN)), iter(self._merges(piece))
+        (left_score, _, last), (right_score, first, _) = next(left), next(right)
+        score_of = self._scores.get
+        while True:
+            across = score_of(last + first, -inf)
+            if left_score < across >= right_score:
+                return False
+            if left_score < right_score:
+                right_score, first, _ = next(right)
+            elif left_score > -inf:
+                left_score, _, last = next(left)
+            else:
+                return first == piece and last == (previous or UNKNOWN)
+
+    def _merges_of(self, text: str) -> list[tuple[float, str, str]]:
+        """BPE itself: join the neighbours that make the best piece, the leftmost on a tie.
 
-    def _merged(self, text: str) -> list[str]:
-        """BPE itself: join the neighbours that make the best piece, the leftmost on a tie."""
-        symbols = list(text)
+        Gives each merge's score, with the first and last symbol before it. A final entry, scored
+        minus infinity, has those that remain.
+        """
+        symbols, merges = list(text), []
         while True:
             scores = [self._scores.get(left + right, -inf) for left, right in pairwise(symbols)]
-            if (best := max(scores, default=-inf)) == -inf:
-                return symbols
+            best = max(scores, default=-inf)
+            merges.append((best, symbols[0], symbols[-1]))
+            if best == -inf:
+                return merges
             at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
