@@ -13,8 +13,13 @@ SKETCH_PRECISION = 14
 
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, nulls, distinct values and, for text, total characters."""
-    kinds = sorted({"string", *(kind for rows in tables.values() for _, kind in rows.dtypes)})
+    """Per table and column: rows, nulls, distinct values and, for text, total characters.
+
+    Ids make up most distinct values. Each is one bit in a word that it shares with its 63
+    neighbours, so a run of ids is shuffled as a few words. Other values have a word to themselves.
+    """
+    found = (kind for rows in tables.values() for _, kind in rows.dtypes)
+    kinds = sorted({"bigint", "string", *found})
     holders = {kind: f"value_{position}" for position, kind in enumerate(kinds)}
     columns, cells = [], []
     for table, rows in tables.items():
@@ -22,15 +27,20 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, kind in rows.dtypes:
             columns.append({"slot": len(columns), "table": table, "column": name, "kind": kind})
     missing = " AND ".join(f"{holder} IS NULL" for holder in holders.values())
+    ids = holders["bigint"]
     figures = (
         union_all(cells)
+        .withColumn("bit", F.expr(f"shiftleft(1L, CAST(coalesce({ids} & 63, 0) AS INT))"))
+        .withColumn(ids, F.shiftright(ids, 6))
         .groupBy("slot", *holders.values())
-        .agg(F.expr("count(*) AS n"), F.expr(f"{missing} AS missing"))
+        .agg(
+            F.expr("count(*) AS n"), F.expr("bit_or(bit) AS word"), F.expr(f"{missing} AS missing")
+        )
         .groupBy("slot")
         .agg(
             F.expr("sum(n) AS cells"),
             F.expr("sum(IF(missing, n, 0)) AS nulls"),
-            F.expr("count_if(NOT missing) AS different"),
+            F.expr("sum(IF(missing, 0, bit_count(word))) AS different"),
             F.expr(f"sum(n * length({holders['string']})) AS characters"),
         )
     )

@@ -14,7 +14,7 @@ from revtide.sources.landing import FILE_FORMATS, read_landing_files, write_land
 from revtide.sources.schemas import TABLES
 from revtide.storage.files import SharedPath
 from revtide.storage.scratch import scratch_folder
-from revtide.storage.tables import Warehouse
+from revtide.storage.tables import COMPACT, Warehouse
 
 
 def load_table(warehouse: Warehouse, table: str, file_format: str, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def load_landing_folder(
     spark: SparkSession, source: str, target: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
     """Load a delivery with one folder of CSV or JSON files per table, and profile what came."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, COMPACT)
     loads = (partial(load_table, warehouse, t, file_format, f"{source}/{t}") for t in TABLES)
     return exact_profile(dict(zip(TABLES, run_together(spark, loads), strict=True)))
 
@@ -38,11 +38,11 @@ def load_source_files(spark: SparkSession, source: Source, target: str | None =
     Both formats must give the same figures as the originals: that is the proof that a transfer
     through landing files loses nothing. Loading again replaces the tables and adds no rows.
     """
-    billing, warehouse = Billing(spark, source), Warehouse(spark, target)
+    billing, warehouse = Billing(spark, source), Warehouse(spark, target, COMPACT)
 
     def transfer(table: str, file_format: str) -> DataFrame:
         folder = f"{scratch_folder(spark)}/{table}"
-        write_landing_files(billing.raw(table), file_format, folder)
+        write_landing_files(billing.raw(table), file_format, folder, gzipped=True)
         loaded = load_table(warehouse, table, file_format, folder)
         SharedPath(spark, folder).remove()
         return loaded

@@ -22,13 +22,20 @@ CSV_DIALECT = {
 WRITE_OPTIONS = {"csv": {**TIMES, **CSV_DIALECT}, "json": {**TIMES, "ignoreNullFields": False}}
 FILE_FORMATS = tuple(WRITE_OPTIONS)
 
-# A CSV file with line breaks in its fields cannot be split, so each is kept to one task's work.
+# Landing text shrinks about tenfold. Levels above this one take longer and gain little.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
+# Neither a gzipped file nor a CSV file with line breaks in its fields can be split, so each is
+# kept to one task's work.
 ROWS_PER_FILE = 1_000_000
 
 
-def write_landing_files(raw: DataFrame, file_format: str, folder: str) -> None:
-    """Export a raw table into a new folder."""
-    writer = raw.write.format(file_format).options(**WRITE_OPTIONS[file_format])
+def write_landing_files(
+    raw: DataFrame, file_format: str, folder: str, gzipped: bool = False
+) -> None:
+    """Export a raw table into a new folder. The reader takes plain and gzipped files alike."""
+    options = WRITE_OPTIONS[file_format] | (GZIP if gzipped else {})
+    writer = raw.write.format(file_format).options(**options)
     writer.option("maxRecordsPerFile", ROWS_PER_FILE).save(folder)
 
 
