@@ -10,7 +10,9 @@ from revtide.functions.conditions import each_label, first_label
 from revtide.functions.lifecycle import switched_plan
 from revtide.functions.money import cents
 from revtide.operators.ordered import with_split_running_total
+from revtide.operators.rows import spread
 from revtide.operators.schedule import bills_due, with_billing_period
+from revtide.operators.sizing import aggregate_in_tasks, tasks_for
 from revtide.operators.skew import lookup, lookup_small
 from revtide.sources.billing import Billing, Source
 
@@ -75,23 +77,28 @@ def billing_gaps(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Da
     A bill falls due on the start date, and then every month or year until the subscription stops.
     """
     billing = Billing(spark, source)
-    scheduled = with_billing_period(billing.current_subscription_plans())
+    keys, as_loaded = ["subscription_id"], billing.raw("invoices")
+    tasks = tasks_for(as_loaded, billing.raw("subscriptions"))
+    scheduled = spread(with_billing_period(billing.current_subscription_plans()), keys, tasks)
     bills = bills_due(scheduled, through=as_of).selectExpr(
         "subscription_id", "due_date AS day", "true AS is_due"
     )
-    invoices = billing.current("invoices").selectExpr(
+    invoices = billing.current("invoices", tasks).selectExpr(
         "subscription_id", "invoice_date AS day", "false AS is_due"
     )
-    gaps = (
-        bills.unionByName(invoices)
-        .where(F.col("day") <= as_of)
-        .groupBy("subscription_id", F.trunc("day", "month").alias("billing_month"))
-        .agg(
-            F.expr("count_if(is_due) AS bills_due"),
-            F.expr("count_if(NOT is_due) AS invoices_found"),
+
+    def uneven_months(entries: DataFrame) -> DataFrame:
+        return (
+            entries.groupBy("subscription_id", F.trunc("day", "month").alias("billing_month"))
+            .agg(
+                F.expr("count_if(is_due) AS bills_due"),
+                F.expr("count_if(NOT is_due) AS invoices_found"),
+            )
+            .where("bills_due != invoices_found")
         )
-        .where("bills_due != invoices_found")
-    )
+
+    dated = bills.unionByName(invoices).where(F.col("day") <= as_of)
+    gaps = aggregate_in_tasks(dated, keys, uneven_months, tasks, sample_from=as_loaded)
     return gaps.join(scheduled, "subscription_id").selectExpr(
         "subscription_id",
         "billing_month",
