@@ -10,6 +10,7 @@ from tests.usage import measured
 INVOICES = 6_000
 JOBS = [
     "billing_gaps",
+    "check_unique",
 ]
 
 
@@ -48,7 +49,7 @@ def test_a_hot_key_is_combined_before_its_shuffle(spark):
 
 
 @pytest.mark.parametrize("task_bytes", ["500", "2500"])
-@pytest.mark.parametrize("name", ["billing_gaps"])
+@pytest.mark.parametrize("name", ["billing_gaps", "check_unique"])
 def test_hot_keys_copies_and_nulls_give_the_same_results(spark, messy_source, name, task_bytes):
     merging = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
     session = session_with(spark, AS_IF_LARGE | merging | {TASK_BYTES_SETTING: task_bytes})
