@@ -11,14 +11,13 @@ from revtide.defaults import AS_OF
 from revtide.functions.payments import PAYMENT_TERM_DAYS, brought_money, within_term
 from revtide.operators.rows import OCCURRENCES, union_all
 from revtide.sources.billing import Folders
-from revtide.storage.tables import Warehouse
+from revtide.storage.tables import COMPACT, Warehouse
 from revtide.streaming.runner import (
     add_counts_once,
-    has_applied,
     open_stream,
     run_stream,
-    signed_changes,
     upsert_latest,
+    upsert_with_changes,
 )
 
 INVOICE = "invoice_id bigint, subscription_id bigint, invoice_date date, total_due double"
@@ -37,13 +36,14 @@ def stream_unpaid_invoices(
     come before its invoice, a late one withdraws an entry, and a recalled one restores it. A
     stream-stream join could do neither of the last two.
     """
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse(spark, target, COMPACT)
     invoices = warehouse.keyed_table("state/invoices", "invoice_id", f"{INVOICE}, {LOAD_TIME}")
-    attempts = warehouse.keyed_table("state/attempts", "payment_id", f"{ATTEMPT}, {LOAD_TIME}")
+    attempts = warehouse.keyed_table(
+        "state/attempts", "payment_id", f"{ATTEMPT}, {LOAD_TIME}, {OCCURRENCES} bigint"
+    )
     days = warehouse.keyed_table(
         "state/invoice_days", "invoice_id", f"{OUTCOME}, {OCCURRENCES} bigint"
     )
-    revision = warehouse.table("state/attempt_revision")
     unpaid = warehouse.keyed_table(
         "unpaid_invoices", "invoice_id", f"{INVOICE}, failed_attempts bigint"
     )
@@ -55,14 +55,13 @@ def stream_unpaid_invoices(
         "loaded_at",
     )
 
-    def take_in_payments(tried: DataFrame, batch_id: int) -> None:
-        # A new version can move a payment off an invoice, which shows only before the upsert.
-        if not has_applied(revision, batch_id):
-            changes = signed_changes(attempts, tried).drop("payment_id", "loaded_at")
-            telling = "invoice_id IS NOT NULL AND coalesce(paid_on, failed_on) IS NOT NULL"
-            revision.replace(changes.where(telling), batch_id=batch_id)
-        count = partial(add_counts_once, days, revision.read(), batch_id)
-        run_together(spark, [count, partial(upsert_latest, attempts, tried)])
+    def take_in_payments(tried: DataFrame, batch_id: int) -> DataFrame:
+        # A new version can move a payment off an invoice, which only the displaced row shows.
+        changes = upsert_with_changes(attempts, tried, batch_id).drop("payment_id", "loaded_at")
+        telling = "invoice_id IS NOT NULL AND coalesce(paid_on, failed_on) IS NOT NULL"
+        revision = changes.where(telling)
+        add_counts_once(days, revision, batch_id)
+        return revision
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         billed = batch.where("payment_id IS NULL").drop("payment_id", "paid_on", "failed_on")
@@ -71,8 +70,8 @@ def stream_unpaid_invoices(
             partial(upsert_latest, invoices, billed),
             partial(take_in_payments, tried, batch_id),
         ]
-        run_together(spark, steps)
-        touched = billed.select("invoice_id").union(revision.read().select("invoice_id")).distinct()
+        _, revision = run_together(spark, steps)
+        touched = billed.select("invoice_id").union(revision.select("invoice_id")).distinct()
         judged = _without_timely_money(invoices.matching(touched), days.matching(touched))
         unpaid.merge(
             touched, lambda old: old.join(touched, "invoice_id", "anti").unionByName(judged)
