@@ -8,6 +8,7 @@ plan covers come from start and stop counts alone.
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,14 @@ from revtide.operators.revenue import (
     with_covered_months,
 )
 from revtide.operators.rows import union_all
-from revtide.operators.skew import find_hot_keys, lookup, lookup_small, splittable_join
+from revtide.operators.sizing import aggregate_in_tasks, tasks_for
+from revtide.operators.skew import (
+    find_hot_keys,
+    join_in_tasks,
+    lookup,
+    lookup_small,
+    splittable_join,
+)
 
 MART_KEYS = ("billing_month", "product_id", "plan_id", "plan_name", "billing_type")
 BILLED_KEYS = ("subscription_id", "invoice_month", "invoice_count")
@@ -41,20 +49,28 @@ def per_invoice_month(invoices: DataFrame, amounts: Mapping[str, Column | str])
 
 
 def billed_amounts(
-    invoices: DataFrame, payments: DataFrame | None = None, unique_invoices: bool = False
+    invoices: DataFrame,
+    payments: DataFrame | None = None,
+    unique_invoices: bool = False,
+    sample_from: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """What was invoiced (``net``) and, given payments, received (``collected``) per month.
 
     ``unique_invoices`` promises that no invoice id repeats, which saves the search for hot ones.
+    If the two inputs are costly to compute, name the raw tables behind them as ``sample_from``.
     """
     if payments is None:
         return per_invoice_month(invoices, {"net": "amount_due"})
-    cash = cash_per_invoice(payments)
+    raw_invoices, raw_payments = sample_from or (invoices, payments)
+    tasks = tasks_for(invoices, payments)
+    cash = aggregate_in_tasks(payments, ["invoice_id"], cash_per_invoice, tasks, raw_payments)
     if unique_invoices:
-        with_cash = invoices.join(cash, "invoice_id", "left")
+        with_cash = join_in_tasks(invoices, cash, ["invoice_id"], tasks, "left")
     else:
-        with_cash = lookup(invoices, cash, ["invoice_id"], "left")
-    return per_invoice_month(with_cash, {"net": "amount_due", "collected": "collected_amount"})
+        with_cash = lookup(invoices, cash, ["invoice_id"], "left", tasks=tasks)
+    amounts = {"net": "amount_due", "collected": "collected_amount"}
+    monthly = partial(per_invoice_month, amounts=amounts)
+    return aggregate_in_tasks(with_cash, ["subscription_id"], monthly, tasks, raw_invoices)
 
 
 def paid_spans(
@@ -66,10 +82,10 @@ def paid_spans(
     subscription rows that agree in their covered months and ``details``.
     """
     period = months_paid_for(yearly_anchor).alias("period")
+    alike = covered.groupBy("subscription_id", "first_month", "last_month", period, *details)
+    spans = alike.agg(F.count("*").alias("copies"))
     return (
-        covered.groupBy("subscription_id", "first_month", "last_month", period, *details)
-        .agg(F.count("*").alias("copies"))
-        .join(billed, "subscription_id")
+        join_in_tasks(spans, billed, ["subscription_id"], tasks_for(covered, billed))
         .where("invoice_month BETWEEN first_month AND last_month")
         .where("(invoice_month - first_month) % period = 0")
         .withColumn("paid_through", F.expr("least(invoice_month + period - 1, last_month)"))

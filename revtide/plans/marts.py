@@ -107,7 +107,12 @@ def subscription_revenue_fact(
         spine = spine.where(F.col("billing_month").isin(chosen))
         dated = F.col("invoice_date")
         invoices = invoices.where(dated.between(month_end(chosen[0], -12), month_end(chosen[-1])))
-    billed = billed_amounts(invoices, billing.current("payments"), unique_invoices=True)
+    billed = billed_amounts(
+        invoices,
+        billing.current("payments"),
+        unique_invoices=True,
+        sample_from=(billing.raw("invoices"), billing.raw("payments")),
+    )
     billed = billed.withColumn("invoice_month", first_day("invoice_month"))
     fact = join_on_anchor(spine, billed).select(
         "subscription_id",

@@ -57,9 +57,10 @@ def net_collected_movements(spark: SparkSession, source: Source, as_of: date = A
     """
     billing = Billing(spark, source)
     invoices, payments = billing.current("invoices"), billing.current("payments")
+    as_loaded = (billing.raw("invoices"), billing.raw("payments"))
     spans = paid_spans(
         _covered(billing, as_of).where("customer_id IS NOT NULL"),
-        billed_amounts(invoices, payments, unique_invoices=True),
+        billed_amounts(invoices, payments, unique_invoices=True, sample_from=as_loaded),
         YearlyAnchor.ANNIVERSARY,
         "customer_id",
         "billing_type",

@@ -11,6 +11,7 @@ INVOICES = 6_000
 JOBS = [
     "billing_gaps",
     "check_unique",
+    "build_if_fresh",
 ]
 
 
