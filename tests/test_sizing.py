@@ -13,6 +13,7 @@ JOBS = [
     "check_unique",
     "build_if_fresh",
     "build_revenue_marts",
+    "freshness_gated_build",
 ]
 
 
