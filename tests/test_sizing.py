@@ -14,6 +14,7 @@ JOBS = [
     "build_if_fresh",
     "build_revenue_marts",
     "freshness_gated_build",
+    "mrr_rollup",
 ]
 
 
@@ -52,7 +53,9 @@ def test_a_hot_key_is_combined_before_its_shuffle(spark):
 
 
 @pytest.mark.parametrize("task_bytes", ["500", "2500"])
-@pytest.mark.parametrize("name", ["billing_gaps", "check_unique"])
+@pytest.mark.parametrize(
+    "name", ["billing_gaps", "check_unique", "mrr_rollup", "net_collected_movements"]
+)
 def test_hot_keys_copies_and_nulls_give_the_same_results(spark, messy_source, name, task_bytes):
     merging = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
     session = session_with(spark, AS_IF_LARGE | merging | {TASK_BYTES_SETTING: task_bytes})
