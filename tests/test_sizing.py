@@ -15,6 +15,7 @@ JOBS = [
     "build_revenue_marts",
     "freshness_gated_build",
     "mrr_rollup",
+    "collected_mrr_anniversary",
 ]
 
 
