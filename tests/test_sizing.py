@@ -17,6 +17,7 @@ JOBS = [
     "mrr_rollup",
     "collected_mrr_anniversary",
     "collected_mrr_mart",
+    "revenue_at_risk",
 ]
 
 
