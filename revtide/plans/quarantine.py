@@ -3,18 +3,18 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revtide.concurrency import run_together
 from revtide.functions.conditions import first_label
-from revtide.operators.rows import OCCURRENCES, expand_occurrences, union_all
-from revtide.operators.skew import lookup
+from revtide.operators.rows import OCCURRENCES, expand_occurrences, spread, union_all
+from revtide.operators.sizing import tasks_for
+from revtide.operators.skew import find_hot_keys, lookup
 from revtide.sources.billing import Billing, Source
 from revtide.sources.schemas import id_column
 from revtide.sources.validation import row_faults
-from revtide.storage.scratch import materialize
-from revtide.storage.tables import Warehouse
+from revtide.storage.tables import COMPACT, Warehouse
 
 # The tables to clean, parents first, and the tables that each must refer to.
 PARENTS = {
@@ -33,16 +33,17 @@ def quarantine_billing_rows(
     other rows whole. Returns the rejected rows with the first reason that applies: superseded,
     repeated, missing_value, bad_value or orphan. Rejecting a row makes orphans of its children.
     """
-    billing, warehouse = Billing(spark, source), Warehouse(spark, target)
+    billing, warehouse = Billing(spark, source), Warehouse(spark, target, COMPACT)
+    scratch = Warehouse(spark, compression=COMPACT)
     customers = billing.raw("customers").select("customer_id").distinct()
     known = {"plans": billing.raw("plans"), "customers": customers}
     outputs = {}
     for table, parents in PARENTS.items():
         raw = billing.raw(table)
-        judged = materialize(_judge_latest(table, raw, {name: known[name] for name in parents}))
+        judged = scratch.store(table, _judge(table, raw, {name: known[name] for name in parents}))
         known[table] = judged.where("reason IS NULL").select(*raw.columns)
         outputs[f"clean/{table}"] = known[table]
-        outputs[f"quarantine/{table}"] = _rejected_rows(raw, judged, id_column(table))
+        outputs[f"quarantine/{table}"] = judged.where("reason IS NOT NULL")
     run_together(spark, (partial(warehouse.store, *output) for output in outputs.items()))
 
     def listed(table: str) -> DataFrame:
@@ -53,34 +54,43 @@ def quarantine_billing_rows(
     return union_all(map(listed, PARENTS))
 
 
-def _judge_latest(table: str, raw: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Each id's latest row, with the id's ``raw_rows`` and the ``reason`` to reject it, if any."""
-    latest = (
-        raw.groupBy(id_column(table))
-        .agg(F.expr("max_by(struct(*), loaded_at) AS latest"), F.expr("count(*) AS raw_rows"))
-        .select("latest.*", "raw_rows")
-    )
+def _judge(table: str, raw: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Every raw row, with the ``reason`` to reject it, if any."""
+    rows = _with_surplus(raw, id_column(table))
     for name, parent in parents.items():
         key = id_column(name)
         ids = parent.selectExpr(key, f"true AS in_{name}")
-        latest = lookup(latest, ids, [key], "left", sample_from=raw)
+        rows = lookup(rows, ids, [key], "left", sample_from=raw)
     orphan = F.expr(" OR ".join(f"in_{name} IS NULL" for name in parents))
-    reason = first_label({**row_faults(table), "orphan": orphan})
-    return latest.select(*raw.columns, "raw_rows", reason.alias("reason"))
+    reason = F.coalesce("surplus", first_label({**row_faults(table), "orphan": orphan}))
+    return rows.select(*raw.columns, reason.alias("reason"))
+
+
+def _with_surplus(raw: DataFrame, key: str) -> DataFrame:
+    """Add ``surplus``: null on one latest row of each id, else 'superseded' or 'repeated'."""
+    hot = find_hot_keys(raw, [key])
+    ordinary, *crowded = [raw] if hot is None else hot.split(raw)
+    newest_first = Window.partitionBy(key).orderBy(F.desc("loaded_at"))
+    labels = {
+        "superseded": F.rank().over(newest_first) > 1,
+        "repeated": F.row_number().over(newest_first) > 1,
+    }
+    ranked = spread(ordinary, [key], tasks_for(raw)).withColumn("surplus", first_label(labels))
+    return union_all([ranked, *(_with_counted_surplus(rows, key) for rows in crowded)])
 
 
-def _rejected_rows(raw: DataFrame, judged: DataFrame, key: str) -> DataFrame:
-    """The faulty latest rows, and every other row of the ids that were loaded more than once."""
-    reloaded = judged.where("raw_rows > 1").selectExpr(key, "loaded_at AS latest_load")
+def _with_counted_surplus(rows: DataFrame, key: str) -> DataFrame:
+    """The same for ids with too many rows for one task, from counts instead of a window."""
+    newest = F.expr("max_by(struct(*), loaded_at) AS latest")
+    latest = rows.groupBy(key).agg(newest).select("latest.*")
     surplus = (
-        lookup(raw, reloaded, [key])
-        .groupBy(*raw.columns, F.expr("loaded_at = latest_load AS is_latest"))
+        lookup(rows, latest.selectExpr(key, "loaded_at AS latest_load"), [key])
+        .groupBy(*rows.columns, F.expr("loaded_at = latest_load AS is_latest"))
         .agg(F.expr(f"count(*) AS {OCCURRENCES}"))
         .selectExpr(
-            *raw.columns,
-            "IF(is_latest, 'repeated', 'superseded') AS reason",
+            *rows.columns,
+            "IF(is_latest, 'repeated', 'superseded') AS surplus",
             f"{OCCURRENCES} - IF(is_latest, 1, 0) AS {OCCURRENCES}",
         )
     )
-    faulty = judged.where("reason IS NOT NULL").drop("raw_rows")
-    return faulty.unionByName(expand_occurrences(surplus))
+    return union_all([latest, expand_occurrences(surplus)])
