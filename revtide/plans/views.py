@@ -38,11 +38,12 @@ SELECT {", ".join(MONTH_DETAIL_COLUMNS)},
        amount_due / months_per_bill AS net_monthly_amount
 FROM months LEFT JOIN billed ON {_PAYS_FOR}"""
 
+# As in ``splittable_join``, matching a hash too keeps the summing of cash out of the join's tasks.
 _SUBSCRIPTION_COLLECTIONS = f"""{_MONTHS}, paid AS (
     SELECT * FROM billed JOIN (
-        SELECT invoice_id, sum(amount_paid) AS collected_amount
+        SELECT invoice_id AS paid_id, sum(amount_paid) AS collected_amount
         FROM {{database}}.payments WHERE payment_status = 'success' GROUP BY invoice_id
-    ) USING (invoice_id)
+    ) ON invoice_id = paid_id AND xxhash64(invoice_id) = xxhash64(paid_id)
 )
 SELECT {", ".join(MONTH_DETAIL_COLUMNS)},
        collected_amount / months_per_bill AS collected_monthly_amount

@@ -1,10 +1,20 @@
 """A larger input must get more tasks, not larger ones, and give the same results."""
 
+import re
+
 import pytest
 
 from revtide.jobs import all_jobs
 from revtide.operators.sizing import TASK_BYTES_SETTING, aggregate_in_tasks, tasks_for
-from tests.support import AS_IF_LARGE, assert_matches_sql, session_with, tuples, write_source
+from revtide.plans.releases import publish_revenue_catalog
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    physical_plan,
+    session_with,
+    tuples,
+    write_source,
+)
 from tests.usage import measured
 
 INVOICES = 6_000
@@ -41,6 +51,12 @@ def test_no_stage_gathers_a_large_table_in_few_tasks(spark, even_source, name):
     assert 0 < usage.rows_per_task < INVOICES / 2
 
 
+def test_the_published_view_sums_and_joins_cash_in_separate_tasks(spark, even_source, tmp_path):
+    publish_revenue_catalog(spark, even_source, tmp_path, "sized")
+    plan = physical_plan(session_with(spark, AS_IF_LARGE).table("sized.subscription_collections"))
+    assert re.search(r"Exchange .*\n.*HashAggregate.*functions=\[sum\(amount_paid", plan)
+
+
 def test_tasks_grow_with_the_largest_table(spark):
     session = session_with(spark, {TASK_BYTES_SETTING: "800"})
     small, large, larger = (session.range(rows) for rows in (100, 10_000, 60_000))
