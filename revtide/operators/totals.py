@@ -82,8 +82,13 @@ def paid_spans(
     subscription rows that agree in their covered months and ``details``.
     """
     period = months_paid_for(yearly_anchor).alias("period")
-    alike = covered.groupBy("subscription_id", "first_month", "last_month", period, *details)
-    spans = alike.agg(F.count("*").alias("copies"))
+    # Shuffling by more than the join's key keeps these groups out of the join's tasks.
+    keys = ["subscription_id", "first_month", "last_month"]
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, period, *details).agg(F.count("*").alias("copies"))
+
+    spans = aggregate_in_tasks(covered, keys, count_copies, tasks_for(covered))
     return (
         join_in_tasks(spans, billed, ["subscription_id"], tasks_for(covered, billed))
         .where("invoice_month BETWEEN first_month AND last_month")

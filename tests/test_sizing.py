@@ -29,6 +29,10 @@ JOBS = [
     "collected_mrr_mart",
     "revenue_at_risk",
 ]
+SUBSCRIPTIONS = 6_000
+SUBSCRIPTION_JOBS = [
+    "mrr_rollup",
+]
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +55,26 @@ def test_no_stage_gathers_a_large_table_in_few_tasks(spark, even_source, name):
     assert 0 < usage.rows_per_task < INVOICES / 2
 
 
+@pytest.fixture(scope="module")
+def many_subscriptions(tmp_path_factory) -> str:
+    day, end = "2025-11-10", "2025-12-10"
+    return write_source(
+        tmp_path_factory.mktemp("subscriptions"),
+        plans=[(2, 1, "Pro", 30, "monthly")],
+        subscriptions=[(n, n, 2, day, end, "upgraded", None) for n in range(SUBSCRIPTIONS)],
+        invoices=[(n, n, day, 30, "paid") for n in range(20)],
+        payments=[(n, n, day, 30, "Debit", "success") for n in range(10)],
+    )
+
+
+@pytest.mark.parametrize("name", SUBSCRIPTION_JOBS)
+def test_no_stage_gathers_many_subscriptions_in_few_tasks(spark, many_subscriptions, name):
+    session, source = session_with(spark, {TASK_BYTES_SETTING: "8000"}), many_subscriptions
+    with measured(session) as usage:
+        assert assert_matches_sql(all_jobs()[name](session, source), name, source) > 0
+    assert 0 < usage.rows_per_task < SUBSCRIPTIONS / 2
+
+
 def test_the_published_view_sums_and_joins_cash_in_separate_tasks(spark, even_source, tmp_path):
     publish_revenue_catalog(spark, even_source, tmp_path, "sized")
     plan = physical_plan(session_with(spark, AS_IF_LARGE).table("sized.subscription_collections"))
