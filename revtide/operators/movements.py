@@ -1,6 +1,7 @@
 """MRR movements: new business, churn, and the gain or loss from plan changes."""
 
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from revtide.functions.conditions import first_label
 from revtide.functions.lifecycle import switched_plan
 from revtide.functions.money import monthly_price
 from revtide.operators.rows import OCCURRENCES, occurrences_of
+from revtide.operators.sizing import aggregate_in_tasks, tasks_for
 from revtide.operators.skew import lookup
 
 MOVEMENT_TYPES = ("new_mrr", "churned_mrr", "expansion_mrr", "contraction_mrr")
@@ -42,16 +44,20 @@ def start_events(sub_plans: DataFrame, price_basis: PriceBasis = PriceBasis.LIST
     by_list_price = PriceBasis(price_basis) is PriceBasis.LIST
     full_price = monthly_price(F.col("plan_price"))
     price = F.col("plan_price") if by_list_price else full_price
-    predecessors = (
-        sub_plans.dropna(subset=["customer_id", "end_date"])
-        .groupBy(
+
+    def count_predecessors(ended: DataFrame) -> DataFrame:
+        alike = ended.groupBy(
             "customer_id",
             F.col("end_date").alias("start_date"),
             F.when(switched_plan(), F.col("status")).alias("old_status"),
             F.when(switched_plan(), price).alias("old_price"),
         )
-        .agg(F.sum(occurrences_of(sub_plans)).alias("predecessors"))
-    )
+        return alike.agg(F.sum(occurrences_of(ended)).alias("predecessors"))
+
+    is_counted = OCCURRENCES in sub_plans.columns
+    tasks = None if is_counted else tasks_for(sub_plans)
+    with_end = sub_plans.dropna(subset=["customer_id", "end_date"])
+    predecessors = aggregate_in_tasks(with_end, ["customer_id"], count_predecessors, tasks)
     is_new = F.col("predecessors").isNull()
     change = price - F.col("old_price")
     movement_type = first_label(
@@ -63,7 +69,7 @@ def start_events(sub_plans: DataFrame, price_basis: PriceBasis = PriceBasis.LIST
     )
     difference = monthly_price(F.abs(change)) if by_list_price else F.abs(change)
     # Rows that are already counted are few to a customer and day, so none of their keys is hot.
-    join = DataFrame.join if OCCURRENCES in sub_plans.columns else lookup
+    join = DataFrame.join if is_counted else partial(lookup, tasks=tasks)
     starts = _events(
         join(sub_plans, predecessors, ["customer_id", "start_date"], "left"),
         day="start_date",

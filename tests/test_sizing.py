@@ -32,6 +32,7 @@ JOBS = [
 SUBSCRIPTIONS = 6_000
 SUBSCRIPTION_JOBS = [
     "mrr_rollup",
+    "build_revenue_marts",
 ]
 
 
@@ -103,3 +104,9 @@ def test_hot_keys_copies_and_nulls_give_the_same_results(spark, messy_source, na
     merging = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
     session = session_with(spark, AS_IF_LARGE | merging | {TASK_BYTES_SETTING: task_bytes})
     assert assert_matches_sql(all_jobs()[name](session, messy_source), name, messy_source) > 0
+
+
+@pytest.mark.parametrize("name", ["movement_events"])
+def test_sized_steps_without_cash_keep_hot_keys_copies_and_nulls(spark, messy_source, name):
+    session = session_with(spark, AS_IF_LARGE | {TASK_BYTES_SETTING: "500"})
+    assert assert_matches_sql(all_jobs()[name](session, messy_source), name, messy_source) > 0
