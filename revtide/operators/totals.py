@@ -48,6 +48,14 @@ def per_invoice_month(invoices: DataFrame, amounts: Mapping[str, Column | str])
     )
 
 
+def per_invoice_month_in_tasks(
+    invoices: DataFrame, amounts: Mapping[str, Column | str], sample_from: DataFrame | None = None
+) -> DataFrame:
+    """:func:`per_invoice_month` in tasks whose number grows with the tables read."""
+    monthly, tasks = partial(per_invoice_month, amounts=amounts), tasks_for(invoices)
+    return aggregate_in_tasks(invoices, ["subscription_id"], monthly, tasks, sample_from)
+
+
 def billed_amounts(
     invoices: DataFrame,
     payments: DataFrame | None = None,
@@ -59,9 +67,9 @@ def billed_amounts(
     ``unique_invoices`` promises that no invoice id repeats, which saves the search for hot ones.
     If the two inputs are costly to compute, name the raw tables behind them as ``sample_from``.
     """
-    if payments is None:
-        return per_invoice_month(invoices, {"net": "amount_due"})
     raw_invoices, raw_payments = sample_from or (invoices, payments)
+    if payments is None:
+        return per_invoice_month_in_tasks(invoices, {"net": "amount_due"}, raw_invoices)
     tasks = tasks_for(invoices, payments)
     cash = aggregate_in_tasks(payments, ["invoice_id"], cash_per_invoice, tasks, raw_payments)
     if unique_invoices:
@@ -69,8 +77,7 @@ def billed_amounts(
     else:
         with_cash = lookup(invoices, cash, ["invoice_id"], "left", tasks=tasks)
     amounts = {"net": "amount_due", "collected": "collected_amount"}
-    monthly = partial(per_invoice_month, amounts=amounts)
-    return aggregate_in_tasks(with_cash, ["subscription_id"], monthly, tasks, raw_invoices)
+    return per_invoice_month_in_tasks(with_cash, amounts, raw_invoices)
 
 
 def paid_spans(

@@ -14,7 +14,12 @@ from revtide.defaults import AS_OF
 from revtide.functions.calendar import first_day, month_end
 from revtide.functions.money import monthly_amount
 from revtide.operators.revenue import YearlyAnchor, join_on_anchor, month_spine, with_covered_months
-from revtide.operators.totals import MART_KEYS, billed_amounts, mrr_by_plan, per_invoice_month
+from revtide.operators.totals import (
+    MART_KEYS,
+    billed_amounts,
+    mrr_by_plan,
+    per_invoice_month_in_tasks,
+)
 from revtide.sources.billing import Billing, Source
 from revtide.storage.tables import Warehouse
 
@@ -32,7 +37,7 @@ def plan_totals(
 def gross_totals(billing: Billing, as_of: date) -> DataFrame:
     """Gross MRR alone. Only the few months with several invoices need joining for it."""
     covered = with_covered_months(billing.staged_subscription_plans(), as_of)
-    repeats = per_invoice_month(billing.staged("invoices"), {}).where("invoice_count > 1")
+    repeats = per_invoice_month_in_tasks(billing.staged("invoices"), {}).where("invoice_count > 1")
     return mrr_by_plan(covered, repeats, billing.staged("plans"), YearlyAnchor.SAME_MONTH)
 
 

@@ -1,12 +1,14 @@
 """A larger input must get more tasks, not larger ones, and give the same results."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from revtide.jobs import all_jobs
 from revtide.operators.sizing import TASK_BYTES_SETTING, aggregate_in_tasks, tasks_for
-from revtide.plans.releases import publish_revenue_catalog
+from revtide.plans.freshness import FreshnessLimits
+from revtide.plans.releases import freshness_gated_build, publish_revenue_catalog
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -76,6 +78,24 @@ def test_no_stage_gathers_many_subscriptions_in_few_tasks(spark, many_subscripti
     assert 0 < usage.rows_per_task < SUBSCRIPTIONS / 2
 
 
+def test_a_build_with_stale_payments_spreads_its_invoices_too(spark, tmp_path):
+    day = "2025-12-10"
+    source = write_source(
+        tmp_path,
+        plans=[(2, 1, "Pro", 30, "monthly")],
+        subscriptions=[(1, 1, 2, day, None, "active", None)],
+        invoices=[(n, n, day, 30, "paid") for n in range(INVOICES)],
+        payments=[(1, 1, day, 30, "Debit", "success")],
+    )
+    session, hour = session_with(spark, {TASK_BYTES_SETTING: "8000"}), timedelta(hours=1)
+    limits = [FreshnessLimits("payments", warn_after=hour, error_after=2 * hour)]
+    with measured(session) as usage:
+        runs = tuples(freshness_gated_build(session, source, limits=limits))
+    assert (2, "net_mrr_mart", "pass", "built", 1) in runs
+    assert (2, "collected_mrr_mart", "error", "held", 1) in runs
+    assert 0 < usage.rows_per_task < INVOICES / 2
+
+
 def test_the_published_view_sums_and_joins_cash_in_separate_tasks(spark, even_source, tmp_path):
     publish_revenue_catalog(spark, even_source, tmp_path, "sized")
     plan = physical_plan(session_with(spark, AS_IF_LARGE).table("sized.subscription_collections"))
@@ -106,7 +126,7 @@ def test_hot_keys_copies_and_nulls_give_the_same_results(spark, messy_source, na
     assert assert_matches_sql(all_jobs()[name](session, messy_source), name, messy_source) > 0
 
 
-@pytest.mark.parametrize("name", ["movement_events"])
+@pytest.mark.parametrize("name", ["movement_events", "gross_mrr_mart", "net_mrr_mart"])
 def test_sized_steps_without_cash_keep_hot_keys_copies_and_nulls(spark, messy_source, name):
     session = session_with(spark, AS_IF_LARGE | {TASK_BYTES_SETTING: "500"})
     assert assert_matches_sql(all_jobs()[name](session, messy_source), name, messy_source) > 0
