@@ -37,6 +37,7 @@ SUBSCRIPTION_JOBS = [
     "build_revenue_marts",
     "collected_mrr_anniversary",
     "collected_mrr_mart",
+    "revenue_at_risk",
 ]
 
 
